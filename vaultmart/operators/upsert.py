@@ -1,0 +1,29 @@
+"""Update-or-insert for plain Parquet tables."""
+
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame
+
+from vaultmart.operators.joins import join_on
+from vaultmart.session import cached
+from vaultmart.sources.tables import Table
+from vaultmart.sources.warehouse import Warehouse
+
+
+def partition_values(rows: DataFrame, column: str) -> list[int]:
+    """Return the distinct values of a partition column, which are few by design."""
+    return sorted(row[column] for row in rows.select(column).distinct().collect())
+
+
+def upsert(warehouse: Warehouse, table: Table, changes: DataFrame, keys: Sequence[str]) -> None:
+    """Store `changes`, one row per key, in place of the rows with the same keys.
+
+    Only partitions with a change are rewritten, so a key must always fall into the same one.
+    Applying the same changes again stores the same rows.
+    """
+    with cached(changes.select(*table.columns)) as changed:
+        touched = partition_values(changed, table.partition_by)
+        if touched:
+            unchanged = join_on(warehouse.read(table, touched), changed, keys, "left_anti")
+            merged = unchanged.unionByName(changed)
+            warehouse.rewrite(table, merged.hint("rebalance", table.partition_by))
