@@ -1,0 +1,60 @@
+"""Fixtures for all tests."""
+
+import os
+from pathlib import Path
+
+import pytest
+from pyspark.sql import SparkSession
+
+from tests.dirty_feeds import write_feeds
+from vaultmart.session import build_session
+from vaultmart.sources.warehouse import Warehouse
+
+
+@pytest.fixture(scope="session")
+def spark(tmp_path_factory) -> SparkSession:
+    session = build_session(
+        {
+            "spark.master": "local[*]",
+            "spark.driver.memory": "6g",
+            "spark.sql.shuffle.partitions": "8",
+            # A zone with daylight saving shows up any result that depends on the session's.
+            "spark.sql.session.timeZone": "America/New_York",
+            "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("catalog")),
+            "spark.ui.showConsoleProgress": "false",
+        }
+    )
+    session.sparkContext.setLogLevel("OFF")
+    return session
+
+
+@pytest.fixture
+def warehouse(spark) -> Warehouse:
+    return Warehouse.scratch(spark)
+
+
+@pytest.fixture(scope="session")
+def samples() -> Path:
+    """The folder that holds the sample tables at the scales sf0.001, sf0.01 and sf0.1."""
+    return Path(os.environ["TEST_DATA_DIR"])
+
+
+@pytest.fixture(scope="session")
+def sample_dir(samples) -> str:
+    return str(samples / "sf0.01")
+
+
+@pytest.fixture(scope="session")
+def dirty_dir(tmp_path_factory) -> str:
+    return write_feeds(tmp_path_factory.mktemp("dirty"), rows_per_feed=1200)
+
+
+@pytest.fixture(scope="session")
+def empty_dir(tmp_path_factory) -> str:
+    return write_feeds(tmp_path_factory.mktemp("empty"), rows_per_feed=0)
+
+
+@pytest.fixture(params=["sample", "dirty", "empty"])
+def data_dir(request) -> str:
+    """Realistic feeds, feeds full of edge cases, and feeds without any row."""
+    return request.getfixturevalue(f"{request.param}_dir")
