@@ -8,8 +8,8 @@ from datetime import UTC, datetime
 from pathlib import Path
 
 from tests.support import write_table
-from vaultmart.metadata.specs import LAYER_COLUMNS, LAYERS, SPEC_COLUMNS
-from vaultmart.sources.delimited import LINE_COLUMNS
+from vaultmart.metadata.specs import LAYER_TABLE, LAYERS, SPEC_TABLE
+from vaultmart.sources.delimited import LATE_LINES
 from vaultmart.sources.feeds import BILLING, FEEDS, ISSUE, PAYMENT, TRAFFIC, Feed
 
 USERS = [7, 7, 7, 7, 1, 2, 3, 4, 5, 0, -6, 2**40, None]
@@ -137,8 +137,8 @@ def write_feeds(folder: Path, rows_per_feed: int, seed: int = 0) -> str:
     """Write all tables into `folder`. With no rows per feed, only the metadata has any."""
     dirty = DirtyRows(seed)
     for feed in FEEDS:
-        write_table(folder, feed.staging_name, feed.staged_columns, dirty.rows(feed, rows_per_feed))
-    write_table(folder, "feed_lines", LINE_COLUMNS, dirty.lines(rows_per_feed // 20))
+        write_table(folder, feed.staging_table, dirty.rows(feed, rows_per_feed))
+    write_table(folder, LATE_LINES, dirty.lines(rows_per_feed // 20))
     unscheduled = [
         (1, "by_date", 20, "fill {0} {1}", "clear {0}"),
         (2, "no_fill", 21, None, "clear {0}"),
@@ -147,6 +147,6 @@ def write_feeds(folder: Path, rows_per_feed: int, seed: int = 0) -> str:
         (5, "unknown_layer", 99, "fill", None),
         (6, "no_layer", None, "fill", None),
     ]
-    write_table(folder, "f_meta_tables", SPEC_COLUMNS, [*sound_specs(), *unscheduled])
-    write_table(folder, "f_meta_type", LAYER_COLUMNS, LAYER_ROWS)
+    write_table(folder, SPEC_TABLE, [*sound_specs(), *unscheduled])
+    write_table(folder, LAYER_TABLE, LAYER_ROWS)
     return str(folder)

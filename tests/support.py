@@ -11,7 +11,7 @@ import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 
 from vaultmart.sources.feeds import Feed
-from vaultmart.sources.tables import schema_ddl
+from vaultmart.sources.tables import Table, schema_ddl
 
 ARROW_TYPES = {
     "string": pa.string(),
@@ -38,9 +38,9 @@ def staged(spark: SparkSession, feed: Feed, *rows: Sequence | Mapping) -> DataFr
     return frame(spark, feed.staged_columns, rows)
 
 
-def write_table(folder: Path, name: str, columns: Mapping[str, str], rows: Iterable) -> None:
+def write_table(folder: Path, table: Table, rows: Iterable, name: str | None = None) -> None:
     folder.mkdir(parents=True, exist_ok=True)
-    pq.write_table(arrow_table(columns, rows), folder / f"{name}.parquet")
+    pq.write_table(arrow_table(table.columns, rows), folder / f"{name or table.name}.parquet")
 
 
 def in_order(rows: Iterable[Sequence]) -> list[tuple]:

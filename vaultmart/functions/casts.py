@@ -5,6 +5,7 @@ so each cast checks the layout first. Outer spaces are harmless. Results do not
 session's ANSI mode or time zone.
 """
 
+from calendar import timegm
 from collections.abc import Callable
 from dataclasses import dataclass
 
@@ -40,6 +41,16 @@ class Cast:
         return text.isNotNull() & text.rlike(self.layout)
 
 
+@dataclass(frozen=True, kw_only=True)
+class TimeCast(Cast):
+    """A cast to a time, with a cheap test that all its values of a range of years pass.
+
+    The test only compares text, so Parquet readers and databases can apply it at the source.
+    """
+
+    may_lie_in: Callable[[Column, int, int], Column]
+
+
 def to_int(text: Column) -> Column:
     """A number cut toward zero; null beyond 32 bits."""
     return _whole_part(text, NUMBER_LAYOUT, "int")
@@ -81,6 +92,18 @@ def is_blank(text: Column | str) -> Column:
     return F.trim(text) == ""
 
 
+def _time_may_lie_in(text: Column, first_year: int, last_year: int) -> Column:
+    return text.startswith(" ") | text.between(f"{first_year:04}", f"{last_year:04}-99")
+
+
+def _millis_may_lie_in(text: Column, first_year: int, last_year: int) -> Column:
+    """Numbers of one length sort like their text. Spaces, signs and zeros sort before '1'."""
+    start, end = (f"{timegm((year, 1, 1, 0, 0, 0))}000" for year in (first_year, last_year + 1))
+    if first_year <= 1970 or len(start) != len(end):
+        return F.lit(True)
+    return (text < "1") | text.between(start, end)
+
+
 def _whole_part(text: Column, layout: str, type_name: str) -> Column:
     return F.when(text.rlike(layout), F.substring_index(text, ".", 1).try_cast(type_name))
 
@@ -89,5 +112,7 @@ INT = Cast("int", to_int)
 BIGINT = Cast("bigint", to_bigint)
 PERIOD = Cast("int", to_period)
 MONEY = Cast(MONEY_TYPE, to_money)
-TIME = Cast("timestamp_ntz", to_time)
-EPOCH_MILLIS = Cast("timestamp_ntz", millis_to_time, NUMBER_LAYOUT)
+TIME = TimeCast("timestamp_ntz", to_time, may_lie_in=_time_may_lie_in)
+EPOCH_MILLIS = TimeCast(
+    "timestamp_ntz", millis_to_time, NUMBER_LAYOUT, may_lie_in=_millis_may_lie_in
+)

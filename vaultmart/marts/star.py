@@ -13,7 +13,7 @@ from vaultmart.plans.journal import SCHEDULED_RUN
 from vaultmart.plans.loads import Clears, Load, Loaded, Step, run_stages
 from vaultmart.sources.tables import YEAR, Table, yearly_table
 from vaultmart.sources.warehouse import Warehouse
-from vaultmart.vault.keys import with_link_keys
+from vaultmart.vault.keys import with_business_keys
 from vaultmart.vault.payments import (
     LINK_COLUMNS,
     PAYMENT_COLUMNS,
@@ -67,11 +67,14 @@ PAYMENT_FACTS = yearly_table(
 
 
 def _staged_payments(step: Step) -> DataFrame:
-    """Flatten the satellite, its link and the hubs. Versions appended again count once."""
-    versions = step.read(PAYMENT_SATELLITE.table).select(
-        PAYMENT_LINK.hash_key, *PAYMENT_SATELLITE.tracked, YEAR
-    )
-    return with_link_keys(step.warehouse, versions.distinct(), PAYMENT_LINK)
+    """Flatten the satellite, its link and the hubs. Versions appended again count once.
+
+    The link is joined first, so only the run's own years are shuffled on to the hubs.
+    """
+    key = PAYMENT_LINK.hash_key
+    versions = step.read(PAYMENT_SATELLITE.table).select(key, *PAYMENT_SATELLITE.tracked, YEAR)
+    linked = versions.distinct().join(step.warehouse.read(PAYMENT_LINK.table), key)
+    return with_business_keys(step.warehouse, linked, PAYMENT_LINK.hubs)
 
 
 def _payment_facts(step: Step) -> DataFrame:

@@ -7,6 +7,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from vaultmart.sources.feeds import read_declared
+from vaultmart.sources.tables import Table
 
 # The layers of a run, in order, and those whose loads get no date.
 LAYERS = ("ods", "hub", "link", "satellite", "dmtmp", "dmdim", "dmfct")
@@ -16,14 +17,17 @@ UNDATED_LAYERS = ("hub", "link", "dmdim")
 SCHEMA_PLACEHOLDER = "{0}"
 DATE_PLACEHOLDER = "{1}"
 
-SPEC_COLUMNS = {
-    "tbl_id": "bigint",
-    "tbl_name": "string",
-    "tbl_type_id": "bigint",
-    "tbl_fill_query": "string",
-    "tbl_del_query": "string",
-}
-LAYER_COLUMNS = {"type_id": "bigint", "type_name": "string"}
+SPEC_TABLE = Table(
+    "f_meta_tables",
+    {
+        "tbl_id": "bigint",
+        "tbl_name": "string",
+        "tbl_type_id": "bigint",
+        "tbl_fill_query": "string",
+        "tbl_del_query": "string",
+    },
+)
+LAYER_TABLE = Table("f_meta_type", {"type_id": "bigint", "type_name": "string"})
 
 
 class Spec(NamedTuple):
@@ -52,8 +56,7 @@ class FaultySpec(SpecError):
 def read_specs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Read the metadata tables `f_meta_tables` and `f_meta_type` as specifications."""
     return layered_specs(
-        read_declared(spark, data_dir, "f_meta_tables", SPEC_COLUMNS),
-        read_declared(spark, data_dir, "f_meta_type", LAYER_COLUMNS),
+        read_declared(spark, data_dir, SPEC_TABLE), read_declared(spark, data_dir, LAYER_TABLE)
     )
 
 

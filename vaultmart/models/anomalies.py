@@ -18,18 +18,22 @@ PRIOR_PAYMENTS = 2
 
 
 def score_payments(payments: DataFrame, charges: DataFrame) -> DataFrame:
-    """Give every typed payment of a known subscriber an `anomaly_score` and its `main_reason`.
+    """Give each distinct payment of a known subscriber an `anomaly_score` and its `main_reason`.
 
     Four habits are learned per subscriber: the amount, its share of the month's bill, the
     time from the billing month to the payment, and the kind of document. A payment is compared
-    with the subscriber's other payments, so it cannot make itself look usual. Each departure
-    is measured in standard deviations, and the score is the greatest of the four.
+    with the subscriber's other payments, so neither it nor its resent `copies` can make it look
+    usual. Departures are measured in standard deviations; the score is the greatest of the four.
     """
     bills = monthly(charges).groupBy(*USER_MONTH).agg(money_sum("amount").alias("billed"))
-    known = payments.where(F.col("user_id").isNotNull())
-    rows = join_on(known, bills, USER_MONTH, "left")
+    distinct = (
+        payments.where(F.col("user_id").isNotNull())
+        .groupBy(*payments.columns)
+        .agg(F.count("*").alias("copies"))
+    )
     habits = {f"x_{name}": value for name, value in _habits().items()}
-    rows = checkpointed(rows.withColumns({**habits, "kind": to_label("pay_doc_type")}))
+    habits["kind"] = to_label("pay_doc_type")
+    rows = checkpointed(join_on(distinct, bills, USER_MONTH, "left").withColumns(habits))
 
     per_user = checkpointed(
         rows.groupBy("user_id").agg(
@@ -38,28 +42,20 @@ def score_payments(payments: DataFrame, charges: DataFrame) -> DataFrame:
         )
     )
     per_kind = rows.groupBy("user_id", "kind").agg(F.count("*").alias("kind_payments"))
-    typical_variances = per_user.agg(
-        *(
-            F.percentile_approx(F.when(usual.n > 1, usual.variance), 0.5).alias(name)
-            for name in LEAST_SPREADS
-            for usual in [F.col(f"usual_{name}")]
-        )
-    ).first()
+    compared = join_on(rows, join_on(per_kind, per_user, ["user_id"]), ["user_id", "kind"])
 
-    departures = {name: _departure(name, typical_variances[name] or 0.0) for name in LEAST_SPREADS}
+    variances = _typical_variances(per_user)
+    scores = {name: _departure(name, variance) for name, variance in variances.items()}
     # A normal density falls to the kind's share of the payments this many deviations out.
-    departures["document_type"] = F.sqrt(2 * F.log(F.col("user_payments") / F.col("kind_payments")))
-    scores = {f"{name}_score": value for name, value in departures.items()}
-    worst = F.greatest(
-        *(F.struct(F.col(f"{name}_score").alias("score"), F.lit(name).alias("reason")) for name in departures)
+    scores["document_type"] = F.sqrt(2 * F.log(F.col("user_payments") / F.col("kind_payments")))
+    reasons = (
+        F.struct(F.col(f"{name}_score").alias("score"), F.lit(name).alias("reason"))
+        for name in scores
     )
-    compared = join_on(join_on(rows, per_user, ["user_id"]), per_kind, ["user_id", "kind"])
-    return compared.withColumns(scores).select(
-        *payments.columns,
-        "billed",
-        *scores,
-        worst.score.alias("anomaly_score"),
-        F.when(worst.score > 0, worst.reason).alias("main_reason"),
+    worst = F.greatest(*reasons)
+    named_scores = (score.alias(f"{name}_score") for name, score in scores.items())
+    return compared.select(*distinct.columns, "billed", *named_scores).withColumns(
+        {"anomaly_score": worst.score, "main_reason": F.when(worst.score > 0, worst.reason)}
     )
 
 
@@ -67,14 +63,23 @@ def _habits() -> dict[str, Column]:
     """A payment's numeric habits, on scales that are logarithmic but allow refunds and zero."""
     period, amount = F.col("billing_period"), F.col("amount").cast("double")
     month_start = F.make_date(year_of_month(period), period % 100, F.lit(1))
-    days_taken = F.when(is_year_month(period), F.datediff(F.col("pay_date").cast("date"), month_start))
+    days_taken = F.datediff(F.col("pay_date").cast("date"), month_start)
     return {
         "amount": F.asinh(amount),
         "share_of_bill": F.when(F.col("billed") > 0, F.asinh(amount / F.col("billed"))),
-        "timing": F.asinh(days_taken / 30),
+        "timing": F.when(is_year_month(period), F.asinh(days_taken / 30)),
     }
 
 
+def _typical_variances(per_user: DataFrame) -> dict[str, float]:
+    """The median variance of each habit among the subscribers with several payments."""
+    medians = []
+    for name in LEAST_SPREADS:
+        usual = F.col(f"usual_{name}")
+        medians.append(F.percentile_approx(F.when(usual.n > 1, usual.variance), 0.5).alias(name))
+    return per_user.agg(*medians).fillna(0.0).first().asDict()
+
+
 def _moments(column: str) -> Column:
     values = {"n": F.count(column), "mean": F.avg(column), "variance": F.var_pop(column)}
     return F.struct(*(value.alias(name) for name, value in values.items()))

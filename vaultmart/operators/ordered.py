@@ -5,41 +5,40 @@ cut into slices of the order, such as days. Windows run within a slice, and what
 to know about the others comes from one summary row per slice.
 """
 
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Mapping, Sequence
+from datetime import date
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from vaultmart.functions.periods import epoch_seconds, quotient
+from vaultmart.functions.periods import epoch_seconds, quotient, year_month
 from vaultmart.functions.totals import total
 from vaultmart.operators.joins import join_on, union_all
 
+SO_FAR = (Window.unboundedPreceding, Window.currentRow)
+BEFORE = (Window.unboundedPreceding, -1)
 
-def running(
+
+def running_sums(
     rows: DataFrame,
     keys: Sequence[str],
     slice_by: Column,
     order_by: Sequence[str | Column],
-    fold: Callable[[str], Column],
     columns: Sequence[str],
 ) -> DataFrame:
-    """Replace each of `columns` by its `fold` over the key's rows up to and including this one.
+    """Replace each of `columns` by its sum over the key's rows up to and including this one.
 
-    `fold` must give the same result on partial results, as `sum` and `max` do, and `slice_by`
-    must never decrease along `order_by`.
+    `slice_by` must never decrease along `order_by`. Each slice is led by one extra row that
+    carries the sums of all earlier slices.
     """
     sliced = rows.withColumn("_slice", slice_by)
-    totals = sliced.groupBy(*keys, "_slice").agg(*(fold(name).alias(name) for name in columns))
-    earlier = Window.partitionBy(*keys).orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
-    carried = totals.withColumns({name: fold(name).over(earlier) for name in columns})
-    so_far = (
-        Window.partitionBy(*keys, "_slice")
-        .orderBy("_is_row", *order_by)
-        .rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    )
+    totals = sliced.groupBy(*keys, "_slice").agg(*(F.sum(name).alias(name) for name in columns))
+    earlier = Window.partitionBy(*keys).orderBy("_slice").rowsBetween(*BEFORE)
+    carried = totals.withColumns({name: F.sum(name).over(earlier) for name in columns})
     both = [carried.withColumn("_is_row", F.lit(False)), sliced.withColumn("_is_row", F.lit(True))]
-    folded = union_all(both).withColumns({name: fold(name).over(so_far) for name in columns})
-    return folded.where("_is_row").select(*rows.columns)
+    so_far = Window.partitionBy(*keys, "_slice").orderBy("_is_row", *order_by).rowsBetween(*SO_FAR)
+    summed = union_all(both).withColumns({name: F.sum(name).over(so_far) for name in columns})
+    return summed.where("_is_row").select(*rows.columns)
 
 
 def validity_intervals(
@@ -63,10 +62,8 @@ def validity_intervals(
 
     # A day's first run is no new version if the key's previous day ended with the same value.
     by_day = Window.partitionBy(*keys).orderBy("_day")
-    until_today = by_day.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    later_days = (
-        Window.partitionBy(*keys).orderBy(F.desc("_day")).rowsBetween(Window.unboundedPreceding, -1)
-    )
+    until_today = by_day.rowsBetween(*SO_FAR)
+    later_days = Window.partitionBy(*keys).orderBy(F.desc("_day")).rowsBetween(*BEFORE)
     continues = F.lag("_last").over(by_day).eqNullSafe(F.col("_first"))
     first_change = F.when(F.col("_continues"), F.col("_second")).otherwise(F.col("_start"))
     versions_so_far = F.sum(F.col("_runs") - F.col("_continues").cast("int")).over(until_today)
@@ -98,16 +95,33 @@ def validity_intervals(
 
 
 def as_of(
-    facts: DataFrame, versions: DataFrame, keys: Sequence[str], time: str, start: str = "valid_from"
+    facts: DataFrame, versions: DataFrame, keys: Sequence[str], time: str, last_day: date
 ) -> DataFrame:
-    """Add to each fact the latest `start` of its key's versions at or before its `time`, if any.
+    """Add to each fact the columns of its key's version at its `time`; null before the first.
 
-    Facts and versions are merged in time order, so no fact is paired with every version.
+    `versions` are `validity_intervals`. Each is repeated for the months that it covers and
+    merged with that month's facts in time order, so no fact is paired with every version.
+    The months end at `last_day`; whatever is later counts to the last one.
     """
-    starts = versions.select(*keys, start, F.col(start).alias(time), F.lit(False).alias("_is_fact"))
-    merged = union_all([facts.withColumn("_is_fact", F.lit(True)), starts])
-    filled = running(merged, keys, F.col(time).cast("date"), [time, "_is_fact"], F.max, [start])
-    return filled.where("_is_fact").select(*facts.columns, start)
+
+    def month(moment: str) -> Column:
+        day = F.least(F.col(moment).cast("date"), F.lit(last_day))
+        return F.year(day) * 12 + F.month(day)
+
+    starts = versions.select(
+        *keys,
+        F.explode(F.sequence(month("valid_from"), month("valid_to"))).alias("_month"),
+        F.col("valid_from").alias(time),
+        F.struct(*(name for name in versions.columns if name not in keys)).alias("_version"),
+    )
+    merged = union_all([facts.withColumn("_month", month(time)), starts])
+    in_order = Window.partitionBy(*keys, "_month").orderBy(time, "_is_fact").rowsBetween(*SO_FAR)
+    return (
+        merged.withColumn("_is_fact", F.col("_version").isNull())
+        .withColumn("_version", F.last("_version", ignorenulls=True).over(in_order))
+        .where("_is_fact")
+        .select(*facts.columns, "_version.*")
+    )
 
 
 def span_totals(
@@ -134,7 +148,7 @@ def span_totals(
     instants = facts.groupBy(*keys, time).agg(*(F.sum(m).alias(n) for n, m in measures.items()))
     probes_first = [time, F.col("_sign").asc_nulls_last()]
     merged = union_all([instants, probes])
-    before = running(merged, keys, F.col(time).cast("date"), probes_first, F.sum, list(measures))
+    before = running_sums(merged, keys, year_month(F.col(time)), probes_first, list(measures))
     sums = {
         f"{name}_{span}": total(F.when(F.col("_span") == span, F.col("_sign") * F.col(name)))
         for span in spans
@@ -163,10 +177,9 @@ def sessions(
     )
     in_order = Window.partitionBy(*keys).orderBy("session_start")
     pause = F.col("session_start") - F.lag("session_end").over(in_order)
-    so_far = in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     return (
         slots.withColumn("_splits", pause > F.lit(gap).cast("interval second"))
-        .withColumn("_session", F.count_if("_splits").over(so_far))
+        .withColumn("_session", F.count_if("_splits").over(in_order.rowsBetween(*SO_FAR)))
         .groupBy(*keys, "_session")
         .agg(
             F.min("session_start").alias("session_start"),
@@ -180,11 +193,8 @@ def sessions(
 def ranked_values(rows: DataFrame, keys: Sequence[str], value: str, slice_width: int) -> DataFrame:
     """Return each key's distinct whole-number values with their places in ascending order.
 
-    `occurrences` counts a value's rows and `last_position` is the place of the last of them,
-    counted from 1. Null takes no place: its `last_position` is 0.
+    `last_position` is the place of a value's last row, counted from 1. For null it is 0.
     """
-    counted = rows.groupBy(*keys, value).agg(
-        F.count("*").alias("occurrences"), F.count(value).alias("last_position")
-    )
+    counted = rows.groupBy(*keys, value).agg(F.count(value).alias("last_position"))
     slice_by = quotient(F.col(value), slice_width)
-    return running(counted, keys, slice_by, [value], F.sum, ["last_position"])
+    return running_sums(counted, keys, slice_by, [value], ["last_position"])

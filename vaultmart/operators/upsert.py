@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 
 from vaultmart.operators.joins import join_on
 from vaultmart.session import cached
-from vaultmart.sources.tables import Table
+from vaultmart.sources.tables import Scope, Table
 from vaultmart.sources.warehouse import Warehouse
 
 
@@ -23,7 +23,9 @@ def upsert(warehouse: Warehouse, table: Table, changes: DataFrame, keys: Sequenc
     """
     with cached(changes.select(*table.columns)) as changed:
         touched = partition_values(changed, table.partition_by)
-        if touched:
+        if any(map(Scope(touched).covers, warehouse.parts(table))):
             unchanged = join_on(warehouse.read(table, touched), changed, keys, "left_anti")
             merged = unchanged.unionByName(changed)
             warehouse.rewrite(table, merged.hint("rebalance", table.partition_by))
+        elif touched:
+            warehouse.replace(table, changed.hint("rebalance", table.partition_by), touched)

@@ -29,7 +29,7 @@ def staging_rejected_rows(spark: SparkSession, data_dir: str) -> DataFrame:
         table = QUARANTINE_TABLES[feed]
         lake.replace(table, rejected_rows(feed, read_staged(spark, data_dir, feed)))
         return lake.read(table).select(
-            F.lit(feed.staging_name).alias("table_name"),
+            F.lit(feed.staging_table.name).alias("table_name"),
             F.col("user_id").cast("string").alias("raw_user_id"),
             F.col(feed.dated_by).alias("raw_time"),
             "reason",

@@ -33,7 +33,7 @@ def cast_profile(feed: Feed, staged: DataFrame) -> DataFrame:
     lost = F.col("row_count") - F.col("null_count") - F.col("blank_count") - F.col("typed_count")
     return (
         staged.agg(F.array(*profiles).alias("profiles"))
-        .select(F.lit(feed.staging_name).alias("table_name"), F.inline("profiles"))
+        .select(F.lit(feed.staging_table.name).alias("table_name"), F.inline("profiles"))
         .withColumn("lost_count", lost)
     )
 
@@ -52,7 +52,8 @@ def rejection_reason(feed: Feed, years: Sequence[int] = HISTORY_YEARS) -> Column
 def rejected_rows(feed: Feed, staged: DataFrame, years: Sequence[int] = HISTORY_YEARS) -> DataFrame:
     """Return the staged rows, whole and with their `reason`, that the lake leaves out."""
     loaded = F.year(feed.time_field.typed()).isin(*years)
-    return staged.where(~loaded.eqNullSafe(True)).withColumn("reason", rejection_reason(feed, years))
+    left_out = staged.where(~loaded.eqNullSafe(True))
+    return left_out.withColumn("reason", rejection_reason(feed, years))
 
 
 def repeated_rows(typed: DataFrame) -> DataFrame:

@@ -1,16 +1,12 @@
 """Reports, each run on a folder of feeds."""
 
-from datetime import date
-
 from pyspark.sql import DataFrame, SparkSession
 
-from vaultmart.functions.periods import HISTORY_YEARS
+from vaultmart.functions.periods import FIRST_DAY, HISTORY_YEARS, LAST_DAY
 from vaultmart.reports import estimates, identity, money, support, usage
 from vaultmart.sources.feeds import BILLING, ISSUE, PAYMENT, TRAFFIC, read_staged, read_typed
 from vaultmart.sources.warehouse import Warehouse
 
-FIRST_DAY = date(HISTORY_YEARS[0], 1, 1)
-LAST_DAY = date(HISTORY_YEARS[-1], 12, 31)
 LAST_PERIOD = LAST_DAY.year * 100 + LAST_DAY.month
 
 

@@ -4,11 +4,10 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from vaultmart.functions.casts import to_label
-from vaultmart.functions.periods import hour_start, year_month
+from vaultmart.functions.periods import LAST_DAY, hour_start, year_month
 from vaultmart.functions.totals import total
 from vaultmart.operators.joins import join_on
 from vaultmart.operators.ordered import as_of, sessions
-from vaultmart.session import checkpointed
 from vaultmart.sources.tables import YEAR
 
 # A decimal number from 0 to 255 without leading zeros; the group holds an address's first three.
@@ -54,15 +53,13 @@ def subnet_peak_hours(traffic: DataFrame) -> DataFrame:
 
     Hours and subscribers are two grouping sets of one aggregation, so records are read once.
     """
-    sent, received = (
-        F.greatest(F.col(name).cast("bigint"), F.lit(0)) for name in ("bytes_sent", "bytes_received")
-    )
+    sent, received = (F.greatest(name, F.lit(0)) for name in ("bytes_sent", "bytes_received"))
     records = traffic.select(
         YEAR,
         F.regexp_extract("device_ip_addr", IPV4_LAYOUT, 1).alias("network"),
         hour_start(F.col("event_ts")).alias("hour"),
         "user_id",
-        (sent + received).alias("load"),
+        (sent.cast("bigint") + received).alias("load"),
     ).where(F.col("network") != "")
     keys = [YEAR, "network"]
     parts = records.groupingSets([[*keys, "hour"], [*keys, "user_id"]], *keys, "hour", "user_id")
@@ -83,26 +80,21 @@ def subnet_peak_hours(traffic: DataFrame) -> DataFrame:
 def usage_by_phone(traffic: DataFrame, phones: DataFrame) -> DataFrame:
     """Add up each subscriber's records under the version of `phones` valid at their time.
 
-    Records from before the first version come under version 0, without a phone.
+    Records from before the first version come under version 0, without a phone. Those of one
+    second are added up first, so the calendar bounds the rows of a subscriber's month.
     """
-    phones = checkpointed(phones.drop("valid_to"))
     instants = (
         traffic.where(F.col("user_id").isNotNull())
         .groupBy("user_id", "event_ts")
         .agg(F.count("*").alias("records"), F.sum("bytes_received").alias("received"))
     )
-    version = ["user_id", "valid_from"]
-    measures = {
-        "record_count": F.sum("records"),
-        "first_event_ts": F.min("event_ts"),
-        "last_event_ts": F.max("event_ts"),
-        "bytes_received": total("received"),
-    }
-    usage = (
-        as_of(instants, phones, ["user_id"], "event_ts")
-        .groupBy(*version)
-        .agg(*(measure.alias(name) for name, measure in measures.items()))
-    )
-    return join_on(usage, phones, version, "left").select(
-        "user_id", F.coalesce("version_no", F.lit(0)).alias("version_no"), "phone", *measures
+    return (
+        as_of(instants, phones, ["user_id"], "event_ts", LAST_DAY)
+        .groupBy("user_id", F.coalesce("version_no", F.lit(0)).alias("version_no"), "phone")
+        .agg(
+            F.sum("records").alias("record_count"),
+            F.min("event_ts").alias("first_event_ts"),
+            F.max("event_ts").alias("last_event_ts"),
+            total("received").alias("bytes_received"),
+        )
     )

@@ -16,8 +16,20 @@ Result = TypeVar("Result")
 
 DEFAULT_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
+    # Split the hot keys of a join even where that takes another shuffle.
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # A task keeps one file open per year, instead of sorting its rows by year first.
+    "spark.sql.maxConcurrentOutputFileWriters": "16",
+    # A run has hundreds of stages, which later runs repeat. The default cache holds 100.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    # Streams have no watermark, so their state belongs on disk and not on the heap.
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.ui.enabled": "false",
 }

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from vaultmart.sources.feeds import FEEDS, Feed, Field, read_declared
 from vaultmart.sources.folders import Folder
+from vaultmart.sources.tables import Table
 
 # Hive's default text format: no quoting and no escapes.
 FIELD_SEPARATOR = "\x01"
@@ -16,19 +17,22 @@ LINE_SEPARATOR = "\n"
 NULL_MARKER = r"\N"
 INTEGER_LAYOUT = r"\A[+-]?[0-9]++\z"
 
-# The table of lines that came late and are not in staging yet.
-LINE_COLUMNS = {
-    "file_name": "string",
-    "line_no": "bigint",
-    "feed": "string",
-    "delivered_at": "timestamp_ntz",
-    "raw_line": "string",
-}
+# The lines that came late and are not in staging yet.
+LATE_LINES = Table(
+    "feed_lines",
+    {
+        "file_name": "string",
+        "line_no": "bigint",
+        "feed": "string",
+        "delivered_at": "timestamp_ntz",
+        "raw_line": "string",
+    },
+)
 
 
 def read_late_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Read `feed_lines`, the lines of the files that were delivered late."""
-    return read_declared(spark, data_dir, "feed_lines", LINE_COLUMNS)
+    return read_declared(spark, data_dir, LATE_LINES)
 
 
 def split_lines(lines: DataFrame, feed: Feed, *keep: str) -> DataFrame:

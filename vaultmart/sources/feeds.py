@@ -1,6 +1,6 @@
 """The four raw feeds: their declared staging schemas and how their text is typed."""
 
-from collections.abc import Iterable, Mapping
+from collections.abc import Collection, Iterable, Mapping
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from vaultmart.functions.casts import BIGINT, EPOCH_MILLIS, INT, MONEY, PERIOD, TIME, Cast
 from vaultmart.functions.periods import HISTORY_YEARS
-from vaultmart.sources.tables import YEAR, schema_ddl
+from vaultmart.sources.tables import YEAR, Table, schema_ddl
 
 
 @dataclass(frozen=True)
@@ -42,8 +42,8 @@ class Feed:
     dated_by: str
 
     @property
-    def staging_name(self) -> str:
-        return f"stg_{self.name}"
+    def staging_table(self) -> Table:
+        return Table(f"stg_{self.name}", self.staged_columns)
 
     @property
     def staged_columns(self) -> dict[str, str]:
@@ -57,7 +57,7 @@ class Feed:
     def time_field(self) -> Field:
         return next(field for field in self.fields if field.name == self.dated_by)
 
-    def typed(self, staged: DataFrame, years: Iterable[int] | None = HISTORY_YEARS) -> DataFrame:
+    def typed(self, staged: DataFrame, years: Collection[int] | None = HISTORY_YEARS) -> DataFrame:
         """Type staged rows, add their year and keep those of `years`, or all for None.
 
         Columns beyond the feed's own are passed on.
@@ -67,11 +67,14 @@ class Feed:
         rest = (F.col("_time").alias(f.typed_name) if f is time else f.typed() for f in self.fields)
         return self.dated(staged, years).select(*rest, *others, YEAR)
 
-    def dated(self, staged: DataFrame, years: Iterable[int] | None) -> DataFrame:
+    def dated(self, staged: DataFrame, years: Collection[int] | None) -> DataFrame:
         """Like `typed`, but leave the staged columns alone and add the typed time as `_time`."""
+        time = self.time_field
+        if years:
+            staged = staged.where(time.cast.may_lie_in(F.col(time.name), min(years), max(years)))
         # Spark copies a projected expression into every filter on it, but not an exploded one.
         # This way the time, the dearest cast, is computed once.
-        rows = staged.withColumn("_time", F.explode(F.array(self.time_field.typed())))
+        rows = staged.withColumn("_time", F.explode(F.array(time.typed())))
         rows = rows.withColumn(YEAR, F.year("_time"))
         return rows if years is None else rows.where(F.col(YEAR).isin(*years))
 
@@ -131,16 +134,19 @@ FEEDS = (BILLING, ISSUE, PAYMENT, TRAFFIC)
 Staging = Mapping[Feed, DataFrame]
 
 
-def read_declared(
-    spark: SparkSession, data_dir: str, name: str, columns: Mapping[str, str]
-) -> DataFrame:
-    """Read `<data_dir>/<name>.parquet`, a file or a folder, by its declared columns."""
-    return spark.read.schema(schema_ddl(columns)).parquet(f"{data_dir}/{name}.parquet")
+def input_path(data_dir: str, table: Table) -> str:
+    """Where an input table lies. It may be one Parquet file or a folder of them."""
+    return f"{data_dir.rstrip('/')}/{table.name}.parquet"
+
+
+def read_declared(spark: SparkSession, data_dir: str, table: Table) -> DataFrame:
+    """Read an input table by its declared columns."""
+    return spark.read.schema(schema_ddl(table.columns)).parquet(input_path(data_dir, table))
 
 
 def read_staged(spark: SparkSession, data_dir: str, feed: Feed) -> DataFrame:
     """Read a feed's staging table as it was delivered."""
-    return read_declared(spark, data_dir, feed.staging_name, feed.staged_columns)
+    return read_declared(spark, data_dir, feed.staging_table)
 
 
 def read_staging(spark: SparkSession, data_dir: str, feeds: Iterable[Feed] = FEEDS) -> Staging:

@@ -59,18 +59,12 @@ class Folder:
         system.createNewFile(path)
 
     def _resolve(self):
-        path = self.spark._jvm.org.apache.hadoop.fs.Path(self.path)
+        path = getattr(self.spark._jvm, "org.apache.hadoop.fs.Path")(self.path)
         return path.getFileSystem(self.spark._jsc.hadoopConfiguration()), path
 
 
 class OwnFolder(Folder):
-    """A folder made by `Folder.make_own`: the only kind whose content is moved or removed."""
-
-    def move(self, source: str, target: str) -> None:
-        """Rename one path inside the folder to another, whose parent must exist."""
-        system, path = (self / source)._resolve()
-        if not system.rename(path, (self / target)._resolve()[1]):
-            raise OSError(f"cannot move {source} to {target} in {self.path}")
+    """A folder made by `Folder.make_own`: the only kind whose content is ever removed."""
 
     def unmark(self, name: str) -> None:
         """Take back a marker file."""

@@ -1,26 +1,29 @@
 """Streams of arriving files, and running a job over what has arrived."""
 
-from collections.abc import Callable, Mapping
+import re
+from collections.abc import Callable
 
-from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
-from vaultmart.session import scratch_folder, side_by_side
+from vaultmart.session import scratch_folder
+from vaultmart.sources.feeds import input_path, read_declared
 from vaultmart.sources.folders import Folder
-from vaultmart.sources.tables import schema_ddl
+from vaultmart.sources.tables import Table, schema_ddl
+from vaultmart.sources.warehouse import Warehouse
 
+# A streaming job takes a warehouse and one stream per input table, and is ready to be started.
+StreamJob = Callable[..., DataStreamWriter]
 
-def arriving_files(
-    inbox: Folder, columns: Mapping[str, str], max_batch_bytes: int = 64 * 2**30
-) -> DataFrame:
-    """Stream the Parquet files that appear anywhere below `inbox`, by their declared columns.
+# A backlog is worked off in batches of about this size.
+MAX_BATCH_BYTES = 64 * 2**30
 
-    A backlog is worked off in batches of about `max_batch_bytes`, and no file is too old.
-    """
-    reader = inbox.spark.readStream.schema(schema_ddl(columns))
-    options = {"recursiveFileLookup": True, "maxFileAge": "36500d"}
-    return reader.options(maxBytesPerTrigger=max_batch_bytes, **options).parquet(inbox.path)
+
+def arriving_files(inbox: Folder, table: Table, names: str = "*") -> DataFrame:
+    """Stream the Parquet files that appear in `inbox` and match `names`. No file is too old."""
+    reader = inbox.spark.readStream.schema(schema_ddl(table.columns))
+    options = {"maxBytesPerTrigger": MAX_BATCH_BYTES, "maxFileAge": "36500d"}
+    return reader.options(**options).parquet(inbox.path, pathGlobFilter=names)
 
 
 def drain(job: DataStreamWriter) -> None:
@@ -28,25 +31,31 @@ def drain(job: DataStreamWriter) -> None:
     job.trigger(availableNow=True).start().awaitTermination()
 
 
-def replay(job: Callable[..., DataStreamWriter], *tables: DataFrame, deliveries: int = 2) -> None:
-    """Feed all rows of stored tables to a streaming job, which takes one stream per table.
+def replay(job: StreamJob, warehouse: Warehouse, data_dir: str, *tables: Table) -> None:
+    """Stream whole input tables through a job, with a stop and a restart on the way.
 
-    The rows arrive as files, in `deliveries` shares and in no order of time. The job is
-    stopped after each delivery and started anew for the next.
+    The job takes in one file of each table, stops, and is started anew for all the others.
     """
-    spark = tables[0].sparkSession
-    folders = [scratch_folder(spark) for _ in tables]
-
-    def share_out(at: int) -> None:
-        shares = tables[at].withColumn("delivery", F.floor(F.rand(seed=at) * deliveries))
-        shares.write.partitionBy("delivery").parquet((folders[at] / "waiting").path)
-        (folders[at] / "inbox").make()
-
-    side_by_side(spark, share_out, range(len(tables)))
-    for number in range(deliveries):
-        share = f"delivery={number}"
-        for folder in folders:
-            if share in (folder / "waiting").entries():
-                folder.move(f"waiting/{share}", f"inbox/{number}")
-        inboxes = zip(folders, tables)
-        drain(job(*(arriving_files(folder / "inbox", dict(rows.dtypes)) for folder, rows in inboxes)))
+    inboxes = {table: _as_several_files(warehouse.spark, data_dir, table) for table in tables}
+    first = (arriving_files(inbox, table, _one_name(inbox)) for table, inbox in inboxes.items())
+    drain(job(warehouse, *first))
+    drain(job(warehouse, *(arriving_files(inbox, table) for table, inbox in inboxes.items())))
+
+
+def _as_several_files(spark: SparkSession, data_dir: str, table: Table) -> Folder:
+    """The table's own folder. Only a table that is a single file has to be copied in parts."""
+    folder = Folder(spark, input_path(data_dir, table))
+    if len(_data_files(folder)) < 2:
+        folder = scratch_folder(spark)
+        parts = read_declared(spark, data_dir, table).repartition(2)
+        parts.write.mode("append").parquet(folder.path)
+    return folder
+
+
+def _data_files(folder: Folder) -> list[str]:
+    return [name for name in folder.entries() if not name.startswith(("_", "."))]
+
+
+def _one_name(folder: Folder) -> str:
+    """The name of the first file as a pattern, with `?` for what a pattern might misread."""
+    return re.sub(r"[^\w.-]", "?", _data_files(folder)[0])

@@ -62,11 +62,11 @@ def pass_on_once(warehouse: Warehouse, staged: DataFrame) -> DataStreamWriter:
     columns = list(DISTINCT_PAYMENTS.columns)
 
     def write(rows: DataFrame, batch: str) -> None:
-        with cached(rows) as arrived:
+        with cached(rows.distinct()) as arrived:
             stored = warehouse.read_batches(DISTINCT_PAYMENTS, partition_values(arrived, YEAR))
-            earlier = stored.where(F.col(BATCH) != batch)
-            new = join_on(arrived.distinct(), earlier, columns, "left_anti")
-            warehouse.append(DISTINCT_PAYMENTS, new, batch)
+            seen = _seen_before(stored, arrived, columns, batch)
+            new = join_on(arrived, seen, columns, "left_anti")
+            warehouse.append(DISTINCT_PAYMENTS, new.hint("rebalance", YEAR), batch)
 
     return batchwise(PAYMENT.typed(staged), warehouse, DISTINCT_PAYMENTS.name, write)
 
@@ -78,13 +78,15 @@ def feed_vault_keys(warehouse: Warehouse, staged: DataFrame) -> DataStreamWriter
         now = F.lit(datetime.now(UTC).replace(tzinfo=None).isoformat()).cast("timestamp_ntz")
 
         def append_keys(target: Hub | Link) -> None:
-            earlier = warehouse.read_batches(target.table).where(F.col(BATCH) != batch)
-            warehouse.append(target.table, new_keys(target, hashed, earlier), batch)
+            stored = warehouse.read_batches(target.table)
+            seen = _seen_before(stored, arrived, [target.hash_key], batch)
+            warehouse.append(target.table, new_keys(target, arrived, seen), batch)
 
-        keys = rows.select(*PAYMENT_VAULT.key_columns).withColumn(LOAD_DATE, now)
-        with cached(keys) as hashed:
-            side_by_side(warehouse.spark, append_keys, PAYMENT_VAULT.hubs)
-            side_by_side(warehouse.spark, append_keys, PAYMENT_VAULT.links)
+        keys = rows.select(*PAYMENT_VAULT.key_columns).distinct().withColumn(LOAD_DATE, now)
+        with cached(keys) as arrived:
+            if arrived.count():
+                side_by_side(warehouse.spark, append_keys, PAYMENT_VAULT.hubs)
+                side_by_side(warehouse.spark, append_keys, PAYMENT_VAULT.links)
 
     payments = cleaned_payments(dated_payments(staged, years=None))
     return batchwise(PAYMENT_VAULT.hashed(payments), warehouse, "vault_keys", write)
@@ -112,7 +114,7 @@ def maintain_phones(warehouse: Warehouse, staged: DataFrame, buckets: int = 8) -
 def maintain_settlements(
     warehouse: Warehouse, charges: DataFrame, payments: DataFrame
 ) -> DataStreamWriter:
-    """Keep the settlement state of every subscriber and billing month, whichever side comes first."""
+    """Keep the settlement state of each subscriber and month, whichever side comes first."""
     status = (
         F.when(F.col("charge_count") == 0, "unbilled")
         .when(F.col("paid") >= F.col("billed"), "settled")
@@ -123,3 +125,13 @@ def maintain_settlements(
         {"status": status, "billing_year": year_of_month(F.col("billing_period"))}
     )
     return upserting(periods, warehouse, SETTLEMENTS, USER_MONTH)
+
+
+def _seen_before(stored: DataFrame, arrived: DataFrame, keys: list[str], batch: str) -> DataFrame:
+    """The keys of a cached batch that another batch has already stored.
+
+    An anti join with the table itself would shuffle all of it for every batch. This way round
+    Spark can broadcast a batch that it has measured as small, and then only scans the table.
+    """
+    earlier = stored.where(F.col(BATCH) != batch).select(*keys)
+    return join_on(earlier, arrived.select(*keys).distinct(), keys, "left_semi")

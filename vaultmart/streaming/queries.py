@@ -1,74 +1,76 @@
 """Streaming jobs, each replayed over a folder of feeds with a stop and a restart on the way."""
 
-from collections.abc import Callable
-from functools import partial
-
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import DataStreamWriter
 
 from vaultmart.lake.tables import TYPED_TABLES
-from vaultmart.sources.delimited import read_late_lines
-from vaultmart.sources.feeds import BILLING, PAYMENT, TRAFFIC, read_staged
+from vaultmart.sources.delimited import LATE_LINES
+from vaultmart.sources.feeds import BILLING, PAYMENT, TRAFFIC
 from vaultmart.sources.tables import Table
 from vaultmart.sources.warehouse import Warehouse
 from vaultmart.streaming import payments, routing, traffic
-from vaultmart.streaming.arrivals import replay
+from vaultmart.streaming.arrivals import StreamJob, replay
 from vaultmart.vault.keys import with_business_keys
 from vaultmart.vault.model import LOAD_DATE
 from vaultmart.vault.payments import LINK_COLUMNS, PAYMENT_LINK
 
+# The input tables whose files each job streams.
+STREAM_INPUTS = {
+    traffic.ingest_traffic: [TRAFFIC.staging_table],
+    traffic.maintain_mart: [TRAFFIC.staging_table],
+    traffic.maintain_hours: [TRAFFIC.staging_table],
+    routing.route_lines: [LATE_LINES],
+    payments.pass_on_once: [PAYMENT.staging_table],
+    payments.feed_vault_keys: [PAYMENT.staging_table],
+    payments.maintain_phones: [PAYMENT.staging_table],
+    payments.maintain_settlements: [BILLING.staging_table, PAYMENT.staging_table],
+}
+
 
 def stream_traffic_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Type usage records as their files arrive, and append each to the lake exactly once."""
-    warehouse = _replayed(traffic.ingest_traffic, read_staged(spark, data_dir, TRAFFIC))
-    return warehouse.read(TYPED_TABLES[TRAFFIC])
+    return _replayed(spark, data_dir, traffic.ingest_traffic).read(TYPED_TABLES[TRAFFIC])
 
 
 def stream_traffic_mart(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep the yearly traffic mart up to date from a stream of usage records."""
-    warehouse = _replayed(traffic.maintain_mart, read_staged(spark, data_dir, TRAFFIC))
-    return warehouse.read(traffic.LIVE_MART)
+    return _replayed(spark, data_dir, traffic.maintain_mart).read(traffic.LIVE_MART)
 
 
 def stream_traffic_hourly(spark: SparkSession, data_dir: str) -> DataFrame:
     """Monitor the network load per hour, correcting past hours when late records come."""
-    warehouse = _replayed(traffic.maintain_hours, read_staged(spark, data_dir, TRAFFIC))
-    return _data_of(warehouse, traffic.HOURS)
+    return _data_of(_replayed(spark, data_dir, traffic.maintain_hours), traffic.HOURS)
 
 
 def stream_feed_files_route(spark: SparkSession, data_dir: str) -> DataFrame:
     """Route arriving lines to their typed tables or to quarantine, and account for every file."""
-    return routing.file_accounts(_replayed(routing.route_lines, read_late_lines(spark, data_dir)))
+    return routing.file_accounts(_replayed(spark, data_dir, routing.route_lines))
 
 
 def stream_payment_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pass each payment of a stream on exactly once, however late its repeats arrive."""
-    warehouse = _replayed(payments.pass_on_once, read_staged(spark, data_dir, PAYMENT))
-    return warehouse.read(payments.DISTINCT_PAYMENTS)
+    return _replayed(spark, data_dir, payments.pass_on_once).read(payments.DISTINCT_PAYMENTS)
 
 
 def stream_vault_link(spark: SparkSession, data_dir: str) -> DataFrame:
     """Feed the hubs and the payment link from a stream, and spell out the link."""
-    warehouse = _replayed(payments.feed_vault_keys, read_staged(spark, data_dir, PAYMENT))
+    warehouse = _replayed(spark, data_dir, payments.feed_vault_keys)
     link = with_business_keys(warehouse, warehouse.read(PAYMENT_LINK.table), PAYMENT_LINK.hubs)
     return link.select(PAYMENT_LINK.hash_key, *LINK_COLUMNS, LOAD_DATE)
 
 
 def stream_current_phone(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep each subscriber's current phone from payments that arrive out of order."""
-    warehouse = _replayed(payments.maintain_phones, read_staged(spark, data_dir, PAYMENT))
-    return _data_of(warehouse, payments.CURRENT_PHONES)
+    return _data_of(_replayed(spark, data_dir, payments.maintain_phones), payments.CURRENT_PHONES)
 
 
 def stream_period_settlement(spark: SparkSession, data_dir: str) -> DataFrame:
     """Match a stream of charges with a stream of payments, per subscriber and billing month."""
-    feeds = [read_staged(spark, data_dir, feed) for feed in (BILLING, PAYMENT)]
-    return _data_of(_replayed(payments.maintain_settlements, *feeds), payments.SETTLEMENTS)
+    return _data_of(_replayed(spark, data_dir, payments.maintain_settlements), payments.SETTLEMENTS)
 
 
-def _replayed(job: Callable[..., DataStreamWriter], *tables: DataFrame) -> Warehouse:
-    warehouse = Warehouse.scratch(tables[0].sparkSession)
-    replay(partial(job, warehouse), *tables)
+def _replayed(spark: SparkSession, data_dir: str, job: StreamJob) -> Warehouse:
+    warehouse = Warehouse.scratch(spark)
+    replay(job, warehouse, data_dir, *STREAM_INPUTS[job])
     return warehouse
 
 

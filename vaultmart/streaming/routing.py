@@ -8,13 +8,13 @@ from vaultmart.lake.tables import TYPED_TABLES
 from vaultmart.operators.joins import union_all
 from vaultmart.quality.staging import rejection_reason
 from vaultmart.session import cached, side_by_side
-from vaultmart.sources.delimited import LINE_COLUMNS, staged_lines
+from vaultmart.sources.delimited import LATE_LINES, staged_lines
 from vaultmart.sources.feeds import FEEDS
 from vaultmart.sources.tables import YEAR, Table
 from vaultmart.sources.warehouse import Warehouse
 from vaultmart.streaming.sinks import batchwise
 
-REJECTED_LINES = Table("rejected_lines", {**LINE_COLUMNS, "reason": "string"})
+REJECTED_LINES = Table("rejected_lines", {**LATE_LINES.columns, "reason": "string"})
 # What each batch did with the lines of each file. Rejected lines have no year.
 ROUTED_LINES = Table(
     "routed_lines", {"feed": "string", "file_name": "string", YEAR: "int", "lines": "bigint"}
@@ -34,7 +34,9 @@ def route_lines(warehouse: Warehouse, lines: DataFrame) -> DataStreamWriter:
                     F.count("*").alias("lines")
                 ),
             }
-            side_by_side(warehouse.spark, lambda to: warehouse.append(to, outputs[to], batch), outputs)
+            side_by_side(
+                warehouse.spark, lambda to: warehouse.append(to, outputs[to], batch), outputs
+            )
 
     return batchwise(lines, warehouse, "feed_lines", write)
 
@@ -56,8 +58,8 @@ def _judged(lines: DataFrame) -> DataFrame:
     """Give every line either the `reason` for rejecting it or the year that it is loaded into."""
     unknown = lines.where(~F.col("feed").isin(*(feed.name for feed in FEEDS)).eqNullSafe(True))
     known = (
-        feed.dated(staged_lines(lines, feed, *LINE_COLUMNS), years=None).select(
-            *LINE_COLUMNS, rejection_reason(feed).alias("reason"), YEAR
+        feed.dated(staged_lines(lines, feed, *LATE_LINES.columns), years=None).select(
+            *LATE_LINES.columns, rejection_reason(feed).alias("reason"), YEAR
         )
         for feed in FEEDS
     )

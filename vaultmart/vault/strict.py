@@ -20,7 +20,7 @@ class MalformedDates(ValueError):
     """Staging holds dates that the strict reload refuses; `refused` lists them all."""
 
     def __init__(self, refused: DataFrame, example: str):
-        super().__init__(f"{PAYMENT.staging_name} holds malformed dates, such as {example!r}")
+        super().__init__(f"the staged payments hold malformed dates, such as {example!r}")
         self.refused = refused
 
 
@@ -49,7 +49,8 @@ def require_readable_dates(staged: DataFrame) -> None:
 
 def dated_payments(staged: DataFrame, years: Sequence[int] | None) -> DataFrame:
     """Return the staged payments of `years`, or of any year, unchanged but for an added year."""
-    return PAYMENT.dated(staged, years).where(F.col(YEAR).isNotNull()).select(*staged.columns, YEAR)
+    dated = PAYMENT.dated(staged, years).where(F.col(YEAR).isNotNull())
+    return dated.select(*staged.columns, YEAR)
 
 
 def raw_payment_load(staged: DataFrame, strict: bool = False) -> Load:
