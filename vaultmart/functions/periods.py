@@ -3,13 +3,14 @@
 Times are `timestamp_ntz` throughout, and nothing here passes through the session's time zone.
 """
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Sequence
 from datetime import date, datetime
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 LoadDate = date | datetime | str
+Years = Sequence[int]
 
 # The years that the feeds cover. There is one scheduled run for each, dated 1 January.
 HISTORY_YEARS = tuple(range(2012, 2021))

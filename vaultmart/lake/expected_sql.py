@@ -99,7 +99,9 @@ _ENLARGED = {feed: typed(feed, f"(FROM stg_{feed} UNION ALL FROM {late(feed)})")
 COUNTS_AROUND_RESTART = f"""
     SELECT table_name, period_year, if(reloaded, 0, row_count) AS rows_at_stop,
            row_count AS rows_final, reloaded
-    FROM (SELECT *, table_name = 'dm_traffic' AND period_year = 2020 AS reloaded FROM ({LAKE_TOTALS}))
+    FROM (
+        SELECT *, table_name = 'dm_traffic' AND period_year = 2020 AS reloaded FROM ({LAKE_TOTALS})
+    )
 """
 
 COUNTS_AROUND_LATE_FILES = f"""

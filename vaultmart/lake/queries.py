@@ -15,7 +15,7 @@ from vaultmart.plans.drills import failing_at
 from vaultmart.plans.loads import Loaded, run_load
 from vaultmart.session import scratch_folder
 from vaultmart.sources.delimited import (
-    read_feed_files,
+    read_delivered_feeds,
     read_late_lines,
     staged_lines,
     write_feed_files,
@@ -138,7 +138,7 @@ def staging_files_read(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     landing = scratch_folder(spark)
     write_feed_files(read_late_lines(spark, data_dir), landing)
-    staging = {feed: read_feed_files(landing, feed) for feed in FEEDS}
+    staging = dict(read_delivered_feeds(landing))
     staging[ISSUE] = staging[ISSUE].withColumnRenamed("user_id", "issue_user_id")
     stacked = union_all(rows.withColumn("feed", F.lit(feed.name)) for feed, rows in staging.items())
     first = ["feed", "user_id", "issue_user_id"]

@@ -36,7 +36,8 @@ PAYMENT_FACTS = f"""
 
 BILLING_ROLLUP = f"""
     SELECT CASE grouping(period_year, service, tariff)
-               WHEN 0 THEN 'tariff' WHEN 1 THEN 'service' WHEN 3 THEN 'year' ELSE 'all' END AS grain,
+               WHEN 0 THEN 'tariff' WHEN 1 THEN 'service' WHEN 3 THEN 'year' ELSE 'all'
+           END AS grain,
            period_year, service, tariff, count(*) AS charge_count,
            count(DISTINCT user_id) AS user_count, coalesce(sum(amount), 0) AS revenue,
            revenue::DOUBLE / nullif(user_count, 0) AS revenue_per_user
@@ -99,7 +100,8 @@ YEAR_END_SNAPSHOTS = f"""
         FROM activity JOIN range(2013, 2022) years(y) ON period_year < y
         WHERE user_id IS NOT NULL GROUP BY ALL
     )
-    SELECT s.user_id, snapshot_at, phone, last_billed_at, last_issue_at, last_paid_at, last_traffic_at
+    SELECT s.user_id, snapshot_at, phone,
+           last_billed_at, last_issue_at, last_paid_at, last_traffic_at
     FROM snapshots s LEFT JOIN ({PHONE_HISTORY}) h
       ON h.user_id = s.user_id AND valid_from < snapshot_at
      AND snapshot_at <= coalesce(valid_to, 'infinity')

@@ -13,28 +13,26 @@ from vaultmart.marts.star import (
     STAGE_LOAD,
     readable_facts,
     run_star,
+    vault_stages,
 )
 from vaultmart.operators.joins import union_all
 from vaultmart.plans.loads import run_load, run_stages
 from vaultmart.sources.feeds import BILLING, FEEDS, ISSUE, PAYMENT, TRAFFIC, read_staged, read_typed
 from vaultmart.sources.warehouse import Warehouse
-from vaultmart.vault.loads import append_stages
-from vaultmart.vault.payments import PAYMENT_LINK, PAYMENT_SATELLITE, PAYMENT_VAULT
-from vaultmart.vault.run import direct_hashed_load
 
 OPERATOR_ZONE = "Europe/Moscow"
 
 
 def mart_payment_stage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Flatten the stored payment link, its hubs and its satellite into distinct payments."""
-    warehouse = scratch_vault(spark, data_dir)
+    warehouse = _loaded_vault(spark, data_dir)
     run_load(warehouse, STAGE_LOAD, HISTORY_YEARS)
     return warehouse.read(PAYMENT_STAGE)
 
 
 def mart_dimensions_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fill the four dimensions by a backfill of the past and the last year's run; stack them."""
-    warehouse = scratch_vault(spark, data_dir)
+    warehouse = _loaded_vault(spark, data_dir)
     run_load(warehouse, STAGE_LOAD, HISTORY_YEARS)
     run_stages(warehouse, [DIMENSION_LOADS], HISTORY_YEARS[:-1])
     run_stages(warehouse, [DIMENSION_LOADS], HISTORY_YEARS[-1:])
@@ -51,7 +49,7 @@ def mart_dimensions_load(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def mart_payment_fact(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build the star schema and return its facts under the values of their dimensions."""
-    warehouse = scratch_vault(spark, data_dir)
+    warehouse = _loaded_vault(spark, data_dir)
     run_star(warehouse, *load_dates(HISTORY_YEARS))
     return readable_facts(warehouse)
 
@@ -85,10 +83,7 @@ def user_point_in_time(spark: SparkSession, data_dir: str) -> DataFrame:
     return summaries.point_in_time({feed: read_typed(spark, data_dir, feed) for feed in FEEDS})
 
 
-def scratch_vault(spark: SparkSession, data_dir: str) -> Warehouse:
-    """Load all years of the vault tables that the star schema reads into a scratch warehouse."""
+def _loaded_vault(spark: SparkSession, data_dir: str) -> Warehouse:
     warehouse = Warehouse.scratch(spark)
-    hashed = direct_hashed_load(read_staged(spark, data_dir, PAYMENT))
-    appends = append_stages(PAYMENT_VAULT, *PAYMENT_LINK.hubs, PAYMENT_LINK, PAYMENT_SATELLITE)
-    run_stages(warehouse, [[hashed], *appends], HISTORY_YEARS)
+    run_stages(warehouse, vault_stages(read_staged(spark, data_dir, PAYMENT)), HISTORY_YEARS)
     return warehouse

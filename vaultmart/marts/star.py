@@ -14,6 +14,7 @@ from vaultmart.plans.loads import Clears, Load, Loaded, Step, run_stages
 from vaultmart.sources.tables import YEAR, Table, yearly_table
 from vaultmart.sources.warehouse import Warehouse
 from vaultmart.vault.keys import with_business_keys
+from vaultmart.vault.loads import append_stages
 from vaultmart.vault.payments import (
     LINK_COLUMNS,
     PAYMENT_COLUMNS,
@@ -21,6 +22,7 @@ from vaultmart.vault.payments import (
     PAYMENT_SATELLITE,
     PAYMENT_VAULT,
 )
+from vaultmart.vault.run import direct_hashed_load
 
 FIRST_YEAR = "first_year"
 
@@ -94,6 +96,12 @@ DIMENSION_LOADS = tuple(Load(dim.table, dim.new_members, Clears.NOTHING) for dim
 FACT_LOAD = Load(PAYMENT_FACTS, _payment_facts)
 
 
+def vault_stages(staged: DataFrame) -> list[list[Load]]:
+    """The loads of just those vault tables that the star schema reads."""
+    appends = append_stages(PAYMENT_VAULT, *PAYMENT_LINK.hubs, PAYMENT_LINK, PAYMENT_SATELLITE)
+    return [[direct_hashed_load(staged)], *appends]
+
+
 def run_star(warehouse: Warehouse, *load_dates: LoadDate, run_id: str = SCHEDULED_RUN) -> Loaded:
     """Load each load date's year of the star schema from the warehouse's payment vault."""
     stages = [[STAGE_LOAD], DIMENSION_LOADS, [FACT_LOAD]]

@@ -58,9 +58,8 @@ def billing_rollup(charges: DataFrame) -> DataFrame:
         money_total("amount").alias("revenue"),
     )
     per_head = F.try_divide(F.col("revenue").cast("double"), "user_count")
-    return groups.select(
-        "grain", *levels, "charge_count", "user_count", "revenue", per_head.alias("revenue_per_user")
-    )
+    report = groups.select("grain", *levels, "charge_count", "user_count", "revenue")
+    return report.withColumn("revenue_per_user", per_head)
 
 
 def issue_resolution(issues: DataFrame) -> DataFrame:

@@ -2,7 +2,8 @@
 
 LOAD_PLAN = """
     WITH specs AS (
-        SELECT *, if(type_name IN ('hub', 'link', 'dmdim'), '{1}', '2020-01-01 00:00:00') AS run_date
+        SELECT *,
+               if(type_name IN ('hub', 'link', 'dmdim'), '{1}', '2020-01-01 00:00:00') AS run_date
         FROM f_meta_tables JOIN f_meta_type ON tbl_type_id = type_id WHERE type_name IS NOT NULL
     ), steps AS (
         SELECT tbl_id, tbl_name, type_name AS layer,

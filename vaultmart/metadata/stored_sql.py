@@ -36,7 +36,7 @@ def run_stored_statements(
     for step in sorted(plan.where(F.col("layer") == layer).collect(), key=lambda s: s.step_no):
         spec = Spec(*(step[name] for name in Spec._fields))
         if step.status != "run":
-            raise FaultySpec(spec, "has no fill or asks for a date that it cannot get", spec.fill_sql)
+            raise FaultySpec(spec, "has no fill or needs a date that it cannot get", spec.fill_sql)
         deleting = nullcontext() if spec.delete_sql is None else _deleted(spark, spec.delete_sql)
         with _blamed(spec, spec.delete_sql), deleting, _blamed(spec, spec.fill_sql):
             spark.sql(spec.fill_sql)

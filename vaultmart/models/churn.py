@@ -1,5 +1,7 @@
 """Which subscribers will be gone in a year."""
 
+from collections.abc import Callable
+
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import Column, DataFrame, Window
@@ -41,7 +43,7 @@ def churn_examples(charges: DataFrame, payments: DataFrame, issues: DataFrame) -
         (charges.where(period % 100 == 12), {YEAR: year_of_month(period), "decembers": one}),
     ]
     years = (
-        union_all(rows.withColumns(values).select(*{"user_id", YEAR, *values}) for rows, values in facts)
+        union_all(rows.withColumns(values) for rows, values in facts)
         .where(F.col("user_id").isNotNull())
         .groupBy("user_id", YEAR)
         .agg(
@@ -51,12 +53,13 @@ def churn_examples(charges: DataFrame, payments: DataFrame, issues: DataFrame) -
     )
     so_far = Window.partitionBy("user_id").orderBy(YEAR)
     stays = F.sum("decembers").over(so_far.rangeBetween(1, 1)) > 0
+    features = [*_features(F.col), *_features(lambda name: F.sum(name).over(so_far))]
     examples = years.select(
         "user_id",
         YEAR,
         "decembers",
         (~stays.eqNullSafe(True)).alias("churned"),
-        F.array(*_features(F.col), *_features(lambda name: F.sum(name).over(so_far))).alias("features"),
+        F.array(*features).alias("features"),
     )
     return examples.where(F.col("decembers") > 0).drop("decembers")
 
@@ -72,12 +75,13 @@ def churn_scores(examples: DataFrame, first_year: int, year: int) -> DataFrame:
     training, scored = examples.where(F.col(YEAR) < year), examples.where(F.col(YEAR) == year)
     score = F.lit(0.5)
     if training.select("label").distinct().count() == 2:
-        scored = LogisticRegression(regParam=0.01, maxIter=30, tol=1e-4).fit(training).transform(scored)
+        model = LogisticRegression(regParam=0.01, maxIter=30, tol=1e-4).fit(training)
+        scored = model.transform(scored)
         score = vector_to_array(F.col("probability"))[1]
     return scored.select("user_id", "churned", score.alias("churn_score"))
 
 
-def _features(value) -> list[Column]:
+def _features(value: Callable[[str], Column]) -> list[Column]:
     """How long and how much a subscriber buys, how well they pay, and how often they complain."""
     months = value("billed_months") + 1
     return [

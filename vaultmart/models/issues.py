@@ -30,14 +30,12 @@ def predict_services(issues: DataFrame, from_year: int) -> DataFrame:
     training, others = worded.where(teaches), worded.where(~teaches)
     service = F.lit(None).cast("string")
     if not training.isEmpty():
-        model = Pipeline(
-            stages=[
-                StringIndexer(inputCol="known_service", outputCol="label"),
-                HashingTF(inputCol="words", outputCol="features", numFeatures=FEATURES, binary=True),
-                NaiveBayes(smoothing=0.01),
-            ]
-        ).fit(training.withColumnRenamed("actual_service", "known_service"))
-        services, hasher, classifier = model.stages
+        stages = [
+            StringIndexer(inputCol="actual_service", outputCol="label"),
+            HashingTF(inputCol="words", outputCol="features", numFeatures=FEATURES, binary=True),
+            NaiveBayes(smoothing=0.01),
+        ]
+        services, hasher, classifier = Pipeline(stages=stages).fit(training).stages
         others = classifier.transform(hasher.transform(others))
         service = F.get(F.lit(list(services.labels)), F.col("prediction").cast("int"))
     return others.select(

@@ -34,6 +34,6 @@ def traffic_next_year_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def payment_anomaly_scores(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Score how far each payment departs from its subscriber's habits, for fraud and error review."""
+    """Score how far each payment departs from its subscriber's habits, for fraud review."""
     payments = read_typed(spark, data_dir, PAYMENT)
     return score_payments(payments, read_typed(spark, data_dir, BILLING))

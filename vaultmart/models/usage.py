@@ -49,6 +49,7 @@ def forecast_received(traffic: DataFrame, year: int) -> DataFrame:
     measures: the typical record of that year and of all years so far, and the typical upload.
     """
     received = F.when(F.col("bytes_received") > 0, F.col("bytes_received"))
+    sent = F.when(F.col("bytes_sent") > 0, F.col("bytes_sent"))
     years = (
         traffic.where(F.col("user_id").isNotNull())
         .groupBy("user_id", YEAR)
@@ -56,12 +57,13 @@ def forecast_received(traffic: DataFrame, year: int) -> DataFrame:
             F.avg("bytes_received").cast("float").alias("last_avg"),
             F.count(received).alias("records"),
             F.avg(F.log(received)).alias("typical"),
-            F.avg(F.log(F.when(F.col("bytes_sent") > 0, F.col("bytes_sent")))).alias("typical_sent"),
+            F.avg(F.log(sent)).alias("typical_sent"),
         )
     )
     so_far = Window.partitionBy("user_id").orderBy(YEAR)
+    records_so_far = F.sum("records").over(so_far)
     lifetime, mean_year = (
-        F.try_divide(F.sum(F.col(name) * F.col("records")).over(so_far), F.sum("records").over(so_far))
+        F.try_divide(F.sum(F.col(name) * F.col("records")).over(so_far), records_so_far)
         for name in ("typical", YEAR)
     )
     level = F.log("last_avg")
@@ -76,7 +78,8 @@ def forecast_received(traffic: DataFrame, year: int) -> DataFrame:
     )
     following = F.max("last_avg").over(so_far.rangeBetween(1, 1))
     examples = checkpointed(
-        years.select("user_id", YEAR, "last_avg", following.alias("actual_avg"), features.alias("x"))
+        years.withColumns({"actual_avg": following, "x": features})
+        .select("user_id", YEAR, "last_avg", "actual_avg", "x")
         .where((F.col("last_avg") > 0) & (F.col(YEAR) < year))
     ).withColumn("features", array_to_vector(F.col("x")))
 

@@ -86,7 +86,7 @@ def _small_star(edges: DataFrame) -> DataFrame:
     """Tie each node and its lesser neighbours to the least of them."""
     least = edges.groupBy("node").agg(F.min("lesser").alias("least"))
     tied = F.when(F.col("lesser") == F.col("least"), F.col("node")).otherwise(F.col("lesser"))
-    return join_on(edges, least, ["node"]).select(tied.alias("node"), F.col("least").alias("lesser"))
+    return join_on(edges, least, ["node"]).select(tied, "least").toDF("node", "lesser")
 
 
 def _only_stars(edges: DataFrame) -> bool:

@@ -12,7 +12,12 @@ def _number(text: str) -> str:
 _CASTS = {
     "stg_billing": {"billing_period": period, "amount": money, "created_at": time},
     "stg_issue": {"user_id": lambda c: whole(c, "BIGINT"), "start_time": time, "end_time": time},
-    "stg_payment": {"pay_doc_num": whole, "billing_period": period, "pay_date": time, "amount": money},
+    "stg_payment": {
+        "pay_doc_num": whole,
+        "billing_period": period,
+        "pay_date": time,
+        "amount": money,
+    },
     "stg_traffic": {"event_millis": _number, "bytes_sent": whole, "bytes_received": whole},
 }
 CAST_PROFILE = " UNION ALL ".join(
@@ -20,7 +25,8 @@ CAST_PROFILE = " UNION ALL ".join(
                count(*) - count({column}) AS null_count,
                count(*) FILTER (trim({column}, ' ') = '') AS blank_count,
                count({cast(column)}) AS typed_count,
-               count(*) FILTER (trim({column}, ' ') <> '' AND ({cast(column)}) IS NULL) AS lost_count
+               count(*) FILTER (trim({column}, ' ') <> '' AND ({cast(column)}) IS NULL)
+                   AS lost_count
         FROM {table}"""
     for table, casts in _CASTS.items()
     for column, cast in casts.items()
@@ -46,7 +52,8 @@ REPEATED_ROWS = " UNION ALL ".join(
                count(*) AS distinct_rows, count(*) FILTER (copies > 1) AS repeated_groups,
                max(copies) AS max_copies,
                {_SURPLUS if feed in ("billing", "payment") else "NULL"} AS surplus_amount
-        FROM (SELECT *, count(*) AS copies FROM ({typed(feed)}) GROUP BY ALL) GROUP BY period_year"""
+        FROM (SELECT *, count(*) AS copies FROM ({typed(feed)}) GROUP BY ALL)
+        GROUP BY period_year"""
     for feed in TIMES
 )
 

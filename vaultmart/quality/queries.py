@@ -6,13 +6,13 @@ from pyspark.sql import functions as F
 from vaultmart.functions.periods import HISTORY_YEARS, load_dates
 from vaultmart.lake.run import run_lake
 from vaultmart.lake.tables import TYPED_TABLES
-from vaultmart.marts.queries import scratch_vault
-from vaultmart.marts.star import run_star
+from vaultmart.marts.star import run_star, vault_stages
 from vaultmart.operators.joins import union_all
+from vaultmart.plans.loads import run_stages
 from vaultmart.quality.reconciliation import reconcile_payments
 from vaultmart.quality.staging import QUARANTINE_TABLES, cast_profile, rejected_rows, repeated_rows
 from vaultmart.session import side_by_side
-from vaultmart.sources.feeds import FEEDS, PAYMENT, Feed, read_staged, read_staging, read_typed
+from vaultmart.sources.feeds import FEEDS, PAYMENT, Feed, read_staged, read_typed
 from vaultmart.sources.warehouse import Warehouse
 
 
@@ -50,8 +50,9 @@ def staging_repeated_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def payment_layer_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load payments into the lake and through the vault into facts, and balance the two."""
-    lake = Warehouse.scratch(spark)
-    run_lake(lake, read_staging(spark, data_dir, [PAYMENT]), *load_dates(HISTORY_YEARS))
-    warehouse = scratch_vault(spark, data_dir)
+    staged = read_staged(spark, data_dir, PAYMENT)
+    lake, warehouse = Warehouse.scratch(spark), Warehouse.scratch(spark)
+    run_lake(lake, {PAYMENT: staged}, *load_dates(HISTORY_YEARS))
+    run_stages(warehouse, vault_stages(staged), HISTORY_YEARS)
     run_star(warehouse, *load_dates(HISTORY_YEARS))
     return reconcile_payments(lake, warehouse)

@@ -33,7 +33,8 @@ OPEN_RECEIVABLES = f"""
         SELECT user_id, greatest(sum(paid) + sum(if(billed < 0, -billed, 0)), 0) AS credit
         FROM totals GROUP BY user_id
     ), due AS (
-        SELECT *, sum(billed) OVER (PARTITION BY user_id ORDER BY billing_period) - billed AS earlier
+        SELECT *,
+               sum(billed) OVER (PARTITION BY user_id ORDER BY billing_period) - billed AS earlier
         FROM totals WHERE billed > 0
     )
     SELECT user_id, billing_period, billed, billed - greatest(credit - earlier, 0) AS open_amount,
@@ -42,8 +43,9 @@ OPEN_RECEIVABLES = f"""
 """
 
 COHORT_RETENTION = f"""
-    WITH active AS (SELECT DISTINCT user_id, billing_period FROM ({TYPED_BILLING}) WHERE {_MONTHLY}),
-    starts AS (
+    WITH active AS (
+        SELECT DISTINCT user_id, billing_period FROM ({TYPED_BILLING}) WHERE {_MONTHLY}
+    ), starts AS (
         SELECT user_id, min(billing_period) AS cohort_period,
                count(*) OVER (PARTITION BY min(billing_period)) AS cohort_size
         FROM active GROUP BY user_id
@@ -64,7 +66,8 @@ TARIFF_MOVES = f"""
         QUALIFY 1 = row_number() OVER (
             PARTITION BY user_id, service, billing_period ORDER BY created_at DESC, tariff DESC)
     ), steps AS (
-        SELECT *, lag(tariff) OVER (PARTITION BY user_id, service ORDER BY billing_period) AS previous
+        SELECT *,
+               lag(tariff) OVER (PARTITION BY user_id, service ORDER BY billing_period) AS previous
         FROM months
     )
     SELECT billing_period // 100 AS change_year, service, previous AS from_tariff,
@@ -101,7 +104,8 @@ DEVICE_SESSIONS = f"""
 TOP_USERS = f"""
     SELECT usage_month, user_id,
            (rank() OVER (PARTITION BY usage_month ORDER BY total_bytes DESC))::INT AS user_rank,
-           total_bytes, total_bytes / sum(total_bytes) OVER (PARTITION BY usage_month) AS month_share
+           total_bytes,
+           total_bytes / sum(total_bytes) OVER (PARTITION BY usage_month) AS month_share
     FROM (
         SELECT {_USAGE_MONTH} AS usage_month, user_id, sum(bytes_received)::BIGINT AS total_bytes
         FROM {_KNOWN_TRAFFIC} WHERE bytes_received > 0 GROUP BY ALL
@@ -113,7 +117,9 @@ SUBNET_PEAK_HOURS = f"""
         SELECT period_year, user_id, date_trunc('hour', event_ts) AS clock_hour,
                array_to_string(octets[1:3], '.') || '.0/24' AS subnet,
                greatest(bytes_sent, 0)::BIGINT + greatest(bytes_received, 0) AS bytes
-        FROM (SELECT *, string_split(trim(device_ip_addr, ' '), '.') AS octets FROM ({TYPED_TRAFFIC}))
+        FROM (
+            SELECT *, string_split(trim(device_ip_addr, ' '), '.') AS octets FROM ({TYPED_TRAFFIC})
+        )
         WHERE len(octets) = 4
           AND list_transform(octets, lambda o: coalesce(TRY_CAST(o AS UTINYINT), 0)::TEXT) = octets
     ), peaks AS (

@@ -60,7 +60,7 @@ def open_receivables(totals: DataFrame, as_of_period: int) -> DataFrame:
 
 
 def debtors(totals: DataFrame) -> DataFrame:
-    """Return the subscribers in `period_totals` who paid less than three quarters of their bills."""
+    """Return the subscribers in `period_totals` who paid under three quarters of their bills."""
     billed, paid = F.sum("billed"), F.sum("paid")
     in_debt = (billed > 0) & (paid * 4 < billed * 3)
     return totals.groupBy("user_id").agg(in_debt.alias("in_debt")).where("in_debt").drop("in_debt")

@@ -7,7 +7,7 @@ tell an empty field from a null.
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from vaultmart.sources.feeds import FEEDS, Feed, Field, read_declared
+from vaultmart.sources.feeds import FEEDS, Feed, Field, Staging, read_declared
 from vaultmart.sources.folders import Folder
 from vaultmart.sources.tables import Table
 
@@ -65,6 +65,13 @@ def read_feed_files(root: Folder, feed: Feed) -> DataFrame:
     return split_lines(lines.select(F.col("value").alias("raw_line")), feed)
 
 
+def read_delivered_feeds(root: Folder) -> Staging:
+    """Read the text files of all the feeds that have a folder in `root`."""
+    present = root.entries()
+    delivered = (feed for feed in FEEDS if _feed_folder(root, feed).name in present)
+    return {feed: read_feed_files(root, feed) for feed in delivered}
+
+
 def _feed_folder(root: Folder, feed: Feed) -> Folder:
     return root / f"feed={feed.name}"
 

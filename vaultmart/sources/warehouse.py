@@ -115,7 +115,9 @@ class Warehouse:
         if folder.first_entry():
             self.spark.catalog.recoverPartitions(name)
 
-    def _overwrite(self, table: Table, rows: DataFrame, batch: Column, watched: set[Part]) -> set[Part]:
+    def _overwrite(
+        self, table: Table, rows: DataFrame, batch: Column, watched: set[Part]
+    ) -> set[Part]:
         """Overwrite the parts that `rows` fall into, and return those of them that are `watched`.
 
         Every write gives its files new names, so a part was overwritten if its names changed.

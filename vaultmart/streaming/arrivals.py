@@ -47,8 +47,9 @@ def _as_several_files(spark: SparkSession, data_dir: str, table: Table) -> Folde
     folder = Folder(spark, input_path(data_dir, table))
     if len(_data_files(folder)) < 2:
         folder = scratch_folder(spark)
-        parts = read_declared(spark, data_dir, table).repartition(2)
-        parts.write.mode("append").parquet(folder.path)
+        rows = read_declared(spark, data_dir, table)
+        half = (rows.count() + 1) // 2
+        rows.write.mode("append").option("maxRecordsPerFile", half).parquet(folder.path)
     return folder
 
 

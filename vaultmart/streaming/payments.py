@@ -1,4 +1,4 @@
-"""Jobs on streams of staged payments and charges.
+"""Jobs on streams of staged payments and charges. Each keeps the rows of its `years`.
 
 None has a watermark, because nothing may be dropped for arriving late. Aggregations hold one
 row of state per row of their table. Where all that was ever seen must be remembered, the
@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from vaultmart.functions.periods import year_of_month
+from vaultmart.functions.periods import HISTORY_YEARS, Years, year_of_month
 from vaultmart.functions.totals import MONEY_TOTAL_TYPE
 from vaultmart.operators.joins import join_on
 from vaultmart.operators.upsert import partition_values
@@ -57,7 +57,9 @@ SETTLEMENTS = Table(
 )
 
 
-def pass_on_once(warehouse: Warehouse, staged: DataFrame) -> DataStreamWriter:
+def pass_on_once(
+    warehouse: Warehouse, staged: DataFrame, years: Years = HISTORY_YEARS
+) -> DataStreamWriter:
     """Append each typed payment when it is first seen. A repeat can only lie in the same year."""
     columns = list(DISTINCT_PAYMENTS.columns)
 
@@ -68,10 +70,12 @@ def pass_on_once(warehouse: Warehouse, staged: DataFrame) -> DataStreamWriter:
             new = join_on(arrived, seen, columns, "left_anti")
             warehouse.append(DISTINCT_PAYMENTS, new.hint("rebalance", YEAR), batch)
 
-    return batchwise(PAYMENT.typed(staged), warehouse, DISTINCT_PAYMENTS.name, write)
+    return batchwise(PAYMENT.typed(staged, years), warehouse, DISTINCT_PAYMENTS.name, write)
 
 
-def feed_vault_keys(warehouse: Warehouse, staged: DataFrame) -> DataStreamWriter:
+def feed_vault_keys(
+    warehouse: Warehouse, staged: DataFrame, years: Years | None = None
+) -> DataStreamWriter:
     """Append unseen keys to the payment vault's hubs and then its link, dated by their batch."""
 
     def write(rows: DataFrame, batch: str) -> None:
@@ -88,18 +92,20 @@ def feed_vault_keys(warehouse: Warehouse, staged: DataFrame) -> DataStreamWriter
                 side_by_side(warehouse.spark, append_keys, PAYMENT_VAULT.hubs)
                 side_by_side(warehouse.spark, append_keys, PAYMENT_VAULT.links)
 
-    payments = cleaned_payments(dated_payments(staged, years=None))
+    payments = cleaned_payments(dated_payments(staged, years))
     return batchwise(PAYMENT_VAULT.hashed(payments), warehouse, "vault_keys", write)
 
 
-def maintain_phones(warehouse: Warehouse, staged: DataFrame, buckets: int = 8) -> DataStreamWriter:
+def maintain_phones(
+    warehouse: Warehouse, staged: DataFrame, years: Years = HISTORY_YEARS, buckets: int = 8
+) -> DataStreamWriter:
     """Keep each subscriber's current phone, by payment date and not by order of arrival.
 
     Subscribers are stored in `buckets` partitions; the number must stay the same for a table.
     """
     latest = F.max(F.struct("pay_date", "phone"))
     phones = (
-        phones_seen(PAYMENT.typed(staged))
+        phones_seen(PAYMENT.typed(staged, years))
         .groupBy("user_id")
         .agg(
             latest["phone"].alias("phone"),
@@ -112,7 +118,7 @@ def maintain_phones(warehouse: Warehouse, staged: DataFrame, buckets: int = 8) -
 
 
 def maintain_settlements(
-    warehouse: Warehouse, charges: DataFrame, payments: DataFrame
+    warehouse: Warehouse, charges: DataFrame, payments: DataFrame, years: Years = HISTORY_YEARS
 ) -> DataStreamWriter:
     """Keep the settlement state of each subscriber and month, whichever side comes first."""
     status = (
@@ -121,7 +127,8 @@ def maintain_settlements(
         .when(F.col("payment_count") == 0, "unpaid")
         .otherwise("short")
     )
-    periods = period_totals(BILLING.typed(charges), PAYMENT.typed(payments)).withColumns(
+    totals = period_totals(BILLING.typed(charges, years), PAYMENT.typed(payments, years))
+    periods = totals.withColumns(
         {"status": status, "billing_year": year_of_month(F.col("billing_period"))}
     )
     return upserting(periods, warehouse, SETTLEMENTS, USER_MONTH)

@@ -3,28 +3,16 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from vaultmart.lake.tables import TYPED_TABLES
-from vaultmart.sources.delimited import LATE_LINES
-from vaultmart.sources.feeds import BILLING, PAYMENT, TRAFFIC
+from vaultmart.sources.feeds import TRAFFIC
 from vaultmart.sources.tables import Table
 from vaultmart.sources.warehouse import Warehouse
 from vaultmart.streaming import payments, routing, traffic
 from vaultmart.streaming.arrivals import StreamJob, replay
+from vaultmart.streaming.jobs import STREAM_INPUTS
 from vaultmart.vault.keys import with_business_keys
 from vaultmart.vault.model import LOAD_DATE
 from vaultmart.vault.payments import LINK_COLUMNS, PAYMENT_LINK
 
-# The input tables whose files each job streams.
-STREAM_INPUTS = {
-    traffic.ingest_traffic: [TRAFFIC.staging_table],
-    traffic.maintain_mart: [TRAFFIC.staging_table],
-    traffic.maintain_hours: [TRAFFIC.staging_table],
-    routing.route_lines: [LATE_LINES],
-    payments.pass_on_once: [PAYMENT.staging_table],
-    payments.feed_vault_keys: [PAYMENT.staging_table],
-    payments.maintain_phones: [PAYMENT.staging_table],
-    payments.maintain_settlements: [BILLING.staging_table, PAYMENT.staging_table],
-}
-
 
 def stream_traffic_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Type usage records as their files arrive, and append each to the lake exactly once."""

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
+from vaultmart.functions.periods import HISTORY_YEARS, Years
 from vaultmart.lake.tables import TYPED_TABLES
 from vaultmart.operators.joins import union_all
 from vaultmart.quality.staging import rejection_reason
@@ -21,19 +22,21 @@ ROUTED_LINES = Table(
 )
 
 
-def route_lines(warehouse: Warehouse, lines: DataFrame) -> DataStreamWriter:
-    """Append the lines that a lake load would keep to their typed tables; quarantine the rest."""
+def route_lines(
+    warehouse: Warehouse, lines: DataFrame, years: Years = HISTORY_YEARS
+) -> DataStreamWriter:
+    """Append the readable lines of `years` to their typed tables, and quarantine the rest."""
 
     def write(rows: DataFrame, batch: str) -> None:
         with cached(rows) as arrived:
-            judged = _judged(arrived)
             outputs = {
-                **{TYPED_TABLES[feed]: feed.typed(staged_lines(arrived, feed)) for feed in FEEDS},
-                REJECTED_LINES: judged.where(F.col("reason").isNotNull()),
-                ROUTED_LINES: judged.groupBy("feed", "file_name", YEAR).agg(
-                    F.count("*").alias("lines")
-                ),
+                table: feed.typed(staged_lines(arrived, feed), years)
+                for feed, table in TYPED_TABLES.items()
             }
+            sorted_lines = _with_outcomes(arrived, years)
+            outputs[REJECTED_LINES] = sorted_lines.where(F.col("reason").isNotNull())
+            per_file = sorted_lines.groupBy("feed", "file_name", YEAR)
+            outputs[ROUTED_LINES] = per_file.agg(F.count("*").alias("lines"))
             side_by_side(
                 warehouse.spark, lambda to: warehouse.append(to, outputs[to], batch), outputs
             )
@@ -54,14 +57,14 @@ def file_accounts(warehouse: Warehouse) -> DataFrame:
     )
 
 
-def _judged(lines: DataFrame) -> DataFrame:
+def _with_outcomes(lines: DataFrame, years: Years) -> DataFrame:
     """Give every line either the `reason` for rejecting it or the year that it is loaded into."""
     unknown = lines.where(~F.col("feed").isin(*(feed.name for feed in FEEDS)).eqNullSafe(True))
     known = (
         feed.dated(staged_lines(lines, feed, *LATE_LINES.columns), years=None).select(
-            *LATE_LINES.columns, rejection_reason(feed).alias("reason"), YEAR
+            *LATE_LINES.columns, rejection_reason(feed, years).alias("reason"), YEAR
         )
         for feed in FEEDS
     )
-    judged = union_all([*known, unknown.withColumn("reason", F.lit("unknown_feed"))])
-    return judged.withColumn(YEAR, F.when(F.col("reason").isNull(), F.col(YEAR)))
+    outcomes = union_all([*known, unknown.withColumn("reason", F.lit("unknown_feed"))])
+    return outcomes.withColumn(YEAR, F.when(F.col("reason").isNull(), F.col(YEAR)))

@@ -29,7 +29,7 @@ def batchwise(
 def upserting(
     aggregates: DataFrame, warehouse: Warehouse, table: Table, keys: Sequence[str]
 ) -> DataStreamWriter:
-    """Keep `table` equal to a streaming aggregation by storing the groups that each batch changes."""
+    """Keep `table` equal to a streaming aggregation by storing the groups that a batch changes."""
 
     def write(changed: DataFrame, batch: str) -> None:
         # Spark 4.1 cannot cache a batch that comes from a sort-based aggregation as it is.

@@ -1,4 +1,4 @@
-"""Jobs on a stream of staged usage records.
+"""Jobs on a stream of staged usage records. Each keeps the records of its `years`.
 
 None has a watermark: records come late by up to years, and every one must count.
 """
@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from vaultmart.functions.periods import hour_start
+from vaultmart.functions.periods import HISTORY_YEARS, Years, hour_start
 from vaultmart.functions.totals import total
 from vaultmart.lake.tables import RECEIVED_BYTES_COLUMNS, TYPED_TABLES, received_bytes
 from vaultmart.operators.joins import join_on
@@ -35,7 +35,9 @@ HOURS = yearly_table(
 )
 
 
-def ingest_traffic(warehouse: Warehouse, staged: DataFrame) -> DataStreamWriter:
+def ingest_traffic(
+    warehouse: Warehouse, staged: DataFrame, years: Years = HISTORY_YEARS
+) -> DataStreamWriter:
     """Type arriving records and append them to their years of the lake's traffic table.
 
     A later yearly run replaces the streamed batches of its year, which also compacts them.
@@ -44,20 +46,24 @@ def ingest_traffic(warehouse: Warehouse, staged: DataFrame) -> DataStreamWriter:
     def write(rows: DataFrame, batch: str) -> None:
         warehouse.append(TYPED_TABLES[TRAFFIC], rows, batch)
 
-    return batchwise(TRAFFIC.typed(staged), warehouse, "traffic_ingest", write)
+    return batchwise(TRAFFIC.typed(staged, years), warehouse, "traffic_ingest", write)
 
 
-def maintain_mart(warehouse: Warehouse, staged: DataFrame) -> DataStreamWriter:
+def maintain_mart(
+    warehouse: Warehouse, staged: DataFrame, years: Years = HISTORY_YEARS
+) -> DataStreamWriter:
     """Keep the yearly traffic mart current. The state is one small row per mart row."""
     mart = (
-        TRAFFIC.typed(staged)
+        TRAFFIC.typed(staged, years)
         .groupBy("user_id", F.col(YEAR).alias("event_year"))
         .agg(F.count("*").alias("record_count"), *received_bytes())
     )
     return upserting(mart, warehouse, LIVE_MART, ["user_id", "event_year"])
 
 
-def maintain_hours(warehouse: Warehouse, staged: DataFrame) -> DataStreamWriter:
+def maintain_hours(
+    warehouse: Warehouse, staged: DataFrame, years: Years = HISTORY_YEARS
+) -> DataStreamWriter:
     """Keep the load of every hour of event time current, with exact subscriber counts.
 
     Who was active in which hour is too much to hold as state for ever. Each batch appends its
@@ -70,8 +76,9 @@ def maintain_hours(warehouse: Warehouse, staged: DataFrame) -> DataStreamWriter:
         with cached(per_user.agg(F.count("*").alias("record_count"), *byte_sums)) as arrived:
             warehouse.append(USER_HOURS, arrived.hint("rebalance", YEAR), batch)
             stored = warehouse.read(USER_HOURS, partition_values(arrived, YEAR))
+            touched = arrived.select("hour_start").distinct()
             hours = (
-                join_on(stored, arrived.select("hour_start").distinct(), ["hour_start"], "left_semi")
+                join_on(stored, touched, ["hour_start"], "left_semi")
                 .groupBy(YEAR, "hour_start")
                 .agg(
                     F.sum("record_count").alias("record_count"),
@@ -81,4 +88,4 @@ def maintain_hours(warehouse: Warehouse, staged: DataFrame) -> DataStreamWriter:
             )
             upsert(warehouse, HOURS, hours, ["hour_start"])
 
-    return batchwise(TRAFFIC.typed(staged), warehouse, HOURS.name, write)
+    return batchwise(TRAFFIC.typed(staged, years), warehouse, HOURS.name, write)

@@ -33,7 +33,9 @@ def cleaned(first_year: int, last_year: int = 2020, source: str = "stg_payment")
     """
 
 
-def satellite(rows: str, keys: Sequence[str], tracked: Sequence[str], runs: Mapping[int, str]) -> str:
+def satellite(
+    rows: str, keys: Sequence[str], tracked: Sequence[str], runs: Mapping[int, str]
+) -> str:
     """All that runs append, with `run_year`. Each run's source is a condition on `rows`."""
     same = " AND ".join(f"l.{name} IS NOT DISTINCT FROM s.{name}" for name in (*keys, *tracked))
     steps = [
@@ -141,11 +143,17 @@ PAYMENT_SATELLITE = f"""
     FROM ({document_versions(2018)})
 """
 
-USER_SATELLITE_FROM_BATCHES = f"SELECT * EXCLUDE (run_year) FROM ({phone_versions(2012, _BATCH_RUNS)})"
+USER_SATELLITE_FROM_BATCHES = f"""
+    SELECT * EXCLUDE (run_year) FROM ({phone_versions(2012, _BATCH_RUNS)})
+"""
 
 USER_SATELLITE_WITH_MISSED_YEAR = phone_versions(
     2018,
-    {2018: "year(load_date) = 2018", 2020: "year(load_date) <> 2019", 2019: "year(load_date) < 2020"},
+    {
+        2018: "year(load_date) = 2018",
+        2020: "year(load_date) <> 2019",
+        2019: "year(load_date) < 2020",
+    },
 )
 
 LATEST_PHONE_VERSIONS = f"""
