@@ -21,6 +21,7 @@ def spark(tmp_path_factory) -> SparkSession:
             # A zone with daylight saving shows up any result that depends on the session's.
             "spark.sql.session.timeZone": "America/New_York",
             "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("catalog")),
+            "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
             "spark.ui.showConsoleProgress": "false",
         }
     )
@@ -54,7 +55,7 @@ def empty_dir(tmp_path_factory) -> str:
     return write_feeds(tmp_path_factory.mktemp("empty"), rows_per_feed=0)
 
 
-@pytest.fixture(params=["sample", "dirty", "empty"])
-def data_dir(request) -> str:
+@pytest.fixture(scope="session")
+def data_dirs(sample_dir, dirty_dir, empty_dir) -> list[str]:
     """Realistic feeds, feeds full of edge cases, and feeds without any row."""
-    return request.getfixturevalue(f"{request.param}_dir")
+    return [sample_dir, dirty_dir, empty_dir]

@@ -1,4 +1,4 @@
-"""Small feeds full of edge cases. Every value is made up for the tests, and most are corrupt on purpose.
+"""Small feeds full of edge cases. Every value is made up for the tests, many corrupt on purpose.
 
 Values come from short lists, so that ties, repeats and keys that come back are common.
 """
@@ -8,9 +8,9 @@ from datetime import UTC, datetime
 from pathlib import Path
 
 from tests.support import write_table
-from vaultmart.metadata.specs import LAYER_TABLE, LAYERS, SPEC_TABLE
+from vaultmart.metadata.specs import LAYER_TABLE, LAYERS, SPEC_TABLE, UNDATED_LAYERS
 from vaultmart.sources.delimited import LATE_LINES
-from vaultmart.sources.feeds import BILLING, FEEDS, ISSUE, PAYMENT, TRAFFIC, Feed
+from vaultmart.sources.feeds import FEEDS, Feed
 
 USERS = [7, 7, 7, 7, 1, 2, 3, 4, 5, 0, -6, 2**40, None]
 TEXT_USERS = ["7", "007", "7.9", " 1 ", "+2", "3", "-6", "guest", "", None, "9" * 20]
@@ -51,18 +51,15 @@ LAYER_ROWS = [*enumerate(LAYERS), (20, "Hub"), (21, "draft"), (22, None)]
 def sound_specs() -> list[dict]:
     """Specifications that load every table once, with ids that leave room in between."""
     tables = [(layer, name) for layer, names in LAYER_TABLES.items() for name in names]
-    return [
-        {
-            "tbl_id": 10 * at,
-            "tbl_name": name,
-            "tbl_type_id": LAYERS.index(layer),
-            "tbl_fill_query": f"insert into {{0}}.{name} select * from {{0}}.src_{name}",
-            "tbl_del_query": f"delete from {{0}}.{name} where run_date = '{{1}}'"
-            if layer in ("ods", "dmtmp", "dmfct")
-            else None,
-        }
-        for at, (layer, name) in enumerate(tables, start=1)
-    ]
+    specs = []
+    for at, (layer, name) in enumerate(tables, start=1):
+        of_run = "" if layer in UNDATED_LAYERS else " where run_date = '{1}'"
+        deletes = layer in ("ods", "dmtmp", "dmfct")
+        fill = f"insert into {{0}}.{name} select * from {{0}}.src_{name}{of_run}"
+        delete = f"delete from {{0}}.{name}{of_run}" if deletes else None
+        values = 10 * at, name, LAYERS.index(layer), fill, delete
+        specs.append(dict(zip(SPEC_TABLE.columns, values)))
+    return specs
 
 
 class DirtyRows:
@@ -72,11 +69,11 @@ class DirtyRows:
         self.random = random.Random(seed)
 
     def rows(self, feed: Feed, count: int) -> list[tuple]:
-        draw = {BILLING: self.charge, ISSUE: self.issue, PAYMENT: self.payment, TRAFFIC: self.record}
-        rows = [draw[feed]() for _ in range(count)]
+        draw = getattr(self, feed.name)
+        rows = [draw() for _ in range(count)]
         return rows + self.random.choices(rows, k=count // 10)
 
-    def charge(self) -> tuple:
+    def billing(self) -> tuple:
         tariff = self.pick(["S", "s ", "M", "Ёж", "", None])
         service = self.pick(SERVICES)
         return self.pick(USERS), self.period(), service, tariff, self.amount(), self.time()
@@ -92,7 +89,7 @@ class DirtyRows:
         keys = self.pick(USERS), kind, number, account
         return *keys, self.pick(PHONES), self.period(), self.time(), self.amount()
 
-    def record(self) -> tuple:
+    def traffic(self) -> tuple:
         start = datetime.fromisoformat(self.good_time().strip()).replace(tzinfo=UTC).timestamp()
         millis = int(start + self.pick([0, 0, 1, 1799, 1800, 1801, 3600, -10800, -14400])) * 1000
         text = self.pick([f"{millis}", f"{millis + 999}", f" +0{millis}.9 "], BAD_MILLIS)
@@ -104,7 +101,7 @@ class DirtyRows:
         texts = [("Payment", "7"), ("weather", "sunny")] if count else []
         for feed in FEEDS:
             for row in self.rows(feed, count):
-                fields = [r"\N" if value is None else str(value).replace("\n", "\r") for value in row]
+                fields = [r"\N" if cell is None else str(cell).replace("\n", "\r") for cell in row]
                 broken = [[""], fields[:4], [*fields, "x"], [",".join(fields)], feed.staged_columns]
                 broken += [[first, *fields[1:]] for first in (" 7", "+7", "7.0", "9" * 20, '"7')]
                 texts.append((feed.name, "\x01".join(self.pick([fields], broken))))
@@ -117,7 +114,8 @@ class DirtyRows:
 
     def good_time(self) -> str:
         year = self.pick([2012, 2013, 2015, 2016, 2017, 2018, 2018, 2019, 2019, 2020, 2020])
-        return self.pick(["{}", "{}", " {} "]).format(f"{year}-{self.pick(DAYS)}{self.pick(CLOCKS)}")
+        padding = self.pick(["{}", "{}", " {} "])
+        return padding.format(f"{year}-{self.pick(DAYS)}{self.pick(CLOCKS)}")
 
     def time(self) -> str | None:
         return self.pick([self.good_time()], BAD_TIMES)

@@ -1,8 +1,9 @@
 """Helpers for building small tables and comparing results."""
 
 import math
-from collections.abc import Iterable, Mapping, Sequence
-from contextlib import contextmanager
+from collections.abc import Callable, Iterable, Mapping, Sequence
+from contextlib import contextmanager, redirect_stdout
+from io import StringIO
 from pathlib import Path
 
 import duckdb
@@ -10,8 +11,10 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 
+from vaultmart.session import side_by_side
 from vaultmart.sources.feeds import Feed
 from vaultmart.sources.tables import Table, schema_ddl
+from vaultmart.sources.warehouse import Warehouse
 
 ARROW_TYPES = {
     "string": pa.string(),
@@ -76,6 +79,31 @@ def assert_matches_sql(result: DataFrame, data_dir: str, sql: str) -> None:
     assert_same_rows(result.collect(), expected)
 
 
+def assert_query_matches_sql(
+    spark: SparkSession, query: Callable, sql: str, data_dirs: Sequence[str]
+) -> None:
+    """Compare a query with its SQL on several folders of tables at once."""
+    side_by_side(spark, lambda at: assert_matches_sql(query(spark, at), at, sql), data_dirs)
+
+
+def duckdb_rows(data_dir: str, sql: str) -> list[tuple]:
+    return duckdb_result(data_dir, sql)[1]
+
+
+def data_files(warehouse: Warehouse, table: Table | None = None, year: int | None = None) -> set:
+    """The stored Parquet files. Each write names its files anew, so equal means untouched."""
+    folder = Path(warehouse.folder.path.removeprefix("file:"))
+    if table:
+        folder /= table.name if year is None else f"{table.name}/{table.partition_by}={year}"
+    return set(folder.rglob("part-*.parquet"))
+
+
+def physical_plan(result: DataFrame) -> str:
+    with redirect_stdout(StringIO()) as text:
+        result.explain("formatted")
+    return text.getvalue()
+
+
 @contextmanager
 def settings(spark: SparkSession, values: Mapping[str, str]):
     """Change session settings for the length of a block."""
