@@ -10,7 +10,7 @@ from vaultmart.marts.expected_sql import PAYMENT_FACTS
 from vaultmart.marts.star import readable_facts
 from vaultmart.reports.expected_sql import TARIFF_MOVES
 from vaultmart.sources.feeds import BILLING, TRAFFIC
-from vaultmart.sources.tables import YEAR
+from vaultmart.sources.tables import BASE_BATCH, BATCH, YEAR
 from vaultmart.vault.strict import MalformedDates
 
 
@@ -46,8 +46,9 @@ def test_a_year_from_payments_to_facts(run, warehouse, dirty_dir):
 def test_a_stream_takes_in_what_has_arrived(run, warehouse, tmp_path):
     record = {"event_millis": "1800000000000"}
     write_table(tmp_path / "stg_traffic.parquet", TRAFFIC.staging_table, [record], name="monday")
-    run("stream", "--feeds", tmp_path, "--years", 2012, 2030, "ingest_traffic")
-    assert rows_of(warehouse.read(TYPED_TABLES[TRAFFIC]), YEAR) == [(2027,)]
+    run("stream", "--feeds", tmp_path, "--years", 2012, 2030, "--compact", "ingest_traffic")
+    stored = warehouse.read_batches(TYPED_TABLES[TRAFFIC])
+    assert rows_of(stored, YEAR, BATCH) == [(2027, BASE_BATCH)]
 
 
 def test_a_query_is_stored_as_parquet(spark, dirty_dir, tmp_path):

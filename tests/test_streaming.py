@@ -31,6 +31,7 @@ def link_without_batch_times(spark, data_dir):
 
 EXPECTED = {
     queries.stream_traffic_ingest: TYPED_TRAFFIC,
+    queries.stream_traffic_compaction: expected_sql.COMPACTED_YEARS,
     queries.stream_traffic_mart: expected_sql.COUNTED_TRAFFIC_MART,
     queries.stream_traffic_hourly: expected_sql.HOURLY_LOAD,
     queries.stream_feed_files_route: expected_sql.FILE_ACCOUNTS,

@@ -14,7 +14,7 @@ from vaultmart.sources.tables import YEAR
 from vaultmart.vault import expected_sql, queries
 from vaultmart.vault.audit import orphan_counts
 from vaultmart.vault.feeds import TRAFFIC_VAULT, run_traffic_vault
-from vaultmart.vault.loads import append_stages, hashed_load
+from vaultmart.vault.loads import hashed_load, satellite_load
 from vaultmart.vault.model import LOAD_DATE, Compares, Hub, Satellite, Vault
 from vaultmart.vault.payments import PAYMENT_VAULT, USER_HUB, VAULT_YEARS
 from vaultmart.vault.run import run_vault
@@ -74,12 +74,12 @@ def random_sightings(years) -> list[tuple]:
     ]
 
 
-def load_garage(warehouse, sightings, years, satellite=COLOURS, run_id="scheduled"):
+def load_garage(warehouse, sightings, years, satellite=COLOURS):
     def source(step):
         return frame(warehouse.spark, SIGHTING, (s for s in sightings if s[2] in step.years))
 
-    stages = [[hashed_load(GARAGE, source)], *append_stages(GARAGE, satellite)]
-    run_stages(warehouse, stages, years, run_id)
+    stages = [[hashed_load(GARAGE, source)], [satellite_load(GARAGE, satellite)]]
+    run_stages(warehouse, stages, years)
 
 
 @pytest.mark.parametrize("query", EXPECTED)

@@ -4,12 +4,12 @@ import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
-from tests.support import data_files, frame, rows_of, settings
-from vaultmart.operators.upsert import upsert
+from tests.support import data_files, frame, in_order, rows_of, settings
+from vaultmart.operators.rewrites import compact, upsert
 from vaultmart.plans.drills import failing_at
 from vaultmart.plans.journal import Journal
 from vaultmart.plans.loads import YEARS_PER_PASS, Clears, Load, run_load, run_stages
-from vaultmart.sources.tables import YEAR, yearly_table
+from vaultmart.sources.tables import YEAR, Table, yearly_table
 from vaultmart.sources.warehouse import Warehouse
 
 NOTES = yearly_table("notes", {"id": "int", "note": "string"})
@@ -72,6 +72,19 @@ def test_an_upsert_rewrites_only_the_partitions_that_change(warehouse, notes):
     assert data_files(warehouse) == data_files(warehouse, NOTES)
 
 
+@pytest.mark.parametrize("table", [NOTES, Table("plain", NOTES.columns)], ids=lambda t: t.name)
+def test_compaction_keeps_every_row_in_fewer_files(warehouse, notes, table):
+    rows = [(1, "a", 2018), (None, None, 2019)]
+    for day in ("monday", "tuesday", "wednesday"):
+        warehouse.append(table, notes(*rows), day)
+    compact(warehouse, table)
+    compacted = data_files(warehouse)
+    assert len(compacted) == (2 if table.partition_by else 1)
+    assert rows_of(reopened(warehouse).read(table)) == in_order(rows * 3)
+    compact(warehouse, table)
+    assert data_files(warehouse) == compacted
+
+
 def test_a_rewrite_that_stops_in_its_swap_is_finished_later(warehouse, notes, monkeypatch):
     warehouse.replace(NOTES, notes((1, "a", 2018), (1, "a", 2018), (2, "b", 2019)))
 
@@ -89,10 +102,13 @@ def test_a_rewrite_that_stops_in_its_swap_is_finished_later(warehouse, notes, mo
     assert rows_of(reopened(restarted).read(NOTES), "id") == [(2,), (3,)]
 
 
-def test_a_table_of_the_same_name_elsewhere_is_not_taken_over(spark, warehouse, tmp_path):
+def test_another_table_of_the_same_name_is_not_taken_over(spark, warehouse, tmp_path):
     warehouse.attach(NOTES)
-    with pytest.raises(ValueError, match="already exists"):
+    with pytest.raises(ValueError, match="already exists, but at"):
         Warehouse(spark, warehouse.schema, str(tmp_path)).attach(NOTES)
+    reordered = yearly_table(NOTES.name, {"note": "string", "id": "int"})
+    with pytest.raises(ValueError, match="already exists, but with"):
+        Warehouse(spark, warehouse.schema, warehouse.folder.path).attach(reordered)
 
 
 @pytest.mark.parametrize("name", ["", "a b", "../up", "a;b", "_hidden"])

@@ -17,6 +17,7 @@ from vaultmart.marts.star import run_star
 from vaultmart.metadata.run import run_warehouse
 from vaultmart.metadata.specs import read_specs
 from vaultmart.metadata.stored_sql import run_stored_statements
+from vaultmart.operators.rewrites import compact
 from vaultmart.plans.journal import SCHEDULED_RUN
 from vaultmart.session import build_session
 from vaultmart.sources.database import Database
@@ -25,13 +26,13 @@ from vaultmart.sources.feeds import PAYMENT, TRAFFIC, input_path, read_staged, r
 from vaultmart.sources.folders import Folder
 from vaultmart.sources.warehouse import Warehouse
 from vaultmart.streaming.arrivals import arriving_files, drain
-from vaultmart.streaming.jobs import STREAM_INPUTS
+from vaultmart.streaming.jobs import JOB_TABLES
 from vaultmart.vault.exchange import run_vault_in_database
 from vaultmart.vault.feeds import run_traffic_vault
 from vaultmart.vault.run import run_vault
 
 QUERY_PACKAGES = ("lake", "vault", "marts", "metadata", "quality", "reports", "streaming", "models")
-STREAM_JOBS = {job.__name__: job for job in STREAM_INPUTS}
+STREAM_JOBS = {job.__name__: job for job in JOB_TABLES}
 
 
 def ready_made_queries() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
@@ -96,16 +97,18 @@ def database_vault(spark: SparkSession, args: Namespace) -> None:
 
 def stream(spark: SparkSession, args: Namespace) -> None:
     """Run a streaming job on the files that arrive in the folders of its input tables."""
-    job = STREAM_JOBS[args.job]
+    job, warehouse = STREAM_JOBS[args.job], _warehouse(spark, args)
     arrivals = [
         arriving_files(Folder(spark, input_path(args.feeds, table)), table)
-        for table in STREAM_INPUTS[job]
+        for table in JOB_TABLES[job].inputs
     ]
-    writer = job(_warehouse(spark, args), *arrivals, years=_years(args))
+    writer = job(warehouse, *arrivals, years=_years(args))
+    drain(writer)
+    if args.compact:
+        for table in JOB_TABLES[job].appended:
+            compact(warehouse, table)
     if args.every:
         writer.trigger(processingTime=args.every).start().awaitTermination()
-    else:
-        drain(writer)
 
 
 def query(spark: SparkSession, args: Namespace) -> None:
@@ -136,7 +139,8 @@ def build_parser() -> ArgumentParser:
         "--layer": {"required": True, "help": "the layer's name in f_meta_type"},
         "--url": {"required": True, "help": "JDBC URL of the database"},
         "--properties": {"type": Path, "help": "JSON file of JDBC properties, such as the login"},
-        "--every": {"help": "keep running at an interval such as '5 minutes'"},
+        "--compact": {"action": "store_true", "help": "once caught up, merge the small batches"},
+        "--every": {"help": "once caught up, keep running at an interval such as '5 minutes'"},
         "--output": {"help": "a new folder for the result as Parquet"},
         "dates": {"nargs": "+", "type": wall_clock, "help": "load dates; each stands for its year"},
         "run_id": {"help": "a name for this delivery; repeat it only to resume"},
@@ -153,7 +157,7 @@ def build_parser() -> ArgumentParser:
         by_metadata: ["--feeds", *target, "--run-id", "dates"],
         stored_sql: ["--feeds", "--schema", "--layer", "dates"],
         database_vault: ["--url", "--properties", "--run-id", "dates"],
-        stream: ["--feeds", *target, "--years", "--every", "job"],
+        stream: ["--feeds", *target, "--years", "--compact", "--every", "job"],
         query: ["--feeds", "--output", "name"],
     }
     parser = ArgumentParser(prog="vaultmart", description="Load and query the warehouse.")

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from vaultmart.operators.joins import greatest_per_key
-from vaultmart.operators.upsert import upsert
+from vaultmart.operators.rewrites import upsert
 from vaultmart.sources.delimited import staged_lines
 from vaultmart.sources.feeds import PAYMENT
 from vaultmart.sources.tables import Table

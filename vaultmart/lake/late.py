@@ -9,7 +9,7 @@ from vaultmart.functions.periods import HISTORY_YEARS, load_dates
 from vaultmart.lake.run import run_lake
 from vaultmart.lake.tables import TRAFFIC_MART, TYPED_TABLES, traffic_mart
 from vaultmart.operators.joins import join_on
-from vaultmart.operators.upsert import partition_values, upsert
+from vaultmart.operators.rewrites import partition_values, upsert
 from vaultmart.plans.loads import Loaded
 from vaultmart.session import checkpointed, side_by_side
 from vaultmart.sources.feeds import TRAFFIC, Feed, Staging

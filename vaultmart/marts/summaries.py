@@ -97,8 +97,11 @@ def local_traffic_mart(
     `moved_rows` counts the records that the UTC mart has under another year.
     """
     local_time = F.convert_timezone(F.lit("UTC"), F.lit(zone), "event_ts")
+    # Looking up an offset is dear, and none can move a record by a whole day.
+    mid_year = F.dayofyear("event_ts").between(2, 364)
+    local_year = F.when(mid_year, F.col(YEAR)).otherwise(F.year(local_time))
     return (
-        traffic.withColumn("event_year", F.year(local_time))
+        traffic.withColumn("event_year", local_year)
         .where(F.col("event_year").isin(*years))
         .groupBy("user_id", "event_year")
         .agg(

@@ -8,17 +8,20 @@ over several tasks. Nothing here forces a broadcast: Spark decides that from mea
 from collections.abc import Iterable, Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
 def join_on(
-    left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner"
+    left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner", *also: Column
 ) -> DataFrame:
-    """Join on equal `keys`, keeping the left side's. `how` is inner, left, semi or anti."""
+    """Join on equal `keys`, keeping the left side's, and on any conditions that `also` must hold.
+
+    `how` is inner, left, left_semi or left_anti.
+    """
     renamed = {key: f"_right_{key}" for key in keys}
-    equal = [F.col(key).eqNullSafe(F.col(other)) for key, other in renamed.items()]
-    return left.join(right.withColumnsRenamed(renamed), equal, how).drop(*renamed.values())
+    equal = F.expr(" AND ".join(f"`{key}` <=> `{other}`" for key, other in renamed.items()))
+    return left.join(right.withColumnsRenamed(renamed), [equal, *also], how).drop(*renamed.values())
 
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
@@ -35,10 +38,15 @@ def greatest_per_key(
 
 
 def latest_with_ties(rows: DataFrame, keys: Sequence[str], time: str) -> DataFrame:
-    """Keep all the rows that have their key's greatest `time`.
+    """Keep all the rows that have their key's greatest `time`, which is never null.
 
     This equals a filter on `rank() = 1`, but a window would take all the ties of a key
-    through one task.
+    through one task. Only keys with more than one time have rows to lose.
     """
-    newest = rows.groupBy(*keys).agg(F.max(time).alias(time))
-    return join_on(rows, newest, [*keys, time], "left_semi")
+    newest = (
+        rows.groupBy(*keys)
+        .agg(F.min(time).alias("_oldest"), F.max(time).alias("_newest"))
+        .where("_oldest < _newest")
+    )
+    superseded = F.col(time) < F.col("_newest")
+    return join_on(rows, newest, keys, "left_anti", superseded)

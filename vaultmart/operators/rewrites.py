@@ -1,4 +1,4 @@
-"""Update-or-insert for plain Parquet tables."""
+"""Changing plain Parquet tables in place: update-or-insert, and compaction."""
 
 from collections.abc import Sequence
 
@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 
 from vaultmart.operators.joins import join_on
 from vaultmart.session import cached
-from vaultmart.sources.tables import Scope, Table
+from vaultmart.sources.tables import BASE_BATCH, Scope, Table
 from vaultmart.sources.warehouse import Warehouse
 
 
@@ -23,9 +23,23 @@ def upsert(warehouse: Warehouse, table: Table, changes: DataFrame, keys: Sequenc
     """
     with cached(changes.select(*table.columns)) as changed:
         touched = partition_values(changed, table.partition_by)
-        if any(map(Scope(touched).covers, warehouse.parts(table))):
+        if warehouse.parts(table, Scope(touched)):
             unchanged = join_on(warehouse.read(table, touched), changed, keys, "left_anti")
             merged = unchanged.unionByName(changed)
             warehouse.rewrite(table, merged.hint("rebalance", table.partition_by))
         elif touched:
             warehouse.replace(table, changed.hint("rebalance", table.partition_by), touched)
+
+
+def compact(warehouse: Warehouse, table: Table) -> None:
+    """Rewrite the partitions that hold appended batches as one batch in files of even size.
+
+    The batches lose their names, so repeating one of them afterwards would add its rows again.
+    Compact only when the table's runs have finished and its streams are drained.
+    """
+    values = {part.value for part in warehouse.parts(table) if part.batch != BASE_BATCH}
+    if values and table.partition_by:
+        rows = warehouse.read(table, [int(value) for value in values])
+        warehouse.rewrite(table, rows.hint("rebalance", table.partition_by))
+    elif values:
+        warehouse.rewrite(table, warehouse.read(table).hint("rebalance"))

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from vaultmart.plans.journal import SCHEDULED_RUN, Journal
 from vaultmart.session import side_by_side
-from vaultmart.sources.tables import BATCH, Scope, Table
+from vaultmart.sources.tables import BATCH, EVERYTHING, Scope, Table
 from vaultmart.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
@@ -126,7 +126,7 @@ def _step(
         return unfinished or (not load.table.partition_by and year in map(str, cleared))
 
     if load.clears is Clears.EVERYTHING:
-        replaced = Scope(None)
+        replaced = EVERYTHING
     else:
         batches = {part.batch for part in parts if goes(part.batch)}
         replaced = Scope(cleared if load.table.partition_by else (), batches)

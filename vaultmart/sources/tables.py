@@ -49,7 +49,18 @@ class Part(NamedTuple):
     batch: str
     value: str | None = None
 
+    @classmethod
+    def from_path(cls, path: str) -> "Part":
+        """Read a folder path such as `period_year=2019/batch_id=base`."""
+        *partition, batch = (level.partition("=")[2] for level in path.split("/"))
+        return cls(batch, *partition)
+
+    def path(self, table: Table) -> str:
+        """The part's folder within that of its table."""
+        return "/".join(f"{column}={value}" for column, value in self.spec(table).items())
+
     def spec(self, table: Table) -> dict[str, str]:
+        """The part's values by folder column."""
         values = {table.partition_by: self.value, BATCH: self.batch}
         return {column: values[column] for column in table.folder_columns}
 
@@ -62,13 +73,19 @@ class Scope:
     batches: Collection[str] = ()
 
     def covers(self, part: Part) -> bool:
+        """Whether a stored part lies in the scope."""
         whole = self.values is None or part.value in map(str, self.values)
         return whole or part.batch in self.batches
 
     def covers_partition(self, table: Table) -> Column:
+        """Whether a row's whole partition lies in the scope."""
         if not self.values:
             return F.lit(self.values is None)
         return F.col(table.partition_by).isin(*self.values)
 
     def covers_row(self, table: Table) -> Column:
+        """Whether a stored row lies in the scope, by its partition or by its batch."""
         return self.covers_partition(table) | F.col(BATCH).isin(*self.batches)
+
+
+EVERYTHING = Scope(None)

@@ -5,7 +5,6 @@ in when the job commits, so a job that fails leaves the table as it was. A table
 writer at a time.
 """
 
-import re
 from collections.abc import Collection
 from threading import RLock
 
@@ -15,7 +14,7 @@ from pyspark.sql import functions as F
 from vaultmart.session import scratch_folder
 from vaultmart.sources.folders import Folder
 from vaultmart.sources.sql_text import describe, literal, plain_name
-from vaultmart.sources.tables import BASE_BATCH, BATCH, Part, Scope, Table, schema_ddl
+from vaultmart.sources.tables import BASE_BATCH, BATCH, EVERYTHING, Part, Scope, Table, schema_ddl
 
 # Marker files of a rewrite: its copy is complete; a later job has finished the swap for it.
 COPY_COMPLETE = "_COMPLETE"
@@ -53,10 +52,16 @@ class Warehouse:
                 self._finish_rewrites(table)
         return name
 
-    def parts(self, table: Table) -> set[Part]:
-        """List the batches of the table's partitions, from the catalog alone."""
-        listed = self.spark.sql(f"SHOW PARTITIONS {self.attach(table)}").collect()
-        return {Part(*reversed(re.findall("=([^/]*)", row.partition))) for row in listed}
+    def parts(self, table: Table, scope: Scope = EVERYTHING) -> set[Part]:
+        """List the batches of the table's partitions within `scope`, from the catalog alone."""
+        listing = f"SHOW PARTITIONS {self.attach(table)}"
+        if scope.values is None or scope.values:
+            statements = [listing]
+        else:
+            # A stream's append must not fetch the names of all the batches before it.
+            statements = [f"{listing} PARTITION ({BATCH} = {literal(b)})" for b in scope.batches]
+        paths = (row.partition for text in statements for row in self.spark.sql(text).collect())
+        return set(filter(scope.covers, map(Part.from_path, paths)))
 
     def read(self, table: Table, values: Collection[int] | None = None) -> DataFrame:
         """Read the partitions with the given values, or the whole table."""
@@ -80,7 +85,7 @@ class Warehouse:
         """Put `rows` in place of `scope`. Rows outside its partitions join `batch`."""
         outside = batch or F.raise_error(f"a row lies outside the replaced part of {table.name}")
         row_batch = F.when(scope.covers_partition(table), BASE_BATCH).otherwise(outside)
-        outdated = {part for part in self.parts(table) if scope.covers(part)}
+        outdated = self.parts(table, scope)
         self._clear(table, outdated - self._overwrite(table, rows, row_batch, watched=outdated))
 
     def rewrite(self, table: Table, rows: DataFrame) -> None:
@@ -110,11 +115,20 @@ class Warehouse:
                 USING parquet OPTIONS (partitionOverwriteMode 'dynamic')
                 PARTITIONED BY ({", ".join(table.folder_columns)}) LOCATION {literal(folder.path)}
             """)
-        elif not folder.is_at(describe(self.spark, name)["location"]):
-            raise ValueError(f"{name} already exists, but not at {folder.path}")
+        else:
+            self._require_as_declared(table, name)
         if folder.first_entry():
             self.spark.catalog.recoverPartitions(name)
 
+    def _require_as_declared(self, table: Table, name: str) -> None:
+        """Inserts go by position, so a table with other columns must never be written."""
+        found = describe(self.spark, name)
+        if not (self.folder / table.name).is_at(found["location"]):
+            raise ValueError(f"{name} already exists, but at {found['location']}")
+        columns = [column["name"] for column in found["columns"]]
+        if columns != table.data_columns + table.folder_columns:
+            raise ValueError(f"{name} already exists, but with the columns {columns}")
+
     def _overwrite(
         self, table: Table, rows: DataFrame, batch: Column, watched: set[Part]
     ) -> set[Part]:
@@ -124,8 +138,7 @@ class Warehouse:
         """
 
         def first_file(part: Part) -> str | None:
-            path = "/".join(f"{key}={value}" for key, value in part.spec(table).items())
-            return (self.folder / table.name / path).first_entry()
+            return (self.folder / table.name / part.path(table)).first_entry()
 
         name = self.attach(table)
         before = {part: first_file(part) for part in watched}

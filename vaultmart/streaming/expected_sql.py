@@ -5,6 +5,12 @@ from vaultmart.lake.expected_sql import TIMES, TYPED_PAYMENTS, TYPED_TRAFFIC, la
 from vaultmart.reports.expected_sql import PERIOD_TOTALS
 from vaultmart.vault.expected_sql import LINK, cleaned
 
+COMPACTED_YEARS = f"""
+    SELECT period_year, 1::BIGINT AS batch_count, count(*) AS row_count,
+           coalesce(sum(bytes_received), 0)::BIGINT AS bytes_received
+    FROM ({TYPED_TRAFFIC}) GROUP BY period_year
+"""
+
 COUNTED_TRAFFIC_MART = f"""
     SELECT user_id, period_year AS event_year, count(*) AS record_count,
            max(bytes_received) AS max_bytes_received, min(bytes_received) AS min_bytes_received,

@@ -1,16 +1,34 @@
-"""The streaming jobs, each with the input tables whose files it streams."""
+"""The streaming jobs, and the tables that each of them reads and appends to."""
 
+from collections.abc import Collection, Sequence
+from typing import NamedTuple
+
+from vaultmart.lake.tables import TYPED_TABLES
 from vaultmart.sources.delimited import LATE_LINES
 from vaultmart.sources.feeds import BILLING, PAYMENT, TRAFFIC
+from vaultmart.sources.tables import Table
 from vaultmart.streaming import payments, routing, traffic
+from vaultmart.vault.payments import PAYMENT_LINK
+
+
+class JobTables(NamedTuple):
+    """The tables whose files a job streams, and those that gain a folder with each batch."""
+
+    inputs: Sequence[Table]
+    appended: Collection[Table] = ()
+
 
-STREAM_INPUTS = {
-    traffic.ingest_traffic: [TRAFFIC.staging_table],
-    traffic.maintain_mart: [TRAFFIC.staging_table],
-    traffic.maintain_hours: [TRAFFIC.staging_table],
-    routing.route_lines: [LATE_LINES],
-    payments.pass_on_once: [PAYMENT.staging_table],
-    payments.feed_vault_keys: [PAYMENT.staging_table],
-    payments.maintain_phones: [PAYMENT.staging_table],
-    payments.maintain_settlements: [BILLING.staging_table, PAYMENT.staging_table],
+JOB_TABLES = {
+    traffic.ingest_traffic: JobTables([TRAFFIC.staging_table], [TYPED_TABLES[TRAFFIC]]),
+    traffic.maintain_mart: JobTables([TRAFFIC.staging_table]),
+    traffic.maintain_hours: JobTables([TRAFFIC.staging_table], [traffic.USER_HOURS]),
+    routing.route_lines: JobTables(
+        [LATE_LINES], [*TYPED_TABLES.values(), routing.REJECTED_LINES, routing.ROUTED_LINES]
+    ),
+    payments.pass_on_once: JobTables([PAYMENT.staging_table], [payments.DISTINCT_PAYMENTS]),
+    payments.feed_vault_keys: JobTables(
+        [PAYMENT.staging_table], [target.table for target in (*PAYMENT_LINK.hubs, PAYMENT_LINK)]
+    ),
+    payments.maintain_phones: JobTables([PAYMENT.staging_table]),
+    payments.maintain_settlements: JobTables([BILLING.staging_table, PAYMENT.staging_table]),
 }

@@ -14,7 +14,7 @@ from pyspark.sql.streaming import DataStreamWriter
 from vaultmart.functions.periods import HISTORY_YEARS, Years, year_of_month
 from vaultmart.functions.totals import MONEY_TOTAL_TYPE
 from vaultmart.operators.joins import join_on
-from vaultmart.operators.upsert import partition_values
+from vaultmart.operators.rewrites import partition_values
 from vaultmart.reports.identity import phones_seen
 from vaultmart.reports.money import USER_MONTH, period_totals
 from vaultmart.session import cached, side_by_side

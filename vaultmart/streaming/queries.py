@@ -1,14 +1,17 @@
 """Streaming jobs, each replayed over a folder of feeds with a stop and a restart on the way."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from vaultmart.functions.totals import total
 from vaultmart.lake.tables import TYPED_TABLES
+from vaultmart.operators.rewrites import compact
 from vaultmart.sources.feeds import TRAFFIC
-from vaultmart.sources.tables import Table
+from vaultmart.sources.tables import BATCH, YEAR, Table
 from vaultmart.sources.warehouse import Warehouse
 from vaultmart.streaming import payments, routing, traffic
 from vaultmart.streaming.arrivals import StreamJob, replay
-from vaultmart.streaming.jobs import STREAM_INPUTS
+from vaultmart.streaming.jobs import JOB_TABLES
 from vaultmart.vault.keys import with_business_keys
 from vaultmart.vault.model import LOAD_DATE
 from vaultmart.vault.payments import LINK_COLUMNS, PAYMENT_LINK
@@ -19,6 +22,19 @@ def stream_traffic_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     return _replayed(spark, data_dir, traffic.ingest_traffic).read(TYPED_TABLES[TRAFFIC])
 
 
+def stream_traffic_compaction(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Merge the batches that the traffic stream left in the lake, and show what each year holds."""
+    table = TYPED_TABLES[TRAFFIC]
+    lake = _replayed(spark, data_dir, traffic.ingest_traffic)
+    compact(lake, table)
+    years = lake.read_batches(table).groupBy(YEAR)
+    return years.agg(
+        F.count_distinct(BATCH).alias("batch_count"),
+        F.count("*").alias("row_count"),
+        total("bytes_received").alias("bytes_received"),
+    )
+
+
 def stream_traffic_mart(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep the yearly traffic mart up to date from a stream of usage records."""
     return _replayed(spark, data_dir, traffic.maintain_mart).read(traffic.LIVE_MART)
@@ -58,7 +74,7 @@ def stream_period_settlement(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _replayed(spark: SparkSession, data_dir: str, job: StreamJob) -> Warehouse:
     warehouse = Warehouse.scratch(spark)
-    replay(job, warehouse, data_dir, *STREAM_INPUTS[job])
+    replay(job, warehouse, data_dir, *JOB_TABLES[job].inputs)
     return warehouse
 
 

@@ -9,7 +9,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter
 
-from vaultmart.operators.upsert import upsert
+from vaultmart.operators.rewrites import upsert
 from vaultmart.sources.tables import Table
 from vaultmart.sources.warehouse import Warehouse
 

@@ -11,7 +11,7 @@ from vaultmart.functions.periods import HISTORY_YEARS, Years, hour_start
 from vaultmart.functions.totals import total
 from vaultmart.lake.tables import RECEIVED_BYTES_COLUMNS, TYPED_TABLES, received_bytes
 from vaultmart.operators.joins import join_on
-from vaultmart.operators.upsert import partition_values, upsert
+from vaultmart.operators.rewrites import partition_values, upsert
 from vaultmart.session import cached
 from vaultmart.sources.feeds import TRAFFIC
 from vaultmart.sources.tables import YEAR, Table, yearly_table

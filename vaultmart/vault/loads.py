@@ -49,8 +49,8 @@ def satellite_load(vault: Vault, satellite: Satellite) -> Load:
 
 def append_stages(vault: Vault, *only: Hub | Link | Satellite) -> list[list[Load]]:
     """The stages after the hashed table: hubs and links, then satellites. All, or `only` some."""
-    targets = only or (*vault.hubs, *vault.links, *vault.satellites)
+    loaded = vault.only(*only) if only else vault
     return [
-        [key_load(vault, target) for target in targets if not isinstance(target, Satellite)],
-        [satellite_load(vault, target) for target in targets if isinstance(target, Satellite)],
+        [key_load(vault, target) for target in (*loaded.hubs, *loaded.links)],
+        [satellite_load(vault, satellite) for satellite in loaded.satellites],
     ]

@@ -1,7 +1,7 @@
 """Declarations of a Data Vault. Tables, hashes and loads all follow from these."""
 
 from collections.abc import Mapping
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 from enum import Enum, auto
 
 from pyspark.sql import DataFrame
@@ -96,6 +96,14 @@ class Vault:
     links: tuple[Link, ...] = ()
     satellites: tuple[Satellite, ...] = ()
 
+    def only(self, *targets: Hub | Link | Satellite) -> "Vault":
+        """The same vault with just `targets`, so that it hashes only what they need."""
+        hubs, links, satellites = (
+            tuple(target for target in targets if isinstance(target, kind))
+            for kind in (Hub, Link, Satellite)
+        )
+        return replace(self, hubs=hubs, links=links, satellites=satellites)
+
     @property
     def source_columns(self) -> dict[str, str]:
         """The columns that the source must supply besides the year, with their types."""

@@ -6,7 +6,7 @@ from dataclasses import replace
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from vaultmart.functions.periods import HISTORY_YEARS, load_dates
+from vaultmart.functions.periods import HISTORY_YEARS, Years, load_dates
 from vaultmart.operators.joins import union_all
 from vaultmart.plans.counts import compare_counts, listed, row_counts, row_counts_now
 from vaultmart.plans.drills import failing_at
@@ -22,7 +22,7 @@ from vaultmart.vault.feeds import (
 )
 from vaultmart.vault.keys import with_business_keys, with_link_keys
 from vaultmart.vault.loads import append_stages
-from vaultmart.vault.model import LOAD_DATE, RECORD_SOURCE, Compares, Hub, Link, Satellite
+from vaultmart.vault.model import LOAD_DATE, RECORD_SOURCE, Compares, Hub, Link, Satellite, Vault
 from vaultmart.vault.payments import (
     LINK_COLUMNS,
     PAYMENT_COLUMNS,
@@ -38,6 +38,7 @@ from vaultmart.vault.satellites import latest_as_of, remove_replays
 from vaultmart.vault.strict import RAW_PAYMENTS, MalformedDates, refused_dates, reload_stage
 
 HUBS = PAYMENT_VAULT.hubs
+PHONE_VAULT = PAYMENT_VAULT.only(USER_HUB, USER_SATELLITE)
 PHONE_VERSION = ("user_id", "phone", "effective_date", LOAD_DATE)
 
 
@@ -62,7 +63,7 @@ def vault_strict_date_check(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def vault_payment_hash(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the cleaned payments with their hash keys, change hashes and load date."""
-    warehouse = _with_hashed_payments(spark, data_dir)
+    warehouse = _with_hashed_payments(spark, data_dir, PAYMENT_VAULT)
     return warehouse.read(PAYMENT_VAULT.hashed_table).select(
         *LINK_COLUMNS,
         "pay_doc_num",
@@ -78,8 +79,7 @@ def vault_payment_hash(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def vault_hubs_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Append each year's unseen business keys to the four hubs, and stack the hubs."""
-    warehouse = _with_hashed_payments(spark, data_dir)
-    _append_year_by_year(warehouse, *HUBS)
+    warehouse = _loaded_year_by_year(spark, data_dir, *HUBS)
     return union_all(
         warehouse.read(hub.table).select(
             F.lit(hub.name).alias("hub_name"),
@@ -94,9 +94,7 @@ def vault_hubs_load(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def vault_link_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Append each year's unseen key combinations to the payment link, and spell them out."""
-    warehouse = _with_hashed_payments(spark, data_dir)
-    _append(warehouse, VAULT_YEARS, *HUBS)
-    _append_year_by_year(warehouse, PAYMENT_LINK)
+    warehouse = _loaded_year_by_year(spark, data_dir, PAYMENT_LINK, parents=HUBS)
     link = with_business_keys(warehouse, warehouse.read(PAYMENT_LINK.table), HUBS)
     hash_keys = [PAYMENT_LINK.hash_key, *(hub.hash_key for hub in HUBS)]
     return link.select(*hash_keys, *LINK_COLUMNS, LOAD_DATE, RECORD_SOURCE)
@@ -104,18 +102,15 @@ def vault_link_load(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def vault_user_satellite_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep the history of subscribers' phones, comparing all payments so far in every run."""
-    warehouse = _with_hashed_payments(spark, data_dir)
-    _append(warehouse, VAULT_YEARS, USER_HUB)
-    _append_year_by_year(warehouse, USER_SATELLITE)
+    warehouse = _loaded_year_by_year(spark, data_dir, USER_SATELLITE, parents=[USER_HUB])
     rows = with_business_keys(warehouse, warehouse.read(USER_SATELLITE.table), [USER_HUB])
     return rows.select(*USER_SATELLITE.version_key, *PHONE_VERSION, RECORD_SOURCE)
 
 
 def vault_payment_satellite_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep the documents of each payment link, comparing all payments so far in every run."""
-    warehouse = _with_hashed_payments(spark, data_dir)
-    _append(warehouse, VAULT_YEARS, *HUBS, PAYMENT_LINK)
-    _append_year_by_year(warehouse, PAYMENT_SATELLITE)
+    parents = [*HUBS, PAYMENT_LINK]
+    warehouse = _loaded_year_by_year(spark, data_dir, PAYMENT_SATELLITE, parents=parents)
     rows = with_link_keys(warehouse, warehouse.read(PAYMENT_SATELLITE.table), PAYMENT_LINK)
     return rows.select(
         *PAYMENT_SATELLITE.version_key, *PAYMENT_COLUMNS, "effective_date", LOAD_DATE, RECORD_SOURCE
@@ -155,36 +150,34 @@ def vault_run_restart(spark: SparkSession, data_dir: str) -> DataFrame:
 def vault_missed_year_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the middle year of the user satellite last, and show what each run appended."""
     warehouse = Warehouse.scratch(spark)
-    hashed = direct_hashed_load(read_staged(spark, data_dir, PAYMENT))
+    hashed = direct_hashed_load(read_staged(spark, data_dir, PAYMENT), PHONE_VAULT)
     first, missed, last = VAULT_YEARS
     for year in (first, last, missed):
-        run_load(warehouse, hashed, [year])
-        _append(warehouse, [year], USER_HUB, USER_SATELLITE)
+        run_stages(warehouse, [[hashed], *append_stages(PHONE_VAULT)], [year])
     rows = with_business_keys(warehouse, warehouse.read_batches(USER_SATELLITE.table), [USER_HUB])
     return rows.select(appending_year().alias("run_year"), *PHONE_VERSION)
 
 
 def vault_integrity_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count the orphans of a vault whose hubs have missed the last year."""
-    warehouse = _with_hashed_payments(spark, data_dir)
-    _append(warehouse, VAULT_YEARS[:-1], *HUBS)
-    _append(warehouse, VAULT_YEARS, PAYMENT_LINK, USER_SATELLITE, PAYMENT_SATELLITE)
+    warehouse = _with_hashed_payments(spark, data_dir, PAYMENT_VAULT)
+    run_stages(warehouse, append_stages(PAYMENT_VAULT, *HUBS), VAULT_YEARS[:-1])
+    children = append_stages(PAYMENT_VAULT, PAYMENT_LINK, *PAYMENT_VAULT.satellites)
+    run_stages(warehouse, children, VAULT_YEARS)
     return orphan_counts(warehouse, PAYMENT_VAULT)
 
 
 def satellite_batch_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep the history of phones from each year's own payments, so no row is stored twice."""
     satellite = replace(USER_SATELLITE, compares=Compares.BATCH)
-    warehouse = _with_hashed_payments(spark, data_dir, HISTORY_YEARS)
-    _append(warehouse, HISTORY_YEARS, USER_HUB, satellite)
+    warehouse = _backfilled(spark, data_dir, PAYMENT_VAULT.only(USER_HUB, satellite), HISTORY_YEARS)
     rows = with_business_keys(warehouse, warehouse.read(satellite.table), [USER_HUB])
     return rows.select(*PHONE_VERSION)
 
 
 def satellite_latest_versions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show each subscriber's latest phone versions as of every load date, ties included."""
-    warehouse = _with_hashed_payments(spark, data_dir)
-    _append(warehouse, VAULT_YEARS, USER_HUB, USER_SATELLITE)
+    warehouse = _backfilled(spark, data_dir, PHONE_VAULT)
     latest = latest_as_of(USER_SATELLITE, warehouse.read(USER_SATELLITE.table), VAULT_YEARS)
     rows = with_business_keys(warehouse, latest, [USER_HUB])
     return rows.select("as_of", *PHONE_VERSION, "copies")
@@ -192,8 +185,7 @@ def satellite_latest_versions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def satellite_replay_cleanup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Remove from the user satellite the copies that runs over all history have left in it."""
-    warehouse = _with_hashed_payments(spark, data_dir)
-    _append(warehouse, VAULT_YEARS, USER_HUB, USER_SATELLITE)
+    warehouse = _backfilled(spark, data_dir, PHONE_VAULT)
     rows = with_business_keys(warehouse, remove_replays(warehouse, USER_SATELLITE), [USER_HUB])
     return rows.select(*PHONE_VERSION, "copies_removed")
 
@@ -217,17 +209,32 @@ def vault_traffic_extension(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _with_hashed_payments(
-    spark: SparkSession, data_dir: str, years: Sequence[int] = VAULT_YEARS
+    spark: SparkSession, data_dir: str, vault: Vault, years: Years = VAULT_YEARS
 ) -> Warehouse:
     warehouse = Warehouse.scratch(spark)
-    run_load(warehouse, direct_hashed_load(read_staged(spark, data_dir, PAYMENT)), years)
+    run_load(warehouse, direct_hashed_load(read_staged(spark, data_dir, PAYMENT), vault), years)
     return warehouse
 
 
-def _append(warehouse: Warehouse, years: Sequence[int], *targets: Hub | Link | Satellite) -> None:
-    run_stages(warehouse, append_stages(PAYMENT_VAULT, *targets), years)
+def _backfilled(
+    spark: SparkSession, data_dir: str, vault: Vault, years: Years = VAULT_YEARS
+) -> Warehouse:
+    warehouse = _with_hashed_payments(spark, data_dir, vault, years)
+    run_stages(warehouse, append_stages(vault), years)
+    return warehouse
 
 
-def _append_year_by_year(warehouse: Warehouse, *targets: Hub | Link | Satellite) -> None:
+def _loaded_year_by_year(
+    spark: SparkSession,
+    data_dir: str,
+    *targets: Hub | Link | Satellite,
+    parents: Sequence[Hub | Link] = (),
+) -> Warehouse:
+    """Backfill the `parents`, which only spell out hash keys, and give `targets` a run a year."""
+    vault = PAYMENT_VAULT.only(*parents, *targets)
+    warehouse = _with_hashed_payments(spark, data_dir, vault)
+    if parents:
+        run_stages(warehouse, append_stages(vault, *parents), VAULT_YEARS)
     for year in VAULT_YEARS:
-        _append(warehouse, [year], *targets)
+        run_stages(warehouse, append_stages(vault, *targets), [year])
+    return warehouse

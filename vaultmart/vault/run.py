@@ -7,6 +7,7 @@ from vaultmart.plans.journal import SCHEDULED_RUN
 from vaultmart.plans.loads import Load, Loaded, run_stages
 from vaultmart.sources.warehouse import Warehouse
 from vaultmart.vault.loads import append_stages, hashed_load
+from vaultmart.vault.model import Vault
 from vaultmart.vault.payments import PAYMENT_VAULT, cleaned_payments
 from vaultmart.vault.strict import RAW_PAYMENTS, dated_payments, reload_stage
 
@@ -40,8 +41,6 @@ def run_vault(
     return run_stages(warehouse, stages, load_years(load_dates), run_id)
 
 
-def direct_hashed_load(staged: DataFrame) -> Load:
+def direct_hashed_load(staged: DataFrame, vault: Vault = PAYMENT_VAULT) -> Load:
     """Hash payments straight from staging, for a warehouse that keeps no raw copy of them."""
-    return hashed_load(
-        PAYMENT_VAULT, lambda step: cleaned_payments(dated_payments(staged, step.years))
-    )
+    return hashed_load(vault, lambda step: cleaned_payments(dated_payments(staged, step.years)))

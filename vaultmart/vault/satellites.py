@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from vaultmart.functions.periods import year_start
 from vaultmart.operators.joins import join_on, latest_with_ties
-from vaultmart.operators.upsert import partition_values
+from vaultmart.operators.rewrites import partition_values
 from vaultmart.session import checkpointed
 from vaultmart.sources.tables import YEAR
 from vaultmart.sources.warehouse import Warehouse
@@ -33,7 +33,7 @@ def changed_rows(satellite: Satellite, source: DataFrame, stored: DataFrame) ->
         .agg(F.max(LOAD_DATE).alias(LOAD_DATE))
     )
     latest = latest_with_ties(versions, [satellite.parent.hash_key], LOAD_DATE)
-    return _distinct_rows(satellite, source).join(latest, satellite.version_key, "left_anti")
+    return _distinct_rows(satellite, join_on(source, latest, satellite.version_key, "left_anti"))
 
 
 def initial_rows(satellite: Satellite, source: DataFrame, years: Sequence[int]) -> DataFrame:
@@ -49,17 +49,19 @@ def initial_rows(satellite: Satellite, source: DataFrame, years: Sequence[int])
     bits = F.lit([1 << at for at in range(len(years))])
     own_bit = F.map_from_arrays(F.lit(list(years)), bits)[F.col(YEAR)]
     versions = source.groupBy(*satellite.version_key).agg(F.bit_or(own_bit).alias("pattern"))
+    # A key that occurs in a single year needs no working out: that year's run appends it.
     outcomes = (
         versions.groupBy(key)
-        .agg(F.collect_set("pattern").alias("patterns"))
+        .agg(F.collect_set("pattern").alias("patterns"), F.bit_or("pattern").alias("key_years"))
+        .where(F.bit_count("key_years") > 1)
         .select(key, F.inline(_appending_runs(F.col("patterns"), bits, satellite.compares)))
     )
     decided = join_on(versions, outcomes, [key, "pattern"]).select(*satellite.version_key, "runs")
-    rows = join_on(_distinct_rows(satellite, source), decided, satellite.version_key)
+    rows = join_on(_distinct_rows(satellite, source), decided, satellite.version_key, "left")
 
     # Negating a single bit gives that bit and all the higher ones.
     runs_that_see_row = -own_bit if satellite.compares is Compares.HISTORY else own_bit
-    copies = F.bit_count(F.col("runs").bitwiseAND(runs_that_see_row))
+    copies = F.bit_count(F.coalesce("runs", own_bit).bitwiseAND(runs_that_see_row))
     repeated = rows.withColumn("copy", F.explode(F.array_repeat(F.lit(True), copies)))
     return repeated.select(*satellite.table.columns)
 
@@ -116,7 +118,7 @@ def _appending_runs(patterns: Column, bits: Column, compares: Compares) -> Colum
 
     none = F.lit(0)
     start = F.transform(patterns, lambda pattern: state(pattern, none, none, none))
-    # Most keys have one pattern. Its first year, the lowest bit, appends it for good.
+    # Many keys have one pattern. Its first year, the lowest bit, appends it for good.
     only = patterns[0]
     alone = F.array(state(only, none, none, only.bitwiseAND(-only)))
     return F.when(F.size(patterns) == 1, alone).otherwise(F.aggregate(bits, start, after_run))
