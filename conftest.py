@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import SparkSession
 
 from tests.dirty_feeds import write_feeds
-from vaultmart.session import build_session
+from vaultmart.session import build_session, local_settings
 from vaultmart.sources.warehouse import Warehouse
 
 
@@ -15,14 +15,12 @@ from vaultmart.sources.warehouse import Warehouse
 def spark(tmp_path_factory) -> SparkSession:
     session = build_session(
         {
-            "spark.master": "local[*]",
-            "spark.driver.memory": "6g",
+            **local_settings(cores="*", memory="6g"),
             "spark.sql.shuffle.partitions": "8",
             # A zone with daylight saving shows up any result that depends on the session's.
             "spark.sql.session.timeZone": "America/New_York",
             "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("catalog")),
             "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
-            "spark.ui.showConsoleProgress": "false",
         }
     )
     session.sparkContext.setLogLevel("OFF")

@@ -37,6 +37,11 @@ def test_dimensions_hold_every_member_under_an_id_of_its_own(spark, data_dirs):
     side_by_side(spark, check, data_dirs)
 
 
+def test_the_star_waits_for_the_vault(warehouse):
+    with pytest.raises(ValueError, match=r"has not been loaded for \[2019]"):
+        run_star(warehouse, "2019-01-01")
+
+
 def test_ids_survive_later_and_repeated_runs(spark, warehouse):
     users = DIMENSIONS[0]
     payers = {"2019-05-01": [5, None], "2020-05-01": [5, None, 1]}

@@ -14,6 +14,11 @@ def test_scratch_work_goes_to_the_folder_that_the_session_names(spark):
     assert shared in spark.sparkContext.getCheckpointDir()
 
 
+def test_given_settings_win_over_the_recommended_ones(spark):
+    assert spark.conf.get("spark.sql.session.timeZone") == "America/New_York"
+    assert spark.conf.get("spark.sql.adaptive.forceOptimizeSkewedJoin") == "true"
+
+
 def test_a_cluster_must_name_a_shared_folder(spark, monkeypatch):
     monkeypatch.setattr(type(spark.conf), "get", lambda conf, name, default: default)
     monkeypatch.setattr(spark.sparkContext, "getCheckpointDir", lambda: None)

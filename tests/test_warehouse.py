@@ -1,5 +1,7 @@
 """Stored tables, and loads that take effect exactly once."""
 
+import os
+
 import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
@@ -102,6 +104,15 @@ def test_a_rewrite_that_stops_in_its_swap_is_finished_later(warehouse, notes, mo
     assert rows_of(reopened(restarted).read(NOTES), "id") == [(2,), (3,)]
 
 
+def test_a_location_may_be_relative_and_hold_odd_characters(spark, notes, tmp_path):
+    location = tmp_path / "the lake's 1st"
+    for year in (2018, 2019, 2019):
+        lake = Warehouse(spark, "relative", os.path.relpath(location))
+        lake.replace(NOTES, notes((1, "a", year)), [year])
+    assert rows_of(lake.read(NOTES), YEAR) == [(2018,), (2019,)]
+    assert len(list(location.rglob("part-*.parquet"))) == 2
+
+
 def test_another_table_of_the_same_name_is_not_taken_over(spark, warehouse, tmp_path):
     warehouse.attach(NOTES)
     with pytest.raises(ValueError, match="already exists, but at"):
@@ -116,7 +127,7 @@ def test_names_that_are_unsafe_in_sql_or_paths_are_refused(spark, warehouse, tmp
     with pytest.raises(ValueError):
         Warehouse(spark, name, str(tmp_path))
     with pytest.raises(ValueError):
-        Journal(warehouse, name)
+        run_load(warehouse, Load(NOTES, crash), [2018], run_id=name)
 
 
 def one_note_a_year(notes, clears: Clears) -> Load:

@@ -3,8 +3,9 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from vaultmart.operators.joins import greatest_per_key
-from vaultmart.operators.rewrites import upsert
+from vaultmart.operators.joins import greatest_per_key, join_on, matching
+from vaultmart.operators.rewrites import partition_values, upsert
+from vaultmart.session import cached
 from vaultmart.sources.delimited import staged_lines
 from vaultmart.sources.feeds import PAYMENT
 from vaultmart.sources.tables import Table
@@ -42,14 +43,14 @@ def merge_corrections(warehouse: Warehouse, lines: DataFrame) -> None:
     values changes nothing, so neither does merging the same lines again.
     """
     changes = PAYMENT.typed(staged_lines(lines, PAYMENT, *DELIVERY_ORDER))
-    latest = _per_document(changes, [*DELIVERY_ORDER, *DOCUMENT_VALUES])
     values = F.struct(*DOCUMENT_VALUES)
-    stored = warehouse.read(CURRENT_DOCUMENTS).select(*DOCUMENT_KEY, values.alias("stored"))
     outcome = F.when(F.col("stored").isNull(), "inserted").otherwise("updated")
-    differing = latest.join(stored, list(DOCUMENT_KEY), "left").where(
-        ~F.col("stored").eqNullSafe(values)
-    )
-    upsert(warehouse, CURRENT_DOCUMENTS, differing.withColumn("outcome", outcome), DOCUMENT_KEY)
+    with cached(_per_document(changes, [*DELIVERY_ORDER, *DOCUMENT_VALUES])) as latest:
+        ranges = warehouse.read(CURRENT_DOCUMENTS, partition_values(latest, "number_range"))
+        stored = ranges.select(*DOCUMENT_KEY, values.alias("stored"))
+        compared = join_on(latest, matching(stored, latest, DOCUMENT_KEY), DOCUMENT_KEY, "left")
+        differing = compared.where(~F.col("stored").eqNullSafe(values))
+        upsert(warehouse, CURRENT_DOCUMENTS, differing.withColumn("outcome", outcome), DOCUMENT_KEY)
 
 
 def _per_document(payments: DataFrame, order_by: list[str]) -> DataFrame:

@@ -9,7 +9,7 @@ from vaultmart.functions.periods import LoadDate, load_years
 from vaultmart.functions.totals import MONEY_TOTAL_TYPE, money_sum
 from vaultmart.operators.joins import join_on
 from vaultmart.operators.surrogates import with_new_ids
-from vaultmart.plans.journal import SCHEDULED_RUN
+from vaultmart.plans.journal import SCHEDULED_RUN, Journal
 from vaultmart.plans.loads import Clears, Load, Loaded, Step, run_stages
 from vaultmart.sources.tables import YEAR, Table, yearly_table
 from vaultmart.sources.warehouse import Warehouse
@@ -26,6 +26,8 @@ from vaultmart.vault.run import direct_hashed_load
 
 FIRST_YEAR = "first_year"
 
+VAULT_SOURCES = (*PAYMENT_LINK.hubs, PAYMENT_LINK, PAYMENT_SATELLITE)
+
 PAYMENT_STAGE = yearly_table(
     "dm_tmp_payment", {name: PAYMENT_VAULT.source_columns[name] for name in PAYMENT_COLUMNS}
 )
@@ -98,14 +100,19 @@ FACT_LOAD = Load(PAYMENT_FACTS, _payment_facts)
 
 def vault_stages(staged: DataFrame) -> list[list[Load]]:
     """The loads of just those vault tables that the star schema reads."""
-    appends = append_stages(PAYMENT_VAULT, *PAYMENT_LINK.hubs, PAYMENT_LINK, PAYMENT_SATELLITE)
-    return [[direct_hashed_load(staged)], *appends]
+    return [[direct_hashed_load(staged)], *append_stages(PAYMENT_VAULT, *VAULT_SOURCES)]
 
 
 def run_star(warehouse: Warehouse, *load_dates: LoadDate, run_id: str = SCHEDULED_RUN) -> Loaded:
-    """Load each load date's year of the star schema from the warehouse's payment vault."""
-    stages = [[STAGE_LOAD], DIMENSION_LOADS, [FACT_LOAD]]
-    return run_stages(warehouse, stages, load_years(load_dates), run_id)
+    """Load each load date's year of the star schema from the warehouse's payment vault.
+
+    A year that the vault has not finished is refused, because its facts would lack payments.
+    """
+    years = load_years(load_dates)
+    for source in VAULT_SOURCES:
+        if missing := set(years) - Journal(warehouse, source.table).years_loaded():
+            raise ValueError(f"{source.name} has not been loaded for {sorted(missing)}")
+    return run_stages(warehouse, [[STAGE_LOAD], DIMENSION_LOADS, [FACT_LOAD]], years, run_id)
 
 
 def readable_facts(warehouse: Warehouse) -> DataFrame:

@@ -6,16 +6,27 @@ executed here, for which see `stored_sql`; they only say whether the load delete
 
 from collections.abc import Mapping, Sequence
 from dataclasses import replace
+from itertools import product
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 
-from vaultmart.functions.periods import LoadDate, load_years
+from vaultmart.functions.periods import LoadDate, Years, load_years
 from vaultmart.marts.star import DIMENSION_LOADS, FACT_LOAD, STAGE_LOAD
-from vaultmart.metadata.specs import UNDATED_LAYERS, FaultySpec, Spec, SpecError, in_run_order
+from vaultmart.metadata.specs import (
+    INDEPENDENT_LAYERS,
+    LAYERS,
+    UNDATED_LAYERS,
+    FaultySpec,
+    Spec,
+    SpecError,
+    in_run_order,
+)
 from vaultmart.plans.journal import SCHEDULED_RUN, Journal
 from vaultmart.plans.loads import Clears, Load, run_load
+from vaultmart.session import side_by_side
 from vaultmart.sources.warehouse import Warehouse
-from vaultmart.vault.loads import append_stages
+from vaultmart.vault.loads import key_load, satellite_load
 from vaultmart.vault.payments import PAYMENT_VAULT
 from vaultmart.vault.run import HASHED_PAYMENT_LOAD, VAULT_TABLES
 from vaultmart.vault.strict import raw_payment_load
@@ -26,6 +37,11 @@ WAREHOUSE_TABLES = (
 )
 
 
+class _Stage(NamedTuple):
+    layer: str
+    loads: Sequence[Load]
+
+
 def run_warehouse(
     warehouse: Warehouse,
     specs: DataFrame,
@@ -35,50 +51,61 @@ def run_warehouse(
 ) -> None:
     """Run the specifications for each load date's year, with the result of ascending yearly runs.
 
-    Each table is committed by itself, its delete together with its fill. The first failure
-    ends the run with a `SpecError`, and starting the run again resumes at that specification.
+    Each table is committed by itself, its delete together with its fill. A failure ends the
+    run with a `SpecError`, and starting the run again resumes at that specification.
     """
     ordered = in_run_order(specs)
     stages = _stages(staged)
-    loads = {load.table.name: load for stage in stages for load in stage}
+    loads = {load.table.name: load for stage in stages for load in stage.loads}
     years = load_years(load_dates)
-    for group in [years] if _follows(ordered, stages) else [[year] for year in years]:
+
+    def run_layer(layer: str, years: Years) -> None:
         for spec in ordered:
-            load = _load_for(spec, loads)
-            try:
-                run_load(warehouse, load, group, run_id)
-            except Exception as error:
-                raise SpecError(spec, "failed", spec.fill_sql) from error
+            if spec.layer == layer:
+                _run_spec(warehouse, spec, _load_for(spec, loads), years, run_id)
+
+    if _is_regular(ordered, stages):
+        for layers in INDEPENDENT_LAYERS:
+            side_by_side(warehouse.spark, lambda layer: run_layer(layer, years), layers)
+    else:
+        for year, layer in product(years, LAYERS):
+            run_layer(layer, [year])
 
 
 def years_completed(warehouse: Warehouse, spec: Spec, run_id: str = SCHEDULED_RUN) -> set[int]:
     """Return the years for which the named run has carried out a specification."""
-    if spec.tbl_name not in {table.name for table in WAREHOUSE_TABLES}:
-        return set()
-    return Journal(warehouse, run_id).years_done(spec.tbl_name + _label(spec))
+    for table in WAREHOUSE_TABLES:
+        if table.name == spec.tbl_name:
+            return Journal(warehouse, table).years_done(run_id + _label(spec))
+    return set()
 
 
-def _stages(staged: DataFrame) -> list[Sequence[Load]]:
+def _stages(staged: DataFrame) -> list[_Stage]:
     """All known loads. Each reads only tables of earlier stages, and its own."""
-    keys, satellites = append_stages(PAYMENT_VAULT)
+    vault = PAYMENT_VAULT
     return [
-        [raw_payment_load(staged)],
-        [HASHED_PAYMENT_LOAD],
-        [replace(load, dated=False) for load in keys],
-        satellites,
-        [STAGE_LOAD],
-        [replace(load, dated=False) for load in DIMENSION_LOADS],
-        [FACT_LOAD],
+        _Stage("ods", [raw_payment_load(staged)]),
+        _Stage("ods", [HASHED_PAYMENT_LOAD]),
+        _Stage("hub", [key_load(vault, hub) for hub in vault.hubs]),
+        _Stage("link", [key_load(vault, link) for link in vault.links]),
+        _Stage("satellite", [satellite_load(vault, satellite) for satellite in vault.satellites]),
+        _Stage("dmtmp", [STAGE_LOAD]),
+        _Stage("dmdim", DIMENSION_LOADS),
+        _Stage("dmfct", [FACT_LOAD]),
     ]
 
 
-def _follows(ordered: Sequence[Spec], stages: Sequence[Sequence[Load]]) -> bool:
-    """Whether all specifications are sound, distinct, dated as usual and after their inputs.
+def _is_regular(ordered: Sequence[Spec], stages: Sequence[_Stage]) -> bool:
+    """Whether all specifications are sound, distinct, in their usual layer and after their inputs.
 
     Only then is loading all years table by table the same as loading all tables year by year.
     """
-    stage_of = {(ld.table.name, ld.dated): at for at, stage in enumerate(stages) for ld in stage}
-    steps = [(spec.tbl_name, spec.layer not in UNDATED_LAYERS) for spec in ordered]
+    stage_of = {
+        (stage.layer, load.table.name): at
+        for at, stage in enumerate(stages)
+        for load in stage.loads
+    }
+    steps = [(spec.layer, spec.tbl_name) for spec in ordered]
     return (
         all(spec.fill_sql is not None for spec in ordered)
         and len(steps) == len(stage_of.keys() & steps)
@@ -86,6 +113,13 @@ def _follows(ordered: Sequence[Spec], stages: Sequence[Sequence[Load]]) -> bool:
     )
 
 
+def _run_spec(warehouse: Warehouse, spec: Spec, load: Load, years: Years, run_id: str) -> None:
+    try:
+        run_load(warehouse, load, years, run_id)
+    except Exception as error:
+        raise SpecError(spec, "failed", spec.fill_sql) from error
+
+
 def _load_for(spec: Spec, loads: Mapping[str, Load]) -> Load:
     if spec.fill_sql is None:
         raise FaultySpec(spec, "has no fill statement")

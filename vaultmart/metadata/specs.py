@@ -9,8 +9,10 @@ from pyspark.sql import functions as F
 from vaultmart.sources.feeds import read_declared
 from vaultmart.sources.tables import Table
 
-# The layers of a run, in order, and those whose loads get no date.
-LAYERS = ("ods", "hub", "link", "satellite", "dmtmp", "dmdim", "dmfct")
+# The layers of a run, in order. Those of one group do not read each other's tables.
+INDEPENDENT_LAYERS = (["ods"], ["hub", "link", "satellite"], ["dmtmp"], ["dmdim"], ["dmfct"])
+LAYERS = tuple(layer for group in INDEPENDENT_LAYERS for layer in group)
+# The layers whose loads get no date.
 UNDATED_LAYERS = ("hub", "link", "dmdim")
 
 # What stands for the schema and for the load date in a stored statement.

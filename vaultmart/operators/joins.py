@@ -24,6 +24,15 @@ def join_on(
     return left.join(right.withColumnsRenamed(renamed), [equal, *also], how).drop(*renamed.values())
 
 
+def matching(stored: DataFrame, arrived: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Keep the rows of a large table whose `keys` occur in a cached batch.
+
+    An outer or anti join of the batch with the table itself would shuffle the whole table. This
+    way Spark can broadcast a batch that it has measured as small, and then only scans the table.
+    """
+    return join_on(stored, arrived.select(*keys).distinct(), keys, "left_semi")
+
+
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     """Stack frames by column name. Columns that a frame lacks are null."""
     return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), frames)

@@ -1,8 +1,8 @@
-"""The record of finished steps, which lets a stopped run go on where it left off."""
+"""The record of finished writes, which lets a stopped run go on where it left off."""
 
 from collections.abc import Iterable
 
-from vaultmart.sources.sql_text import plain_name
+from vaultmart.sources.tables import Table
 from vaultmart.sources.warehouse import Warehouse
 
 # The name of the ordinary yearly run. Loading a year again takes a run of another name.
@@ -10,13 +10,20 @@ SCHEDULED_RUN = "scheduled"
 
 
 class Journal:
-    """One marker file for each write that a named run has finished, named after its years."""
+    """A table's finished writes: a folder per writer, with a marker file named after the years."""
 
-    def __init__(self, warehouse: Warehouse, run_id: str = SCHEDULED_RUN):
-        self._folder = warehouse.folder / "_journal" / plain_name(run_id)
+    def __init__(self, warehouse: Warehouse, table: Table):
+        self._folder = warehouse.folder / "_journal" / table.name
 
-    def years_done(self, step: str) -> set[int]:
-        return {int(year) for name in (self._folder / step).entries() for year in name.split("-")}
+    def years_done(self, writer: str) -> set[int]:
+        """Return the years that one writer has loaded."""
+        markers = (self._folder / writer).entries()
+        return {int(year) for name in markers for year in name.split("-")}
 
-    def record(self, step: str, years: Iterable[int]) -> None:
-        (self._folder / step).mark("-".join(map(str, years)))
+    def years_loaded(self) -> set[int]:
+        """Return the years that any writer has loaded."""
+        return {year for writer in self._folder.entries() for year in self.years_done(writer)}
+
+    def record(self, writer: str, years: Iterable[int]) -> None:
+        """Note that a write has been committed."""
+        (self._folder / writer).mark("-".join(map(str, years)))

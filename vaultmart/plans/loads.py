@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from vaultmart.plans.journal import SCHEDULED_RUN, Journal
 from vaultmart.session import side_by_side
+from vaultmart.sources.sql_text import plain_name
 from vaultmart.sources.tables import BATCH, EVERYTHING, Scope, Table
 from vaultmart.sources.warehouse import Warehouse
 
@@ -67,27 +68,29 @@ class Load:
     in_one_pass: Callable[[Step], bool] = lambda step: True
     label: str = ""
 
-    @property
-    def step_name(self) -> str:
-        return self.table.name + self.label
+    def writer(self, run_id: str) -> str:
+        """The name under which a run of this load is journaled and appends its batches."""
+        return plain_name(run_id) + self.label
 
 
 def run_load(
     warehouse: Warehouse, load: Load, years: Iterable[int], run_id: str = SCHEDULED_RUN
 ) -> tuple[int, ...]:
     """Load those of `years` that the named run has not finished yet, and return them."""
-    journal = Journal(warehouse, run_id)
-    done = journal.years_done(load.step_name)
-    open_years = tuple(sorted(set(years) - done))
-    log.info("%s: run %r has the years %s to load", load.step_name, run_id, open_years)
-    while group := tuple(year for year in open_years if year not in done)[:YEARS_PER_PASS]:
-        step = _step(warehouse, load, run_id, group, done)
+    journal, writer = Journal(warehouse, load.table), load.writer(run_id)
+    done = journal.years_done(writer)
+    open_years = waiting = tuple(sorted(set(years) - done))
+    while waiting:
+        group = waiting[:YEARS_PER_PASS]
+        step = _step(warehouse, load, writer, group, done)
         if len(group) > 1 and not load.in_one_pass(step):
             group = group[:1]
-            step = _step(warehouse, load, run_id, group, done)
+            step = _step(warehouse, load, writer, group, done)
         warehouse.write(load.table, load.fill(step), step.replaced, step.batch)
-        journal.record(load.step_name, group)
+        journal.record(writer, group)
+        log.info("run %s loaded %s for %s", run_id, load.table.name, list(group))
         done.update(group)
+        waiting = waiting[len(group) :]
     return open_years
 
 
@@ -113,23 +116,26 @@ def appending_year() -> Column:
 
 
 def _step(
-    warehouse: Warehouse, load: Load, run_id: str, years: tuple[int, ...], done: set[int]
+    warehouse: Warehouse, load: Load, writer: str, years: tuple[int, ...], done: set[int]
 ) -> Step:
-    """Work out what a write replaces. Appended batches are named `<year>_<run><label>`."""
-    writer = run_id + load.label
+    """Work out what a write replaces. Appended batches are named `<last year>_<writer>`."""
     parts = warehouse.parts(load.table)
-    cleared = years if load.clears is Clears.YEAR else ()
-
-    def goes(batch: str) -> bool:
-        year, _, written_by = batch.partition("_")
-        unfinished = written_by == writer and year.isdigit() and int(year) not in done
-        return unfinished or (not load.table.partition_by and year in map(str, cleared))
-
+    batch_years = {part.batch: part.batch.partition("_")[0] for part in parts}
+    # What this writer stored, but died before it could note in the journal.
+    unfinished = {
+        batch
+        for batch, year in batch_years.items()
+        if batch == f"{year}_{writer}" and year.isdigit() and int(year) not in done
+    }
     if load.clears is Clears.EVERYTHING:
         replaced = EVERYTHING
+    elif load.clears is Clears.NOTHING:
+        replaced = Scope(batches=unfinished)
+    elif load.table.partition_by:
+        replaced = Scope(years, unfinished)
     else:
-        batches = {part.batch for part in parts if goes(part.batch)}
-        replaced = Scope(cleared if load.table.partition_by else (), batches)
+        of_years = {batch for batch, year in batch_years.items() if year in map(str, years)}
+        replaced = Scope(batches=unfinished | of_years)
     return Step(
         warehouse,
         load.table,

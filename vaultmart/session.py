@@ -1,5 +1,6 @@
 """The Spark session, its shared working folder, and jobs that run side by side."""
 
+import os
 import tempfile
 from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
@@ -14,31 +15,57 @@ from vaultmart.sources.folders import Folder, OwnFolder
 Item = TypeVar("Item")
 Result = TypeVar("Result")
 
+# Settings that can only be made before the session starts.
+START_SETTINGS = {
+    # A run has hundreds of stages, which later runs repeat. The default cache holds 100.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+    "spark.ui.enabled": "false",
+}
+# Settings that give way to those of the cluster or of `spark-submit`.
 DEFAULT_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     # Split the hot keys of a join even where that takes another shuffle.
-    "spark.sql.adaptive.enabled": "true",
-    "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Join without sorting where every partition of one side is measured to be this small.
+    "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
     # A task keeps one file open per year, instead of sorting its rows by year first.
     "spark.sql.maxConcurrentOutputFileWriters": "16",
-    # A run has hundreds of stages, which later runs repeat. The default cache holds 100.
-    "spark.sql.codegen.cache.maxEntries": "2000",
     # Streams have no watermark, so their state belongs on disk and not on the heap.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
-    "spark.python.sql.dataFrameDebugging.enabled": "false",
-    "spark.ui.enabled": "false",
 }
 
 
 def build_session(settings: Mapping[str, str] | None = None) -> SparkSession:
     """Return a session with the recommended settings, overridden by `settings`."""
     builder = SparkSession.builder.appName("vaultmart")
-    return builder.config(map={**DEFAULT_SETTINGS, **(settings or {})}).getOrCreate()
+    spark = builder.config(map={**START_SETTINGS, **(settings or {})}).getOrCreate()
+    for name, value in DEFAULT_SETTINGS.items():
+        spark.conf.set(name, spark.conf.get(name, value))
+    return spark
+
+
+def local_settings(cores: int | str, memory: str) -> dict[str, str]:
+    """Settings for a session on one machine, where a run consists of many short tasks."""
+    java_options = [
+        "-XX:+UseParallelGC",
+        "-XX:ReservedCodeCacheSize=512m",
+        "-XX:+UseTransparentHugePages",
+        f"-Xms{memory}",
+    ]
+    return {
+        "spark.master": f"local[{cores}]",
+        "spark.driver.memory": memory,
+        "spark.driver.extraJavaOptions": " ".join(java_options),
+        "spark.sql.shuffle.partitions": str(os.cpu_count() if cores == "*" else cores),
+        # Every aggregation and sort of every task clears a page, by default of up to 64 MB.
+        "spark.buffer.pageSize": "4m",
+        "spark.ui.showConsoleProgress": "false",
+    }
 
 
 def shared_folder(spark: SparkSession) -> Folder:

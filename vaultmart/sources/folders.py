@@ -22,10 +22,10 @@ class Folder:
     def name(self) -> str:
         return self.path.rstrip("/").rpartition("/")[2]
 
-    def is_at(self, uri: str) -> bool:
-        """Whether the fully qualified `uri` names this folder."""
+    def qualified(self) -> Folder:
+        """The same folder with its scheme and absolute path, so that two can be compared."""
         system, path = self._resolve()
-        return system.makeQualified(path).equals(Folder(self.spark, uri)._resolve()[1])
+        return Folder(self.spark, system.makeQualified(path).toString())
 
     def entries(self) -> list[str]:
         """Return the names directly inside; a missing folder has none."""

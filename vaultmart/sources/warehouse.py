@@ -31,10 +31,10 @@ class Warehouse:
     def __init__(self, spark: SparkSession, schema: str, location: str):
         self.spark = spark
         self.schema = plain_name(schema)
-        self.folder = Folder(spark, location)
+        self.folder = Folder(spark, location).qualified()
         self._attached: set[str] = set()
         self._attaching = RLock()
-        spark.sql(f"CREATE SCHEMA IF NOT EXISTS {self.schema} LOCATION {literal(location)}")
+        spark.sql(f"CREATE SCHEMA IF NOT EXISTS {self.schema} LOCATION {literal(self.folder.path)}")
 
     @classmethod
     def scratch(cls, spark: SparkSession) -> "Warehouse":
@@ -123,7 +123,7 @@ class Warehouse:
     def _require_as_declared(self, table: Table, name: str) -> None:
         """Inserts go by position, so a table with other columns must never be written."""
         found = describe(self.spark, name)
-        if not (self.folder / table.name).is_at(found["location"]):
+        if Folder(self.spark, found["location"]).qualified() != self.folder / table.name:
             raise ValueError(f"{name} already exists, but at {found['location']}")
         columns = [column["name"] for column in found["columns"]]
         if columns != table.data_columns + table.folder_columns:

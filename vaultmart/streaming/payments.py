@@ -13,7 +13,7 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from vaultmart.functions.periods import HISTORY_YEARS, Years, year_of_month
 from vaultmart.functions.totals import MONEY_TOTAL_TYPE
-from vaultmart.operators.joins import join_on
+from vaultmart.operators.joins import join_on, matching
 from vaultmart.operators.rewrites import partition_values
 from vaultmart.reports.identity import phones_seen
 from vaultmart.reports.money import USER_MONTH, period_totals
@@ -135,10 +135,5 @@ def maintain_settlements(
 
 
 def _seen_before(stored: DataFrame, arrived: DataFrame, keys: list[str], batch: str) -> DataFrame:
-    """The keys of a cached batch that another batch has already stored.
-
-    An anti join with the table itself would shuffle all of it for every batch. This way round
-    Spark can broadcast a batch that it has measured as small, and then only scans the table.
-    """
-    earlier = stored.where(F.col(BATCH) != batch).select(*keys)
-    return join_on(earlier, arrived.select(*keys).distinct(), keys, "left_semi")
+    """The keys of a cached batch that another batch has already stored."""
+    return matching(stored.where(F.col(BATCH) != batch).select(*keys), arrived, keys)
