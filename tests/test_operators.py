@@ -90,7 +90,7 @@ def test_greatest_and_latest_rows_per_key(spark):
     assert rows_of(latest_with_ties(rows, ["key"], "at")) == latest
 
 
-@pytest.mark.parametrize("step", [timedelta(hours=1), timedelta(hours=7)], ids=str)
+@pytest.mark.parametrize("step", [timedelta(minutes=m) for m in (2, 17, 60, 420)], ids=str)
 def test_validity_intervals(spark, step):
     events = random_events(1, step=step)
     intervals = validity_intervals(frame(spark, EVENT, events), ["key"], "at", "value")

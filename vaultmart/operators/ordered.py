@@ -1,7 +1,7 @@
 """Operators over each key's rows in order, for keys with any number of rows.
 
 A window partitioned by key alone would sort a busy key in one task. Here a key's rows are
-cut into slices of the order, such as days. Windows run within a slice, and what a slice needs
+cut into slices of the order, such as hours. Windows run within a slice, and what a slice needs
 to know about the others comes from one summary row per slice.
 """
 
@@ -11,7 +11,7 @@ from datetime import date
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from vaultmart.functions.periods import epoch_seconds, quotient, year_month
+from vaultmart.functions.periods import epoch_seconds, hour_start, quotient, year_month
 from vaultmart.functions.totals import total
 from vaultmart.operators.joins import join_on, union_all
 
@@ -49,43 +49,19 @@ def validity_intervals(
     Each unbroken run of one value gives `version_no`, `valid_from` and an exclusive `valid_to`,
     which is null for the last. Of several values seen at one time, the greatest counts.
     """
-    day = [*keys, "_day"]
-    in_day = Window.partitionBy(*day).orderBy("valid_from")
-    starts = (
+    hour = [*keys, "_hour"]
+    in_hour = Window.partitionBy(*hour).orderBy("valid_from")
+    runs = (
         observations.groupBy(*keys, F.col(time).alias("valid_from"))
         .agg(F.max(value).alias(value))
-        .withColumn("_day", F.col("valid_from").cast("date"))
-        .withColumn("_repeats", F.lag(value).over(in_day).eqNullSafe(F.col(value)))
+        .withColumn("_hour", hour_start(F.col("valid_from")))
+        .withColumn("_repeats", F.lag(value).over(in_hour).eqNullSafe(F.col(value)))
         .where(~F.col("_repeats"))
-        .withColumns({"_at": F.row_number().over(in_day), "_to": F.lead("valid_from").over(in_day)})
+        .withColumn("_at", F.row_number().over(in_hour))
+        .withColumn("_to", F.lead("valid_from").over(in_hour))
     )
-
-    # A day's first run is no new version if the key's previous day ended with the same value.
-    by_day = Window.partitionBy(*keys).orderBy("_day")
-    until_today = by_day.rowsBetween(*SO_FAR)
-    later_days = Window.partitionBy(*keys).orderBy(F.desc("_day")).rowsBetween(*BEFORE)
-    continues = F.lag("_last").over(by_day).eqNullSafe(F.col("_first"))
-    first_change = F.when(F.col("_continues"), F.col("_second")).otherwise(F.col("_start"))
-    versions_so_far = F.sum(F.col("_runs") - F.col("_continues").cast("int")).over(until_today)
-    days = (
-        starts.groupBy(*day)
-        .agg(
-            F.min_by(value, "_at").alias("_first"),
-            F.max_by(value, "_at").alias("_last"),
-            F.min("valid_from").alias("_start"),
-            F.min("_to").alias("_second"),
-            F.count("*").alias("_runs"),
-        )
-        .withColumn("_continues", continues)
-        .select(
-            *day,
-            "_continues",
-            (versions_so_far - F.col("_runs")).alias("_offset"),
-            F.min(first_change).over(later_days).alias("_next_change"),
-        )
-    )
-    versions = join_on(starts, days, day).where((F.col("_at") > 1) | ~F.col("_continues"))
-    return versions.select(
+    placed = join_on(runs, _hours_in_context(runs, keys, value), hour)
+    return placed.where((F.col("_at") > 1) | ~F.col("_continues")).select(
         *keys,
         (F.col("_offset") + F.col("_at")).cast("int").alias("version_no"),
         value,
@@ -198,3 +174,31 @@ def ranked_values(rows: DataFrame, keys: Sequence[str], value: str, slice_width:
     counted = rows.groupBy(*keys, value).agg(F.count(value).alias("last_position"))
     slice_by = quotient(F.col(value), slice_width)
     return running_sums(counted, keys, slice_by, [value], ["last_position"])
+
+
+def _hours_in_context(runs: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
+    """Tell each hour of `validity_intervals` what it needs to know about the key's other hours.
+
+    `_continues` says that its first run only goes on with the value that the hour before ended
+    on. `_offset` turns the places of its runs into version numbers, and `_next_change` is the
+    start of the first version after it.
+    """
+    hours = runs.groupBy(*keys, "_hour").agg(
+        F.min_by(value, "_at").alias("_first"),
+        F.max_by(value, "_at").alias("_last"),
+        F.min("valid_from").alias("_start"),
+        F.min("_to").alias("_second"),
+        F.count("*").alias("_runs"),
+    )
+    in_order = Window.partitionBy(*keys).orderBy("_hour")
+    later_hours = Window.partitionBy(*keys).orderBy(F.desc("_hour")).rowsBetween(*BEFORE)
+    continues = F.lag("_last").over(in_order).eqNullSafe(F.col("_first"))
+    first_change = F.when(F.col("_continues"), F.col("_second")).otherwise(F.col("_start"))
+    new_versions = F.col("_runs") - F.col("_continues").cast("int")
+    return hours.withColumn("_continues", continues).select(
+        *keys,
+        "_hour",
+        "_continues",
+        (F.sum(new_versions).over(in_order.rowsBetween(*SO_FAR)) - F.col("_runs")).alias("_offset"),
+        F.min(first_change).over(later_hours).alias("_next_change"),
+    )

@@ -33,7 +33,8 @@ def changed_rows(satellite: Satellite, source: DataFrame, stored: DataFrame) ->
         .agg(F.max(LOAD_DATE).alias(LOAD_DATE))
     )
     latest = latest_with_ties(versions, [satellite.parent.hash_key], LOAD_DATE)
-    return _distinct_rows(satellite, join_on(source, latest, satellite.version_key, "left_anti"))
+    # Copies are dropped first: the join would send all those of a row to the same task.
+    return _distinct_rows(satellite, source).join(latest, satellite.version_key, "left_anti")
 
 
 def initial_rows(satellite: Satellite, source: DataFrame, years: Sequence[int]) -> DataFrame:
