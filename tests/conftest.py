@@ -13,7 +13,7 @@ from vaultmart.sources.warehouse import Warehouse
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory) -> SparkSession:
-    session = build_session(
+    session = SparkSession.getActiveSession() or build_session(
         {
             **local_settings(cores="*", memory="6g"),
             "spark.sql.shuffle.partitions": "8",

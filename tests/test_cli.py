@@ -11,6 +11,7 @@ from vaultmart.marts.star import readable_facts
 from vaultmart.reports.expected_sql import TARIFF_MOVES
 from vaultmart.sources.feeds import BILLING, TRAFFIC
 from vaultmart.sources.tables import BASE_BATCH, BATCH, YEAR
+from vaultmart.vault.feeds import ADDRESS_SATELLITE
 from vaultmart.vault.strict import MalformedDates
 
 
@@ -43,6 +44,14 @@ def test_a_year_from_payments_to_facts(run, warehouse, dirty_dir):
     assert_matches_sql(readable_facts(warehouse), dirty_dir, of_2019(PAYMENT_FACTS))
 
 
+def test_feeds_may_be_delimited_text(run, warehouse, tmp_path):
+    (tmp_path / "feed=traffic").mkdir()
+    line = "\x01".join(["99", "1546300800000", "d-1", "10.0.0.1", "5", "7"])
+    (tmp_path / "feed=traffic" / "january.txt").write_text(line)
+    run("traffic-vault", "--feeds", tmp_path, "--text", "2019-01-01")
+    assert rows_of(warehouse.read(ADDRESS_SATELLITE.table), "device_ip_addr") == [("10.0.0.1",)]
+
+
 def test_a_stream_takes_in_what_has_arrived(run, warehouse, tmp_path):
     record = {"event_millis": "1800000000000"}
     write_table(tmp_path / "stg_traffic.parquet", TRAFFIC.staging_table, [record], name="monday")

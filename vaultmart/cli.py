@@ -21,8 +21,8 @@ from vaultmart.operators.rewrites import compact
 from vaultmart.plans.journal import SCHEDULED_RUN
 from vaultmart.session import build_session
 from vaultmart.sources.database import Database
-from vaultmart.sources.delimited import read_delivered_feeds
-from vaultmart.sources.feeds import PAYMENT, TRAFFIC, input_path, read_staged, read_staging
+from vaultmart.sources.delimited import read_delivered_feeds, read_feed_files
+from vaultmart.sources.feeds import FEEDS, PAYMENT, TRAFFIC, Feed, Staging, input_path, read_staging
 from vaultmart.sources.folders import Folder
 from vaultmart.sources.warehouse import Warehouse
 from vaultmart.streaming.arrivals import arriving_files, drain
@@ -48,26 +48,26 @@ def ready_made_queries() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
 
 def lake(spark: SparkSession, args: Namespace) -> None:
     """Replace years of the four typed tables and of the traffic mart."""
-    staging = read_staging(spark, args.feeds)
+    staging = _staging(spark, args, *FEEDS)
     run_lake(_warehouse(spark, args), staging, *args.dates, run_id=args.run_id)
 
 
 def late_files(spark: SparkSession, args: Namespace) -> None:
     """Reload the lake's years that late text files add rows to."""
     late = read_delivered_feeds(Folder(spark, args.late))
-    staging = read_staging(spark, args.feeds, late)
+    staging = _staging(spark, args, *late)
     reload_touched_years(_warehouse(spark, args), staging, late, args.run_id, _years(args))
 
 
 def vault(spark: SparkSession, args: Namespace) -> None:
     """Load years of the payments into the vault's hubs, link and satellites."""
-    warehouse, staged = _warehouse(spark, args), read_staged(spark, args.feeds, PAYMENT)
+    warehouse, staged = _warehouse(spark, args), _staging(spark, args, PAYMENT)[PAYMENT]
     run_vault(warehouse, staged, *args.dates, run_id=args.run_id, set_aside=not args.strict)
 
 
 def traffic_vault(spark: SparkSession, args: Namespace) -> None:
     """Load years of the usage records into the vault of devices and addresses."""
-    staged = read_staged(spark, args.feeds, TRAFFIC)
+    staged = _staging(spark, args, TRAFFIC)[TRAFFIC]
     run_traffic_vault(_warehouse(spark, args), staged, *args.dates, run_id=args.run_id)
 
 
@@ -78,7 +78,7 @@ def star(spark: SparkSession, args: Namespace) -> None:
 
 def by_metadata(spark: SparkSession, args: Namespace) -> None:
     """Load years of the tables that the load specifications name, in their order."""
-    specs, staged = read_specs(spark, args.feeds), read_staged(spark, args.feeds, PAYMENT)
+    specs, staged = read_specs(spark, args.feeds), _staging(spark, args, PAYMENT)[PAYMENT]
     run_warehouse(_warehouse(spark, args), specs, staged, *args.dates, run_id=args.run_id)
 
 
@@ -124,6 +124,7 @@ def build_parser() -> ArgumentParser:
     """Declare the subcommands and their arguments."""
     arguments = {
         "--feeds": {"required": True, "help": "folder with one <table>.parquet per input table"},
+        "--text": {"action": "store_true", "help": "the feeds are text, in feed=<name> folders"},
         "--schema": {"required": True, "help": "catalog schema of the target tables"},
         "--location": {"required": True, "help": "folder of the target tables"},
         "--run-id": {"default": SCHEDULED_RUN, "help": "a new name loads finished years again"},
@@ -147,14 +148,14 @@ def build_parser() -> ArgumentParser:
         "job": {"choices": STREAM_JOBS},
         "name": {"choices": ready_made_queries(), "metavar": "name", "help": "%(choices)s"},
     }
-    target = ["--schema", "--location"]
+    source, target = ["--feeds", "--text"], ["--schema", "--location"]
     commands = {
-        lake: ["--feeds", *target, "--run-id", "dates"],
-        late_files: ["--feeds", "--late", *target, "--years", "run_id"],
-        vault: ["--feeds", *target, "--run-id", "--strict", "dates"],
-        traffic_vault: ["--feeds", *target, "--run-id", "dates"],
+        lake: [*source, *target, "--run-id", "dates"],
+        late_files: [*source, "--late", *target, "--years", "run_id"],
+        vault: [*source, *target, "--run-id", "--strict", "dates"],
+        traffic_vault: [*source, *target, "--run-id", "dates"],
         star: [*target, "--run-id", "dates"],
-        by_metadata: ["--feeds", *target, "--run-id", "dates"],
+        by_metadata: [*source, *target, "--run-id", "dates"],
         stored_sql: ["--feeds", "--schema", "--layer", "dates"],
         database_vault: ["--url", "--properties", "--run-id", "dates"],
         stream: ["--feeds", *target, "--years", "--compact", "--every", "job"],
@@ -180,6 +181,12 @@ def main(argv: Sequence[str] | None = None) -> None:
     args.command(SparkSession.getActiveSession() or build_session(), args)
 
 
+def _staging(spark: SparkSession, args: Namespace, *feeds: Feed) -> Staging:
+    if args.text:
+        return {feed: read_feed_files(Folder(spark, args.feeds), feed) for feed in feeds}
+    return read_staging(spark, args.feeds, feeds)
+
+
 def _warehouse(spark: SparkSession, args: Namespace) -> Warehouse:
     return Warehouse(spark, args.schema, args.location)
 

@@ -1,11 +1,9 @@
 """Records that arrive after their year was loaded."""
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from vaultmart.functions.periods import HISTORY_YEARS, load_dates
+from vaultmart.functions.periods import HISTORY_YEARS, Years, load_dates
 from vaultmart.lake.run import run_lake
 from vaultmart.lake.tables import TRAFFIC_MART, TYPED_TABLES, traffic_mart
 from vaultmart.operators.joins import join_on
@@ -24,7 +22,7 @@ def reload_touched_years(
     staging: Staging,
     late: Staging,
     run_id: str,
-    years: Sequence[int] = HISTORY_YEARS,
+    years: Years = HISTORY_YEARS,
 ) -> Loaded:
     """Reload, from staged and late rows together, only those `years` that gain a row."""
 

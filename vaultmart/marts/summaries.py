@@ -1,6 +1,6 @@
 """Yearly summaries of the typed feeds."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Mapping
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -9,6 +9,7 @@ from vaultmart.functions.casts import to_label
 from vaultmart.functions.periods import (
     HISTORY_YEARS,
     SECONDS_PER_DAY,
+    Years,
     quotient,
     seconds_between,
     year_start,
@@ -90,7 +91,7 @@ def issue_resolution(issues: DataFrame) -> DataFrame:
 
 
 def local_traffic_mart(
-    traffic: DataFrame, zone: str, years: Sequence[int] = HISTORY_YEARS
+    traffic: DataFrame, zone: str, years: Years = HISTORY_YEARS
 ) -> DataFrame:
     """The traffic mart on the calendar of `zone`, from typed records of any UTC year.
 

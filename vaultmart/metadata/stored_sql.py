@@ -2,6 +2,8 @@
 
 Fills run as they are written. Parquet tables know no DELETE, so a delete is carried out by
 writing the partitions that it touches again without the rows that its condition selects.
+There is no undo if the application itself dies meanwhile. Partition such tables by the column
+that their deletes test: then nothing is at stake that running the layer again would not restore.
 """
 
 import re

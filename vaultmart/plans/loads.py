@@ -8,6 +8,7 @@ from enum import Enum, auto
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from vaultmart.functions.periods import Years
 from vaultmart.plans.journal import SCHEDULED_RUN, Journal
 from vaultmart.session import side_by_side
 from vaultmart.sources.sql_text import plain_name
@@ -97,7 +98,7 @@ def run_load(
 def run_stages(
     warehouse: Warehouse,
     stages: Iterable[Sequence[Load]],
-    years: Sequence[int],
+    years: Years,
     run_id: str = SCHEDULED_RUN,
 ) -> Loaded:
     """Run stages one after another, and the loads of each stage side by side."""

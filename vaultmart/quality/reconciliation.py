@@ -1,11 +1,9 @@
 """Proof that the payment facts account for every typed payment and all of its money."""
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from vaultmart.functions.periods import HISTORY_YEARS
+from vaultmart.functions.periods import HISTORY_YEARS, Years
 from vaultmart.functions.totals import money_total, total
 from vaultmart.lake.tables import TYPED_TABLES
 from vaultmart.marts.star import PAYMENT_FACTS
@@ -18,7 +16,7 @@ from vaultmart.vault.payments import PAYMENT_COLUMNS, PAYMENT_VAULT
 
 
 def reconcile_payments(
-    lake: Warehouse, warehouse: Warehouse, years: Sequence[int] = HISTORY_YEARS
+    lake: Warehouse, warehouse: Warehouse, years: Years = HISTORY_YEARS
 ) -> DataFrame:
     """Compare, per year, the lake's payments with the warehouse's facts plus dropped repeats.
 

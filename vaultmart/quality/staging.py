@@ -1,12 +1,10 @@
 """What the lenient lake loads would hide: lost values, left-out rows and repeated deliveries."""
 
-from collections.abc import Sequence
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from vaultmart.functions.casts import is_blank
-from vaultmart.functions.periods import HISTORY_YEARS
+from vaultmart.functions.periods import HISTORY_YEARS, Years
 from vaultmart.functions.totals import money_total
 from vaultmart.sources.feeds import FEEDS, Feed
 from vaultmart.sources.tables import YEAR, Table
@@ -38,7 +36,7 @@ def cast_profile(feed: Feed, staged: DataFrame) -> DataFrame:
     )
 
 
-def rejection_reason(feed: Feed, years: Sequence[int] = HISTORY_YEARS) -> Column:
+def rejection_reason(feed: Feed, years: Years = HISTORY_YEARS) -> Column:
     """Why no load of `years` picks up a staged row; null for a row that is loaded."""
     text, cast = F.col(feed.dated_by), feed.time_field.cast
     return (
@@ -49,7 +47,7 @@ def rejection_reason(feed: Feed, years: Sequence[int] = HISTORY_YEARS) -> Column
     )
 
 
-def rejected_rows(feed: Feed, staged: DataFrame, years: Sequence[int] = HISTORY_YEARS) -> DataFrame:
+def rejected_rows(feed: Feed, staged: DataFrame, years: Years = HISTORY_YEARS) -> DataFrame:
     """Return the staged rows, whole and with their `reason`, that the lake leaves out."""
     loaded = F.year(feed.time_field.typed()).isin(*years)
     left_out = staged.where(~loaded.eqNullSafe(True))

@@ -1,13 +1,11 @@
 """The vault beyond payments: subscribers from every feed, and the devices that they use."""
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from vaultmart.functions.casts import to_label
 from vaultmart.functions.hashing import hash_key
-from vaultmart.functions.periods import LoadDate, load_years, year_start
+from vaultmart.functions.periods import LoadDate, Years, load_years, year_start
 from vaultmart.operators.joins import union_all
 from vaultmart.plans.journal import SCHEDULED_RUN
 from vaultmart.plans.loads import Clears, Load, Loaded, Step, run_stages
@@ -69,7 +67,7 @@ def all_feeds_user_load(staging: Staging) -> Load:
     return Load(USER_HUB.table, fill, Clears.NOTHING, label="_from_all_feeds")
 
 
-def _addresses_seen(staged: DataFrame, years: Sequence[int]) -> DataFrame:
+def _addresses_seen(staged: DataFrame, years: Years) -> DataFrame:
     """Reduce usage records to each year's distinct addresses, so that far fewer are hashed."""
     labels = [to_label(name).alias(name) for name in ("device_id", "device_ip_addr")]
     return TRAFFIC.typed(staged, years).select("user_id", *labels, YEAR).distinct()

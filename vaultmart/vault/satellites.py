@@ -6,12 +6,10 @@ version. Rows are reduced to versions before anything is decided per key, so a k
 many rows never has to pass through one task.
 """
 
-from collections.abc import Sequence
-
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from vaultmart.functions.periods import year_start
+from vaultmart.functions.periods import Years, year_start
 from vaultmart.operators.joins import join_on, latest_with_ties
 from vaultmart.operators.rewrites import partition_values
 from vaultmart.session import checkpointed
@@ -37,7 +35,7 @@ def changed_rows(satellite: Satellite, source: DataFrame, stored: DataFrame) ->
     return _distinct_rows(satellite, source).join(latest, satellite.version_key, "left_anti")
 
 
-def initial_rows(satellite: Satellite, source: DataFrame, years: Sequence[int]) -> DataFrame:
+def initial_rows(satellite: Satellite, source: DataFrame, years: Years) -> DataFrame:
     """Return all that ascending runs for `years` append to an empty satellite.
 
     Running them one by one would read all history once per year. But whether a run appends a
@@ -67,7 +65,7 @@ def initial_rows(satellite: Satellite, source: DataFrame, years: Sequence[int])
     return repeated.select(*satellite.table.columns)
 
 
-def latest_as_of(satellite: Satellite, stored: DataFrame, years: Sequence[int]) -> DataFrame:
+def latest_as_of(satellite: Satellite, stored: DataFrame, years: Years) -> DataFrame:
     """Return each key's latest distinct rows as of the start of each year, with their `copies`."""
     key = satellite.parent.hash_key
     following = F.lead(LOAD_DATE).over(Window.partitionBy(key).orderBy(LOAD_DATE))

@@ -1,11 +1,10 @@
 """The warehouse's own copy of the payments: unchanged text, but strict about dates."""
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from vaultmart.functions.casts import TIME_LAYOUT, is_blank, to_time
+from vaultmart.functions.periods import Years
 from vaultmart.plans.loads import Clears, Load, Step
 from vaultmart.sources.feeds import PAYMENT
 from vaultmart.sources.tables import YEAR, Table, yearly_table
@@ -47,7 +46,7 @@ def require_readable_dates(staged: DataFrame) -> None:
         raise MalformedDates(refused_dates(staged), example.pay_date)
 
 
-def dated_payments(staged: DataFrame, years: Sequence[int] | None) -> DataFrame:
+def dated_payments(staged: DataFrame, years: Years | None) -> DataFrame:
     """Return the staged payments of `years`, or of any year, unchanged but for an added year."""
     dated = PAYMENT.dated(staged, years).where(F.col(YEAR).isNotNull())
     return dated.select(*staged.columns, YEAR)
