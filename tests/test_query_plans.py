@@ -8,9 +8,13 @@ from tests.support import physical_plan, settings
 from vaultmart.lake.run import run_lake
 from vaultmart.lake.tables import TYPED_TABLES, traffic_mart
 from vaultmart.marts import queries as marts
+from vaultmart.operators.joins import matching
 from vaultmart.quality import queries as quality
 from vaultmart.reports import queries as reports
+from vaultmart.session import cached
 from vaultmart.sources.feeds import FEEDS, TRAFFIC, read_staged, read_staging
+from vaultmart.vault.payments import PAYMENT_VAULT, USER_HUB, USER_SATELLITE
+from vaultmart.vault.satellites import changed_rows, initial_rows
 
 REPORTS = [
     marts.mart_billing_rollup,
@@ -49,6 +53,16 @@ def test_the_mart_reads_two_columns_of_one_partition(spark, warehouse, dirty_dir
     assert "ReadSchema: struct<user_id:bigint,bytes_received:int>" in plan
 
 
+@pytest.mark.parametrize(("users", "broadcasts"), [(10, True), (100_000, False)])
+def test_only_a_batch_that_is_measured_as_small_is_broadcast(spark, users, broadcasts):
+    stored = spark.range(10**9)
+    with cached(spark.range(10**6).where(f"id < {users}")) as arrived:
+        arrived.count()
+        with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "10k"}):
+            plan = physical_plan(matching(stored, arrived, ["id"]))
+    assert ("BroadcastHashJoin" in plan) == broadcasts
+
+
 @pytest.mark.parametrize("report", REPORTS)
 def test_reports_force_no_broadcast_single_task_or_python(spark, sample_dir, report):
     with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
@@ -61,3 +75,29 @@ def test_reports_force_no_broadcast_single_task_or_python(spark, sample_dir, rep
 )
 def test_only_the_search_for_whole_copies_reads_the_issue_texts(spark, sample_dir, report):
     assert not re.findall("ReadSchema: .*description", physical_plan(report(spark, sample_dir)))
+
+
+@pytest.mark.parametrize("backfill", [False, True])
+def test_a_satellites_hot_version_is_split_over_several_tasks(spark, backfill):
+    payments = spark.range(60_000, numPartitions=12).selectExpr(
+        "if(id % 3 = 0, 0, id) AS user_id",
+        "'+1' AS phone",
+        "timestamp_ntz'2019-01-01' + make_dt_interval(0, 0, 0, id) AS effective_date",
+        "int(2019 + id % 2) AS period_year",
+    )
+    hashed = PAYMENT_VAULT.only(USER_HUB, USER_SATELLITE).hashed(payments)
+    scaled_down = {
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.shuffle.partitions": "64",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "40k",
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "40k",
+        "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
+        "spark.sql.adaptive.forceOptimizeSkewedJoin": "false",
+    }
+    with settings(spark, scaled_down):
+        if backfill:
+            appended = initial_rows(USER_SATELLITE, hashed, [2019, 2020])
+        else:
+            appended = changed_rows(USER_SATELLITE, hashed, hashed.where("period_year = 2019"))
+        appended.collect()
+        assert "skew=true" in physical_plan(appended)

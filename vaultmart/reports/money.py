@@ -104,16 +104,23 @@ def tariff_moves(charges: DataFrame) -> DataFrame:
 
 
 def unbilled_months(traffic: DataFrame, charges: DataFrame) -> DataFrame:
-    """Find the months in which a subscriber had traffic but no charge of any kind."""
+    """Find the months in which a subscriber had traffic but no charge of any kind.
+
+    The feeds are stacked and aggregated together. Spark might move an anti join ahead of the
+    aggregation, and would then shuffle every record.
+    """
+    records = traffic.withColumn("usage_month", year_month(F.col("event_ts")))
+    billed = charges.select("user_id", F.col("billing_period").alias("usage_month"))
     day_bit = F.call_function("shiftleft", F.lit(1).cast("bigint"), F.dayofmonth("event_ts"))
-    usage = (
-        traffic.where(F.col("user_id").isNotNull())
-        .groupBy("user_id", year_month(F.col("event_ts")).alias("usage_month"))
+    months = (
+        union_all([records, billed])
+        .where(F.col("user_id").isNotNull())
+        .groupBy("user_id", "usage_month")
         .agg(
+            F.every(F.col("event_ts").isNotNull()).alias("only_records"),
             F.count("*").alias("record_count"),
             F.bit_count(F.bit_or(day_bit)).alias("active_days"),
             (total("bytes_sent") + total("bytes_received")).alias("total_bytes"),
         )
     )
-    billed = charges.select("user_id", F.col("billing_period").alias("usage_month")).distinct()
-    return usage.join(billed, ["user_id", "usage_month"], "left_anti")
+    return months.where("only_records").drop("only_records")

@@ -21,7 +21,9 @@ class JobTables(NamedTuple):
 JOB_TABLES = {
     traffic.ingest_traffic: JobTables([TRAFFIC.staging_table], [TYPED_TABLES[TRAFFIC]]),
     traffic.maintain_mart: JobTables([TRAFFIC.staging_table]),
-    traffic.maintain_hours: JobTables([TRAFFIC.staging_table], [traffic.USER_HOURS]),
+    traffic.maintain_hours: JobTables(
+        [TRAFFIC.staging_table], [traffic.USER_HOURS, traffic.HOUR_GAINS]
+    ),
     routing.route_lines: JobTables(
         [LATE_LINES], [*TYPED_TABLES.values(), routing.REJECTED_LINES, routing.ROUTED_LINES]
     ),

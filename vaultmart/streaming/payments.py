@@ -13,15 +13,14 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from vaultmart.functions.periods import HISTORY_YEARS, Years, year_of_month
 from vaultmart.functions.totals import MONEY_TOTAL_TYPE
-from vaultmart.operators.joins import join_on, matching
-from vaultmart.operators.rewrites import partition_values
+from vaultmart.operators.joins import join_on
 from vaultmart.reports.identity import phones_seen
 from vaultmart.reports.money import USER_MONTH, period_totals
 from vaultmart.session import cached, side_by_side
 from vaultmart.sources.feeds import BILLING, PAYMENT
-from vaultmart.sources.tables import BATCH, YEAR, Table, yearly_table
+from vaultmart.sources.tables import YEAR, Table, yearly_table
 from vaultmart.sources.warehouse import Warehouse
-from vaultmart.streaming.sinks import batchwise, upserting
+from vaultmart.streaming.sinks import batchwise, seen_before, upserting
 from vaultmart.vault.keys import new_keys
 from vaultmart.vault.model import LOAD_DATE, Hub, Link
 from vaultmart.vault.payments import PAYMENT_VAULT, cleaned_payments
@@ -65,8 +64,7 @@ def pass_on_once(
 
     def write(rows: DataFrame, batch: str) -> None:
         with cached(rows.distinct()) as arrived:
-            stored = warehouse.read_batches(DISTINCT_PAYMENTS, partition_values(arrived, YEAR))
-            seen = _seen_before(stored, arrived, columns, batch)
+            seen = seen_before(warehouse, DISTINCT_PAYMENTS, arrived, columns, batch)
             new = join_on(arrived, seen, columns, "left_anti")
             warehouse.append(DISTINCT_PAYMENTS, new.hint("rebalance", YEAR), batch)
 
@@ -82,8 +80,7 @@ def feed_vault_keys(
         now = F.lit(datetime.now(UTC).replace(tzinfo=None).isoformat()).cast("timestamp_ntz")
 
         def append_keys(target: Hub | Link) -> None:
-            stored = warehouse.read_batches(target.table)
-            seen = _seen_before(stored, arrived, [target.hash_key], batch)
+            seen = seen_before(warehouse, target.table, arrived, [target.hash_key], batch)
             warehouse.append(target.table, new_keys(target, arrived, seen), batch)
 
         keys = rows.select(*PAYMENT_VAULT.key_columns).distinct().withColumn(LOAD_DATE, now)
@@ -132,8 +129,3 @@ def maintain_settlements(
         {"status": status, "billing_year": year_of_month(F.col("billing_period"))}
     )
     return upserting(periods, warehouse, SETTLEMENTS, USER_MONTH)
-
-
-def _seen_before(stored: DataFrame, arrived: DataFrame, keys: list[str], batch: str) -> DataFrame:
-    """The keys of a cached batch that another batch has already stored."""
-    return matching(stored.where(F.col(BATCH) != batch).select(*keys), arrived, keys)

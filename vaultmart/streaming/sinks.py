@@ -7,10 +7,12 @@ sinks make that harmless: an append overwrites its own batch, and an upsert stor
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from vaultmart.operators.rewrites import upsert
-from vaultmart.sources.tables import Table
+from vaultmart.operators.joins import matching
+from vaultmart.operators.rewrites import partition_values, upsert
+from vaultmart.sources.tables import BATCH, Table
 from vaultmart.sources.warehouse import Warehouse
 
 
@@ -36,3 +38,15 @@ def upserting(
         upsert(warehouse, table, changed.sortWithinPartitions(*keys), keys)
 
     return batchwise(aggregates, warehouse, table.name, write).outputMode("update")
+
+
+def seen_before(
+    warehouse: Warehouse, table: Table, arrived: DataFrame, keys: Sequence[str], batch: str
+) -> DataFrame:
+    """Return those `keys` of a cached batch that any other batch has appended to `table`.
+
+    Only the partitions that the batch falls into are searched.
+    """
+    values = partition_values(arrived, table.partition_by) if table.partition_by else None
+    earlier = warehouse.read_batches(table, values).where(F.col(BATCH) != batch)
+    return matching(earlier.select(*keys), arrived, keys)

@@ -3,20 +3,20 @@
 None has a watermark: records come late by up to years, and every one must count.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from vaultmart.functions.periods import HISTORY_YEARS, Years, hour_start
 from vaultmart.functions.totals import total
 from vaultmart.lake.tables import RECEIVED_BYTES_COLUMNS, TYPED_TABLES, received_bytes
-from vaultmart.operators.joins import join_on
-from vaultmart.operators.rewrites import partition_values, upsert
+from vaultmart.operators.joins import join_on, union_all
+from vaultmart.operators.rewrites import partition_values
 from vaultmart.session import cached
 from vaultmart.sources.feeds import TRAFFIC
-from vaultmart.sources.tables import YEAR, Table, yearly_table
+from vaultmart.sources.tables import BATCH, YEAR, Table, yearly_table
 from vaultmart.sources.warehouse import Warehouse
-from vaultmart.streaming.sinks import batchwise, upserting
+from vaultmart.streaming.sinks import batchwise, seen_before, upserting
 
 LIVE_MART = Table(
     "dm_traffic_live",
@@ -24,15 +24,14 @@ LIVE_MART = Table(
     partition_by="event_year",
 )
 
-BYTE_SUMS = {"bytes_sent": "bigint", "bytes_received": "bigint"}
-USER_HOURS = yearly_table(
-    "dm_traffic_user_hour",
-    {"hour_start": "timestamp_ntz", "user_id": "bigint", "record_count": "bigint", **BYTE_SUMS},
-)
-HOURS = yearly_table(
-    "dm_traffic_hour",
-    {"hour_start": "timestamp_ntz", "record_count": "bigint", "user_count": "bigint", **BYTE_SUMS},
+HOUR = {"hour_start": "timestamp_ntz"}
+HOUR_MEASURES = dict.fromkeys(
+    ["record_count", "user_count", "bytes_sent", "bytes_received"], "bigint"
 )
+HOURS = yearly_table("dm_traffic_hour", HOUR | HOUR_MEASURES)
+# What each batch added to each hour, and who has been counted in which hour so far.
+HOUR_GAINS = yearly_table("dm_traffic_hour_gain", HOUR | HOUR_MEASURES)
+USER_HOURS = yearly_table("dm_traffic_user_hour", HOUR | {"user_id": "bigint"})
 
 
 def ingest_traffic(
@@ -66,26 +65,33 @@ def maintain_hours(
 ) -> DataStreamWriter:
     """Keep the load of every hour of event time current, with exact subscriber counts.
 
-    Who was active in which hour is too much to hold as state for ever. Each batch appends its
-    sums per hour and subscriber to a table, and the hours that it touches are added up from there.
+    Who was active in which hour is too much to hold as state for ever, so a table remembers it.
+    A batch counts only the subscribers that are new to their hour. Every measure is then a sum
+    of the batches' gains, and a late record never makes its hour be counted again.
     """
+    keys = list(USER_HOURS.columns)
 
     def write(rows: DataFrame, batch: str) -> None:
-        byte_sums = [total(name).alias(name) for name in BYTE_SUMS]
-        per_user = rows.groupBy(YEAR, hour_start(F.col("event_ts")).alias("hour_start"), "user_id")
-        with cached(per_user.agg(F.count("*").alias("record_count"), *byte_sums)) as arrived:
-            warehouse.append(USER_HOURS, arrived.hint("rebalance", YEAR), batch)
-            stored = warehouse.read(USER_HOURS, partition_values(arrived, YEAR))
-            touched = arrived.select("hour_start").distinct()
-            hours = (
-                join_on(stored, touched, ["hour_start"], "left_semi")
-                .groupBy(YEAR, "hour_start")
-                .agg(
-                    F.sum("record_count").alias("record_count"),
-                    F.count_distinct("user_id").alias("user_count"),
-                    *byte_sums,
-                )
-            )
-            upsert(warehouse, HOURS, hours, ["hour_start"])
+        hourly = rows.withColumn("hour_start", hour_start(F.col("event_ts")))
+        per_user = hourly.groupBy(*keys).agg(
+            F.count("*").alias("record_count"), *_sums("bytes_sent", "bytes_received")
+        )
+        with cached(per_user) as arrived:
+            touched = partition_values(arrived, YEAR)
+            seen = seen_before(warehouse, USER_HOURS, arrived, keys, batch)
+            newcomers = join_on(arrived.dropna(subset="user_id"), seen, keys, "left_anti")
+            warehouse.append(USER_HOURS, newcomers.hint("rebalance", YEAR), batch)
+            counted = warehouse.read_batches(USER_HOURS).where(F.col(BATCH) == batch)
+            gains = union_all([arrived, counted.withColumn("user_count", F.lit(1))])
+            warehouse.append(HOUR_GAINS, _per_hour(gains), batch)
+        warehouse.replace(HOURS, _per_hour(warehouse.read(HOUR_GAINS, touched)), touched)
 
     return batchwise(TRAFFIC.typed(staged, years), warehouse, HOURS.name, write)
+
+
+def _per_hour(rows: DataFrame) -> DataFrame:
+    return rows.groupBy(YEAR, "hour_start").agg(*_sums(*HOUR_MEASURES))
+
+
+def _sums(*names: str) -> list[Column]:
+    return [total(name).alias(name) for name in names]
