@@ -11,8 +11,10 @@ from vaultmart.marts import queries as marts
 from vaultmart.operators.joins import matching
 from vaultmart.quality import queries as quality
 from vaultmart.reports import queries as reports
+from vaultmart.reports.money import monthly
 from vaultmart.session import cached
-from vaultmart.sources.feeds import FEEDS, TRAFFIC, read_staged, read_staging
+from vaultmart.sources.delimited import read_late_lines, staged_lines
+from vaultmart.sources.feeds import BILLING, FEEDS, TRAFFIC, read_staged, read_staging
 from vaultmart.vault.payments import PAYMENT_VAULT, USER_HUB, USER_SATELLITE
 from vaultmart.vault.satellites import changed_rows, initial_rows
 
@@ -46,6 +48,13 @@ def test_typing_a_year_needs_no_shuffle_and_filters_at_the_scan(spark, sample_di
     assert re.search(rf"PushedFilters: .*GreaterThanOrEqual\({feed.dated_by},", plan)
 
 
+def test_filters_do_not_repeat_the_splitting_and_typing_of_text(spark, sample_dir):
+    lines = staged_lines(read_late_lines(spark, sample_dir), BILLING)
+    plan = physical_plan(monthly(BILLING.typed(lines)))
+    for step in ("split(raw_line", "RLIKE(replace(", "as timestamp_ntz"):
+        assert plan.count(step) == 1, step
+
+
 def test_the_mart_reads_two_columns_of_one_partition(spark, warehouse, dirty_dir):
     run_lake(warehouse, read_staging(spark, dirty_dir, [TRAFFIC]), "2019-01-01", "2020-01-01")
     plan = physical_plan(traffic_mart(warehouse.read(TYPED_TABLES[TRAFFIC], [2019])))

@@ -36,9 +36,9 @@ def cast_profile(feed: Feed, staged: DataFrame) -> DataFrame:
     )
 
 
-def rejection_reason(feed: Feed, years: Years = HISTORY_YEARS) -> Column:
-    """Why no load of `years` picks up a staged row; null for a row that is loaded."""
-    text, cast = F.col(feed.dated_by), feed.time_field.cast
+def rejection_reason(feed: Feed, text: Column, years: Years = HISTORY_YEARS) -> Column:
+    """Why no load of `years` picks up a row whose time is staged as `text`; null if one does."""
+    cast = feed.time_field.cast
     return (
         F.when(F.year(cast.convert(text)).isin(*years), None)
         .when(text.isNull() | is_blank(text), "missing")
@@ -51,7 +51,7 @@ def rejected_rows(feed: Feed, staged: DataFrame, years: Years = HISTORY_YEARS) -
     """Return the staged rows, whole and with their `reason`, that the lake leaves out."""
     loaded = F.year(feed.time_field.typed()).isin(*years)
     left_out = staged.where(~loaded.eqNullSafe(True))
-    return left_out.withColumn("reason", rejection_reason(feed, years))
+    return left_out.withColumn("reason", rejection_reason(feed, F.col(feed.dated_by), years))
 
 
 def repeated_rows(typed: DataFrame) -> DataFrame:

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from vaultmart.functions.casts import to_label
+from vaultmart.functions.evaluation import computed_once
 from vaultmart.functions.periods import is_year_month, months_between, year_month, year_of_month
 from vaultmart.functions.totals import MONEY_TOTAL_TYPE, money_total, total
 from vaultmart.operators.joins import greatest_per_key, union_all
@@ -16,6 +17,7 @@ USER_MONTH = ("user_id", "billing_period")
 
 def monthly(rows: DataFrame) -> DataFrame:
     """Keep the typed charges or payments that name a subscriber and a real billing month."""
+    rows = rows.withColumn("billing_period", computed_once("billing_period"))
     return rows.where(F.col("user_id").isNotNull() & is_year_month(F.col("billing_period")))
 
 

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from vaultmart.functions.casts import to_label
+from vaultmart.functions.evaluation import computed_once
 from vaultmart.operators.ordered import span_totals
 
 
@@ -22,7 +23,8 @@ def daily_backlog(issues: DataFrame, first_day: date, last_day: date) -> DataFra
         for time in (start, end)
     ]
     changes = (
-        issues.where(start <= F.coalesce(end, start))
+        issues.withColumn("start_time", computed_once(start))
+        .where(start <= F.coalesce(end, start))
         .select(to_label("service").alias("service"), F.inline(F.array(*moves)))
         .where(day <= last_day)
         .groupBy("service", F.greatest(day, eve).alias("day"))

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from vaultmart.functions.casts import to_label
+from vaultmart.functions.evaluation import computed_once
 from vaultmart.functions.periods import LAST_DAY, hour_start, year_month
 from vaultmart.functions.totals import total
 from vaultmart.operators.joins import join_on
@@ -56,7 +57,7 @@ def subnet_peak_hours(traffic: DataFrame) -> DataFrame:
     sent, received = (F.greatest(name, F.lit(0)) for name in ("bytes_sent", "bytes_received"))
     records = traffic.select(
         YEAR,
-        F.regexp_extract("device_ip_addr", IPV4_LAYOUT, 1).alias("network"),
+        computed_once(F.regexp_extract("device_ip_addr", IPV4_LAYOUT, 1)).alias("network"),
         hour_start(F.col("event_ts")).alias("hour"),
         "user_id",
         (sent.cast("bigint") + received).alias("load"),

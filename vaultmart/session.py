@@ -30,6 +30,8 @@ DEFAULT_SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Join without sorting where every partition of one side is measured to be this small.
     "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
+    # Merge the small partitions of a cached batch, like those of any other result.
+    "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
     # A task keeps one file open per year, instead of sorting its rows by year first.
     "spark.sql.maxConcurrentOutputFileWriters": "16",
     # Streams have no watermark, so their state belongs on disk and not on the heap.

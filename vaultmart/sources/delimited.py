@@ -7,6 +7,7 @@ tell an empty field from a null.
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from vaultmart.functions.evaluation import computed_once
 from vaultmart.sources.feeds import FEEDS, Feed, Field, Staging, read_declared
 from vaultmart.sources.folders import Folder
 from vaultmart.sources.tables import Table
@@ -42,7 +43,7 @@ def split_lines(lines: DataFrame, feed: Feed, *keep: str) -> DataFrame:
     """
     parts = F.split("raw_line", FIELD_SEPARATOR, len(feed.fields) + 1)
     values = [_staged(field, F.get("parts", at)) for at, field in enumerate(feed.fields)]
-    return lines.withColumn("parts", parts).select(*values, *keep)
+    return lines.withColumn("parts", computed_once(parts)).select(*values, *keep)
 
 
 def staged_lines(lines: DataFrame, feed: Feed, *keep: str) -> DataFrame:
@@ -50,6 +51,12 @@ def staged_lines(lines: DataFrame, feed: Feed, *keep: str) -> DataFrame:
     return split_lines(lines.where(F.col("feed") == feed.name), feed, *keep)
 
 
+def staged_time(feed: Feed) -> Column:
+    """The field of `raw_line` that decides its year, if it is a line of `feed`."""
+    at = feed.fields.index(feed.time_field)
+    return _staged(feed.time_field, F.get(F.split("raw_line", FIELD_SEPARATOR, at + 2), at))
+
+
 def write_feed_files(lines: DataFrame, root: Folder) -> None:
     """Add lines as text files to one folder per feed. Lines of unknown feeds are ignored."""
     known = lines.where(F.col("feed").isin(*(feed.name for feed in FEEDS)))

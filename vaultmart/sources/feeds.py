@@ -7,6 +7,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vaultmart.functions.casts import BIGINT, EPOCH_MILLIS, INT, MONEY, PERIOD, TIME, Cast
+from vaultmart.functions.evaluation import computed_once
 from vaultmart.functions.periods import HISTORY_YEARS
 from vaultmart.sources.tables import YEAR, Table, schema_ddl
 
@@ -72,9 +73,7 @@ class Feed:
         time = self.time_field
         if years:
             staged = staged.where(time.cast.may_lie_in(F.col(time.name), min(years), max(years)))
-        # Spark copies a projected expression into every filter on it, but not an exploded one.
-        # This way the time, the dearest cast, is computed once.
-        rows = staged.withColumn("_time", F.explode(F.array(time.typed())))
+        rows = staged.withColumn("_time", computed_once(time.typed()))
         rows = rows.withColumn(YEAR, F.year("_time"))
         return rows if years is None else rows.where(F.col(YEAR).isin(*years))
 

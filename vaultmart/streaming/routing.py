@@ -1,16 +1,18 @@
 """Routing a stream of text lines of all feeds to the lake, with an account of every file."""
 
-from pyspark.sql import DataFrame
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
+from vaultmart.functions.evaluation import computed_once
 from vaultmart.functions.periods import HISTORY_YEARS, Years
 from vaultmart.lake.tables import TYPED_TABLES
-from vaultmart.operators.joins import union_all
 from vaultmart.quality.staging import rejection_reason
 from vaultmart.session import cached, side_by_side
-from vaultmart.sources.delimited import LATE_LINES, staged_lines
-from vaultmart.sources.feeds import FEEDS
+from vaultmart.sources.delimited import LATE_LINES, staged_lines, staged_time
+from vaultmart.sources.feeds import FEEDS, Feed
 from vaultmart.sources.tables import YEAR, Table
 from vaultmart.sources.warehouse import Warehouse
 from vaultmart.streaming.sinks import batchwise
@@ -33,9 +35,9 @@ def route_lines(
                 table: feed.typed(staged_lines(arrived, feed), years)
                 for feed, table in TYPED_TABLES.items()
             }
-            sorted_lines = _with_outcomes(arrived, years)
-            outputs[REJECTED_LINES] = sorted_lines.where(F.col("reason").isNotNull())
-            per_file = sorted_lines.groupBy("feed", "file_name", YEAR)
+            outcomes = _with_outcomes(arrived, years)
+            outputs[REJECTED_LINES] = outcomes.where(F.col("reason").isNotNull())
+            per_file = outcomes.groupBy("feed", "file_name", YEAR)
             outputs[ROUTED_LINES] = per_file.agg(F.count("*").alias("lines"))
             side_by_side(
                 warehouse.spark, lambda to: warehouse.append(to, outputs[to], batch), outputs
@@ -59,12 +61,19 @@ def file_accounts(warehouse: Warehouse) -> DataFrame:
 
 def _with_outcomes(lines: DataFrame, years: Years) -> DataFrame:
     """Give every line either the `reason` for rejecting it or the year that it is loaded into."""
-    unknown = lines.where(~F.col("feed").isin(*(feed.name for feed in FEEDS)).eqNullSafe(True))
-    known = (
-        feed.dated(staged_lines(lines, feed, *LATE_LINES.columns), years=None).select(
-            *LATE_LINES.columns, rejection_reason(feed, years).alias("reason"), YEAR
-        )
-        for feed in FEEDS
+    text = F.col("raw_time")
+    reason = _by_feed(lambda feed: rejection_reason(feed, text, years), unknown="unknown_feed")
+    year = _by_feed(lambda feed: F.year(feed.time_field.cast.convert(text)))
+    return (
+        lines.withColumn("raw_time", computed_once(_by_feed(staged_time)))
+        .withColumn("reason", reason)
+        .withColumn(YEAR, F.when(F.col("reason").isNull(), year))
     )
-    outcomes = union_all([*known, unknown.withColumn("reason", F.lit("unknown_feed"))])
-    return outcomes.withColumn(YEAR, F.when(F.col("reason").isNull(), F.col(YEAR)))
+
+
+def _by_feed(value: Callable[[Feed], Column], unknown: str | None = None) -> Column:
+    """The value for the feed that a line belongs to."""
+    chosen = F.lit(unknown)
+    for feed in FEEDS:
+        chosen = F.when(F.col("feed") == feed.name, value(feed)).otherwise(chosen)
+    return chosen
