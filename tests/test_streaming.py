@@ -2,6 +2,7 @@
 
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql.streaming import DataStreamWriter
 
 from tests.dirty_feeds import DirtyRows
 from tests.support import (
@@ -42,16 +43,28 @@ EXPECTED = {
 }
 
 
-class CrashesAfterWriting(Warehouse):
-    """Stores rows and dies before the stream can note that their batch is done."""
+def crashing_after(function):
+    """Do the work, and die before the stream can note that its batch is done."""
 
-    def write(self, *args, **kwargs):
-        super().write(*args, **kwargs)
+    def crashing(*args):
+        function(*args)
         raise RuntimeError("crashed after writing")
 
-    def rewrite(self, *args, **kwargs):
-        super().rewrite(*args, **kwargs)
-        raise RuntimeError("crashed after writing")
+    return crashing
+
+
+def crash_after_one_table(patch) -> None:
+    for method in ("write", "rewrite"):
+        patch.setattr(Warehouse, method, crashing_after(getattr(Warehouse, method)))
+
+
+def crash_after_all_tables(patch) -> None:
+    for_each_batch = DataStreamWriter.foreachBatch
+    patch.setattr(
+        DataStreamWriter,
+        "foreachBatch",
+        lambda writer, write: for_each_batch(writer, crashing_after(write)),
+    )
 
 
 @pytest.mark.parametrize("query", EXPECTED)
@@ -60,23 +73,25 @@ def test_query_matches_its_sql(spark, data_dirs, query):
 
 
 @pytest.mark.parametrize("query", EXPECTED)
-def test_shuffled_arrival_and_a_repeated_batch_change_nothing(
+def test_shuffled_arrival_and_repeated_batches_change_nothing(
     spark, dirty_dir, tmp_path, monkeypatch, query
 ):
-    def replay_roughly(job, warehouse, data_dir, *tables):
-        def start(target: Warehouse) -> None:
-            inboxes = {table: Folder(spark, str(tmp_path / table.name)) for table in tables}
-            drain(job(target, *(arriving_files(inbox, table) for table, inbox in inboxes.items())))
+    crashes = [crash_after_all_tables, crash_after_one_table, crash_after_all_tables]
 
-        for part in range(3):
+    def replay_roughly(job, warehouse, data_dir, *tables):
+        def deliver_and_run(part: int) -> None:
             for table in tables:
                 rows = read_declared(spark, data_dir, table).collect()[::-1]
                 write_table(tmp_path / table.name, table, rows[part::3], name=f"part{part}")
-            if part == 1:
+            inboxes = {table: Folder(spark, str(tmp_path / table.name)) for table in tables}
+            drain(job(warehouse, *(arriving_files(inboxes[table], table) for table in tables)))
+
+        for part, crash in enumerate(crashes):
+            with monkeypatch.context() as patch:
+                crash(patch)
                 with pytest.raises(StreamingQueryException, match="crashed after writing"):
-                    start(CrashesAfterWriting(spark, warehouse.schema, warehouse.folder.path))
-            else:
-                start(warehouse)
+                    deliver_and_run(part)
+            deliver_and_run(part)
 
     monkeypatch.setattr(queries, "replay", replay_roughly)
     assert_matches_sql(query(spark, dirty_dir), dirty_dir, EXPECTED[query])

@@ -42,7 +42,8 @@ def stream_traffic_mart(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_traffic_hourly(spark: SparkSession, data_dir: str) -> DataFrame:
     """Monitor the network load per hour, correcting past hours when late records come."""
-    return _data_of(_replayed(spark, data_dir, traffic.maintain_hours), traffic.HOURS)
+    hours = _replayed(spark, data_dir, traffic.maintain_hours).read(traffic.HOURS)
+    return hours.select("hour_start", *traffic.HOUR_MEASURES)
 
 
 def stream_feed_files_route(spark: SparkSession, data_dir: str) -> DataFrame:

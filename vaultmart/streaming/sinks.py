@@ -1,6 +1,6 @@
 """Stream sinks over warehouse tables.
 
-After a stop Spark repeats the last batch, with the same rows under the same number. Both
+After a stop Spark repeats the last batch, with the same rows under the same number. The
 sinks make that harmless: an append overwrites its own batch, and an upsert stores whole values.
 """
 

@@ -24,14 +24,16 @@ LIVE_MART = Table(
     partition_by="event_year",
 )
 
-HOUR = {"hour_start": "timestamp_ntz"}
-HOUR_MEASURES = dict.fromkeys(
-    ["record_count", "user_count", "bytes_sent", "bytes_received"], "bigint"
+HOUR_MEASURES = ("record_count", "user_count", "bytes_sent", "bytes_received")
+LAST_BATCH = "last_batch"
+HOURS = yearly_table(
+    "dm_traffic_hour",
+    {"hour_start": "timestamp_ntz", **dict.fromkeys(HOUR_MEASURES, "bigint"), LAST_BATCH: "string"},
+)
+# Who has been counted in which hour so far.
+USER_HOURS = yearly_table(
+    "dm_traffic_user_hour", {"hour_start": "timestamp_ntz", "user_id": "bigint"}
 )
-HOURS = yearly_table("dm_traffic_hour", HOUR | HOUR_MEASURES)
-# What each batch added to each hour, and who has been counted in which hour so far.
-HOUR_GAINS = yearly_table("dm_traffic_hour_gain", HOUR | HOUR_MEASURES)
-USER_HOURS = yearly_table("dm_traffic_user_hour", HOUR | {"user_id": "bigint"})
 
 
 def ingest_traffic(
@@ -66,32 +68,32 @@ def maintain_hours(
     """Keep the load of every hour of event time current, with exact subscriber counts.
 
     Who was active in which hour is too much to hold as state for ever, so a table remembers it.
-    A batch counts only the subscribers that are new to their hour. Every measure is then a sum
-    of the batches' gains, and a late record never makes its hour be counted again.
+    A batch adds its records, and the subscribers that are new to their hour, to the stored sums.
+    These name the last batch that went into them, so that a repeated batch is not added twice.
     """
     keys = list(USER_HOURS.columns)
 
+    def add(arrived: DataFrame, stored: DataFrame, batch: str) -> None:
+        seen = seen_before(warehouse, USER_HOURS, arrived, keys, batch)
+        newcomers = join_on(arrived.dropna(subset="user_id"), seen, keys, "left_anti")
+        warehouse.append(USER_HOURS, newcomers.hint("rebalance", YEAR), batch)
+        counted = warehouse.read_batches(USER_HOURS).where(F.col(BATCH) == batch)
+        terms = union_all([stored, arrived, counted.withColumn("user_count", F.lit(1))])
+        hours = terms.groupBy(YEAR, "hour_start").agg(*_sums(*HOUR_MEASURES))
+        warehouse.rewrite(HOURS, hours.withColumn(LAST_BATCH, F.lit(batch)))
+
     def write(rows: DataFrame, batch: str) -> None:
         hourly = rows.withColumn("hour_start", hour_start(F.col("event_ts")))
         per_user = hourly.groupBy(*keys).agg(
             F.count("*").alias("record_count"), *_sums("bytes_sent", "bytes_received")
         )
         with cached(per_user) as arrived:
-            touched = partition_values(arrived, YEAR)
-            seen = seen_before(warehouse, USER_HOURS, arrived, keys, batch)
-            newcomers = join_on(arrived.dropna(subset="user_id"), seen, keys, "left_anti")
-            warehouse.append(USER_HOURS, newcomers.hint("rebalance", YEAR), batch)
-            counted = warehouse.read_batches(USER_HOURS).where(F.col(BATCH) == batch)
-            gains = union_all([arrived, counted.withColumn("user_count", F.lit(1))])
-            warehouse.append(HOUR_GAINS, _per_hour(gains), batch)
-        warehouse.replace(HOURS, _per_hour(warehouse.read(HOUR_GAINS, touched)), touched)
+            stored = warehouse.read(HOURS, partition_values(arrived, YEAR))
+            if stored.where(F.col(LAST_BATCH) == batch).isEmpty():
+                add(arrived, stored, batch)
 
     return batchwise(TRAFFIC.typed(staged, years), warehouse, HOURS.name, write)
 
 
-def _per_hour(rows: DataFrame) -> DataFrame:
-    return rows.groupBy(YEAR, "hour_start").agg(*_sums(*HOUR_MEASURES))
-
-
 def _sums(*names: str) -> list[Column]:
     return [total(name).alias(name) for name in names]
