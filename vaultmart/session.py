@@ -70,6 +70,20 @@ def local_settings(cores: int | str, memory: str) -> dict[str, str]:
     }
 
 
+@contextmanager
+def setting(spark: SparkSession, name: str, value: str) -> Iterator[None]:
+    """Change one setting of the session for the jobs that start inside the block."""
+    before = spark.conf.get(name, None)
+    spark.conf.set(name, value)
+    try:
+        yield
+    finally:
+        if before is None:
+            spark.conf.unset(name)
+        else:
+            spark.conf.set(name, before)
+
+
 def shared_folder(spark: SparkSession) -> Folder:
     """Return the folder named by `spark.checkpoint.dir`, which every executor can reach.
 

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import uuid
+from contextlib import closing
 from dataclasses import dataclass
 
 from pyspark.sql import SparkSession
@@ -66,6 +67,13 @@ class Folder:
 class OwnFolder(Folder):
     """A folder made by `Folder.make_own`: the only kind whose content is ever removed."""
 
+    def put(self, name: str, content: bytes) -> str:
+        """Write a small file into the folder and return its URI."""
+        system, path = (self / name)._resolve()
+        with closing(system.create(path)) as file:
+            file.write(bytearray(content))
+        return (self / name).qualified().path
+
     def unmark(self, name: str) -> None:
         """Take back a marker file."""
         system, path = (self / name)._resolve()
