@@ -107,10 +107,10 @@ def _spans(texts: pa.Array, tagger: Broadcast) -> list[list[Span]]:
 
 
 def tag(texts: pa.Array, tagger: Field) -> list[list[Span]]:
-    """Each text's entities: runs of joined words that most likely have the same label."""
+    """Each text's entities: runs of joined words that more likely than not have the same label."""
     words = Words.of(texts)
     graph = Graph.of(words)
-    labels = tagger.marginals(graph).argmax(axis=0)
+    labels = (tagger.marginals(graph) > 0.5).argmax(axis=0)
     one, following = graph.edges[JOINED]
     agree = labels[one] == labels[following]
     opens, closes = labels > 0, labels > 0

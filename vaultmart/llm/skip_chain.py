@@ -3,26 +3,35 @@
 Its variables are the words that could be part of an entity; all others are known to be outside.
 Chain edges tie neighbours, and skip edges tie each mention of a word to its previous one, however
 far back and in whatever case. Skip edges make loops, so beliefs come from loopy message passing.
+
+Edges only penalise disagreement, and the mentions of a word share one vote on how it looks. So a
+word does not become an entity, or cease to be one, by being frequent. Cues, such as a title before
+the word, count in full wherever they occur.
 """
 
 from dataclasses import dataclass
 
 import numpy as np
 
-from vaultmart.llm.arrays import GOLDEN, SPACE, Words, mix, offsets_of, owners, places_in
+from vaultmart.llm.arrays import GOLDEN, SPACE, Words, mix, offsets_of, owners, places_in, run_starts
 
 # The kinds of edge: neighbours within a phrase, neighbours across punctuation, and mentions.
 JOINED, PARTED, SKIP = EDGE_KINDS = range(3)
 _LOWER, _UPPER, _DIGIT = range(3)
 _MAX_ROUNDS, _TOLERANCE = 40, 0.02
+# A mention has at least this share of its word's vote.
+_LEAST_SHARE = 1 / 16
+# A feature is a cue if this many of the training words that have it are entities.
+_CUE_PRECISION = 0.9
 
 
 @dataclass(frozen=True)
 class Graph:
-    """The variables of some texts: the index of each one's word, its features, and edges by kind."""
+    """Each variable's word, features and share among that word's mentions, and edges by kind."""
 
     words: np.ndarray
     features: np.ndarray
+    shares: np.ndarray
     edges: tuple[np.ndarray, ...]
 
     @classmethod
@@ -33,8 +42,9 @@ class Graph:
         in_mailbox = follower == ord("@")
         in_mailbox[:-1] |= in_mailbox[1:] & (words.starts[1:] - words.ends[:-1] == 1)
         in_mailbox &= follower > SPACE
-        at = np.flatnonzero((initial != _LOWER) | in_mailbox)
-        text, hashes = owners(words.first, at), words.hashes()
+        hashes = words.hashes()
+        at = np.flatnonzero(((initial != _LOWER) | in_mailbox) & ~_stuttered(words, hashes, initial))
+        text = owners(words.first, at)
 
         chain = np.flatnonzero((np.diff(at) == 1) & (np.diff(text) == 0))
         joined = words.starts[at[chain] + 1] - words.ends[at[chain]] == 1
@@ -47,23 +57,28 @@ class Graph:
             np.stack([chain[~joined], chain[~joined] + 1]),
             np.stack([named[:-1][again], named[1:][again]]),
         )
-        return cls(at, _features(words, hashes, at, text), edges)
+        mentions = np.diff(np.flatnonzero(~again), prepend=-1, append=len(named) - 1)
+        shares = np.ones(len(at))
+        shares[named] = np.maximum(1 / np.repeat(mentions, mentions), _LEAST_SHARE)
+        return cls(at, _features(words, hashes, at, text), shares, edges)
 
 
 @dataclass(frozen=True)
 class Field:
     """Weights by label for the sorted feature `keys`, and by pair of labels for each kind of edge.
 
-    The last row of `weights` is for features that training never saw.
+    The last entry of `is_cue` and of each label's `weights` is for features that are unknown.
     """
 
     keys: np.ndarray
+    is_cue: np.ndarray
     weights: np.ndarray
     potentials: np.ndarray
 
     def marginals(self, graph: Graph) -> np.ndarray:
         """The belief in each label, as rows, for each variable."""
-        scores = self.weights[places_in(self.keys, graph.features)].sum(axis=0).T
+        features = places_in(self.keys, graph.features)
+        scores = _scores(self.weights, features, np.where(self.is_cue[features], 1, graph.shares))
         return pass_messages(scores, graph.edges, self.potentials)[0]
 
 
@@ -102,28 +117,39 @@ def pass_messages(
 
 
 def fit_field(
-    graph: Graph, labels: np.ndarray, n_labels: int, steps: int = 80, penalty: float = 0.3
+    graph: Graph, labels: np.ndarray, n_labels: int, steps: int = 50, penalty: float = 0.05
 ) -> Field:
-    """Raise the likelihood of the variables' `labels` by AdaGrad, under a squared `penalty`."""
+    """Raise the likelihood of the variables' `labels` by RMSProp, under a squared `penalty`.
+
+    Label 0 is for words outside any entity.
+    """
     keys, counts = np.unique(graph.features, return_counts=True)
-    keys = keys[counts >= 4]
+    keys, counts = keys[counts >= 6], np.append(counts[counts >= 6], np.inf)
     features = places_in(keys, graph.features)
+
+    def by_feature(amounts: np.ndarray) -> np.ndarray:
+        return np.bincount(features.ravel(), amounts.ravel(), len(counts)) * np.isfinite(counts)
+
+    is_cue = by_feature(np.broadcast_to(labels > 0, features.shape)) >= _CUE_PRECISION * counts
+    values = np.where(is_cue[features], 1, graph.shares)
     truth = np.eye(n_labels)[:, labels]
     true_pairs = np.stack([truth[:, one] @ truth[:, other].T for one, other in graph.edges])
-    weights, potentials = np.zeros((len(keys) + 1, n_labels)), np.zeros(true_pairs.shape)
+    weights, potentials = np.zeros((n_labels, len(counts))), np.zeros(true_pairs.shape)
     energies = np.ones(weights.shape), np.ones(potentials.shape)
     for _ in range(steps):
-        scores = weights[features].sum(axis=0).T
-        beliefs, pairs = pass_messages(scores, graph.edges, potentials, rounds=8)
-        errors = np.tile(truth - beliefs, len(features))
-        by_feature = np.stack([np.bincount(features.ravel(), row, len(weights)) for row in errors])
-        gradients = by_feature.T, true_pairs - pairs
-        for values, gradient, energy in zip((weights, potentials), gradients, energies):
-            gradient = gradient - penalty * values
-            energy += gradient**2
-            values += 0.7 * gradient / np.sqrt(energy)
-        weights[-1] = 0
-    return Field(keys, weights, potentials)
+        scores = _scores(weights, features, values)
+        beliefs, pairs = pass_messages(scores, graph.edges, potentials, rounds=6)
+        errors = np.stack([by_feature(values * error) for error in truth - beliefs])
+        gradients = errors - penalty * weights, true_pairs - pairs - penalty * potentials
+        for parameters, gradient, energy in zip((weights, potentials), gradients, energies):
+            energy[:] = 0.8 * energy + gradient**2
+            parameters += 0.7 * gradient / np.sqrt(energy + 1)
+        potentials[:] = np.minimum(potentials, 0) * (1 - np.eye(n_labels))
+    return Field(keys, is_cue, weights, potentials)
+
+
+def _scores(weights: np.ndarray, features: np.ndarray, values: np.ndarray) -> np.ndarray:
+    return np.stack([(row[features] * values).sum(axis=0) for row in weights])
 
 
 def _softmax(scores: np.ndarray) -> np.ndarray:
@@ -131,6 +157,14 @@ def _softmax(scores: np.ndarray) -> np.ndarray:
     return odds / odds.sum(axis=0)
 
 
+def _stuttered(words: Words, hashes: np.ndarray, initial: np.ndarray) -> np.ndarray:
+    """Which words, other than numbers, stand three times or more in a row. No entity does."""
+    opens = np.zeros(len(hashes) + 1, bool)
+    opens[run_starts(hashes)] = opens[words.first] = True
+    lengths = np.diff(np.flatnonzero(opens))
+    return np.repeat(lengths >= 3, lengths) & (initial != _DIGIT)
+
+
 def _character_class(raw: np.ndarray, at: np.ndarray) -> np.ndarray:
     """Tell digits and the capitals of ASCII, Latin-1 and Cyrillic from other characters."""
     lead, trail = raw[at], raw.take(at + 1, mode="clip")
@@ -158,7 +192,7 @@ def _features(words: Words, hashes: np.ndarray, at: np.ndarray, text: np.ndarray
 
     shape, before, after = shape_of(at), near(0, gap_before), near(1, gap_before)
     before *= at > words.first[text]
-    word = {shift: near(shift, hashes.take) for shift in range(-2, 3)}
+    word = {shift: near(shift, hashes.take) for shift in range(-3, 3)}
     templates = [
         (np.zeros(len(at)),),
         (shape,),
@@ -166,9 +200,11 @@ def _features(words: Words, hashes: np.ndarray, at: np.ndarray, text: np.ndarray
         (word[-1], before),
         (word[-1], word[-2]),
         (word[-1], shape),
+        (word[-2], word[-3], near(-1, shape_of), before),
+        (word[-2], near(-1, shape_of), before),
         (word[1], shape),
         (word[1], word[2]),
-        (word[2], near(1, shape_of), shape),
+        (word[2], near(1, shape_of), shape, after),
         (before, shape, after),
         (near(-1, shape_of), before, shape),
         (shape, after, near(1, shape_of)),
