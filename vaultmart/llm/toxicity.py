@@ -21,8 +21,10 @@ from vaultmart.llm.arrays import Words, mix, owners, places_in, run_starts
 from vaultmart.llm.jobs import bounded_sample, map_slices, once, text_function, whole_text, work_tables
 from vaultmart.operators.joins import union_all
 
-# A word that is too rare to be judged itself takes the score of its first bytes.
-STEM_BYTES = 5
+# A word scores as itself or as its first so many bytes, whichever is most, so rare forms count too.
+STEM_BYTES = (4, 5, 7)
+# Words and stems with lower log-odds are at home in clean text as well.
+_LEAST_LOG_ODDS = 1.5
 # A passage is significant if clean text of the same length holds as good a one this rarely.
 SIGNIFICANCE = 0.05
 # What a word outside the lexicon costs at least, so that a passage ends where the insults do.
@@ -71,16 +73,21 @@ class ExtremeValues:
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """A lexicon, the law of its segments in clean text, and the curve from evidence to score."""
+    """A lexicon, the law of its segments in clean text, and the curve from evidence to score.
+
+    The curve rises from `floor`, the share of texts that are toxic without any evidence.
+    """
 
     lexicon: Lexicon
     clean_text: ExtremeValues
+    floor: float
     intercept: float
     slope: float
 
     def score(self, scan: Column) -> Column:
         """The probability that a scanned text is toxic."""
-        return 1 / (1 + F.exp(-self.intercept - self.slope * self.clean_text.evidence(scan)))
+        log_odds = self.intercept + self.slope * self.clean_text.evidence(scan)
+        return 1 - (1 - self.floor) / (1 + F.exp(log_odds))
 
 
 def fit_toxicity(
@@ -89,7 +96,7 @@ def fit_toxicity(
     max_examples: int = 200_000,
     max_words: int = 50_000,
     prior: float = 1.0,
-    min_gain: float = 6.0,
+    min_gain: float = 8.0,
 ) -> ToxicityModel:
     """Learn from the texts of the `docs` whose `doc_id` has a `toxic` of 0 or 1 in `labels`.
 
@@ -111,7 +118,7 @@ def fit_toxicity(
     with work_tables(spark) as store:
         examples = store(families.agg(F.min("text").alias("text")).select(fold, "toxic", "text"))
         schema = ", ".join(f"{name} long" for name in ("key", *_CELLS))
-        counts = map_slices(examples, _count_documents, schema, 4 << 20).groupBy("key")
+        counts = map_slices(examples, _count_documents, schema, 2 << 20).groupBy("key")
         counts = store(counts.agg(*(F.sum(cell).alias(cell) for cell in _CELLS)))
         *of_other_folds, lexicon = _lexicons(counts, max_words, prior, min_gain)
         scans = store(
@@ -166,8 +173,12 @@ def maximal_segments(lows: list[float], highs: list[float]) -> list[tuple[int, i
 
 
 def _keys(words: Words) -> tuple[np.ndarray, np.ndarray]:
-    """The hash of each word, and of its stem."""
-    return words.hashes().view(np.int64), mix(words.heads(STEM_BYTES)).view(np.int64)
+    """The hashes of all words and then of their shorter stems, and the word that each is from."""
+    keys, origins = [words.hashes()], [np.arange(len(words.starts))]
+    for length in STEM_BYTES:
+        origins.append(np.flatnonzero(words.ends - words.starts > length))
+        keys.append(mix(words.heads(length)[origins[-1]]))
+    return np.concatenate(keys).view(np.int64), np.concatenate(origins)
 
 
 def _words(texts: pa.Array) -> Words:
@@ -184,8 +195,9 @@ def _least_ngram(texts: pa.Array) -> pa.Array:
 def _count_documents(examples: pa.RecordBatch) -> pa.RecordBatch:
     """In how many texts of each fold and label each word and stem occurs."""
     words = _words(examples["text"])
-    keys, key = np.unique(np.concatenate(_keys(words)), return_inverse=True)
-    text = np.tile(np.repeat(np.arange(len(examples)), words.counts), 2)
+    keys, word = _keys(words)
+    keys, key = np.unique(keys, return_inverse=True)
+    text = np.repeat(np.arange(len(examples)), words.counts)[word]
     pairs = np.sort(key * len(examples) + text)
     key, text = np.divmod(pairs[run_starts(pairs)], len(examples))
     cell = 2 * examples["fold"].to_numpy() + examples["toxic"].to_numpy()
@@ -208,9 +220,10 @@ def _lexicons(counts: DataFrame, max_words: int, prior: float, min_gain: float)
         rate = {label: (seen[label] + prior * share[label]) / size[label] for label in size}
         both = F.greatest(seen["clean"] + seen["toxic"], F.lit(1))
         gain = sum(F.zeroifnull(seen[k] * F.log(seen[k] / both / share[k])) for k in size)
-        gains.append(F.when((gain >= min_gain) & (rate["toxic"] > rate["clean"]), gain))
-        admitted = gains[-1].isNotNull()
-        columns[f"score_{left_out}"] = F.when(admitted, F.log(rate["toxic"] / rate["clean"]))
+        log_odds = F.log(rate["toxic"] / rate["clean"])
+        admitted = (gain >= min_gain) & (log_odds > _LEAST_LOG_ODDS)
+        gains.append(F.when(admitted, gain))
+        columns[f"score_{left_out}"] = F.when(admitted, log_odds)
         columns[f"excess_{left_out}"] = F.when(admitted, rate["toxic"] - rate["clean"])
     best = F.greatest(*gains)
     entries = counts.where(best.isNotNull()).orderBy(best.desc(), "key").limit(max_words)
@@ -231,19 +244,18 @@ def _scan(docs: DataFrame, lexicon: Lexicon) -> Column:
 
 def _segments(texts: pa.Array, lexicon: Lexicon) -> pa.StructArray:
     words = _words(texts)
-    hashes, stems = _keys(words)
-    unknown = len(lexicon.keys)
-    entry = places_in(lexicon.keys, hashes)
-    entry = np.where(entry < unknown, entry, places_in(lexicon.keys, stems))
+    keys, word = _keys(words)
+    cost, found = lexicon.scores[-1], []
+    word_scores = np.full(len(words.starts), cost)
+    np.maximum.at(word_scores, word, lexicon.scores[places_in(lexicon.keys, keys)])
     # A word that is said many times in a row is no more evidence than said once.
-    is_new = np.zeros(len(entry) + 1, bool)
-    is_new[run_starts(hashes)] = is_new[words.first] = True
-    hits = np.flatnonzero((entry < unknown) & is_new[:-1])
+    is_new = np.zeros(len(word_scores) + 1, bool)
+    is_new[run_starts(keys[: len(word_scores)])] = is_new[words.first] = True
+    hits = np.flatnonzero((word_scores > 0) & is_new[:-1])
     text = owners(words.first, hits)
-    cost, found = lexicon.scores[unknown], []
     for start, end in pairwise([*run_starts(text), len(hits)]):
         own = hits[start:end]
-        scores = lexicon.scores[entry[own]]
+        scores = word_scores[own]
         highs = np.cumsum(scores - cost) + cost * (own - own[0])
         segments = maximal_segments((highs - scores).tolist(), highs.tolist())
         found += [(own[first], own[last], score) for first, last, score in segments]
@@ -266,17 +278,21 @@ def _fit_extreme_values(clean: DataFrame) -> ExtremeValues:
     return ExtremeValues(math.log((count + 1) / n_words) + onset / spread, 1 / spread)
 
 
-def _fit_curve(scans: DataFrame, clean_text: ExtremeValues) -> tuple[float, float]:
-    """Logistic regression of the label on the evidence, in bins, by damped Newton steps."""
+def _fit_curve(scans: DataFrame, clean_text: ExtremeValues) -> tuple[float, float, float]:
+    """The floor, and a logistic curve above it, fitted to binned evidence by damped Newton steps.
+
+    Without the floor, toxic texts that show no sign of it would flatten the curve.
+    """
     evidence = F.round(clean_text.evidence(F.col("scan")), 2).alias("evidence")
     bins = scans.select(evidence, "toxic").groupBy("evidence").agg(F.count("*"), F.sum("toxic"))
     evidence, count, toxic = np.array(sorted(bins.collect()), float).reshape(-1, 3).T
     inputs = np.column_stack([np.ones(len(evidence)), evidence])
-    curve = _PRIOR_CURVE
+    floor, curve = toxic[evidence == 0].sum() / (count[evidence == 0].sum() + 1), _PRIOR_CURVE
     for _ in range(100):
         chance = np.exp(-np.logaddexp(0, -inputs @ curve))
-        gradient = inputs.T @ (toxic - count * chance) - _PRIOR_WEIGHT * (curve - _PRIOR_CURVE)
+        explained = toxic * chance / (chance + floor * (1 - chance)) if floor else toxic
+        gradient = inputs.T @ (explained - count * chance) - _PRIOR_WEIGHT * (curve - _PRIOR_CURVE)
         curvature = (inputs.T * count * chance * (1 - chance)) @ inputs + _PRIOR_WEIGHT * np.eye(2)
         step = np.linalg.solve(curvature, gradient)
         curve = curve + step / max(1, 2 * np.abs(step).max())
-    return float(curve[0]), float(curve[1])
+    return float(floor), float(curve[0]), float(curve[1])
