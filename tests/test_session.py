@@ -5,6 +5,7 @@ from threading import Barrier
 import pytest
 
 from vaultmart.session import checkpointed, scratch_folder, shared_folder, side_by_side
+from vaultmart.sources.warehouse import Warehouse
 
 
 def test_scratch_work_goes_to_the_folder_that_the_session_names(spark):
@@ -19,6 +20,12 @@ def test_given_settings_win_over_the_recommended_ones(spark):
     assert spark.conf.get("spark.sql.adaptive.forceOptimizeSkewedJoin") == "true"
 
 
+def test_a_callers_own_session_gets_the_settings_that_it_lacks(spark):
+    spark.conf.unset("spark.sql.streaming.stateStore.providerClass")
+    Warehouse.scratch(spark)
+    assert "RocksDB" in spark.conf.get("spark.sql.streaming.stateStore.providerClass")
+
+
 def test_a_cluster_must_name_a_shared_folder(spark, monkeypatch):
     monkeypatch.setattr(type(spark.conf), "get", lambda conf, name, default: default)
     monkeypatch.setattr(spark.sparkContext, "getCheckpointDir", lambda: None)

@@ -7,7 +7,8 @@ from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from tests.support import data_files, frame, in_order, rows_of, settings
-from vaultmart.operators.rewrites import compact, upsert
+from vaultmart.operators import rewrites
+from vaultmart.operators.rewrites import append_version, compact, delete_rows, upsert
 from vaultmart.plans.drills import failing_at
 from vaultmart.plans.journal import Journal
 from vaultmart.plans.loads import YEARS_PER_PASS, Clears, Load, run_load, run_stages
@@ -74,6 +75,35 @@ def test_an_upsert_rewrites_only_the_partitions_that_change(warehouse, notes):
     assert data_files(warehouse) == data_files(warehouse, NOTES)
 
 
+def test_versions_leave_the_base_alone_and_do_not_pile_up(warehouse, notes, monkeypatch):
+    monkeypatch.setattr(rewrites, "VERSIONS_PER_MERGE", 2)
+    table = Table("versioned", NOTES.columns, YEAR, key=("id",))
+    expected = {key: (key, "old", 2018) for key in (None, 1, 2)}
+    warehouse.replace(table, notes(*expected.values()))
+    base = data_files(warehouse)
+    for number, key in enumerate([1, None, 7, 1, 7], start=1):
+        expected[key] = key, f"change {number}", 2019 if key == 7 else 2018
+        append_version(warehouse, table, notes(expected[key]))
+        assert rows_of(warehouse.read(table)) == in_order(expected.values())
+        assert len({part.batch for part in warehouse.parts(table)}) == 1 + number.bit_count()
+    assert base < data_files(warehouse)
+
+    with monkeypatch.context() as patch, pytest.raises(Crash):
+        patch.setattr(warehouse, "_clear", crash)
+        append_version(warehouse, table, notes(expected[1]))
+    compact(warehouse, table)
+    assert rows_of(warehouse.read_batches(table), *table.columns) == in_order(expected.values())
+
+
+def test_deleting_thins_out_empties_and_spares_partitions(warehouse, notes):
+    rows = [(1, "a", 2017), (None, "b", 2018), (2, "c", 2018), (2, "d", 2019)]
+    warehouse.replace(NOTES, notes(*rows))
+    spared = data_files(warehouse, NOTES, 2017)
+    delete_rows(warehouse, NOTES, notes((2,), (2,)).select("id"))
+    assert rows_of(reopened(warehouse).read(NOTES)) == in_order(rows[:2])
+    assert data_files(warehouse, NOTES, 2017) == spared
+
+
 @pytest.mark.parametrize("table", [NOTES, Table("plain", NOTES.columns)], ids=lambda t: t.name)
 def test_compaction_keeps_every_row_in_fewer_files(warehouse, notes, table):
     rows = [(1, "a", 2018), (None, None, 2019)]

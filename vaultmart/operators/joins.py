@@ -11,6 +11,9 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+# Keys that have been counted may be broadcast up to this number.
+MAX_BROADCAST_ROWS = 500_000
+
 
 def join_on(
     left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner", *also: Column

@@ -1,13 +1,17 @@
-"""Changing plain Parquet tables in place: update-or-insert, and compaction."""
+"""Changing plain Parquet tables in place: update-or-insert, deletion and compaction."""
 
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from vaultmart.operators.joins import join_on
 from vaultmart.session import cached
-from vaultmart.sources.tables import BASE_BATCH, Scope, Table
-from vaultmart.sources.warehouse import Warehouse
+from vaultmart.sources.tables import BASE_BATCH, BATCH, Scope, Table
+from vaultmart.sources.warehouse import Warehouse, newest_rows
+
+# So many versions of one size are merged into one of the next.
+VERSIONS_PER_MERGE = 8
 
 
 def partition_values(rows: DataFrame, column: str) -> list[int]:
@@ -31,6 +35,49 @@ def upsert(warehouse: Warehouse, table: Table, changes: DataFrame, keys: Sequenc
             warehouse.replace(table, changed.hint("rebalance", table.partition_by), touched)
 
 
+def append_version(warehouse: Warehouse, table: Table, changes: DataFrame) -> None:
+    """Upsert `changes`, one row per key, into a table with a key, at the cost of the changes alone.
+
+    They become a numbered batch. Like the digits of a counter, every eighth also takes in the seven
+    before it, every 64th the 63, and so on. So few batches pile up, and a row is rewritten only a
+    logarithmic number of times. A stop leaves at worst superseded rows, and repeating is harmless.
+    """
+    batches = {part.batch for part in warehouse.parts(table)} - {BASE_BATCH}
+    numbers = {batch: int(batch.removeprefix("v")) for batch in batches}
+    number, reach = max(numbers.values(), default=0) + 1, 1
+    while number % (reach * VERSIONS_PER_MERGE) == 0:
+        reach *= VERSIONS_PER_MERGE
+    name = f"v{number:012}"
+    merged = [batch for batch in batches if numbers[batch] > number - reach]
+    rows = changes.select(*table.columns, F.lit(name).alias(BATCH))
+    if merged:
+        earlier = warehouse.read_batches(table).where(F.col(BATCH).isin(merged))
+        rows = newest_rows(rows.unionByName(earlier), table.key)
+    rows = rows.hint("rebalance", *table.folder_columns[:-1])
+    warehouse.write(table, rows, Scope(batches=merged), name)
+
+
+def delete_rows(warehouse: Warehouse, table: Table, doomed: DataFrame) -> None:
+    """Remove the rows that equal one of `doomed` in all its columns.
+
+    Only partitions that hold such a row are rewritten, and a stop loses no other row.
+    """
+    keys, partition = doomed.columns, table.folder_columns[:-1]
+    doomed = doomed.distinct().withColumn("_doomed", F.lit(True))
+    marked = join_on(warehouse.read(table), doomed, keys, "left")
+    tally = F.count("_doomed").alias("going"), F.count("*").alias("rows")
+    touched = marked.groupBy(*partition).agg(*tally).where("going > 0").collect()
+
+    def scope(tallies: list) -> Scope:
+        return Scope([row[0] for row in tallies] if partition else None)
+
+    staying = marked.where("_doomed IS NULL")
+    if thinned := [row for row in touched if row.going < row.rows]:
+        warehouse.rewrite(table, staying.where(scope(thinned).covers_partition(table)))
+    if emptied := [row for row in touched if row.going == row.rows]:
+        warehouse.write(table, staying.where("false"), scope(emptied))
+
+
 def compact(warehouse: Warehouse, table: Table) -> None:
     """Rewrite the partitions that hold appended batches as one batch in files of even size.
 

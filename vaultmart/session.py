@@ -25,7 +25,6 @@ START_SETTINGS = {
 }
 # Settings that give way to those of the cluster or of `spark-submit`.
 DEFAULT_SETTINGS = {
-    "spark.sql.session.timeZone": "UTC",
     # Split the hot keys of a join even where that takes another shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Join without sorting where every partition of one side is measured to be this small.
@@ -46,11 +45,16 @@ def build_session(settings: Mapping[str, str] | None = None) -> SparkSession:
     """Return a session with the recommended settings, overridden by `settings`."""
     builder = SparkSession.builder.appName("vaultmart")
     spark = builder.config(map={**START_SETTINGS, **(settings or {})}).getOrCreate()
-    for name, value in DEFAULT_SETTINGS.items():
-        spark.conf.set(name, spark.conf.get(name, value))
+    apply_defaults(spark, {"spark.sql.session.timeZone": "UTC", **DEFAULT_SETTINGS})
     return spark
 
 
+def apply_defaults(spark: SparkSession, defaults: Mapping[str, str] = DEFAULT_SETTINGS) -> None:
+    """Make the settings that the library's jobs count on, except those that someone else made."""
+    for name, value in defaults.items():
+        spark.conf.set(name, spark.conf.get(name, value))
+
+
 def local_settings(cores: int | str, memory: str) -> dict[str, str]:
     """Settings for a session on one machine, where a run consists of many short tasks."""
     java_options = [

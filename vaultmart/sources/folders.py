@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import uuid
+from collections.abc import Iterator
 from contextlib import closing
 from dataclasses import dataclass
 
@@ -35,13 +36,22 @@ class Folder:
             return []
         return sorted(status.getPath().getName() for status in system.listStatus(path))
 
-    def first_entry(self) -> str | None:
-        """Return one name directly inside, if there is any, without fetching all the others."""
+    def some_entries(self) -> Iterator[str]:
+        """Give the names directly inside in any order, fetching only as many as are taken."""
         system, path = self._resolve()
-        if not system.exists(path):
-            return None
-        listing = system.listStatusIterator(path)
-        return listing.next().getPath().getName() if listing.hasNext() else None
+        if system.exists(path):
+            listing = system.listStatusIterator(path)
+            while listing.hasNext():
+                yield listing.next().getPath().getName()
+
+    def first_entry(self) -> str | None:
+        """Return one name directly inside, if there is any."""
+        return next(self.some_entries(), None)
+
+    def holds(self, name: str) -> bool:
+        """Whether there is a file or folder called `name` inside."""
+        system, path = (self / name)._resolve()
+        return system.exists(path)
 
     def make(self) -> None:
         """Make the folder and its parents where they are missing."""
@@ -59,6 +69,21 @@ class Folder:
         system, path = (self / name)._resolve()
         system.createNewFile(path)
 
+    def put(self, name: str, content: bytes) -> str:
+        """Write a small file into the folder and return its URI."""
+        system, path = (self / name)._resolve()
+        with closing(system.create(path)) as file:
+            file.write(bytearray(content))
+        return system.makeQualified(path).toString()
+
+    def lines(self, name: str) -> list[str]:
+        """Read a small text file of the folder; a missing one has no lines."""
+        system, path = (self / name)._resolve()
+        if not system.exists(path):
+            return []
+        with closing(system.open(path)) as file:
+            return bytes(file.readAllBytes()).decode().splitlines()
+
     def _resolve(self):
         path = getattr(self.spark._jvm, "org.apache.hadoop.fs.Path")(self.path)
         return path.getFileSystem(self.spark._jsc.hadoopConfiguration()), path
@@ -67,13 +92,6 @@ class Folder:
 class OwnFolder(Folder):
     """A folder made by `Folder.make_own`: the only kind whose content is ever removed."""
 
-    def put(self, name: str, content: bytes) -> str:
-        """Write a small file into the folder and return its URI."""
-        system, path = (self / name)._resolve()
-        with closing(system.create(path)) as file:
-            file.write(bytearray(content))
-        return (self / name).qualified().path
-
     def unmark(self, name: str) -> None:
         """Take back a marker file."""
         system, path = (self / name)._resolve()

@@ -23,11 +23,15 @@ def schema_ddl(columns: Mapping[str, str]) -> str:
 
 @dataclass(frozen=True, eq=False)
 class Table:
-    """A Parquet table: its columns with their types, one of which may partition it."""
+    """A Parquet table: its columns with their types, one of which may partition it.
+
+    In a table with a `key`, a row is superseded by one with the same key in a later batch.
+    """
 
     name: str
     columns: Mapping[str, str]
     partition_by: str | None = None
+    key: tuple[str, ...] = ()
 
     @property
     def data_columns(self) -> list[str]:

@@ -5,13 +5,14 @@ in when the job commits, so a job that fails leaves the table as it was. A table
 writer at a time.
 """
 
-from collections.abc import Collection
+from collections.abc import Collection, Sequence
 from threading import RLock
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from vaultmart.session import scratch_folder
+from vaultmart.operators.joins import join_on
+from vaultmart.session import apply_defaults, scratch_folder
 from vaultmart.sources.folders import Folder
 from vaultmart.sources.sql_text import describe, literal, plain_name
 from vaultmart.sources.tables import BASE_BATCH, BATCH, EVERYTHING, Part, Scope, Table, schema_ddl
@@ -21,6 +22,15 @@ COPY_COMPLETE = "_COMPLETE"
 COPY_PUBLISHED = "_PUBLISHED"
 
 
+def newest_rows(rows: DataFrame, key: Sequence[str]) -> DataFrame:
+    """Keep each key's row from the last batch by name. The base, the bulk, is not sorted."""
+    is_base = F.col(BATCH) == BASE_BATCH
+    age = F.row_number().over(Window.partitionBy(*key).orderBy(F.desc(BATCH)))
+    changed = rows.where(~is_base).withColumn("_age", age).where("_age = 1").drop("_age")
+    unchanged = join_on(rows.where(is_base), rows.where(~is_base).select(*key), key, "left_anti")
+    return unchanged.union(changed)
+
+
 class Warehouse:
     """The tables of one schema, kept under one location and created on first use.
 
@@ -34,6 +44,7 @@ class Warehouse:
         self.folder = Folder(spark, location).qualified()
         self._attached: set[str] = set()
         self._attaching = RLock()
+        apply_defaults(spark)
         spark.sql(f"CREATE SCHEMA IF NOT EXISTS {self.schema} LOCATION {literal(self.folder.path)}")
 
     @classmethod
@@ -52,6 +63,10 @@ class Warehouse:
                 self._finish_rewrites(table)
         return name
 
+    def has(self, table: Table) -> bool:
+        """Whether the table was ever written. Asking does not create it."""
+        return (self.folder / table.name).first_entry() is not None
+
     def parts(self, table: Table, scope: Scope = EVERYTHING) -> set[Part]:
         """List the batches of the table's partitions within `scope`, from the catalog alone."""
         listing = f"SHOW PARTITIONS {self.attach(table)}"
@@ -65,10 +80,11 @@ class Warehouse:
 
     def read(self, table: Table, values: Collection[int] | None = None) -> DataFrame:
         """Read the partitions with the given values, or the whole table."""
-        return self.read_batches(table, values).select(*table.columns)
+        rows = self.read_batches(table, values)
+        return (newest_rows(rows, table.key) if table.key else rows).select(*table.columns)
 
     def read_batches(self, table: Table, values: Collection[int] | None = None) -> DataFrame:
-        """Like `read`, with the batch of each row."""
+        """Like `read`, but with the batch of each row, and with superseded rows."""
         # Any filter on a folder column makes Spark plan joins with the real size of the files.
         rows = self.spark.table(self.attach(table)).where(f"{BATCH} IS NOT NULL")
         return rows if values is None else rows.where(Scope(values).covers_partition(table))
