@@ -103,6 +103,18 @@ def test_the_forecast_beats_last_years_mean_without_the_last_year(spark, large_d
     np.testing.assert_allclose(blinded.predicted_avg, forecast.predicted_avg, rtol=1e-6)
 
 
+@pytest.mark.parametrize("users", [1, 5])
+def test_a_forecast_is_learned_from_however_few_examples(spark, users):
+    traffic = spark.range(2 * users).selectExpr(
+        "id div 2 AS user_id",
+        f"int(2018 + id % 2) AS {YEAR}",
+        "1 AS bytes_sent",
+        "int((100 + id div 2) * (1 + id % 2)) AS bytes_received",
+    )
+    forecast = forecast_received(traffic, 2020).toPandas()
+    np.testing.assert_allclose(forecast.predicted_avg, 2 * forecast.last_avg, rtol=0.01)
+
+
 def test_every_payment_of_a_known_subscriber_gets_an_anomaly_score(spark, data_dirs):
     def check(data_dir: str) -> None:
         scored = queries.payment_anomaly_scores(spark, data_dir)

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from vaultmart.functions.casts import to_label
+from vaultmart.session import cached
 from vaultmart.sources.tables import YEAR
 
 # Runs of letters in any script. Numbers are order ids and error codes, which say nothing.
@@ -35,7 +36,8 @@ def predict_services(issues: DataFrame, from_year: int) -> DataFrame:
             HashingTF(inputCol="words", outputCol="features", numFeatures=FEATURES, binary=True),
             NaiveBayes(smoothing=0.01),
         ]
-        services, hasher, classifier = Pipeline(stages=stages).fit(training).stages
+        with cached(training.select("actual_service", "words")) as examples:
+            services, hasher, classifier = Pipeline(stages=stages).fit(examples).stages
         others = classifier.transform(hasher.transform(others))
         service = F.get(F.lit(list(services.labels)), F.col("prediction").cast("int"))
     return others.select(

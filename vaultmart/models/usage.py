@@ -11,8 +11,6 @@ from vaultmart.sources.tables import YEAR
 
 # A mean of 32-bit byte counts cannot be greater than this.
 MAX_MEAN_BYTES = 2.0**31
-# With fewer year-to-year changes than this to learn from, last year's mean is the forecast.
-MIN_CHANGES = 30
 
 
 def usage_segments(traffic: DataFrame, segments: int = 4, starts: int = 3) -> DataFrame:
@@ -47,6 +45,7 @@ def forecast_received(traffic: DataFrame, year: int) -> DataFrame:
     A year's mean is a noisy measure of a subscriber's level. A linear model learns, from the
     years before `year` only, how the logarithm of the mean moves next, given steadier
     measures: the typical record of that year and of all years so far, and the typical upload.
+    Only if nobody has two years in a row to learn from is last year's mean the forecast.
     """
     received = F.when(F.col("bytes_received") > 0, F.col("bytes_received"))
     sent = F.when(F.col("bytes_sent") > 0, F.col("bytes_sent"))
@@ -86,7 +85,7 @@ def forecast_received(traffic: DataFrame, year: int) -> DataFrame:
     changes = examples.where((F.col(YEAR) < year - 1) & (F.col("actual_avg") > 0))
     latest = examples.where(F.col(YEAR) == year - 1)
     forecast = F.col("last_avg").cast("double")
-    if changes.count() >= MIN_CHANGES:
+    if not changes.isEmpty():
         training = changes.withColumn("label", F.log("actual_avg") - level)
         latest = LinearRegression(regParam=0.001, solver="normal").fit(training).transform(latest)
         forecast = F.least(forecast * F.exp("prediction"), F.lit(MAX_MEAN_BYTES))
