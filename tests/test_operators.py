@@ -2,7 +2,7 @@
 
 import random
 from collections import defaultdict
-from datetime import date, datetime, timedelta
+from datetime import datetime, timedelta
 from itertools import groupby, pairwise
 
 import pytest
@@ -106,7 +106,7 @@ def test_facts_get_the_version_of_their_time(spark):
         (key, at, max((number for start, number in starts[key] if start <= at), default=None))
         for key, at, _ in facts
     ]
-    joined = as_of(rows, versions, ["key"], "at", last_day=date(2020, 1, 15))
+    joined = as_of(rows, versions, ["key"], "at")
     assert rows_of(joined, "key", "at", "version_no") == in_order(expected)
 
 
@@ -159,6 +159,19 @@ def test_connected_groups_follow_long_chains_and_crowds(spark):
     assert rows_of(groups) == in_order((node, min(hops_from(node, holdings))) for node in nodes)
 
 
+def test_the_search_stores_its_holdings_once(spark, monkeypatch):
+    stored, checkpointed = [], graph.checkpointed
+
+    def noting(rows):
+        stored.append(set(rows.columns))
+        return checkpointed(rows)
+
+    monkeypatch.setattr(graph, "checkpointed", noting)
+    chain = spark.range(6).selectExpr("(id + 1) div 2 AS node", "id div 2 AS item")
+    assert graph.nearest_sources(chain, chain.where("node = 0")).count() == 4
+    assert sum({"node", "item"} <= columns for columns in stored) == 1
+
+
 def test_every_reachable_node_finds_its_nearest_source(spark, monkeypatch):
     monkeypatch.setattr(graph, "LEVELS_PER_MERGE", 3)
     holdings = random_holdings(chain_length=15)

@@ -10,8 +10,8 @@ from itertools import count
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from vaultmart.operators.joins import join_on, union_all
-from vaultmart.session import checkpointed
+from vaultmart.operators.joins import MAX_BROADCAST_ROWS, join_on, union_all
+from vaultmart.session import apply_defaults, checkpointed
 
 # How many levels of a search are kept apart before they are merged into one checkpoint.
 LEVELS_PER_MERGE = 32
@@ -24,6 +24,7 @@ def connected_groups(holdings: DataFrame) -> DataFrame:
     Kiveris et al., "Connected Components in MapReduce and Beyond" (2014), whose number grows
     with the logarithm of a chain's length.
     """
+    apply_defaults(holdings.sparkSession)
     holdings = checkpointed(holdings.distinct())
     shared = holdings.where(F.col("item").isNotNull())
     least_holders = shared.groupBy("item").agg(F.min("node").alias("lesser"))
@@ -37,27 +38,34 @@ def connected_groups(holdings: DataFrame) -> DataFrame:
 def nearest_sources(holdings: DataFrame, sources: DataFrame) -> DataFrame:
     """Return each `node` that a node of `sources` reaches, with `hops` and the nearest `source`.
 
-    Ties go to the least source. The search is breadth-first from all sources at once, and each
-    pass works only on the shared items of nodes that are still unreached.
+    Ties go to the least source. The search is breadth-first from all sources at once. The holdings
+    are stored once, and a pass stores only its frontier. While that is small they are just scanned.
     """
-    sources = checkpointed(sources.select("node", F.col("node").alias("source")).distinct())
-    found = [sources.withColumn("hops", F.lit(0))]
-    state = checkpointed(join_on(_shared_only(holdings), sources, ["node"], "left"))
-    reached = F.col("source").isNotNull()
+    apply_defaults(holdings.sparkSession)
+    holdings = checkpointed(_shared_only(holdings))
+    level = checkpointed(sources.select("node", F.col("node").alias("source")).distinct())
+    found, previous = [level.withColumn("hops", F.lit(0))], level
     for hops in count(1):
-        offers = state.where(reached).groupBy("item").agg(F.min("source").alias("source"))
-        unreached = state.where(~reached).drop("source")
-        level = join_on(unreached, offers, ["item"]).groupBy("node")
-        level = checkpointed(level.agg(F.min("source").alias("source")))
+        offers = checkpointed(_passed_on(holdings, level, "node", "item"))
+        # Any neighbour that was reached before lies in one of the last two levels.
+        known = level.union(previous).select("node")
+        arrivals = _passed_on(holdings, offers, "item", "node")
+        previous, level = level, checkpointed(join_on(arrivals, known, ["node"], "left_anti"))
         if level.isEmpty():
             break
         found.append(level.withColumn("hops", F.lit(hops)))
         if len(found) > LEVELS_PER_MERGE:
             found = [checkpointed(union_all(found).hint("rebalance"))]
-        state = checkpointed(join_on(unreached, level, ["node"], "left"))
     return union_all(found)
 
 
+def _passed_on(holdings: DataFrame, frontier: DataFrame, by: str, to: str) -> DataFrame:
+    """Hand the least `source` on from the frontier's nodes to their items, or the other way."""
+    if frontier.count() <= MAX_BROADCAST_ROWS:
+        frontier = F.broadcast(frontier)
+    return join_on(holdings, frontier, [by]).groupBy(to).agg(F.min("source").alias("source"))
+
+
 def _shared_only(holdings: DataFrame) -> DataFrame:
     held = holdings.where(F.col("item").isNotNull()).distinct()
     shared = held.groupBy("item").agg(F.count("node").alias("holders")).where("holders > 1")

@@ -6,12 +6,11 @@ to know about the others comes from one summary row per slice.
 """
 
 from collections.abc import Mapping, Sequence
-from datetime import date
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from vaultmart.functions.periods import epoch_seconds, hour_start, quotient, year_month
+from vaultmart.functions.periods import epoch_seconds, hour_start, quotient
 from vaultmart.functions.totals import total
 from vaultmart.operators.joins import join_on, union_all
 
@@ -70,31 +69,25 @@ def validity_intervals(
     )
 
 
-def as_of(
-    facts: DataFrame, versions: DataFrame, keys: Sequence[str], time: str, last_day: date
-) -> DataFrame:
+def as_of(facts: DataFrame, versions: DataFrame, keys: Sequence[str], time: str) -> DataFrame:
     """Add to each fact the columns of its key's version at its `time`; null before the first.
 
-    `versions` are `validity_intervals`. Each is repeated for the months that it covers and
-    merged with that month's facts in time order, so no fact is paired with every version.
-    The months end at `last_day`; whatever is later counts to the last one.
+    `versions` are `validity_intervals`. They are merged with the facts in time order, day by day,
+    so no fact is paired with every version. Each day is led by the version that it began with.
     """
-
-    def month(moment: str) -> Column:
-        day = F.least(F.col(moment).cast("date"), F.lit(last_day))
-        return F.year(day) * 12 + F.month(day)
-
-    starts = versions.select(
-        *keys,
-        F.explode(F.sequence(month("valid_from"), month("valid_to"))).alias("_month"),
-        F.col("valid_from").alias(time),
-        F.struct(*(name for name in versions.columns if name not in keys)).alias("_version"),
+    version = F.struct(*(name for name in versions.columns if name not in keys))
+    starts = versions.select(*keys, F.col("valid_from").alias(time), version.alias("_version"))
+    merged = union_all([facts.withColumn("_is_fact", F.lit(True)), starts])
+    merged = merged.withColumn("_day", F.col(time).cast("date"))
+    days = merged.groupBy(*keys, "_day").agg(
+        F.max_by("_version", "_version.valid_from").alias("_version")
     )
-    merged = union_all([facts.withColumn("_month", month(time)), starts])
-    in_order = Window.partitionBy(*keys, "_month").orderBy(time, "_is_fact").rowsBetween(*SO_FAR)
+    latest = F.last("_version", ignorenulls=True)
+    earlier_days = Window.partitionBy(*keys).orderBy("_day").rowsBetween(*BEFORE)
+    in_order = Window.partitionBy(*keys, "_day").orderBy(time, "_is_fact").rowsBetween(*SO_FAR)
     return (
-        merged.withColumn("_is_fact", F.col("_version").isNull())
-        .withColumn("_version", F.last("_version", ignorenulls=True).over(in_order))
+        union_all([merged, days.withColumn("_version", latest.over(earlier_days))])
+        .withColumn("_version", latest.over(in_order))
         .where("_is_fact")
         .select(*facts.columns, "_version.*")
     )
@@ -124,7 +117,7 @@ def span_totals(
     instants = facts.groupBy(*keys, time).agg(*(F.sum(m).alias(n) for n, m in measures.items()))
     probes_first = [time, F.col("_sign").asc_nulls_last()]
     merged = union_all([instants, probes])
-    before = running_sums(merged, keys, year_month(F.col(time)), probes_first, list(measures))
+    before = running_sums(merged, keys, F.col(time).cast("date"), probes_first, list(measures))
     sums = {
         f"{name}_{span}": total(F.when(F.col("_span") == span, F.col("_sign") * F.col(name)))
         for span in spans

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from vaultmart.functions.casts import to_label
 from vaultmart.functions.evaluation import computed_once
-from vaultmart.functions.periods import LAST_DAY, hour_start, year_month
+from vaultmart.functions.periods import hour_start, year_month
 from vaultmart.functions.totals import total
 from vaultmart.operators.joins import join_on
 from vaultmart.operators.ordered import as_of, sessions
@@ -82,7 +82,7 @@ def usage_by_phone(traffic: DataFrame, phones: DataFrame) -> DataFrame:
     """Add up each subscriber's records under the version of `phones` valid at their time.
 
     Records from before the first version come under version 0, without a phone. Those of one
-    second are added up first, so the calendar bounds the rows of a subscriber's month.
+    second are added up first, so the calendar bounds the rows of a subscriber's day.
     """
     instants = (
         traffic.where(F.col("user_id").isNotNull())
@@ -90,7 +90,7 @@ def usage_by_phone(traffic: DataFrame, phones: DataFrame) -> DataFrame:
         .agg(F.count("*").alias("records"), F.sum("bytes_received").alias("received"))
     )
     return (
-        as_of(instants, phones, ["user_id"], "event_ts", LAST_DAY)
+        as_of(instants, phones, ["user_id"], "event_ts")
         .groupBy("user_id", F.coalesce("version_no", F.lit(0)).alias("version_no"), "phone")
         .agg(
             F.sum("records").alias("record_count"),
