@@ -6,7 +6,15 @@ from datetime import datetime
 
 import pytest
 
-from tests.support import assert_query_matches_sql, data_files, frame, in_order, rows_of, staged
+from tests.support import (
+    assert_query_matches_sql,
+    data_files,
+    frame,
+    in_order,
+    rows_of,
+    staged,
+    write_table,
+)
 from vaultmart.functions.periods import load_dates
 from vaultmart.plans.loads import run_stages
 from vaultmart.sources.feeds import PAYMENT, TRAFFIC, read_staged
@@ -19,7 +27,7 @@ from vaultmart.vault.model import LOAD_DATE, Compares, Hub, Satellite, Vault
 from vaultmart.vault.payments import PAYMENT_VAULT, USER_HUB, VAULT_YEARS
 from vaultmart.vault.run import run_vault
 from vaultmart.vault.satellites import changed_rows, initial_rows, remove_replays
-from vaultmart.vault.strict import RAW_PAYMENTS, REFUSED_PAYMENTS, MalformedDates
+from vaultmart.vault.strict import RAW_PAYMENTS, REFUSED_PAYMENTS, MalformedDates, set_aside_refused
 
 EXPECTED = {
     queries.vault_yearly_run: expected_sql.VAULT_GROWTH,
@@ -30,6 +38,7 @@ EXPECTED = {
     queries.vault_user_satellite_load: expected_sql.USER_SATELLITE,
     queries.vault_payment_satellite_load: expected_sql.PAYMENT_SATELLITE,
     queries.vault_run_restart: expected_sql.COUNTS_AROUND_RESTART,
+    queries.vault_unscheduled_run: expected_sql.ROWS_BY_LOAD_DATE,
     queries.vault_strict_date_check: expected_sql.REFUSED_DATES,
     queries.vault_missed_year_backfill: expected_sql.USER_SATELLITE_WITH_MISSED_YEAR,
     queries.vault_traffic_extension: expected_sql.ADDRESS_SATELLITE,
@@ -151,6 +160,22 @@ def test_a_malformed_date_fails_a_strict_run_or_else_is_set_aside(spark, warehou
     assert users == [(None, datetime(2019, 1, 1))]
 
 
+def test_each_staging_file_is_checked_once_unless_it_changes(spark, warehouse, tmp_path):
+    def deliver(name: str, *dates: str) -> list[str]:
+        if dates:
+            rows = [{"pay_date": date} for date in dates]
+            write_table(tmp_path / "stg_payment.parquet", PAYMENT.staging_table, rows, name)
+        set_aside_refused(warehouse, read_staged(spark, str(tmp_path), PAYMENT))
+        return [date for (date,) in rows_of(warehouse.read(REFUSED_PAYMENTS), "pay_date")]
+
+    assert deliver("monday", "soon", "2019-05-01") == ["soon"]
+    of_monday = data_files(warehouse)
+    assert deliver("tuesday") == ["soon"] and data_files(warehouse) == of_monday
+    assert deliver("wednesday 1st", "later") == ["later", "soon"]
+    assert data_files(warehouse) > of_monday
+    assert deliver("monday", "2019-05-02") == ["later"]
+
+
 def test_two_vaults_share_a_hub_and_finished_runs_write_nothing(spark, warehouse, dirty_dir):
     dates = load_dates(VAULT_YEARS)
     payments = read_staged(spark, dirty_dir, PAYMENT).where("user_id > 1")

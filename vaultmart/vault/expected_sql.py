@@ -6,7 +6,7 @@ Satellites are stated run by run and on business keys, without hashes.
 from collections.abc import Mapping, Sequence
 
 from vaultmart.functions.expected_sql import has_time_layout, hashed, label, money, time, year_start
-from vaultmart.lake.expected_sql import TIMES, TYPED_TRAFFIC, typed
+from vaultmart.lake.expected_sql import TIMES, TYPED_TRAFFIC, late, typed
 
 LINK = ("user_id", "account", "billing_period", "pay_doc_type")
 DOCUMENT = ("pay_doc_num", "pay_date", "amount")
@@ -222,3 +222,42 @@ ADDRESS_SATELLITE = f"""
            min(load_date) OVER (PARTITION BY user_id, device_id) AS link_load_date
     FROM ({satellite(_ADDRESSES, ["user_id", "device_id"], ["device_ip_addr"], _BATCH_RUNS)})
 """
+
+_EVENING = "TIMESTAMP '2020-12-31 18:30:00'"
+_WITH_EVENING_RUN = f"""
+    {cleaned(2018)}
+    UNION ALL SELECT * REPLACE ({_EVENING} AS load_date)
+    FROM ({cleaned(2020, source=f"(FROM stg_payment UNION ALL FROM {late('payment')})")})
+"""
+_RUNS_TO_EVENING = {
+    **{year: f"load_date <= '{year}-01-01'" for year in (2018, 2019, 2020)},
+    2021: "load_date != '2020-01-01'",
+}
+
+
+def _versions_by_load_date(name: str, keys: Sequence[str], tracked: Sequence[str]) -> str:
+    rows = f"SELECT {', '.join([*keys, *tracked])}, effective_date, load_date FROM payments"
+    return f"""
+        SELECT '{name}', load_date, load_date = max(load_date) OVER (PARTITION BY {", ".join(keys)})
+        FROM ({satellite(rows, keys, tracked, _RUNS_TO_EVENING)})
+    """
+
+
+_HUBS_BY_LOAD_DATE = " UNION ALL ".join(
+    f"SELECT '{hub}', min(load_date), NULL FROM payments GROUP BY {key}"
+    for hub, (_, key) in HUBS.items()
+)
+
+ROWS_BY_LOAD_DATE = f"""
+    WITH payments AS MATERIALIZED ({_WITH_EVENING_RUN})
+    SELECT table_name, load_date, count(*) AS row_count, sum(latest::INT)::BIGINT AS latest_rows
+    FROM (
+        SELECT 'ods_payment_hashed' AS table_name, load_date, NULL::BOOL AS latest
+        FROM payments WHERE load_date != '2020-01-01'
+        UNION ALL {_HUBS_BY_LOAD_DATE}
+        UNION ALL SELECT 'dds_link_payment', min(load_date), NULL
+        FROM payments GROUP BY {", ".join(LINK)}
+        UNION ALL {_versions_by_load_date("dds_sat_user_info", ["user_id"], ["phone"])}
+        UNION ALL {_versions_by_load_date("dds_sat_link_payment", LINK, DOCUMENT)}
+    ) GROUP BY ALL
+"""

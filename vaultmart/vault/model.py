@@ -2,6 +2,7 @@
 
 from collections.abc import Mapping
 from dataclasses import dataclass, field, replace
+from datetime import datetime
 from enum import Enum, auto
 
 from pyspark.sql import DataFrame
@@ -121,23 +122,18 @@ class Vault:
             **{satellite.hashdiff: list(satellite.tracked) for satellite in self.satellites},
         }
 
-    @property
-    def key_columns(self) -> list[str]:
-        """The columns of the hashed rows, besides the load date, that hubs and links need."""
-        hash_keys = (target.hash_key for target in (*self.hubs, *self.links))
-        return [*(hub.column for hub in self.hubs), *hash_keys, RECORD_SOURCE]
-
     @property
     def hashed_table(self) -> Table:
         hashes = dict.fromkeys(self.hashes, "string")
         return yearly_table(self.hashed_name, {**self.source_columns, **hashes, **AUDIT_COLUMNS})
 
-    def hashed(self, source: DataFrame) -> DataFrame:
-        """Add the hashes, the record source and, as load date, the start of each row's year."""
+    def hashed(self, source: DataFrame, loaded_at: datetime | None = None) -> DataFrame:
+        """Add the hashes, the record source and the load date, by default 1 January of its year."""
+        load_date = F.lit(str(loaded_at)) if loaded_at else year_start(F.col(YEAR))
         return source.select(
             *self.source_columns,
             *(hash_key(*columns).alias(name) for name, columns in self.hashes.items()),
-            year_start(F.col(YEAR)).alias(LOAD_DATE),
+            load_date.cast("timestamp_ntz").alias(LOAD_DATE),
             F.lit(self.record_source).alias(RECORD_SOURCE),
             YEAR,
         )

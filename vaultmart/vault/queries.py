@@ -7,10 +7,11 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from vaultmart.functions.periods import HISTORY_YEARS, Years, load_dates
-from vaultmart.operators.joins import union_all
+from vaultmart.operators.joins import latest_with_ties, union_all
 from vaultmart.plans.counts import compare_counts, listed, row_counts, row_counts_now
 from vaultmart.plans.drills import failing_at
 from vaultmart.plans.loads import appending_year, run_load, run_stages
+from vaultmart.sources.delimited import read_late_lines, staged_lines
 from vaultmart.sources.feeds import PAYMENT, TRAFFIC, read_staged, read_staging
 from vaultmart.sources.warehouse import Warehouse
 from vaultmart.vault.audit import orphan_counts
@@ -33,9 +34,9 @@ from vaultmart.vault.payments import (
     USER_SATELLITE,
     VAULT_YEARS,
 )
-from vaultmart.vault.run import VAULT_TABLES, direct_hashed_load, run_vault
+from vaultmart.vault.run import VAULT_TABLES, direct_hashed_load, run_vault, run_vault_at
 from vaultmart.vault.satellites import latest_as_of, remove_replays
-from vaultmart.vault.strict import RAW_PAYMENTS, MalformedDates, refused_dates, reload_stage
+from vaultmart.vault.strict import RAW_PAYMENTS, MalformedDates, raw_payment_load, refused_dates
 
 HUBS = PAYMENT_VAULT.hubs
 PHONE_VAULT = PAYMENT_VAULT.only(USER_HUB, USER_SATELLITE)
@@ -45,7 +46,7 @@ PHONE_VERSION = ("user_id", "phone", "effective_date", LOAD_DATE)
 def vault_payment_reload(spark: SparkSession, data_dir: str) -> DataFrame:
     """Copy the staged payments year by year, unchanged, then reload the middle year."""
     warehouse = Warehouse.scratch(spark)
-    stages = [reload_stage(read_staged(spark, data_dir, PAYMENT))]
+    stages = [[raw_payment_load(read_staged(spark, data_dir, PAYMENT))]]
     run_stages(warehouse, stages, VAULT_YEARS)
     run_stages(warehouse, stages, [VAULT_YEARS[1]], run_id="reload")
     return warehouse.read(RAW_PAYMENTS)
@@ -55,7 +56,7 @@ def vault_strict_date_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """Try the payment reload with nothing set aside, and list the dates that make it fail."""
     staged = read_staged(spark, data_dir, PAYMENT)
     try:
-        run_stages(Warehouse.scratch(spark), [reload_stage(staged, set_aside=False)], VAULT_YEARS)
+        run_load(Warehouse.scratch(spark), raw_payment_load(staged, set_aside=False), VAULT_YEARS)
     except MalformedDates as error:
         return error.refused
     return refused_dates(staged)
@@ -147,6 +148,33 @@ def vault_run_restart(spark: SparkSession, data_dir: str) -> DataFrame:
     return compare_counts(listed(spark, table_name=(t.name for t in VAULT_TABLES)), counts)
 
 
+def vault_unscheduled_run(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load late payments on the last evening of the year, and count the rows by load date.
+
+    For satellites, `latest_rows` says how many of them are their key's latest versions.
+    """
+    warehouse = Warehouse.scratch(spark)
+    staged = read_staged(spark, data_dir, PAYMENT)
+    run_vault(warehouse, staged, *load_dates(VAULT_YEARS))
+    enlarged = staged.unionByName(staged_lines(read_late_lines(spark, data_dir), PAYMENT))
+    run_vault_at(warehouse, enlarged, "2020-12-31T18:30:00+03:00")
+
+    def entries(name: str, rows: DataFrame, stored: int, latest: int | None) -> DataFrame:
+        marks = {"table_name": F.lit(name), "stored": F.lit(stored), "latest": F.lit(latest)}
+        return rows.select(LOAD_DATE).withColumns(marks)
+
+    parents = {satellite.name: satellite.parent for satellite in PAYMENT_VAULT.satellites}
+    counted = []
+    for table in (table for table in VAULT_TABLES if LOAD_DATE in table.columns):
+        rows, parent = warehouse.read(table), parents.get(table.name)
+        counted.append(entries(table.name, rows, 1, 0 if parent else None))
+        if parent:
+            latest = latest_with_ties(rows, [parent.hash_key], LOAD_DATE)
+            counted.append(entries(table.name, latest, 0, 1))
+    by_date = union_all(counted).groupBy("table_name", LOAD_DATE)
+    return by_date.agg(F.sum("stored").alias("row_count"), F.sum("latest").alias("latest_rows"))
+
+
 def vault_missed_year_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the middle year of the user satellite last, and show what each run appended."""
     warehouse = Warehouse.scratch(spark)

@@ -2,14 +2,15 @@
 
 from pyspark.sql import DataFrame
 
-from vaultmart.functions.periods import LoadDate, load_years
+from vaultmart.functions.periods import LoadDate, load_years, wall_clock
+from vaultmart.plans.erased import without_erased
 from vaultmart.plans.journal import SCHEDULED_RUN
-from vaultmart.plans.loads import Load, Loaded, run_stages
+from vaultmart.plans.loads import Load, Loaded, Step, run_stages
 from vaultmart.sources.warehouse import Warehouse
 from vaultmart.vault.loads import append_stages, hashed_load
 from vaultmart.vault.model import Vault
 from vaultmart.vault.payments import PAYMENT_VAULT, cleaned_payments
-from vaultmart.vault.strict import RAW_PAYMENTS, dated_payments, reload_stage
+from vaultmart.vault.strict import RAW_PAYMENTS, dated_payments, raw_payment_load
 
 HASHED_PAYMENT_LOAD = hashed_load(
     PAYMENT_VAULT, lambda step: cleaned_payments(step.read(RAW_PAYMENTS))
@@ -37,10 +38,33 @@ def run_vault(
 
     Starting a run again does only its open work; to load a year anew, give a new `run_id`.
     """
-    stages = [reload_stage(staged, set_aside), [HASHED_PAYMENT_LOAD], *append_stages(PAYMENT_VAULT)]
+    stages = [[raw_payment_load(staged, set_aside)], [HASHED_PAYMENT_LOAD]]
+    stages += append_stages(PAYMENT_VAULT)
     return run_stages(warehouse, stages, load_years(load_dates), run_id)
 
 
+def run_vault_at(
+    warehouse: Warehouse, staged: DataFrame, load_date: LoadDate, set_aside: bool = True
+) -> Loaded:
+    """Load a year between scheduled runs, with the whole `load_date` in place of 1 January.
+
+    Corrections then supersede the year's stored versions and do not tie with them. The time also
+    names the run, so starting it again does only its open work.
+    """
+    moment = wall_clock(load_date)
+
+    def hashed(step: Step) -> DataFrame:
+        return PAYMENT_VAULT.hashed(cleaned_payments(step.read(RAW_PAYMENTS)), moment)
+
+    stages = [[raw_payment_load(staged, set_aside)], [Load(PAYMENT_VAULT.hashed_table, hashed)]]
+    stages += append_stages(PAYMENT_VAULT)
+    return run_stages(warehouse, stages, [moment.year], f"at_{moment:%m%d_%H%M%S_%f}")
+
+
 def direct_hashed_load(staged: DataFrame, vault: Vault = PAYMENT_VAULT) -> Load:
     """Hash payments straight from staging, for a warehouse that keeps no raw copy of them."""
-    return hashed_load(vault, lambda step: cleaned_payments(dated_payments(staged, step.years)))
+
+    def payments(step: Step) -> DataFrame:
+        return cleaned_payments(without_erased(step.warehouse, dated_payments(staged, step.years)))
+
+    return hashed_load(vault, payments)

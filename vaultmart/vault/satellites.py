@@ -2,20 +2,20 @@
 
 A version is a pair of parent key and hashdiff. A key's latest versions are those stored with
 its greatest load date, ties included. A run appends the distinct source rows of every other
-version. Rows are reduced to versions before anything is decided per key, so a key with very
-many rows never has to pass through one task.
+version. A hub's key may have very many rows, so these are reduced to versions before anything is
+decided per key. A link's key combines several, which spreads its rows well enough as they are.
 """
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from vaultmart.functions.periods import Years, year_start
-from vaultmart.operators.joins import join_on, latest_with_ties
+from vaultmart.operators.joins import join_on
 from vaultmart.operators.rewrites import partition_values
 from vaultmart.session import checkpointed
 from vaultmart.sources.tables import YEAR
 from vaultmart.sources.warehouse import Warehouse
-from vaultmart.vault.model import LOAD_DATE, Compares, Satellite
+from vaultmart.vault.model import LOAD_DATE, Compares, Link, Satellite
 
 
 def changed_rows(satellite: Satellite, source: DataFrame, stored: DataFrame) -> DataFrame:
@@ -24,15 +24,12 @@ def changed_rows(satellite: Satellite, source: DataFrame, stored: DataFrame) ->
     Stored rows that are newer than the whole source are ignored, so a year that was missed
     is not compared with its own future.
     """
-    horizon = source.agg(F.max(LOAD_DATE)).scalar()
-    versions = (
-        stored.where(F.col(LOAD_DATE) <= horizon)
-        .groupBy(*satellite.version_key)
-        .agg(F.max(LOAD_DATE).alias(LOAD_DATE))
-    )
-    latest = latest_with_ties(versions, [satellite.parent.hash_key], LOAD_DATE)
+    stored = stored.where(F.col(LOAD_DATE) <= source.agg(F.max(LOAD_DATE)).scalar())
+    if isinstance(satellite.parent, Link):
+        return _distinct_rows(satellite, _not_latest(satellite, source, stored))
+    versions = stored.groupBy(*satellite.version_key).agg(F.max(LOAD_DATE).alias(LOAD_DATE))
     # Copies are dropped first: the join would send all those of a row to the same task.
-    return _distinct_rows(satellite, source).join(latest, satellite.version_key, "left_anti")
+    return _not_latest(satellite, _distinct_rows(satellite, source), versions)
 
 
 def initial_rows(satellite: Satellite, source: DataFrame, years: Years) -> DataFrame:
@@ -92,6 +89,13 @@ def remove_replays(warehouse: Warehouse, satellite: Satellite) -> DataFrame:
     return counted.withColumn("copies_removed", F.col("copies") - 1).drop("copies")
 
 
+def _not_latest(satellite: Satellite, source: DataFrame, stored: DataFrame) -> DataFrame:
+    """The rows of `source` whose version is not among its key's latest in `stored`."""
+    age = F.rank().over(Window.partitionBy(satellite.parent.hash_key).orderBy(F.desc(LOAD_DATE)))
+    latest = stored.select(*satellite.version_key, age.alias("age")).where("age = 1")
+    return source.join(latest, satellite.version_key, "left_anti")
+
+
 def _appending_runs(patterns: Column, bits: Column, compares: Compares) -> Column:
     """Give each of a key's patterns the bits of the `runs` that append its versions.
 

@@ -1,13 +1,17 @@
 """The warehouse's own copy of the payments: unchanged text, but strict about dates."""
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from vaultmart.functions.casts import TIME_LAYOUT, is_blank, to_time
 from vaultmart.functions.periods import Years
-from vaultmart.plans.loads import Clears, Load, Step
+from vaultmart.plans.erased import without_erased
+from vaultmart.plans.loads import Load, Step
 from vaultmart.sources.feeds import PAYMENT
+from vaultmart.sources.sql_text import literal
 from vaultmart.sources.tables import YEAR, Table, yearly_table
+from vaultmart.sources.warehouse import Warehouse
 
 RAW_PAYMENTS = yearly_table("ods_payment", PAYMENT.staged_columns)
 REFUSED_PAYMENTS = Table(
@@ -52,23 +56,44 @@ def dated_payments(staged: DataFrame, years: Years | None) -> DataFrame:
     return dated.select(*staged.columns, YEAR)
 
 
-def raw_payment_load(staged: DataFrame, strict: bool = False) -> Load:
+def raw_payment_load(staged: DataFrame, set_aside: bool = True) -> Load:
     """The load that replaces a year of the payments.
 
-    If `strict`, one malformed date stops it before it writes; otherwise such rows stay out.
+    Rows with a malformed date are set aside first, or else one of them stops it before it writes.
     """
 
     def fill(step: Step) -> DataFrame:
-        if strict:
+        if set_aside:
+            set_aside_refused(step.warehouse, staged)
+        else:
             require_readable_dates(staged)
-        return dated_payments(staged, step.years)
+        return without_erased(step.warehouse, dated_payments(staged, step.years))
 
     return Load(RAW_PAYMENTS, fill)
 
 
-def reload_stage(staged: DataFrame, set_aside: bool = True) -> list[Load]:
-    """Reload the payments. Rows with a malformed date are set aside, or else fail the reload."""
-    if not set_aside:
-        return [raw_payment_load(staged, strict=True)]
-    refused = Load(REFUSED_PAYMENTS, lambda step: refused_rows(staged), Clears.EVERYTHING)
-    return [raw_payment_load(staged), refused]
+def set_aside_refused(warehouse: Warehouse, staged: DataFrame) -> None:
+    """Bring `ods_payment_refused` up to date, checking each staging file only once.
+
+    Everything is checked again if a file has changed or gone, or if the rows are not from files.
+    """
+    journal = warehouse.folder / "_journal" / REFUSED_PAYMENTS.name
+    checked, present = set(journal.lines("files.txt")), _file_versions(staged)
+    if not checked or checked - present.keys():
+        journal.put("files.txt", b"")
+        warehouse.replace(REFUSED_PAYMENTS, without_erased(warehouse, refused_rows(staged)))
+    elif new := [literal(path) for version, path in present.items() if version not in checked]:
+        refused = refused_rows(staged.where(f"_metadata.file_path IN ({', '.join(new)})"))
+        batch = f"after_{len(checked)}_files"
+        warehouse.append(REFUSED_PAYMENTS, without_erased(warehouse, refused), batch)
+    journal.put("files.txt", "\n".join(present).encode())
+
+
+def _file_versions(staged: DataFrame) -> dict[str, str]:
+    """The path of each file behind the rows, under a name that changes when the file does."""
+    try:
+        file = staged.metadataColumn("_metadata")
+    except AnalysisException:
+        return {}
+    files = staged.select(file.file_path, file.file_size, F.unix_millis(file.file_modification_time))
+    return {f"{path} {size} {time}": path for path, size, time in files.distinct().collect()}
