@@ -16,7 +16,7 @@ from tests.support import (
 from vaultmart.functions.periods import HISTORY_YEARS, load_dates
 from vaultmart.lake import expected_sql, queries
 from vaultmart.lake.documents import CURRENT_DOCUMENTS, load_current_documents, merge_corrections
-from vaultmart.lake.late import reload_touched_years, restate_traffic_mart
+from vaultmart.lake.late import append_delivery, reload_touched_years, restate_traffic_mart
 from vaultmart.lake.run import run_lake
 from vaultmart.lake.tables import TRAFFIC_MART, TYPED_TABLES, traffic_mart
 from vaultmart.sources.delimited import LATE_LINES, read_feed_files, read_late_lines, staged_lines
@@ -87,9 +87,24 @@ def test_late_rows_reload_only_the_years_that_they_touch(spark, warehouse):
     assert data_files(warehouse, table, 2018) == spared
 
 
+def test_every_delivery_outlasts_later_ones_and_plain_reloads(spark, warehouse):
+    def record(user: int):
+        return staged(spark, TRAFFIC, {"user_id": user, "event_millis": "1800000000000"})
+
+    staging = {TRAFFIC: record(1)}
+    run_lake(warehouse, staging, "2027-01-01")
+    reload_touched_years(warehouse, staging, {TRAFFIC: record(2)}, "monday")
+    reload_touched_years(warehouse, staging, {TRAFFIC: record(3)}, "tuesday")
+    restate_traffic_mart(warehouse, TRAFFIC.typed(record(4)), "wednesday")
+    run_lake(warehouse, staging, "2027-01-01", run_id="again")
+    append_delivery(warehouse, TRAFFIC, TRAFFIC.typed(record(4)), "wednesday")
+    for table in (TYPED_TABLES[TRAFFIC], TRAFFIC_MART):
+        assert rows_of(warehouse.read(table), "user_id") == [(1,), (2,), (3,), (4,)]
+
+
 def test_the_restated_mart_equals_one_built_from_all_records(spark, warehouse, dirty_dir):
     run_lake(warehouse, read_staging(spark, dirty_dir, [TRAFFIC]), *load_dates(HISTORY_YEARS))
-    late = TRAFFIC.typed(staged_lines(read_late_lines(spark, dirty_dir), TRAFFIC))
+    late = TRAFFIC.typed(staged_lines(read_late_lines(spark, dirty_dir), TRAFFIC), HISTORY_YEARS)
     at_once = traffic_mart(read_typed(spark, dirty_dir, TRAFFIC).unionByName(late))
     for _ in range(2):
         restate_traffic_mart(warehouse, late, delivery="january")
@@ -108,8 +123,10 @@ def test_the_last_correction_wins_and_merging_again_changes_nothing(spark, wareh
         line("b", 1, "7", "2020-01-01", "99"),
         line("c", 1, "8", "2020-01-01", "5"),
     ]
+    untouched = data_files(warehouse)
     for _ in range(2):
         merge_corrections(warehouse, frame(spark, LATE_LINES.columns, lines))
+        assert len(data_files(warehouse) ^ untouched) == 1
         assert rows_of(warehouse.read(CURRENT_DOCUMENTS), "pay_date", "amount", "outcome") == [
             (datetime(2018, 1, 1), None, "updated"),
             (datetime(2020, 1, 1), Decimal("5.00"), "inserted"),

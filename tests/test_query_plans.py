@@ -15,7 +15,10 @@ from vaultmart.reports.money import monthly
 from vaultmart.session import cached
 from vaultmart.sources.delimited import read_late_lines, staged_lines
 from vaultmart.sources.feeds import BILLING, FEEDS, TRAFFIC, read_staged, read_staging
-from vaultmart.vault.payments import PAYMENT_VAULT, USER_HUB, USER_SATELLITE
+from vaultmart.streaming.payments import DISTINCT_PAYMENTS
+from vaultmart.streaming.sinks import DAY, stored_on_days_of
+from vaultmart.streaming.traffic import USER_HOURS
+from vaultmart.vault.payments import PAYMENT_SATELLITE, PAYMENT_VAULT, USER_HUB, USER_SATELLITE
 from vaultmart.vault.satellites import changed_rows, initial_rows
 
 REPORTS = [
@@ -110,3 +113,20 @@ def test_a_satellites_hot_version_is_split_over_several_tasks(spark, backfill):
             appended = changed_rows(USER_SATELLITE, hashed, hashed.where("period_year = 2019"))
         appended.collect()
         assert "skew=true" in physical_plan(appended)
+
+
+@pytest.mark.parametrize(("satellite", "shuffles"), [(PAYMENT_SATELLITE, 3), (USER_SATELLITE, 5)])
+def test_a_satellite_run_scans_the_stored_rows_once(spark, warehouse, satellite, shuffles):
+    source, stored = warehouse.read(PAYMENT_VAULT.hashed_table), warehouse.read(satellite.table)
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        plan = physical_plan(changed_rows(satellite, source, stored))
+    assert len(re.findall(rf"\d\) Scan parquet \S*{satellite.name}", plan)) == 1
+    assert plan.count("hashpartitioning(") <= shuffles
+
+
+@pytest.mark.parametrize("table", [DISTINCT_PAYMENTS, USER_HOURS], ids=lambda table: table.name)
+def test_a_batch_of_one_day_searches_only_that_day(spark, warehouse, table):
+    arrived = spark.sql(f"SELECT DATE '2019-05-01' AS {DAY}")
+    plan = physical_plan(stored_on_days_of(warehouse, table, arrived))
+    assert re.search(r"PartitionFilters: .*period_year#\d+ = 2019", plan)
+    assert re.search(rf"PushedFilters: .*EqualTo\({DAY},2019-05-01\)", plan)

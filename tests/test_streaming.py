@@ -1,5 +1,7 @@
 """The streaming jobs: their final tables, whatever the batches and crashes on the way."""
 
+from functools import partial
+
 import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql.streaming import DataStreamWriter
@@ -12,18 +14,20 @@ from tests.support import (
     staged,
     write_table,
 )
+from vaultmart.functions.periods import HISTORY_YEARS, load_dates
 from vaultmart.lake.expected_sql import TYPED_TRAFFIC, late, typed
 from vaultmart.lake.run import run_lake
 from vaultmart.lake.tables import TYPED_TABLES
 from vaultmart.sources.delimited import LATE_LINES
-from vaultmart.sources.feeds import PAYMENT, TRAFFIC, read_declared
+from vaultmart.sources.feeds import PAYMENT, TRAFFIC, read_declared, read_staged, read_staging
 from vaultmart.sources.folders import Folder
 from vaultmart.sources.tables import BASE_BATCH, YEAR
 from vaultmart.sources.warehouse import Warehouse
-from vaultmart.streaming import expected_sql, payments, queries, routing, traffic
+from vaultmart.streaming import arrivals, expected_sql, payments, queries, routing, traffic
 from vaultmart.streaming.arrivals import arriving_files, drain, replay
 from vaultmart.vault.model import LOAD_DATE
 from vaultmart.vault.payments import PAYMENT_LINK
+from vaultmart.vault.run import run_vault
 
 
 def link_without_batch_times(spark, data_dir):
@@ -98,7 +102,7 @@ def test_shuffled_arrival_and_repeated_batches_change_nothing(
 
 
 def test_every_routed_line_is_in_its_typed_table_or_in_quarantine(spark, warehouse, dirty_dir):
-    replay(routing.route_lines, warehouse, dirty_dir, LATE_LINES)
+    replay(partial(routing.route_lines, years=HISTORY_YEARS), warehouse, dirty_dir, LATE_LINES)
     for feed, table in TYPED_TABLES.items():
         assert_matches_sql(warehouse.read(table), dirty_dir, typed(feed.name, late(feed.name)))
     loaded = sum(warehouse.read(table).count() for table in TYPED_TABLES.values())
@@ -111,8 +115,8 @@ def test_later_batches_leave_stored_link_rows_alone(spark, warehouse, tmp_path):
     table, links = PAYMENT.staging_table, []
     for seed in range(2):
         write_table(tmp_path, table, DirtyRows(seed).rows(PAYMENT, 300), name=f"part{seed}")
-        arrivals = arriving_files(Folder(spark, str(tmp_path)), table)
-        drain(payments.feed_vault_keys(warehouse, arrivals))
+        files = arriving_files(Folder(spark, str(tmp_path)), table)
+        drain(payments.feed_vault_keys(warehouse, files))
         links.append(set(rows_of(warehouse.read(PAYMENT_LINK.table))))
     assert links[0] < links[1]
 
@@ -121,9 +125,46 @@ def test_a_yearly_run_takes_the_place_of_its_streamed_batches(spark, warehouse,
     table = TYPED_TABLES[TRAFFIC]
     records = [{"event_millis": "1800000000000"}, {"event_millis": "1546300800000"}]
     write_table(tmp_path, TRAFFIC.staging_table, records)
-    arrivals = arriving_files(Folder(spark, str(tmp_path)), TRAFFIC.staging_table)
-    drain(traffic.ingest_traffic(warehouse, arrivals, years=[2027]))
+    files = arriving_files(Folder(spark, str(tmp_path)), TRAFFIC.staging_table)
+    drain(traffic.ingest_traffic(warehouse, files, years=[2027]))
     assert rows_of(warehouse.read(table), YEAR) == [(2027,)]
     run_lake(warehouse, {TRAFFIC: staged(spark, TRAFFIC, *records)}, "2027-01-01")
     assert rows_of(warehouse.read(table), YEAR) == [(2027,)]
     assert {part.batch for part in warehouse.parts(table)} == {BASE_BATCH}
+
+
+@pytest.mark.parametrize("stream_first", [False, True])
+def test_yearly_runs_and_the_stream_share_files_without_doubling(
+    spark, warehouse, tmp_path, stream_first
+):
+    feeds = tmp_path / "the feeds"
+    inbox = feeds / "stg_traffic.parquet"
+
+    def stream() -> None:
+        files = arriving_files(Folder(spark, str(inbox)), TRAFFIC.staging_table)
+        drain(traffic.ingest_traffic(warehouse, files))
+
+    def backfill() -> None:
+        staging = read_staging(spark, str(feeds), [TRAFFIC])
+        run_lake(warehouse, staging, *load_dates(HISTORY_YEARS[:-1]))
+
+    for seed, job in enumerate([*[backfill, stream][:: -1 if stream_first else 1], stream]):
+        rows = [*DirtyRows(seed).rows(TRAFFIC, 200), {"event_millis": "1800000000000"}]
+        write_table(inbox, TRAFFIC.staging_table, rows, name=f"part{seed}")
+        job()
+    expected = TRAFFIC.loadable(read_staged(spark, str(feeds), TRAFFIC))
+    assert rows_of(warehouse.read(TYPED_TABLES[TRAFFIC])) == rows_of(expected)
+    assert warehouse.read(TYPED_TABLES[TRAFFIC], [2027]).count() == 3
+
+
+def test_several_files_are_streamed_in_place_and_add_no_stored_key(
+    spark, warehouse, tmp_path, monkeypatch
+):
+    monkeypatch.delattr(arrivals, "scratch_folder")
+    rows = [{"user_id": user, "pay_date": "2019-05-01"} for user in range(3)]
+    for number, row in enumerate(rows):
+        write_table(tmp_path / "stg_payment.parquet", PAYMENT.staging_table, [row], f"day [{number}]")
+    run_vault(warehouse, staged(spark, PAYMENT, rows[1]), "2019-01-01")
+    replay(payments.feed_vault_keys, warehouse, str(tmp_path), PAYMENT.staging_table)
+    sizes = [warehouse.read(target.table).count() for target in (PAYMENT_LINK, *PAYMENT_LINK.hubs)]
+    assert sizes == [3, 3, 1, 1, 1]

@@ -3,8 +3,9 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from vaultmart.functions.periods import Years
 from vaultmart.operators.joins import greatest_per_key, join_on, matching
-from vaultmart.operators.rewrites import partition_values, upsert
+from vaultmart.operators.rewrites import append_version, partition_values
 from vaultmart.session import cached
 from vaultmart.sources.delimited import staged_lines
 from vaultmart.sources.feeds import PAYMENT
@@ -27,6 +28,7 @@ CURRENT_DOCUMENTS = Table(
         "number_range": "int",
     },
     partition_by="number_range",
+    key=DOCUMENT_KEY,
 )
 
 
@@ -36,13 +38,14 @@ def load_current_documents(warehouse: Warehouse, payments: DataFrame) -> None:
     warehouse.replace(CURRENT_DOCUMENTS, current.withColumn("outcome", F.lit("unchanged")))
 
 
-def merge_corrections(warehouse: Warehouse, lines: DataFrame) -> None:
+def merge_corrections(warehouse: Warehouse, lines: DataFrame, years: Years | None = None) -> None:
     """Apply the last delivered payment line of each document to the stored table.
 
     `outcome` says what last happened to a stored document. A line that repeats the stored
-    values changes nothing, so neither does merging the same lines again.
+    values changes nothing, so neither does merging the same lines again. Only the changed
+    documents are written. With `years`, lines that are dated in any other are ignored.
     """
-    changes = PAYMENT.typed(staged_lines(lines, PAYMENT, *DELIVERY_ORDER))
+    changes = PAYMENT.loadable(staged_lines(lines, PAYMENT, *DELIVERY_ORDER), years)
     values = F.struct(*DOCUMENT_VALUES)
     outcome = F.when(F.col("stored").isNull(), "inserted").otherwise("updated")
     with cached(_per_document(changes, [*DELIVERY_ORDER, *DOCUMENT_VALUES])) as latest:
@@ -50,7 +53,7 @@ def merge_corrections(warehouse: Warehouse, lines: DataFrame) -> None:
         stored = ranges.select(*DOCUMENT_KEY, values.alias("stored"))
         compared = join_on(latest, matching(stored, latest, DOCUMENT_KEY), DOCUMENT_KEY, "left")
         differing = compared.where(~F.col("stored").eqNullSafe(values))
-        upsert(warehouse, CURRENT_DOCUMENTS, differing.withColumn("outcome", outcome), DOCUMENT_KEY)
+        append_version(warehouse, CURRENT_DOCUMENTS, differing.withColumn("outcome", outcome))
 
 
 def _per_document(payments: DataFrame, order_by: list[str]) -> DataFrame:

@@ -3,38 +3,52 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from vaultmart.functions.periods import HISTORY_YEARS, Years, load_dates
+from vaultmart.functions.periods import Years, load_dates
 from vaultmart.lake.run import run_lake
-from vaultmart.lake.tables import TRAFFIC_MART, TYPED_TABLES, traffic_mart
-from vaultmart.operators.joins import join_on
+from vaultmart.lake.tables import LATE_TABLES, TRAFFIC_MART, TYPED_TABLES, traffic_mart
+from vaultmart.operators.joins import MAX_BROADCAST_ROWS, join_on
 from vaultmart.operators.rewrites import partition_values, upsert
+from vaultmart.plans.erased import without_erased
 from vaultmart.plans.loads import Loaded
 from vaultmart.session import checkpointed, side_by_side
 from vaultmart.sources.feeds import TRAFFIC, Feed, Staging
-from vaultmart.sources.tables import YEAR
+from vaultmart.sources.tables import YEAR, Scope, Table
 from vaultmart.sources.warehouse import Warehouse
 
 STATISTICS = ("max", "min", "avg")
 
 
 def reload_touched_years(
-    warehouse: Warehouse,
-    staging: Staging,
-    late: Staging,
-    run_id: str,
-    years: Years = HISTORY_YEARS,
+    warehouse: Warehouse, staging: Staging, late: Staging, delivery: str, years: Years | None = None
 ) -> Loaded:
-    """Reload, from staged and late rows together, only those `years` that gain a row."""
+    """Store late staged rows under the name `delivery`, and reload just the years that gain a row.
+
+    Every later load of a year reads them again. With `years`, others are not reloaded now.
+    Repeating a delivery only resumes it.
+    """
 
     def reload(feed: Feed) -> Loaded:
-        touched = partition_values(feed.typed(late[feed], years), YEAR)
-        enlarged = {feed: staging[feed].unionByName(late[feed])}
-        return run_lake(warehouse, enlarged, *load_dates(touched), run_id=run_id)
+        _keep(warehouse, feed, feed.loadable(late[feed]), delivery)
+        touched = _years_of(warehouse, LATE_TABLES[feed], delivery)
+        dates = load_dates(touched if years is None else touched & set(years))
+        return run_lake(warehouse, {feed: staging[feed]}, *dates, run_id=f"late_{delivery}")
 
     per_feed = side_by_side(warehouse.spark, reload, late)
     return {name: reloaded for loaded in per_feed for name, reloaded in loaded.items()}
 
 
+def append_delivery(warehouse: Warehouse, feed: Feed, typed: DataFrame, delivery: str) -> None:
+    """Add late typed rows to the lake at once, and keep them for later loads of their years.
+
+    They count once however often this is tried, also if their year is reloaded in between.
+    """
+    table, kept = TYPED_TABLES[feed], LATE_TABLES[feed]
+    absorbed = _years_of(warehouse, kept, delivery) - _years_of(warehouse, table, delivery)
+    rows = without_erased(warehouse, typed.where(~F.col(YEAR).isin(*absorbed)))
+    warehouse.append(table, rows.hint("rebalance", YEAR), delivery)
+    _keep(warehouse, feed, typed, delivery)
+
+
 def restate_traffic_mart(warehouse: Warehouse, late: DataFrame, delivery: str) -> DataFrame:
     """Add typed late usage records to the lake and update the mart rows that they belong to.
 
@@ -43,14 +57,18 @@ def restate_traffic_mart(warehouse: Warehouse, late: DataFrame, delivery: str) -
     are stored under the name `delivery`, and a repeated delivery does not add them again.
     """
     keys = ["user_id", YEAR]
-    warehouse.append(TYPED_TABLES[TRAFFIC], late, delivery)
+    append_delivery(warehouse, TRAFFIC, late, delivery)
     late_counts = checkpointed(late.groupBy(*keys).agg(F.count("*").alias("late_rows")))
     touched = partition_values(late_counts, YEAR)
 
-    new = traffic_mart(warehouse.read(TYPED_TABLES[TRAFFIC], touched))
     old = warehouse.read(TRAFFIC_MART, touched).select(
         *keys, F.lit(True).alias("was_stored"), *_statistics_as("old")
     )
+    records = warehouse.read(TYPED_TABLES[TRAFFIC], touched)
+    # Few late subscribers are picked out at the scan. For many, aggregating first shuffles less.
+    if late_counts.count() <= MAX_BROADCAST_ROWS:
+        records = join_on(records, F.broadcast(late_counts), keys, "left_semi")
+    new = traffic_mart(records)
     restated = checkpointed(join_on(join_on(new, late_counts, keys), old, keys, "left"))
     upsert(warehouse, TRAFFIC_MART, restated, keys)
     return restated.select(
@@ -63,5 +81,14 @@ def restate_traffic_mart(warehouse: Warehouse, late: DataFrame, delivery: str) -
     )
 
 
+def _keep(warehouse: Warehouse, feed: Feed, typed: DataFrame, delivery: str) -> None:
+    rows = without_erased(warehouse, typed).hint("rebalance", YEAR)
+    warehouse.append(LATE_TABLES[feed], rows, delivery)
+
+
+def _years_of(warehouse: Warehouse, table: Table, batch: str) -> set[int]:
+    return {int(part.value) for part in warehouse.parts(table, Scope(batches=[batch]))}
+
+
 def _statistics_as(prefix: str) -> list:
     return [F.col(f"{name}_bytes_received").alias(f"{prefix}_{name}") for name in STATISTICS]

@@ -111,7 +111,7 @@ def lake_late_files_reload(spark: SparkSession, data_dir: str) -> DataFrame:
     before = row_counts_now(lake, LAKE_TABLES)
     lines = read_late_lines(spark, data_dir)
     late = {feed: staged_lines(lines, feed) for feed in FEEDS}
-    loaded = reload_touched_years(lake, staging, late, run_id="late_files")
+    loaded = reload_touched_years(lake, staging, late, "late_files", HISTORY_YEARS)
     counts = {"rows_before": before, "rows_after": row_counts(lake, LAKE_TABLES)}
     return compare_counts(_tables_and_years(spark), counts).select("*", _reloaded(loaded))
 
@@ -119,7 +119,7 @@ def lake_late_files_reload(spark: SparkSession, data_dir: str) -> DataFrame:
 def traffic_mart_late_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Correct the stored traffic mart for late records and list the rows that were restated."""
     lake = _loaded_lake(spark, read_staging(spark, data_dir, [TRAFFIC]))
-    late = TRAFFIC.typed(staged_lines(read_late_lines(spark, data_dir), TRAFFIC))
+    late = TRAFFIC.typed(staged_lines(read_late_lines(spark, data_dir), TRAFFIC), HISTORY_YEARS)
     return restate_traffic_mart(lake, late, delivery="late_files")
 
 
@@ -127,7 +127,7 @@ def payment_corrections_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge late corrected and new payment documents into the table of current documents."""
     lake = Warehouse.scratch(spark)
     load_current_documents(lake, read_typed(spark, data_dir, PAYMENT))
-    merge_corrections(lake, read_late_lines(spark, data_dir))
+    merge_corrections(lake, read_late_lines(spark, data_dir), HISTORY_YEARS)
     return lake.read(CURRENT_DOCUMENTS).drop(CURRENT_DOCUMENTS.partition_by)
 
 

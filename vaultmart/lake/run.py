@@ -3,9 +3,11 @@
 from pyspark.sql import DataFrame
 
 from vaultmart.functions.periods import LoadDate, load_years
-from vaultmart.lake.tables import TRAFFIC_MART, TYPED_TABLES, traffic_mart
+from vaultmart.lake.loaded_files import note_loaded_files
+from vaultmart.lake.tables import LATE_TABLES, TRAFFIC_MART, TYPED_TABLES, traffic_mart
+from vaultmart.plans.erased import without_erased
 from vaultmart.plans.journal import SCHEDULED_RUN
-from vaultmart.plans.loads import Load, Loaded, run_stages
+from vaultmart.plans.loads import Load, Loaded, Step, run_stages
 from vaultmart.sources.feeds import TRAFFIC, Feed, Staging
 from vaultmart.sources.warehouse import Warehouse
 
@@ -13,8 +15,18 @@ TRAFFIC_MART_LOAD = Load(TRAFFIC_MART, lambda step: traffic_mart(step.read(TYPED
 
 
 def typed_load(feed: Feed, staged: DataFrame) -> Load:
-    """The load that replaces a year of a feed's typed table. It needs no shuffle."""
-    return Load(TYPED_TABLES[feed], lambda step: feed.typed(staged, step.years))
+    """The load that replaces a year of a feed's typed table, from staging and late deliveries."""
+
+    def fill(step: Step) -> DataFrame:
+        # Usage records are the one feed that a stream also appends from the same files.
+        if feed is TRAFFIC:
+            note_loaded_files(step.warehouse, step.table, staged, step.years)
+        rows = feed.typed(staged, step.years)
+        if step.warehouse.has(LATE_TABLES[feed]):
+            rows = rows.select(*step.table.columns).union(step.read(LATE_TABLES[feed]))
+        return without_erased(step.warehouse, rows)
+
+    return Load(TYPED_TABLES[feed], fill)
 
 
 def run_lake(

@@ -7,6 +7,8 @@ from vaultmart.sources.feeds import FEEDS
 from vaultmart.sources.tables import YEAR, yearly_table
 
 TYPED_TABLES = {feed: yearly_table(f"ods_{feed.name}", feed.typed_columns) for feed in FEEDS}
+# Rows that came by another way than staging, each delivery as a batch. Year loads read them too.
+LATE_TABLES = {feed: yearly_table(f"late_{feed.name}", feed.typed_columns) for feed in FEEDS}
 
 RECEIVED_BYTES_COLUMNS = {
     "max_bytes_received": "int",

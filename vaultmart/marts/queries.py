@@ -67,7 +67,7 @@ def mart_issue_resolution(spark: SparkSession, data_dir: str) -> DataFrame:
 def traffic_mart_local_time(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build the traffic mart on the operator's own calendar, with its historical offsets."""
     traffic = TRAFFIC.typed(read_staged(spark, data_dir, TRAFFIC), years=None)
-    return summaries.local_traffic_mart(traffic, OPERATOR_ZONE)
+    return summaries.local_traffic_mart(traffic, OPERATOR_ZONE, HISTORY_YEARS)
 
 
 def subscriber_year_profile(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -80,7 +80,8 @@ def subscriber_year_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def user_point_in_time(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give each subscriber's phone and latest activity in every feed at each year's end."""
-    return summaries.point_in_time({feed: read_typed(spark, data_dir, feed) for feed in FEEDS})
+    typed = {feed: read_typed(spark, data_dir, feed) for feed in FEEDS}
+    return summaries.point_in_time(typed, HISTORY_YEARS[-1])
 
 
 def _loaded_vault(spark: SparkSession, data_dir: str) -> Warehouse:

@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 from vaultmart.functions.casts import to_label
 from vaultmart.functions.periods import (
-    HISTORY_YEARS,
     SECONDS_PER_DAY,
     Years,
     quotient,
@@ -90,9 +89,7 @@ def issue_resolution(issues: DataFrame) -> DataFrame:
     )
 
 
-def local_traffic_mart(
-    traffic: DataFrame, zone: str, years: Years = HISTORY_YEARS
-) -> DataFrame:
+def local_traffic_mart(traffic: DataFrame, zone: str, years: Years) -> DataFrame:
     """The traffic mart on the calendar of `zone`, from typed records of any UTC year.
 
     `moved_rows` counts the records that the UTC mart has under another year.
@@ -146,7 +143,7 @@ def subscriber_profile(typed: Mapping[Feed, DataFrame]) -> DataFrame:
     )
 
 
-def point_in_time(typed: Mapping[Feed, DataFrame], last_year: int = HISTORY_YEARS[-1]) -> DataFrame:
+def point_in_time(typed: Mapping[Feed, DataFrame], last_year: int) -> DataFrame:
     """Each subscriber's phone and latest activity per feed at the end of every year.
 
     A subscriber appears from their first year to `last_year`. Rows are reduced to one per

@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from vaultmart.functions.casts import is_blank
-from vaultmart.functions.periods import HISTORY_YEARS, Years
+from vaultmart.functions.periods import Years
 from vaultmart.functions.totals import money_total
 from vaultmart.sources.feeds import FEEDS, Feed
 from vaultmart.sources.tables import YEAR, Table
@@ -36,20 +36,20 @@ def cast_profile(feed: Feed, staged: DataFrame) -> DataFrame:
     )
 
 
-def rejection_reason(feed: Feed, text: Column, years: Years = HISTORY_YEARS) -> Column:
-    """Why no load of `years` picks up a row whose time is staged as `text`; null if one does."""
+def rejection_reason(feed: Feed, text: Column, years: Years | None = None) -> Column:
+    """Why no load of `years`, or of any, picks up a row whose time is `text`; null if one does."""
     cast = feed.time_field.cast
     return (
-        F.when(F.year(cast.convert(text)).isin(*years), None)
+        F.when(_lies_in(cast.convert(text), years), None)
         .when(text.isNull() | is_blank(text), "missing")
         .when(cast.can_read(text), "out_of_range")
         .otherwise("unreadable")
     )
 
 
-def rejected_rows(feed: Feed, staged: DataFrame, years: Years = HISTORY_YEARS) -> DataFrame:
+def rejected_rows(feed: Feed, staged: DataFrame, years: Years | None = None) -> DataFrame:
     """Return the staged rows, whole and with their `reason`, that the lake leaves out."""
-    loaded = F.year(feed.time_field.typed()).isin(*years)
+    loaded = _lies_in(feed.time_field.typed(), years)
     left_out = staged.where(~loaded.eqNullSafe(True))
     return left_out.withColumn("reason", rejection_reason(feed, F.col(feed.dated_by), years))
 
@@ -67,3 +67,7 @@ def repeated_rows(typed: DataFrame) -> DataFrame:
         surplus = F.when(F.col("copies") > 1, F.col("amount") * (F.col("copies") - 1))
         measures.append(money_total(surplus).alias("surplus_amount"))
     return distinct.groupBy(YEAR).agg(*measures)
+
+
+def _lies_in(time: Column, years: Years | None) -> Column:
+    return time.isNotNull() if years is None else F.year(time).isin(*years)

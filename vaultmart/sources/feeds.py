@@ -58,7 +58,7 @@ class Feed:
     def time_field(self) -> Field:
         return next(field for field in self.fields if field.name == self.dated_by)
 
-    def typed(self, staged: DataFrame, years: Collection[int] | None = HISTORY_YEARS) -> DataFrame:
+    def typed(self, staged: DataFrame, years: Collection[int] | None = None) -> DataFrame:
         """Type staged rows, add their year and keep those of `years`, or all for None.
 
         Columns beyond the feed's own are passed on.
@@ -68,6 +68,10 @@ class Feed:
         rest = (F.col("_time").alias(f.typed_name) if f is time else f.typed() for f in self.fields)
         return self.dated(staged, years).select(*rest, *others, YEAR)
 
+    def loadable(self, staged: DataFrame, years: Collection[int] | None = None) -> DataFrame:
+        """Like `typed`, but None stands for any year, so rows without a readable time stay out."""
+        return self.typed(staged, years).where(F.col(YEAR).isNotNull())
+
     def dated(self, staged: DataFrame, years: Collection[int] | None) -> DataFrame:
         """Like `typed`, but leave the staged columns alone and add the typed time as `_time`."""
         time = self.time_field
@@ -154,5 +158,5 @@ def read_staging(spark: SparkSession, data_dir: str, feeds: Iterable[Feed] = FEE
 
 
 def read_typed(spark: SparkSession, data_dir: str, feed: Feed) -> DataFrame:
-    """Return the rows that the lake would hold for a feed, straight from staging."""
-    return feed.typed(read_staged(spark, data_dir, feed))
+    """Return a feed's typed rows of the years that the ready-made queries cover."""
+    return feed.typed(read_staged(spark, data_dir, feed), HISTORY_YEARS)

@@ -2,6 +2,7 @@
 
 import re
 from collections.abc import Callable
+from itertools import islice
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
@@ -45,7 +46,7 @@ def replay(job: StreamJob, warehouse: Warehouse, data_dir: str, *tables: Table)
 def _as_several_files(spark: SparkSession, data_dir: str, table: Table) -> Folder:
     """The table's own folder. Only a table that is a single file has to be copied in parts."""
     folder = Folder(spark, input_path(data_dir, table))
-    if len(_data_files(folder)) < 2:
+    if len(_two_data_files(folder)) < 2:
         folder = scratch_folder(spark)
         rows = read_declared(spark, data_dir, table)
         half = (rows.count() + 1) // 2
@@ -53,10 +54,11 @@ def _as_several_files(spark: SparkSession, data_dir: str, table: Table) -> Folde
     return folder
 
 
-def _data_files(folder: Folder) -> list[str]:
-    return [name for name in folder.entries() if not name.startswith(("_", "."))]
+def _two_data_files(folder: Folder) -> list[str]:
+    names = (name for name in folder.some_entries() if not name.startswith(("_", ".")))
+    return list(islice(names, 2))
 
 
 def _one_name(folder: Folder) -> str:
-    """The name of the first file as a pattern, with `?` for what a pattern might misread."""
-    return re.sub(r"[^\w.-]", "?", _data_files(folder)[0])
+    """The name of one file as a pattern, with `?` for what a pattern might misread."""
+    return re.sub(r"[^\w.-]", "?", _two_data_files(folder)[0])

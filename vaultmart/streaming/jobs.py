@@ -20,7 +20,7 @@ class JobTables(NamedTuple):
 
 JOB_TABLES = {
     traffic.ingest_traffic: JobTables([TRAFFIC.staging_table], [TYPED_TABLES[TRAFFIC]]),
-    traffic.maintain_mart: JobTables([TRAFFIC.staging_table]),
+    traffic.maintain_mart: JobTables([TRAFFIC.staging_table], [traffic.LIVE_MART]),
     traffic.maintain_hours: JobTables([TRAFFIC.staging_table], [traffic.USER_HOURS]),
     routing.route_lines: JobTables(
         [LATE_LINES], [*TYPED_TABLES.values(), routing.REJECTED_LINES, routing.ROUTED_LINES]
@@ -29,6 +29,8 @@ JOB_TABLES = {
     payments.feed_vault_keys: JobTables(
         [PAYMENT.staging_table], [target.table for target in (*PAYMENT_LINK.hubs, PAYMENT_LINK)]
     ),
-    payments.maintain_phones: JobTables([PAYMENT.staging_table]),
-    payments.maintain_settlements: JobTables([BILLING.staging_table, PAYMENT.staging_table]),
+    payments.maintain_phones: JobTables([PAYMENT.staging_table], [payments.CURRENT_PHONES]),
+    payments.maintain_settlements: JobTables(
+        [BILLING.staging_table, PAYMENT.staging_table], [payments.SETTLEMENTS]
+    ),
 }

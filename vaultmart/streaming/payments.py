@@ -1,32 +1,33 @@
-"""Jobs on streams of staged payments and charges. Each keeps the rows of its `years`.
+"""Jobs on streams of staged payments and charges. Each keeps every year, or just the given `years`.
 
 None has a watermark, because nothing may be dropped for arriving late. Aggregations hold one
-row of state per row of their table. Where all that was ever seen must be remembered, the
-stored table is the memory, and there is no state at all.
+row of state per row of their table. Where whole payments must be remembered, the stored table
+is the memory, and there is no state at all.
 """
 
-from datetime import UTC, datetime
+from itertools import chain
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from vaultmart.functions.periods import HISTORY_YEARS, Years, year_of_month
+from vaultmart.functions.periods import Years, year_of_month
 from vaultmart.functions.totals import MONEY_TOTAL_TYPE
-from vaultmart.operators.joins import join_on
+from vaultmart.operators.joins import matching
 from vaultmart.reports.identity import phones_seen
 from vaultmart.reports.money import USER_MONTH, period_totals
 from vaultmart.session import cached, side_by_side
 from vaultmart.sources.feeds import BILLING, PAYMENT
-from vaultmart.sources.tables import YEAR, Table, yearly_table
+from vaultmart.sources.tables import BATCH, Table, yearly_table
 from vaultmart.sources.warehouse import Warehouse
-from vaultmart.streaming.sinks import batchwise, seen_before, upserting
-from vaultmart.vault.keys import new_keys
-from vaultmart.vault.model import LOAD_DATE, Hub, Link
-from vaultmart.vault.payments import PAYMENT_VAULT, cleaned_payments
+from vaultmart.streaming.sinks import DAY, append_unseen, batchwise, upserting
+from vaultmart.vault.model import LOAD_DATE, RECORD_SOURCE, Hub, Link
+from vaultmart.vault.payments import PAYMENT_LINK, PAYMENT_VAULT, cleaned_payments
 from vaultmart.vault.strict import dated_payments
 
-DISTINCT_PAYMENTS = yearly_table("ods_payment_distinct", PAYMENT.typed_columns)
+VAULT_STREAM = "vault_keys"
+
+DISTINCT_PAYMENTS = yearly_table("ods_payment_distinct", {**PAYMENT.typed_columns, DAY: "date"})
 
 CURRENT_PHONES = Table(
     "dm_current_phone",
@@ -35,9 +36,8 @@ CURRENT_PHONES = Table(
         "phone": "string",
         "first_pay_date": "timestamp_ntz",
         "last_pay_date": "timestamp_ntz",
-        "user_bucket": "int",
     },
-    partition_by="user_bucket",
+    key=("user_id",),
 )
 
 SETTLEMENTS = Table(
@@ -53,69 +53,81 @@ SETTLEMENTS = Table(
         "billing_year": "int",
     },
     partition_by="billing_year",
+    key=USER_MONTH,
 )
 
 
 def pass_on_once(
-    warehouse: Warehouse, staged: DataFrame, years: Years = HISTORY_YEARS
+    warehouse: Warehouse, staged: DataFrame, years: Years | None = None
 ) -> DataStreamWriter:
-    """Append each typed payment when it is first seen. A repeat can only lie in the same year."""
-    columns = list(DISTINCT_PAYMENTS.columns)
+    """Append each typed payment when it is first seen. A repeat can only lie on the same day."""
 
     def write(rows: DataFrame, batch: str) -> None:
-        with cached(rows.distinct()) as arrived:
-            seen = seen_before(warehouse, DISTINCT_PAYMENTS, arrived, columns, batch)
-            new = join_on(arrived, seen, columns, "left_anti")
-            warehouse.append(DISTINCT_PAYMENTS, new.hint("rebalance", YEAR), batch)
+        with cached(rows.distinct().withColumn(DAY, F.col("pay_date").cast("date"))) as arrived:
+            append_unseen(warehouse, DISTINCT_PAYMENTS, arrived, batch)
 
-    return batchwise(PAYMENT.typed(staged, years), warehouse, DISTINCT_PAYMENTS.name, write)
+    return batchwise(PAYMENT.loadable(staged, years), warehouse, DISTINCT_PAYMENTS.name, write)
 
 
 def feed_vault_keys(
     warehouse: Warehouse, staged: DataFrame, years: Years | None = None
 ) -> DataStreamWriter:
-    """Append unseen keys to the payment vault's hubs and then its link, dated by their batch."""
+    """Append unseen keys to the payment vault's hubs and then its link, dated by their batch.
 
-    def write(rows: DataFrame, batch: str) -> None:
-        now = F.lit(datetime.now(UTC).replace(tzinfo=None).isoformat()).cast("timestamp_ntz")
+    The stream's state knows the keys that it has appended, so a batch searches only the rows that
+    others, such as yearly runs, have stored.
+    """
+    hubs, link = PAYMENT_LINK.hubs, PAYMENT_LINK
 
+    def write(rows: DataFrame, batch: str) -> None:
         def append_keys(target: Hub | Link) -> None:
-            seen = seen_before(warehouse, target.table, arrived, [target.hash_key], batch)
-            warehouse.append(target.table, new_keys(target, arrived, seen), batch)
-
-        keys = rows.select(*PAYMENT_VAULT.key_columns).distinct().withColumn(LOAD_DATE, now)
-        with cached(keys) as arrived:
+            is_link = F.col(link.hash_key).isNotNull()
+            own = arrived.where(F.col(target.hash_key).isNotNull() & (is_link == (target is link)))
+            stored = warehouse.read_batches(target.table)
+            of_others = stored.where(~F.col(BATCH).startswith(f"{VAULT_STREAM}_"))
+            seen = matching(of_others.select(target.hash_key), own, [target.hash_key])
+            new = own.join(seen, target.hash_key, "left_anti")
+            if target is not link:
+                new = new.withColumn(target.business_key, F.col(target.column))
+            warehouse.append(target.table, new.hint("rebalance"), batch)
+
+        with cached(rows.withColumn(RECORD_SOURCE, F.lit(PAYMENT_VAULT.record_source))) as arrived:
             if arrived.count():
-                side_by_side(warehouse.spark, append_keys, PAYMENT_VAULT.hubs)
-                side_by_side(warehouse.spark, append_keys, PAYMENT_VAULT.links)
-
-    payments = cleaned_payments(dated_payments(staged, years))
-    return batchwise(PAYMENT_VAULT.hashed(payments), warehouse, "vault_keys", write)
+                side_by_side(warehouse.spark, append_keys, hubs)
+                append_keys(link)
+
+    hashed = PAYMENT_VAULT.hashed(cleaned_payments(dated_payments(staged, years)))
+    batch_time = F.convert_timezone(None, F.lit("UTC"), F.current_timestamp().cast("timestamp_ntz"))
+    members = [[hub.hash_key, hub.column] for hub in hubs]
+    members.append([link.hash_key, *(hub.hash_key for hub in hubs)])
+    first_seen = (
+        hashed.withColumn(LOAD_DATE, batch_time)
+        .groupingSets(members, *dict.fromkeys(chain(*members)))
+        .agg(F.min(LOAD_DATE).alias(LOAD_DATE), F.max(LOAD_DATE).alias("last_seen"))
+        .where(F.col(LOAD_DATE) == F.col("last_seen"))
+    )
+    return batchwise(first_seen, warehouse, VAULT_STREAM, write).outputMode("update")
 
 
 def maintain_phones(
-    warehouse: Warehouse, staged: DataFrame, years: Years = HISTORY_YEARS, buckets: int = 8
+    warehouse: Warehouse, staged: DataFrame, years: Years | None = None
 ) -> DataStreamWriter:
-    """Keep each subscriber's current phone, by payment date and not by order of arrival.
-
-    Subscribers are stored in `buckets` partitions; the number must stay the same for a table.
-    """
+    """Keep each subscriber's current phone, by payment date and not by order of arrival."""
     latest = F.max(F.struct("pay_date", "phone"))
     phones = (
-        phones_seen(PAYMENT.typed(staged, years))
+        phones_seen(PAYMENT.loadable(staged, years))
         .groupBy("user_id")
         .agg(
             latest["phone"].alias("phone"),
             F.min("pay_date").alias("first_pay_date"),
             latest["pay_date"].alias("last_pay_date"),
         )
-        .withColumn("user_bucket", F.pmod(F.hash("user_id"), F.lit(buckets)))
     )
-    return upserting(phones, warehouse, CURRENT_PHONES, ["user_id"])
+    return upserting(phones, warehouse, CURRENT_PHONES)
 
 
 def maintain_settlements(
-    warehouse: Warehouse, charges: DataFrame, payments: DataFrame, years: Years = HISTORY_YEARS
+    warehouse: Warehouse, charges: DataFrame, payments: DataFrame, years: Years | None = None
 ) -> DataStreamWriter:
     """Keep the settlement state of each subscriber and month, whichever side comes first."""
     status = (
@@ -124,8 +136,8 @@ def maintain_settlements(
         .when(F.col("payment_count") == 0, "unpaid")
         .otherwise("short")
     )
-    totals = period_totals(BILLING.typed(charges, years), PAYMENT.typed(payments, years))
+    totals = period_totals(BILLING.loadable(charges, years), PAYMENT.loadable(payments, years))
     periods = totals.withColumns(
         {"status": status, "billing_year": year_of_month(F.col("billing_period"))}
     )
-    return upserting(periods, warehouse, SETTLEMENTS, USER_MONTH)
+    return upserting(periods, warehouse, SETTLEMENTS)

@@ -1,8 +1,11 @@
 """Streaming jobs, each replayed over a folder of feeds with a stop and a restart on the way."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from vaultmart.functions.periods import HISTORY_YEARS, Years
 from vaultmart.functions.totals import total
 from vaultmart.lake.tables import TYPED_TABLES
 from vaultmart.operators.rewrites import compact
@@ -12,6 +15,7 @@ from vaultmart.sources.warehouse import Warehouse
 from vaultmart.streaming import payments, routing, traffic
 from vaultmart.streaming.arrivals import StreamJob, replay
 from vaultmart.streaming.jobs import JOB_TABLES
+from vaultmart.streaming.sinks import DAY
 from vaultmart.vault.keys import with_business_keys
 from vaultmart.vault.model import LOAD_DATE
 from vaultmart.vault.payments import LINK_COLUMNS, PAYMENT_LINK
@@ -53,12 +57,13 @@ def stream_feed_files_route(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_payment_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pass each payment of a stream on exactly once, however late its repeats arrive."""
-    return _replayed(spark, data_dir, payments.pass_on_once).read(payments.DISTINCT_PAYMENTS)
+    warehouse = _replayed(spark, data_dir, payments.pass_on_once)
+    return warehouse.read(payments.DISTINCT_PAYMENTS).drop(DAY)
 
 
 def stream_vault_link(spark: SparkSession, data_dir: str) -> DataFrame:
     """Feed the hubs and the payment link from a stream, and spell out the link."""
-    warehouse = _replayed(spark, data_dir, payments.feed_vault_keys)
+    warehouse = _replayed(spark, data_dir, payments.feed_vault_keys, years=None)
     link = with_business_keys(warehouse, warehouse.read(PAYMENT_LINK.table), PAYMENT_LINK.hubs)
     return link.select(PAYMENT_LINK.hash_key, *LINK_COLUMNS, LOAD_DATE)
 
@@ -73,9 +78,11 @@ def stream_period_settlement(spark: SparkSession, data_dir: str) -> DataFrame:
     return _data_of(_replayed(spark, data_dir, payments.maintain_settlements), payments.SETTLEMENTS)
 
 
-def _replayed(spark: SparkSession, data_dir: str, job: StreamJob) -> Warehouse:
+def _replayed(
+    spark: SparkSession, data_dir: str, job: StreamJob, years: Years | None = HISTORY_YEARS
+) -> Warehouse:
     warehouse = Warehouse.scratch(spark)
-    replay(job, warehouse, data_dir, *JOB_TABLES[job].inputs)
+    replay(partial(job, years=years), warehouse, data_dir, *JOB_TABLES[job].inputs)
     return warehouse
 
 

@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from vaultmart.functions.evaluation import computed_once
-from vaultmart.functions.periods import HISTORY_YEARS, Years
-from vaultmart.lake.tables import TYPED_TABLES
+from vaultmart.functions.periods import Years
+from vaultmart.lake.late import append_delivery
 from vaultmart.quality.staging import rejection_reason
 from vaultmart.session import cached, side_by_side
 from vaultmart.sources.delimited import LATE_LINES, staged_lines, staged_time
@@ -25,23 +25,26 @@ ROUTED_LINES = Table(
 
 
 def route_lines(
-    warehouse: Warehouse, lines: DataFrame, years: Years = HISTORY_YEARS
+    warehouse: Warehouse, lines: DataFrame, years: Years | None = None
 ) -> DataStreamWriter:
-    """Append the readable lines of `years` to their typed tables, and quarantine the rest."""
+    """Add the readable lines of any year, or of `years`, to the lake, and quarantine the rest."""
 
     def write(rows: DataFrame, batch: str) -> None:
+        def store(target: Feed | Table) -> None:
+            if isinstance(target, Feed):
+                typed = target.loadable(staged_lines(arrived, target), years)
+                append_delivery(warehouse, target, typed, batch)
+            else:
+                warehouse.append(target, accounts[target], batch)
+
         with cached(rows) as arrived:
-            outputs = {
-                table: feed.typed(staged_lines(arrived, feed), years)
-                for feed, table in TYPED_TABLES.items()
-            }
             outcomes = _with_outcomes(arrived, years)
-            outputs[REJECTED_LINES] = outcomes.where(F.col("reason").isNotNull())
             per_file = outcomes.groupBy("feed", "file_name", YEAR)
-            outputs[ROUTED_LINES] = per_file.agg(F.count("*").alias("lines"))
-            side_by_side(
-                warehouse.spark, lambda to: warehouse.append(to, outputs[to], batch), outputs
-            )
+            accounts = {
+                REJECTED_LINES: outcomes.where(F.col("reason").isNotNull()),
+                ROUTED_LINES: per_file.agg(F.count("*").alias("lines")),
+            }
+            side_by_side(warehouse.spark, store, [*FEEDS, *accounts])
 
     return batchwise(lines, warehouse, "feed_lines", write)
 
@@ -59,7 +62,7 @@ def file_accounts(warehouse: Warehouse) -> DataFrame:
     )
 
 
-def _with_outcomes(lines: DataFrame, years: Years) -> DataFrame:
+def _with_outcomes(lines: DataFrame, years: Years | None) -> DataFrame:
     """Give every line either the `reason` for rejecting it or the year that it is loaded into."""
     text = F.col("raw_time")
     reason = _by_feed(lambda feed: rejection_reason(feed, text, years), unknown="unknown_feed")

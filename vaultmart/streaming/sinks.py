@@ -4,17 +4,19 @@ After a stop Spark repeats the last batch, with the same rows under the same num
 sinks make that harmless: an append overwrites its own batch, and an upsert stores whole values.
 """
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from vaultmart.operators.joins import matching
-from vaultmart.operators.rewrites import partition_values, upsert
+from vaultmart.operators.joins import join_on, matching
+from vaultmart.operators.rewrites import append_version, partition_values
 from vaultmart.sources.tables import BATCH, Table
 from vaultmart.sources.warehouse import Warehouse
 
+DAY = "event_day"
+
 
 def batchwise(
     stream: DataFrame, warehouse: Warehouse, name: str, write: Callable[[DataFrame, str], None]
@@ -28,25 +30,28 @@ def batchwise(
     return writer.foreachBatch(lambda rows, number: write(rows, f"{name}_{number}"))
 
 
-def upserting(
-    aggregates: DataFrame, warehouse: Warehouse, table: Table, keys: Sequence[str]
-) -> DataStreamWriter:
+def upserting(aggregates: DataFrame, warehouse: Warehouse, table: Table) -> DataStreamWriter:
     """Keep `table` equal to a streaming aggregation by storing the groups that a batch changes."""
 
     def write(changed: DataFrame, batch: str) -> None:
-        # Spark 4.1 cannot cache a batch that comes from a sort-based aggregation as it is.
-        upsert(warehouse, table, changed.sortWithinPartitions(*keys), keys)
+        append_version(warehouse, table, changed)
 
     return batchwise(aggregates, warehouse, table.name, write).outputMode("update")
 
 
-def seen_before(
-    warehouse: Warehouse, table: Table, arrived: DataFrame, keys: Sequence[str], batch: str
-) -> DataFrame:
-    """Return those `keys` of a cached batch that any other batch has appended to `table`.
+def append_unseen(warehouse: Warehouse, table: Table, arrived: DataFrame, batch: str) -> None:
+    """Append those distinct rows of a cached batch that no other batch has appended to `table`.
 
-    Only the partitions that the batch falls into are searched.
+    Rows are written together by their `DAY`, so that a later search can skip the other days' files.
     """
-    values = partition_values(arrived, table.partition_by) if table.partition_by else None
-    earlier = warehouse.read_batches(table, values).where(F.col(BATCH) != batch)
-    return matching(earlier.select(*keys), arrived, keys)
+    columns = list(table.columns)
+    earlier = stored_on_days_of(warehouse, table, arrived).where(F.col(BATCH) != batch)
+    new = join_on(arrived, matching(earlier, arrived, columns), columns, "left_anti")
+    warehouse.append(table, new.hint("rebalance", DAY), batch)
+
+
+def stored_on_days_of(warehouse: Warehouse, table: Table, arrived: DataFrame) -> DataFrame:
+    """Read just the days of a yearly table that `arrived` has rows of."""
+    days = partition_values(arrived, DAY)
+    listed = ", ".join(f"DATE '{day}'" for day in days) or "NULL"
+    return warehouse.read_batches(table, {day.year for day in days}).where(f"{DAY} IN ({listed})")

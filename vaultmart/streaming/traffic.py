@@ -1,4 +1,4 @@
-"""Jobs on a stream of staged usage records. Each keeps the records of its `years`.
+"""Jobs on a stream of staged usage records. Each keeps every year, or just the given `years`.
 
 None has a watermark: records come late by up to years, and every one must count.
 """
@@ -7,21 +7,25 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from vaultmart.functions.periods import HISTORY_YEARS, Years, hour_start
+from vaultmart.functions.periods import Years, hour_start
 from vaultmart.functions.totals import total
+from vaultmart.lake.loaded_files import not_yet_loaded
 from vaultmart.lake.tables import RECEIVED_BYTES_COLUMNS, TYPED_TABLES, received_bytes
-from vaultmart.operators.joins import join_on, union_all
+from vaultmart.operators.joins import union_all
 from vaultmart.operators.rewrites import partition_values
+from vaultmart.plans.erased import without_erased
 from vaultmart.session import cached
 from vaultmart.sources.feeds import TRAFFIC
+from vaultmart.sources.files import with_source_file
 from vaultmart.sources.tables import BATCH, YEAR, Table, yearly_table
 from vaultmart.sources.warehouse import Warehouse
-from vaultmart.streaming.sinks import batchwise, seen_before, upserting
+from vaultmart.streaming.sinks import DAY, append_unseen, batchwise, upserting
 
 LIVE_MART = Table(
     "dm_traffic_live",
     {"user_id": "bigint", "event_year": "int", "record_count": "bigint", **RECEIVED_BYTES_COLUMNS},
     partition_by="event_year",
+    key=("user_id", "event_year"),
 )
 
 HOUR_MEASURES = ("record_count", "user_count", "bytes_sent", "bytes_received")
@@ -32,38 +36,42 @@ HOURS = yearly_table(
 )
 # Who has been counted in which hour so far.
 USER_HOURS = yearly_table(
-    "dm_traffic_user_hour", {"hour_start": "timestamp_ntz", "user_id": "bigint"}
+    "dm_traffic_user_hour", {"hour_start": "timestamp_ntz", "user_id": "bigint", DAY: "date"}
 )
 
 
 def ingest_traffic(
-    warehouse: Warehouse, staged: DataFrame, years: Years = HISTORY_YEARS
+    warehouse: Warehouse, staged: DataFrame, years: Years | None = None
 ) -> DataStreamWriter:
     """Type arriving records and append them to their years of the lake's traffic table.
 
     A later yearly run replaces the streamed batches of its year, which also compacts them.
+    Records that a yearly run has loaded from the same file are not appended again.
     """
+    table = TYPED_TABLES[TRAFFIC]
 
     def write(rows: DataFrame, batch: str) -> None:
-        warehouse.append(TYPED_TABLES[TRAFFIC], rows, batch)
+        rows = not_yet_loaded(warehouse, table, rows)
+        warehouse.append(table, without_erased(warehouse, rows), batch)
 
-    return batchwise(TRAFFIC.typed(staged, years), warehouse, "traffic_ingest", write)
+    records = TRAFFIC.loadable(with_source_file(staged), years)
+    return batchwise(records, warehouse, "traffic_ingest", write)
 
 
 def maintain_mart(
-    warehouse: Warehouse, staged: DataFrame, years: Years = HISTORY_YEARS
+    warehouse: Warehouse, staged: DataFrame, years: Years | None = None
 ) -> DataStreamWriter:
     """Keep the yearly traffic mart current. The state is one small row per mart row."""
     mart = (
-        TRAFFIC.typed(staged, years)
+        TRAFFIC.loadable(staged, years)
         .groupBy("user_id", F.col(YEAR).alias("event_year"))
         .agg(F.count("*").alias("record_count"), *received_bytes())
     )
-    return upserting(mart, warehouse, LIVE_MART, ["user_id", "event_year"])
+    return upserting(mart, warehouse, LIVE_MART)
 
 
 def maintain_hours(
-    warehouse: Warehouse, staged: DataFrame, years: Years = HISTORY_YEARS
+    warehouse: Warehouse, staged: DataFrame, years: Years | None = None
 ) -> DataStreamWriter:
     """Keep the load of every hour of event time current, with exact subscriber counts.
 
@@ -71,20 +79,18 @@ def maintain_hours(
     A batch adds its records, and the subscribers that are new to their hour, to the stored sums.
     These name the last batch that went into them, so that a repeated batch is not added twice.
     """
-    keys = list(USER_HOURS.columns)
 
     def add(arrived: DataFrame, stored: DataFrame, batch: str) -> None:
-        seen = seen_before(warehouse, USER_HOURS, arrived, keys, batch)
-        newcomers = join_on(arrived.dropna(subset="user_id"), seen, keys, "left_anti")
-        warehouse.append(USER_HOURS, newcomers.hint("rebalance", YEAR), batch)
+        append_unseen(warehouse, USER_HOURS, arrived.dropna(subset="user_id"), batch)
         counted = warehouse.read_batches(USER_HOURS).where(F.col(BATCH) == batch)
         terms = union_all([stored, arrived, counted.withColumn("user_count", F.lit(1))])
         hours = terms.groupBy(YEAR, "hour_start").agg(*_sums(*HOUR_MEASURES))
         warehouse.rewrite(HOURS, hours.withColumn(LAST_BATCH, F.lit(batch)))
 
     def write(rows: DataFrame, batch: str) -> None:
-        hourly = rows.withColumn("hour_start", hour_start(F.col("event_ts")))
-        per_user = hourly.groupBy(*keys).agg(
+        time = F.col("event_ts")
+        hourly = rows.withColumns({"hour_start": hour_start(time), DAY: time.cast("date")})
+        per_user = hourly.groupBy(*USER_HOURS.columns).agg(
             F.count("*").alias("record_count"), *_sums("bytes_sent", "bytes_received")
         )
         with cached(per_user) as arrived:
@@ -92,7 +98,7 @@ def maintain_hours(
             if stored.where(F.col(LAST_BATCH) == batch).isEmpty():
                 add(arrived, stored, batch)
 
-    return batchwise(TRAFFIC.typed(staged, years), warehouse, HOURS.name, write)
+    return batchwise(TRAFFIC.loadable(staged, years), warehouse, HOURS.name, write)
 
 
 def _sums(*names: str) -> list[Column]:
