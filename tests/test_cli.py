@@ -55,7 +55,7 @@ def test_feeds_may_be_delimited_text(run, warehouse, tmp_path):
 def test_a_stream_takes_in_what_has_arrived(run, warehouse, tmp_path):
     record = {"event_millis": "1800000000000"}
     write_table(tmp_path / "stg_traffic.parquet", TRAFFIC.staging_table, [record], name="monday")
-    run("stream", "--feeds", tmp_path, "--years", 2012, 2030, "--compact", "ingest_traffic")
+    run("stream", "--feeds", tmp_path, "--compact", "ingest_traffic")
     stored = warehouse.read_batches(TYPED_TABLES[TRAFFIC])
     assert rows_of(stored, YEAR, BATCH) == [(2027, BASE_BATCH)]
 

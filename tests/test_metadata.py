@@ -14,6 +14,7 @@ from tests.support import (
     duckdb_result,
     frame,
     rows_of,
+    staged,
 )
 from vaultmart.functions.periods import HISTORY_YEARS, load_dates
 from vaultmart.lake.expected_sql import late
@@ -23,6 +24,7 @@ from vaultmart.metadata import expected_sql, queries
 from vaultmart.metadata.run import WAREHOUSE_TABLES, run_warehouse, years_completed
 from vaultmart.metadata.specs import (
     LAYER_TABLE,
+    LAYERS,
     SPEC_TABLE,
     UNDATED_LAYERS,
     FaultySpec,
@@ -32,10 +34,13 @@ from vaultmart.metadata.specs import (
     read_specs,
 )
 from vaultmart.metadata.stored_sql import run_stored_statements
+from vaultmart.metadata.undo import Undo
 from vaultmart.plans.counts import row_counts
 from vaultmart.session import side_by_side
 from vaultmart.sources.feeds import PAYMENT, read_staged
+from vaultmart.sources.folders import Folder
 from vaultmart.vault.expected_sql import DOCUMENT, HUBS, LINK, cleaned
+from vaultmart.vault.strict import REFUSED_PAYMENTS
 
 
 class PlainWarehouse:
@@ -158,30 +163,42 @@ def test_a_resumed_run_ends_like_an_uninterrupted_one(spark, data_dirs):
 )
 def test_order_and_deletes_come_from_the_specifications(spark, warehouse, dirty_dir, changes):
     specs, model = changed_specs(spark, **changes), PlainWarehouse()
-    staged = read_staged(spark, dirty_dir, PAYMENT)
+    payments = read_staged(spark, dirty_dir, PAYMENT)
     for run_id, years in {"scheduled": [2019, 2020], "again": [2020]}.items():
-        run_warehouse(warehouse, specs, staged, *load_dates(years), run_id=run_id)
+        run_warehouse(warehouse, specs, payments, *load_dates(years), run_id=run_id)
         model.run(in_run_order(specs), payments_in(dirty_dir), years)
         assert stored_sizes(warehouse) == model.sizes()
 
 
+def test_a_rebuilt_dimension_keeps_every_members_id(spark, warehouse):
+    specs = changed_specs(spark, dm_dim_user={"tbl_del_query": "delete"})
+    # Users 23 and 147 draw their ids from the same sequence.
+    paid = [(2019, 5, 1), (2020, 147, 500), (2019, 23, 7)]
+    rows = [{"pay_date": f"{y}-05-01", "user_id": user, "amount": str(n)} for y, user, n in paid]
+    run_warehouse(warehouse, specs, staged(spark, PAYMENT, *rows[:2]), "2019-01-01", "2020-01-01")
+    enlarged = staged(spark, PAYMENT, *rows, {"pay_date": "soon"})
+    run_warehouse(warehouse, specs, enlarged, "2019-01-01", run_id="again")
+    assert rows_of(readable_facts(warehouse), "period_year", "user_id", "total_amount") == sorted(paid)
+    assert rows_of(warehouse.read(REFUSED_PAYMENTS), "pay_date") == [("soon",)]
+
+
 @pytest.mark.parametrize("fault", [{"tbl_fill_query": None}, {"tbl_name": "no such table"}])
 def test_a_faulty_specification_ends_all_work(spark, warehouse, dirty_dir, fault):
     specs = changed_specs(spark, dds_hub_billing=fault)
-    staged = read_staged(spark, dirty_dir, PAYMENT)
+    payments = read_staged(spark, dirty_dir, PAYMENT)
     with pytest.raises(FaultySpec, match="spec 40 "):
-        run_warehouse(warehouse, specs, staged, *load_dates(HISTORY_YEARS))
+        run_warehouse(warehouse, specs, payments, *load_dates(HISTORY_YEARS))
     done = [years_completed(warehouse, spec) for spec in in_run_order(specs)]
     assert done == [{2012}] * 3 + [set()] * 12
     assert set(stored_sizes(warehouse)) == {"ods_payment", "ods_payment_hashed", "dds_hub_user"}
 
 
 def test_a_failed_fill_names_its_statement_and_can_be_resumed(spark, warehouse, dirty_dir):
-    specs, staged = changed_specs(spark), read_staged(spark, dirty_dir, PAYMENT)
-    unreadable = staged.where("assert_true(user_id != 7) IS NULL")
+    specs, payments = changed_specs(spark), read_staged(spark, dirty_dir, PAYMENT)
+    unreadable = payments.where("assert_true(user_id != 7) IS NULL")
     with pytest.raises(SpecError, match=r"spec 10 \(ods_payment, .*insert into"):
         run_warehouse(warehouse, specs, unreadable, *load_dates(HISTORY_YEARS))
-    run_warehouse(warehouse, specs, staged, *load_dates(HISTORY_YEARS))
+    run_warehouse(warehouse, specs, payments, *load_dates(HISTORY_YEARS))
     assert_matches_sql(readable_facts(warehouse), dirty_dir, PAYMENT_FACTS)
 
 
@@ -201,7 +218,7 @@ def run_statements(warehouse, *statements: tuple[str | None, str | None], layer=
     type_id = next(number for number, name in LAYER_ROWS if name == layer)
     rows = [(at, "visits", type_id, fill, delete) for at, (delete, fill) in enumerate(statements)]
     specs = specs_of(warehouse.spark, reversed(rows))
-    run_stored_statements(specs, warehouse.schema, layer, "2020-01-01T00:00:00+03:00")
+    run_stored_statements(warehouse, specs, "2020-01-01T00:00:00+03:00")
 
 
 def test_stored_statements_run_in_order_with_schema_and_date(warehouse, visits):
@@ -232,3 +249,54 @@ def test_a_faulty_stored_fill_deletes_nothing(warehouse, visits, fill):
     with pytest.raises(FaultySpec):
         run_statements(warehouse, ("delete from {0}.visits", fill), layer="hub")
     assert len(visits()) == 4
+
+
+@pytest.mark.parametrize(
+    ("delete", "left"),
+    [
+        ("TRUNCATE TABLE {0}.visits", [9]),
+        ("-- old rows\n/* all */ delete from {0}.visits AS v where v.n < 3 -- of them", [3, 4, 9]),
+    ],
+)
+def test_other_forms_of_delete(warehouse, visits, delete, left):
+    run_statements(warehouse, (delete, "insert into {0}.visits select 9, null"))
+    assert sorted(visits()) == left
+
+
+def test_all_layers_run_in_their_order_and_only_once(spark, warehouse, visits):
+    fill = "insert into {0}.visits select 10 * max(n) + %d, null from {0}.visits"
+    specs = specs_of(spark, [(9 - at, "visits", at, fill % at, None) for at in range(len(LAYERS))])
+    assert len(run_stored_statements(warehouse, specs, "2020-01-01")) == 7
+    assert run_stored_statements(warehouse, specs, "2020-01-01") == []
+    assert max(visits()) == 40123456
+
+
+class Death(BaseException):
+    """The end of the application, which no handler of errors gets to see."""
+
+
+@pytest.mark.parametrize("moment", ["during the delete", "before the fill", "after the fill"])
+def test_a_restart_loses_and_doubles_nothing(spark, warehouse, visits, monkeypatch, moment):
+    table = f"{warehouse.schema}.visits"
+    step = "delete from {0}.visits where n = 2", "insert into {0}.visits values (5, null)"
+    overwrite, mark = Undo._overwrite, Folder.mark
+
+    def overwrite_and_die(undo, copy) -> None:
+        overwrite(undo, copy)
+        if moment == "during the delete":
+            overwrite(undo, copy.withColumn("_stays", copy["n"].isNull()))
+        if moment != "after the fill":
+            raise Death
+
+    def die_at_the_journal(folder, name) -> None:
+        if "_journal" in folder.path:
+            raise Death
+        mark(folder, name)
+
+    with monkeypatch.context() as patch, pytest.raises(Death):
+        patch.setattr(Undo, "_overwrite", overwrite_and_die)
+        patch.setattr(Folder, "mark", die_at_the_journal)
+        run_statements(warehouse, step)
+    for _ in range(2):
+        run_statements(warehouse, step)
+        assert rows_of(spark.table(table), "n") == [(1,), (3,), (4,), (5,)]

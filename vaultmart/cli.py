@@ -10,12 +10,12 @@ from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
-from vaultmart.functions.periods import HISTORY_YEARS, wall_clock
+from vaultmart.functions.periods import wall_clock
 from vaultmart.lake.late import reload_touched_years
 from vaultmart.lake.run import run_lake
 from vaultmart.marts.star import run_star
 from vaultmart.metadata.run import run_warehouse
-from vaultmart.metadata.specs import read_specs
+from vaultmart.metadata.specs import LAYERS, read_specs
 from vaultmart.metadata.stored_sql import run_stored_statements
 from vaultmart.operators.rewrites import compact
 from vaultmart.plans.journal import SCHEDULED_RUN
@@ -53,7 +53,7 @@ def lake(spark: SparkSession, args: Namespace) -> None:
 
 
 def late_files(spark: SparkSession, args: Namespace) -> None:
-    """Reload the lake's years that late text files add rows to."""
+    """Store late text files, and reload the lake's years that they add rows to."""
     late = read_delivered_feeds(Folder(spark, args.late))
     staging = _staging(spark, args, *late)
     reload_touched_years(_warehouse(spark, args), staging, late, args.run_id, _years(args))
@@ -83,16 +83,18 @@ def by_metadata(spark: SparkSession, args: Namespace) -> None:
 
 
 def stored_sql(spark: SparkSession, args: Namespace) -> None:
-    """Execute the statements that the load specifications hold for one layer."""
-    for load_date in sorted(args.dates):
-        run_stored_statements(read_specs(spark, args.feeds), args.schema, args.layer, load_date)
+    """Execute the statements that the load specifications hold, layer by layer."""
+    warehouse, specs = _warehouse(spark, args), read_specs(spark, args.feeds)
+    layers = args.layer or LAYERS
+    run_stored_statements(warehouse, specs, *args.dates, layers=layers, run_id=args.run_id)
 
 
 def database_vault(spark: SparkSession, args: Namespace) -> None:
     """Load years of a vault that a relational database holds, together with its staging."""
     properties = json.loads(args.properties.read_text()) if args.properties else {}
+    database = Database(spark, args.url, properties, text_type=args.text_type)
     for load_date in sorted(args.dates):
-        run_vault_in_database(Database(spark, args.url, properties), load_date, args.run_id)
+        run_vault_in_database(database, load_date, args.run_id)
 
 
 def stream(spark: SparkSession, args: Namespace) -> None:
@@ -131,15 +133,15 @@ def build_parser() -> ArgumentParser:
         "--years": {
             "nargs": 2,
             "type": int,
-            "default": (HISTORY_YEARS[0], HISTORY_YEARS[-1]),
             "metavar": ("FIRST", "LAST"),
-            "help": "rows of other years are left out",
+            "help": "leave out the rows of other years; by default every year is kept",
         },
         "--late": {"required": True, "help": "folder with a feed=<name> folder of text per feed"},
         "--strict": {"action": "store_true", "help": "fail on malformed payment dates"},
-        "--layer": {"required": True, "help": "the layer's name in f_meta_type"},
+        "--layer": {"action": "append", "help": "run only this layer; may be repeated"},
         "--url": {"required": True, "help": "JDBC URL of the database"},
         "--properties": {"type": Path, "help": "JSON file of JDBC properties, such as the login"},
+        "--text-type": {"help": "SQL type for text; by default the dialect's unbounded one"},
         "--compact": {"action": "store_true", "help": "once caught up, merge the small batches"},
         "--every": {"help": "once caught up, keep running at an interval such as '5 minutes'"},
         "--output": {"help": "a new folder for the result as Parquet"},
@@ -156,8 +158,8 @@ def build_parser() -> ArgumentParser:
         traffic_vault: [*source, *target, "--run-id", "dates"],
         star: [*target, "--run-id", "dates"],
         by_metadata: [*source, *target, "--run-id", "dates"],
-        stored_sql: ["--feeds", "--schema", "--layer", "dates"],
-        database_vault: ["--url", "--properties", "--run-id", "dates"],
+        stored_sql: ["--feeds", *target, "--layer", "--run-id", "dates"],
+        database_vault: ["--url", "--properties", "--text-type", "--run-id", "dates"],
         stream: ["--feeds", *target, "--years", "--compact", "--every", "job"],
         query: ["--feeds", "--output", "name"],
     }
@@ -191,6 +193,5 @@ def _warehouse(spark: SparkSession, args: Namespace) -> Warehouse:
     return Warehouse(spark, args.schema, args.location)
 
 
-def _years(args: Namespace) -> range:
-    first, last = args.years
-    return range(first, last + 1)
+def _years(args: Namespace) -> range | None:
+    return range(args.years[0], args.years[1] + 1) if args.years else None

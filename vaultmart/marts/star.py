@@ -1,5 +1,6 @@
 """The payment star schema: mart staging from the vault, four dimensions, and the facts."""
 
+import uuid
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -7,11 +8,11 @@ from pyspark.sql import functions as F
 
 from vaultmart.functions.periods import LoadDate, load_years
 from vaultmart.functions.totals import MONEY_TOTAL_TYPE, money_sum
-from vaultmart.operators.joins import join_on
+from vaultmart.operators.joins import join_on, union_all
 from vaultmart.operators.surrogates import with_new_ids
 from vaultmart.plans.journal import SCHEDULED_RUN, Journal
 from vaultmart.plans.loads import Clears, Load, Loaded, Step, run_stages
-from vaultmart.sources.tables import YEAR, Table, yearly_table
+from vaultmart.sources.tables import EVERYTHING, YEAR, Table, yearly_table
 from vaultmart.sources.warehouse import Warehouse
 from vaultmart.vault.keys import with_business_keys
 from vaultmart.vault.loads import append_stages
@@ -49,12 +50,36 @@ class Dimension:
         columns = {self.id_column: "bigint", self.column: PAYMENT_STAGE.columns[self.column]}
         return Table(f"dm_dim_{self.entity}", {**columns, FIRST_YEAR: "int"})
 
+    @property
+    def id_archive(self) -> Table:
+        """The ids that the dimension had given whenever it was emptied for a rebuild."""
+        columns = {name: self.table.columns[name] for name in (self.id_column, self.column)}
+        return Table(f"dm_ids_{self.entity}", columns)
+
     def new_members(self, step: Step) -> DataFrame:
-        """The staged values that the dimension lacks, null included, each with a new id."""
-        stored = step.stored()
+        """The staged values that the dimension lacks, null included, each with its id.
+
+        Stored facts refer to ids, so a value gets back the one that it had before a rebuild, and no
+        other value ever gets it.
+        """
+        warehouse, stored, key = step.warehouse, step.stored(), [self.column]
         staged = step.read(PAYMENT_STAGE).groupBy(self.column).agg(F.min(YEAR).alias(FIRST_YEAR))
-        new = join_on(staged, stored.select(self.column), [self.column], "left_anti")
-        return with_new_ids(new, stored, self.id_column, self.column, order_by=[FIRST_YEAR])
+        new = join_on(staged, stored.select(self.column), key, "left_anti")
+        # An append only ever takes back its own unfinished batch, which no fact refers to.
+        if step.replaced is EVERYTHING or set(step.replaced.batches) - {step.batch}:
+            self._archive_ids(warehouse)
+        if not warehouse.has(self.id_archive):
+            return with_new_ids(new, stored, self.id_column, self.column, [FIRST_YEAR])
+        archive = warehouse.read(self.id_archive)
+        unknown, taken = join_on(new, archive, key, "left_anti"), union_all([stored, archive])
+        numbered = with_new_ids(unknown, taken, self.id_column, self.column, [FIRST_YEAR])
+        return numbered.unionByName(join_on(new, archive, key))
+
+    def _archive_ids(self, warehouse: Warehouse) -> None:
+        archived = warehouse.read(self.id_archive)
+        missing = warehouse.read(self.table).join(archived, self.id_column, "left_anti")
+        batch = f"rebuild_{uuid.uuid4().hex}"
+        warehouse.append(self.id_archive, missing, batch)
 
 
 DIMENSIONS = (
@@ -100,7 +125,8 @@ FACT_LOAD = Load(PAYMENT_FACTS, _payment_facts)
 
 def vault_stages(staged: DataFrame) -> list[list[Load]]:
     """The loads of just those vault tables that the star schema reads."""
-    return [[direct_hashed_load(staged)], *append_stages(PAYMENT_VAULT, *VAULT_SOURCES)]
+    vault = PAYMENT_VAULT.only(*VAULT_SOURCES)
+    return [[direct_hashed_load(staged, vault)], *append_stages(vault)]
 
 
 def run_star(warehouse: Warehouse, *load_dates: LoadDate, run_id: str = SCHEDULED_RUN) -> Loaded:

@@ -1,96 +1,107 @@
 """Executing the statements that are stored in the load specifications, as Spark SQL.
 
-Fills run as they are written. Parquet tables know no DELETE, so a delete is carried out by
-writing the partitions that it touches again without the rows that its condition selects.
-There is no undo if the application itself dies meanwhile. Partition such tables by the column
-that their deletes test: then nothing is at stake that running the layer again would not restore.
+Fills run as they are written. Parquet tables know no DELETE, so that is carried out by `undo`.
+A specification's delete and fill count once the journal notes them. Until then they can be taken
+back, and a run begins by taking back whatever an earlier one left unfinished.
 """
 
 import re
 from collections.abc import Iterator, Sequence
-from contextlib import contextmanager, nullcontext
+from contextlib import contextmanager
 
-from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from vaultmart.functions.periods import LoadDate, wall_clock
-from vaultmart.metadata.specs import FaultySpec, Spec, SpecError, load_plan
-from vaultmart.session import checkpointed
-from vaultmart.sources.sql_text import describe, literal, plain_name
-
+from vaultmart.metadata.specs import LAYERS, FaultySpec, Spec, SpecError, load_plan
+from vaultmart.metadata.undo import Undo
+from vaultmart.plans.journal import SCHEDULED_RUN
+from vaultmart.sources.folders import Folder
+from vaultmart.sources.sql_text import plain_name
+from vaultmart.sources.warehouse import Warehouse
+
+# White space and comments, and the name of a table.
+_GAP, _TABLE = r"(?:\s|--[^\n]*+|/\*.*?\*/)", r"(?P<table>[\w.`]++)"
 DELETE_STATEMENT = re.compile(
-    r"\s*delete\s+from\s+(?P<table>[\w.`]+)(?:\s+where\b(?P<condition>.+?))?[\s;]*",
+    rf"{_GAP}*(?:delete{_GAP}+from|truncate(?:{_GAP}+table)?){_GAP}+{_TABLE}"
+    rf"(?:{_GAP}+(?:as{_GAP}+)?(?!where\b)(?P<alias>\w+))?"
+    rf"(?:{_GAP}+where\b(?P<condition>.+?))?(?:;|{_GAP})*+",
+    re.IGNORECASE | re.DOTALL,
+)
+FILL_TARGET = re.compile(
+    rf"'(?:\\.|[^'\\])*'|{_GAP}|\binsert{_GAP}+into{_GAP}+(?:table{_GAP}+)?{_TABLE}",
     re.IGNORECASE | re.DOTALL,
 )
+UNDONE = "_UNDONE"
 
 
 def run_stored_statements(
-    specs: DataFrame, schema: str, layer: str, load_date: LoadDate
+    warehouse: Warehouse,
+    specs: DataFrame,
+    *load_dates: LoadDate,
+    layers: Sequence[str] = LAYERS,
+    run_id: str = SCHEDULED_RUN,
 ) -> list[Spec]:
-    """Execute one layer's statements, table by table, and return them as they were executed.
+    """Execute the statements of `layers` in order for each date, and return those executed.
 
-    The first failure ends the layer with a `SpecError`. Earlier tables stay loaded, and a
-    failed fill gets back the rows of its delete. The statements are trusted like any code.
+    Each table's delete and fill take effect together, also if the application dies in between.
+    The first failure ends the run with a `SpecError`, and starting it again does only its open
+    work. The tables must exist in the warehouse's schema. Statements are trusted like any code.
     """
-    spark = specs.sparkSession
-    plan = load_plan(specs, plain_name(schema), str(wall_clock(load_date)))
+    journal, undos = warehouse.folder / "_journal" / "_statements", warehouse.folder / "_undo"
+    for name in undos.entries():
+        if not journal.holds(name.rpartition("_")[0]):
+            _roll_back(undos / name)
     executed = []
-    for step in sorted(plan.where(F.col("layer") == layer).collect(), key=lambda s: s.step_no):
-        spec = Spec(*(step[name] for name in Spec._fields))
-        if step.status != "run":
-            raise FaultySpec(spec, "has no fill or needs a date that it cannot get", spec.fill_sql)
-        deleting = nullcontext() if spec.delete_sql is None else _deleted(spark, spec.delete_sql)
-        with _blamed(spec, spec.delete_sql), deleting, _blamed(spec, spec.fill_sql):
-            spark.sql(spec.fill_sql)
-        executed.append(spec)
+    for moment in sorted(map(wall_clock, load_dates)):
+        plan = load_plan(specs, warehouse.schema, str(moment)).where(F.col("layer").isin(*layers))
+        for row in sorted(plan.collect(), key=lambda row: (layers.index(row.layer), row.step_no)):
+            spec = Spec(*(row[name] for name in Spec._fields))
+            if row.status != "run":
+                raise FaultySpec(spec, "has no fill or needs a date that it cannot get", spec.fill_sql)
+            step = f"{plain_name(run_id)}_{moment:%Y%m%d_%H%M%S_%f}_spec_{spec.tbl_id}"
+            if not journal.holds(step):
+                attempt = undos.make_own(step)
+                try:
+                    _execute(spec, attempt)
+                except SpecError:
+                    _roll_back(attempt)
+                    attempt.remove()
+                    raise
+                journal.mark(step)
+                attempt.remove()
+                executed.append(spec)
     return executed
 
 
-@contextmanager
-def _blamed(spec: Spec, statement: str | None) -> Iterator[None]:
-    try:
-        yield
-    except SpecError:
-        raise
-    except Exception as error:
-        raise SpecError(spec, "failed", statement) from error
+def _execute(spec: Spec, attempt: Folder) -> None:
+    guarded = None
+    if spec.delete_sql is not None:
+        delete = DELETE_STATEMENT.fullmatch(spec.delete_sql)
+        if delete is None:
+            raise FaultySpec(spec, "deletes by neither DELETE FROM nor TRUNCATE", spec.delete_sql)
+        with _blamed(spec, spec.delete_sql):
+            undo = Undo.begin(attempt / "delete", guarded := delete["table"].lower())
+            undo.delete(F.expr(delete["condition"] or "true"), delete["alias"])
+    with _blamed(spec, spec.fill_sql):
+        targets = {name.lower() for name in FILL_TARGET.findall(spec.fill_sql) if name}
+        for number, table in enumerate(targets - {guarded}):
+            Undo.begin(attempt / f"fill_{number}", table)
+        attempt.spark.sql(spec.fill_sql)
+
+
+def _roll_back(attempt: Folder) -> None:
+    """Restore the tables that were filled, and then the one that was deleted from."""
+    if not attempt.holds(UNDONE):
+        for name in reversed(attempt.entries()):
+            if undo := Undo.found_in(attempt / name):
+                undo.restore()
+        attempt.mark(UNDONE)
 
 
 @contextmanager
-def _deleted(spark: SparkSession, statement: str) -> Iterator[None]:
-    """Carry out a delete, and undo it if the enclosed work fails."""
-    parts = DELETE_STATEMENT.fullmatch(statement)
-    if parts is None:
-        raise ValueError("a delete must have the form DELETE FROM table [WHERE condition]")
-    table = parts["table"]
-    doomed = F.expr(parts["condition"] or "true").eqNullSafe(True)
-    columns = describe(spark, table).get("partition_columns", [])
-    touched = spark.table(table).where(doomed).select(*columns).distinct().collect()
-    if not touched:
-        yield
-        return
-    affected = spark.table(table).where(" OR ".join(map(_selects, touched)))
-    before = checkpointed(affected.withColumn("_doomed", doomed))
+def _blamed(spec: Spec, statement: str) -> Iterator[None]:
     try:
-        _overwrite(table, before.where(~F.col("_doomed")).drop("_doomed"), touched)
         yield
-    except BaseException:
-        _overwrite(table, before.drop("_doomed"), touched)
-        raise
-
-
-def _overwrite(table: str, rows: DataFrame, partitions: Sequence[Row]) -> None:
-    """Overwrite each named partition, also where no row is left for it."""
-    for partition in partitions:
-        values = partition.asDict()
-        spec = ", ".join(f"`{name}` = {literal(value)}" for name, value in values.items())
-        target = f"{table} PARTITION ({spec})" if values else table
-        rows.sparkSession.sql(
-            "INSERT OVERWRITE " + target.replace("{", "{{").replace("}", "}}") + " TABLE {rows}",
-            rows=rows.where(_selects(partition)).drop(*values),
-        )
-
-
-def _selects(partition: Row) -> str:
-    equal = (f"`{name}` <=> {literal(value)}" for name, value in partition.asDict().items())
-    return " AND ".join(equal) or "true"
+    except Exception as error:
+        raise SpecError(spec, "failed", statement) from error
