@@ -1,16 +1,20 @@
-"""The checks of the data."""
+"""The checks of the data, and erasure. Hand-written payments are made up for the tests."""
 
 import pytest
 
 from tests.support import assert_query_matches_sql, rows_of, staged
 from vaultmart.lake.run import run_lake
-from vaultmart.marts.star import run_star
+from vaultmart.lake.tables import TYPED_TABLES
+from vaultmart.marts.star import readable_facts, run_star
 from vaultmart.quality import expected_sql, queries
+from vaultmart.quality.erasure import erase_expired
 from vaultmart.quality.reconciliation import reconcile_payments
 from vaultmart.quality.staging import rejected_rows
 from vaultmart.sources.feeds import FEEDS, PAYMENT, read_staged
 from vaultmart.sources.tables import YEAR
 from vaultmart.sources.warehouse import Warehouse
+from vaultmart.vault.audit import orphan_counts
+from vaultmart.vault.payments import ACCOUNT_HUB, PAYMENT_LINK, PAYMENT_VAULT, USER_HUB
 from vaultmart.vault.run import run_vault
 
 EXPECTED = {
@@ -18,6 +22,7 @@ EXPECTED = {
     queries.staging_rejected_rows: expected_sql.REJECTED_ROWS,
     queries.staging_repeated_rows: expected_sql.REPEATED_ROWS,
     queries.payment_layer_reconciliation: expected_sql.PAYMENT_RECONCILIATION,
+    queries.expired_subscriber_erasure: expected_sql.COUNTS_AROUND_ERASURE,
 }
 
 
@@ -29,7 +34,7 @@ def test_query_matches_its_sql(spark, data_dirs, query):
 @pytest.mark.parametrize("feed", FEEDS, ids=lambda feed: feed.name)
 def test_every_staged_row_is_either_loaded_or_rejected(spark, dirty_dir, feed):
     rows = read_staged(spark, dirty_dir, feed)
-    assert feed.typed(rows).count() + rejected_rows(feed, rows).count() == rows.count()
+    assert feed.loadable(rows).count() + rejected_rows(feed, rows).count() == rows.count()
 
 
 def test_a_year_that_the_facts_missed_does_not_balance(spark, warehouse):
@@ -44,3 +49,37 @@ def test_a_year_that_the_facts_missed_does_not_balance(spark, warehouse):
         (2019, 2, 1, 1, True),
         (2020, 1, 0, 0, False),
     ]
+
+
+def test_a_stopped_erasure_is_finished_and_no_reload_undoes_it(spark, warehouse, monkeypatch):
+    paid = [(1, "OWN", 2016), (1, "SHARED", 2016), (2, "SHARED", 2016), (2, "B", 2019)]
+    rows = [{"user_id": u, "account": a, "pay_date": f"{year}-05-01"} for u, a, year in paid]
+    lake, dates = Warehouse.scratch(spark), ["2016-01-01", "2019-01-01"]
+
+    def load(run_id: str) -> None:
+        payments = staged(spark, PAYMENT, *rows)
+        run_lake(lake, {PAYMENT: payments}, *dates, run_id=run_id)
+        run_vault(warehouse, payments, *dates, run_id=run_id)
+        run_star(warehouse, *dates, run_id=run_id)
+
+    def stop_at_the_link(table, copy) -> None:
+        if table.name == PAYMENT_LINK.name:
+            raise RuntimeError("stopped")
+        Warehouse._publish(warehouse, table, copy)
+
+    load("first")
+    with monkeypatch.context() as patch, pytest.raises(RuntimeError, match="stopped"):
+        patch.setattr(warehouse, "_publish", stop_at_the_link)
+        erase_expired(lake, warehouse, before=2018)
+    erase_expired(lake, warehouse, before=2018)
+    dates.pop()
+    load("again")
+    assert rows_of(lake.read(TYPED_TABLES[PAYMENT]), "user_id") == [(2,), (2,)]
+    assert rows_of(readable_facts(warehouse), "user_id", "account") == [(2, "B"), (2, "SHARED")]
+    assert rows_of(warehouse.read(ACCOUNT_HUB.table), "account_key") == [("B",), ("SHARED",)]
+    assert rows_of(warehouse.read(USER_HUB.table), "user_key") == [(2,)]
+    assert set(rows_of(orphan_counts(warehouse, PAYMENT_VAULT), "orphan_rows")) == {(0,)}
+
+    returned = staged(spark, PAYMENT, {"user_id": 1, "pay_date": "2021-05-01"})
+    run_lake(lake, {PAYMENT: returned}, "2021-01-01")
+    assert rows_of(lake.read(TYPED_TABLES[PAYMENT], [2021]), "user_id") == [(1,)]

@@ -2,7 +2,15 @@
 
 from vaultmart.functions.expected_sql import is_number, millis_time, money, period, time, whole
 from vaultmart.lake.expected_sql import TIMES, TYPED_PAYMENTS, typed
-from vaultmart.marts.expected_sql import PAYMENT_FACTS
+from vaultmart.marts.expected_sql import DIMENSIONS, DISTINCT_PAYMENTS, PAYMENT_FACTS
+from vaultmart.vault.expected_sql import (
+    HUBS,
+    LINK,
+    cleaned,
+    document_versions,
+    history_runs,
+    phone_versions,
+)
 
 
 def _number(text: str) -> str:
@@ -69,3 +77,41 @@ PAYMENT_RECONCILIATION = f"""
         UNION ALL BY NAME SELECT period_year, payment_count, total_amount FROM ({PAYMENT_FACTS})
     ) GROUP BY period_year
 """
+
+_LAKE_ROWS = {f"ods_{feed}": typed(feed) for feed in TIMES}
+_LAKE_ROWS["dm_traffic"] = f"SELECT DISTINCT user_id, period_year FROM ({typed('traffic')})"
+_ROWS_OF_USERS = {
+    "lake": _LAKE_ROWS,
+    "warehouse": {
+        "ods_payment": "FROM payments",
+        "ods_payment_hashed": "FROM payments",
+        "dds_link_payment": f"SELECT DISTINCT {', '.join(LINK)} FROM payments",
+        "dds_sat_user_info": phone_versions(2012, history_runs(2012)),
+        "dds_sat_link_payment": document_versions(2012),
+        "dm_tmp_payment": DISTINCT_PAYMENTS,
+        "dm_fct_payment": PAYMENT_FACTS,
+    },
+}
+_MEMBER_KEYS = {**{hub: key for hub, (_, key) in HUBS.items()}, **DIMENSIONS}
+_USER_YEARS = (f"SELECT user_id, period_year FROM ({rows})" for rows in _LAKE_ROWS.values())
+_STAYS = "FILTER (user_id IS NULL OR user_id NOT IN (FROM expired))"
+
+COUNTS_AROUND_ERASURE = f"""
+    WITH payments AS MATERIALIZED ({cleaned(2012)}),
+    expired AS MATERIALIZED (
+        SELECT user_id FROM ({" UNION ALL ".join(_USER_YEARS)})
+        WHERE user_id IS NOT NULL GROUP BY user_id HAVING max(period_year) < 2018
+    )
+""" + " UNION ALL ".join(
+    [
+        f"""SELECT '{store}' AS store, '{name}' AS table_name, count(*) AS rows_before,
+                   count(*) {_STAYS} AS rows_after FROM ({rows})"""
+        for store, tables in _ROWS_OF_USERS.items()
+        for name, rows in tables.items()
+    ]
+    + [
+        f"""SELECT 'warehouse', '{name}', count(DISTINCT [{key}]), count(DISTINCT [{key}]) {_STAYS}
+            FROM payments"""
+        for name, key in _MEMBER_KEYS.items()
+    ]
+)

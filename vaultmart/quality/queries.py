@@ -5,15 +5,19 @@ from pyspark.sql import functions as F
 
 from vaultmart.functions.periods import HISTORY_YEARS, load_dates
 from vaultmart.lake.run import run_lake
-from vaultmart.lake.tables import TYPED_TABLES
+from vaultmart.lake.tables import LAKE_TABLES, TYPED_TABLES
 from vaultmart.marts.star import run_star, vault_stages
+from vaultmart.metadata.run import WAREHOUSE_TABLES
 from vaultmart.operators.joins import union_all
+from vaultmart.plans.counts import compare_counts, listed, row_counts, row_counts_now
 from vaultmart.plans.loads import run_stages
+from vaultmart.quality.erasure import erase_expired
 from vaultmart.quality.reconciliation import reconcile_payments
 from vaultmart.quality.staging import QUARANTINE_TABLES, cast_profile, rejected_rows, repeated_rows
 from vaultmart.session import side_by_side
-from vaultmart.sources.feeds import FEEDS, PAYMENT, Feed, read_staged, read_typed
+from vaultmart.sources.feeds import FEEDS, PAYMENT, Feed, read_staged, read_staging, read_typed
 from vaultmart.sources.warehouse import Warehouse
+from vaultmart.vault.run import run_vault
 
 
 def staging_cast_profile(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -27,7 +31,7 @@ def staging_rejected_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 
     def quarantine(feed: Feed) -> DataFrame:
         table = QUARANTINE_TABLES[feed]
-        lake.replace(table, rejected_rows(feed, read_staged(spark, data_dir, feed)))
+        lake.replace(table, rejected_rows(feed, read_staged(spark, data_dir, feed), HISTORY_YEARS))
         return lake.read(table).select(
             F.lit(feed.staging_table.name).alias("table_name"),
             F.col("user_id").cast("string").alias("raw_user_id"),
@@ -55,4 +59,25 @@ def payment_layer_reconciliation(spark: SparkSession, data_dir: str) -> DataFram
     run_lake(lake, {PAYMENT: staged}, *load_dates(HISTORY_YEARS))
     run_stages(warehouse, vault_stages(staged), HISTORY_YEARS)
     run_star(warehouse, *load_dates(HISTORY_YEARS))
-    return reconcile_payments(lake, warehouse)
+    return reconcile_payments(lake, warehouse, HISTORY_YEARS)
+
+
+def expired_subscriber_erasure(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Erase the subscribers who were gone before 2018, reload an old year, and count all tables."""
+    staging, history = read_staging(spark, data_dir), load_dates(HISTORY_YEARS)
+    lake, warehouse = Warehouse.scratch(spark), Warehouse.scratch(spark)
+    run_lake(lake, staging, *history)
+    run_vault(warehouse, staging[PAYMENT], *history)
+    run_star(warehouse, *history)
+    stores = {"lake": (lake, LAKE_TABLES), "warehouse": (warehouse, WAREHOUSE_TABLES)}
+    before = {name: row_counts_now(*store) for name, store in stores.items()}
+
+    erase_expired(lake, warehouse, before=2018)
+    run_lake(lake, staging, "2015-01-01", run_id="after_erasure")
+    return union_all(
+        compare_counts(
+            listed(spark, table_name=(table.name for table in tables)),
+            {"rows_before": before[name], "rows_after": row_counts(store, tables)},
+        ).select(F.lit(name).alias("store"), "*")
+        for name, (store, tables) in stores.items()
+    )

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from vaultmart.functions.periods import HISTORY_YEARS, Years
+from vaultmart.functions.periods import Years
 from vaultmart.functions.totals import money_total, total
 from vaultmart.lake.tables import TYPED_TABLES
 from vaultmart.marts.star import PAYMENT_FACTS
@@ -15,9 +15,7 @@ from vaultmart.sources.warehouse import Warehouse
 from vaultmart.vault.payments import PAYMENT_COLUMNS, PAYMENT_VAULT
 
 
-def reconcile_payments(
-    lake: Warehouse, warehouse: Warehouse, years: Years = HISTORY_YEARS
-) -> DataFrame:
+def reconcile_payments(lake: Warehouse, warehouse: Warehouse, years: Years) -> DataFrame:
     """Compare, per year, the lake's payments with the warehouse's facts plus dropped repeats.
 
     Repeats are counted in the hashed payments, not taken as the difference, so `balanced` is
