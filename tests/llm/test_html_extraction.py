@@ -13,6 +13,7 @@ PARAGRAPHS = [Prose(seed).text(size) for seed, size in enumerate([70, 2, 90, 40]
 BODY = "".join(f"<p>{paragraph}</p>" for paragraph in PARAGRAPHS)
 ARTICLE = "\n\n".join(["Title", *PARAGRAPHS])
 LINKS = "<ul>" + "<li><a href=/>Another page</a>" * 12 + "</ul>"
+FRAGMENTS = "< > </ <! <![ <? & &# <a> <p> </p> <li> <td> <nav> </div> <div> x".split()
 REMARK = Prose(9).text(150)
 
 
@@ -20,7 +21,8 @@ def test_density_alone_finds_the_article_among_nameless_boxes():
     html = f"""
         <div><div>The Daily Site</div>{LINKS}</div><div>We use cookies. <a href=/>Agree</a></div>
         <div><div><h1>Title</h1>{BODY}</div><div><h3>More</h3>{LINKS}</div></div>
-        <div><div><a href=/>bob</a><p>Nice one.</p></div><div><a href=/>eve</a><p>No.</p></div></div>
+        <div><div><a href=/>bob</a><p>Nice one.</p></div>
+        <div><a href=/>eve</a><p>No.</p></div></div>
         <div>&copy; The Daily Site</div>
     """
     assert main_text(html) == ARTICLE
@@ -53,22 +55,25 @@ def test_furniture_is_left_out_inside_and_outside_the_article(furniture):
     [
         ("<p>a &amp;amp; &lt;b&gt; &#233;&#x1F600;&nbsp; c", ["a &amp; <b> é😀 c"]),
         ("<p> one\n\t<b>t</b>wo<br>three <a href=/>four</a></p>", ["one two three four"]),
-        ("<article><p><b>open<br><p>next<ul><li>a<li>b</ul>tail", ["open", "next", "a", "b", "tail"]),
+        ("<article><p><b>open<br><p>next<ul><li>a<li>b</ul>c", ["open", "next", "a", "b", "c"]),
         ("<p>before <span class=ad>buy <b>it</b></span>after</p>", ["before after"]),
         (f"<article><header><h1>Title</h1></header><div>{BODY}</div></article>", [ARTICLE]),
+        ("one<br>line<br> <br>two", ["one line", "two"]),
+        (f"<form><div class=sidebar-left><h1>Title</h1>{BODY}<aside>x</aside></form>", [ARTICLE]),
+        (f"<header><h1>Site</h1><p>Motto</header><div><h2>Title</h2>{BODY}</div>", [ARTICLE]),
         ("just text", ["just text"]),
         ("<div>" * 5000 + "deep", ["deep"]),
         ("<nav><a href=/>Home</a></nav>", []),
-        ("<p>&#" + "9" * 5000 + "; <![odd]> x", ["� x"]),
+        ("<p>&#" + "9" * 5000 + "; <![odd]> x", ["\ufffd x"]),
     ],
-    ids=range(9),
+    ids=range(12),
 )
 def test_blocks_and_characters(html, blocks):
     assert main_text(html) == "\n\n".join(blocks)
 
 
 @settings(database=None, deadline=None, max_examples=300)
-@given(st.lists(st.sampled_from("< > </ <! <![ <? & &# <a> <p> </p> <li> <td> <nav> </div> <div> x".split())))
+@given(st.lists(st.sampled_from(FRAGMENTS)))
 def test_broken_markup_never_fails(parts):
     text = main_text("".join(parts))
     assert text == text.strip()

@@ -8,7 +8,7 @@ least density on the path from there up to the body is the threshold that other
 import math
 import re
 from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Collection, Iterator
 from dataclasses import dataclass, field
 from html.parser import HTMLParser
 
@@ -29,6 +29,7 @@ NEVER_CONTENT = set(
     """aside audio button canvas dialog footer form iframe label menu nav noscript object script
     select style svg template textarea title video""".split()
 )
+WRAPPERS = set("article div form main section".split())
 # The open elements that a start tag closes, as their end tags may be left out.
 CLOSES = {
     "li": {"li"},
@@ -41,14 +42,15 @@ CLOSES = {
 # Words in a class, id or role by which an element says that it is not the article.
 FURNITURE = set(
     """ad ads advert adverts advertisement banner breadcrumb breadcrumbs comment comments
-    complementary consent contentinfo cookie cookies footer masthead menu modal nav navbar navigation
-    newsletter notice popup promo related replies share sidebar social sponsor sponsored subscribe
-    widget""".split()
+    complementary consent contentinfo cookie cookies footer masthead menu modal nav navbar
+    navigation newsletter notice popup promo related replies share sidebar social sponsor sponsored
+    subscribe widget""".split()
 )
 # How much more a density sum weighs inside an element that declares itself the article.
 _DECLARED_WEIGHT = 4
 # The share of the greatest density sum that a distant part needs, besides the threshold.
 _LEAST_SHARE = 0.5
+_LINE_BREAK = "\N{LINE SEPARATOR}"
 
 
 @dataclass(eq=False, slots=True)
@@ -87,9 +89,9 @@ def extract_main_text(pages: DataFrame) -> DataFrame:
 
 def main_text(html: str) -> str:
     """The main text of one page."""
-    builder = _TreeBuilder()
-    builder.feed(_without_traps(html))
-    builder.close()
+    builder = _TreeBuilder(html)
+    if wrappers := builder.wrappers():
+        builder = _TreeBuilder(html, wrappers)
     _measure(builder.nodes)
     content = set(_content(builder.nodes))
     blocks = []
@@ -105,23 +107,35 @@ def main_text(html: str) -> str:
 
 def _without_traps(html: str) -> str:
     """Defuse what the standard parser raises on: marked sections and endless character numbers."""
-    html = re.sub(r"&#0*+[0-9]{8,}+;?", "�", html.replace("<![", "<!-["))
+    html = re.sub(r"&#0*+[0-9]{8,}+;?", "\ufffd", html.replace("<![", "<!-["))
     return re.sub(r"&#0{8,}+", "&#0", html)
 
 
 class _TreeBuilder(HTMLParser):
     """Lists a page's block elements and runs of text in page order, as `nodes`.
 
-    Inline elements count as tags of their run of text, so a paragraph is never split.
+    Inline elements count as tags of their run of text, so a paragraph is never split. Furniture is
+    left out, except for the elements that start at the `trusted` places.
     """
 
-    def __init__(self) -> None:
+    def __init__(self, html: str, trusted: Collection[tuple[int, int]] = ()) -> None:
         super().__init__()
         self.nodes = [_Node("body", None)]
-        # Each open element, with the block that it is or lies in.
-        self.open = [("body", self.nodes[0])]
+        # Each open element, with the block that it is or lies in, and where it starts.
+        self.open = [("body", self.nodes[0], None)]
         self.depth = Counter()
         self.run = None
+        self.trusted = set(trusted)
+        # The elements around the last title within furniture, and the text beside it and elsewhere.
+        self.around_title = []
+        self.chars = Counter()
+        self.feed(_without_traps(html))
+        self.close()
+
+    def wrappers(self) -> list[tuple[int, int]]:
+        """Where supposed furniture starts that holds a title and most text, so wraps the page."""
+        is_page = self.chars["with title"] > 2 * self.chars["visible"]
+        return [start for tag, _, start in self.around_title if is_page and tag in WRAPPERS]
 
     def handle_starttag(self, tag: str, attrs: list) -> None:
         if tag in ("html", "head", "body"):
@@ -132,18 +146,24 @@ class _TreeBuilder(HTMLParser):
                 self.handle_endtag(self.open[-1][1].tag)
         elif tag == "a":
             self.handle_endtag("a")
-        elif tag == "br":
-            self.handle_data(" ")
+        elif tag == "br" and self.run:
+            # Two line breaks in a row end a paragraph.
+            is_second = "".join(self.run.parts[-2:]).rstrip(" \t\r\n").endswith(_LINE_BREAK)
+            self.run.parts.append(_LINE_BREAK)
+            self.run = None if is_second else self.run
         if tag in VOID:
             return
         block = self.open[-1][1]
         hidden = _is_furniture(tag, dict(attrs), block.article is not None)
+        hidden &= self.getpos() not in self.trusted
         if tag in BLOCKS or hidden:
             block = self._add(tag, block, hidden)
         elif run := self._current_run():
             run.tags += 1
             run.link_tags += tag == "a"
-        self.open.append((tag, block))
+        self.open.append((tag, block, self.getpos()))
+        if block.hidden and tag in ("h1", "main"):
+            self.around_title = [entry for entry in self.open if entry[1].hidden]
         self.depth[tag] += 1
 
     def handle_endtag(self, tag: str) -> None:
@@ -151,12 +171,17 @@ class _TreeBuilder(HTMLParser):
             self.run = None
         remaining = self.depth[tag] - 1
         while 0 <= remaining < self.depth[tag]:
-            closed, _ = self.open.pop()
+            closed, _, _ = self.open.pop()
             self.depth[closed] -= 1
             if closed in BLOCKS:
                 self.run = None
 
     def handle_data(self, data: str) -> None:
+        block = self.open[-1][1]
+        if not block.hidden:
+            self.chars["visible"] += len(data.strip())
+        elif block.tag == "p" and self.around_title and self.around_title[0] in self.open:
+            self.chars["with title"] += len(data.strip())
         if (self.run or data.strip()) and (run := self._current_run()):
             run.parts.append(data)
             run.chars += len(data.strip())
@@ -211,7 +236,7 @@ def _measure(nodes: list[_Node]) -> None:
 
 
 def _composite_density(node: _Node, page_link_share: float) -> float:
-    """Characters per tag, weighted by how little of them is links. Counts of zero are taken as 1."""
+    """Characters per tag, weighted by how little of them is links. A count of 0 is taken as 1."""
     tags, link_chars = max(node.tags, 1), max(node.link_chars, 1)
     plain_chars = max(node.chars - node.link_chars, 1)
     noise = math.log(node.chars / plain_chars * link_chars + page_link_share * node.chars + math.e)
