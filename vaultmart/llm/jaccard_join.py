@@ -16,10 +16,18 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from vaultmart.llm.arrays import GOLDEN, NOT_WHITE_SPACE, Words, as_lists, mix, offsets_of, run_starts
+from vaultmart.llm.arrays import (
+    GOLDEN,
+    NOT_WHITE_SPACE,
+    Words,
+    as_lists,
+    mix,
+    offsets_of,
+    run_starts,
+)
 from vaultmart.llm.jobs import (
     DOCUMENT_KEY,
     document_key,
@@ -118,11 +126,11 @@ def drop_near_duplicates(docs: DataFrame, **options) -> DataFrame:
     Of rows with the same id and text one stays. Otherwise rows without an id or without words
     stay, as they have no links. No rows give no rows.
     """
-    classes = jaccard_join(docs, **options)
-    firsts = classes.where("doc_id <=> class_id").select(*DOCUMENT_KEY).distinct()
-    repeats = Window.partitionBy(*DOCUMENT_KEY).orderBy(F.length(F.to_json("row")))
-    kept = keyed_rows(docs).withColumn("repeat", F.row_number().over(repeats)).where("repeat = 1")
-    return join_on(kept, firsts, DOCUMENT_KEY, "left_semi").select("row.*")
+    # As one struct the key is never null, so dropping repeats and joining share their shuffle.
+    key = F.struct(*DOCUMENT_KEY).alias("key")
+    firsts = jaccard_join(docs, **options).where("doc_id <=> class_id").select(key).distinct()
+    rows = keyed_rows(docs).select(key, "row").dropDuplicates(["key"])
+    return rows.join(firsts, "key", "left_semi").select("row.*")
 
 
 def _ngrams(texts: pa.Array, n: int) -> tuple[np.ndarray, np.ndarray]:
@@ -155,7 +163,9 @@ def _tiles(texts: DataFrame, block_bytes: int, store: Callable) -> DataFrame:
     their buckets, are put together so that most of them need only one tile.
     """
     postings = texts.select("doc_id", F.explode("buckets").alias("bucket"))
-    buckets = postings.groupBy("bucket").agg(F.min("doc_id").alias("leader"), F.count("*").alias("n"))
+    buckets = postings.groupBy("bucket").agg(
+        F.min("doc_id").alias("leader"), F.count("*").alias("n")
+    )
     members = store(join_on(postings, buckets.where("n > 1").drop("n"), ["bucket"]))
 
     leaders = members.groupBy("doc_id").agg(F.min("leader").alias("leader"))
@@ -178,7 +188,8 @@ def _verify_tiles(rows: pa.Table, n: int, threshold: float) -> Iterator[pa.Recor
     keys = np.column_stack([rows[name].to_numpy() for name in ("tile", *DOCUMENT_KEY)])
     keys, distinct = np.unique(keys, axis=0, return_index=True)
     rows = rows.take(distinct)
-    copies, on_left, on_right = (rows[name].to_numpy() for name in ("copies", "on_left", "on_right"))
+    on_left, on_right = rows["on_left"].to_numpy(), rows["on_right"].to_numpy()
+    copies = rows["copies"].to_numpy()
     grams, offsets = _ngrams(rows["text"], n)
     sets = [np.sort(grams[start:end]) for start, end in pairwise(offsets)]
     sets = [values[run_starts(values)] for values in sets]
@@ -189,7 +200,8 @@ def _verify_tiles(rows: pa.Table, n: int, threshold: float) -> Iterator[pa.Recor
         np.add.at(links[tile], left, copies[tile][right])
         np.add.at(links[tile], right, copies[tile][left])
         roots[tile] = start + _least_connected(end - start, left, right)
-    columns = {"doc_id": keys[:, 1], "text_hash": keys[:, 2], "links": links, "root": keys[roots, 1]}
+    _, doc_ids, text_hashes = keys.T
+    columns = {"doc_id": doc_ids, "text_hash": text_hashes, "links": links, "root": doc_ids[roots]}
     yield pa.record_batch({name: values[links > 0] for name, values in columns.items()})
 
 
