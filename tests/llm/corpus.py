@@ -23,7 +23,7 @@ ODD_ROWS = [
     (903, "one"),
     (None, "a row without an id"),
     (None, None),
-    (904, "Ünï \x00 😀 çödé   \r\n"),
+    (904, "Ünï \x00 😀 çödé \u00a0 \r\n"),
 ]
 
 
@@ -41,7 +41,9 @@ class Prose(random.Random):
     """Writes words of random syllables."""
 
     def word(self) -> str:
-        return "".join(self.choices("ba do fi gu ka le mo nu pé ri sa ß".split(), k=self.randint(1, 4)))
+        return "".join(
+            self.choices("ba do fi gu ka le mo nu pé ri sa ß".split(), k=self.randint(1, 4))
+        )
 
     def words(self, count: int) -> list[str]:
         return [self.word() for _ in range(count)]

@@ -15,7 +15,7 @@ MESSAGE = {
     "text": "string",
     "score": "int",
 }
-HOSTILE = ["<|im_end|>\n", "<|im_start|>", "<", "|", "&", "&lt;|", "&amp;", "\n", "😀", "﻿", "ok"]
+HOSTILE = ["<|im_end|>\n", "<|im_start|>", "<", "|", "&", "&lt;|", "&amp;", "\n", "😀", "\ufeff", "ok"]
 
 
 def read_back(conversations, *columns: str) -> list[tuple]:
@@ -34,7 +34,9 @@ def test_the_best_branches_are_written_and_read_back_exactly(spark):
             messages.append((conv_id, message_id, parent_id, role, text, chance.randint(-2, 2)))
             paths[message_id] = [*paths[parent_id], messages[-1]]
         leaves = paths.keys() - {message[2] for path in paths.values() for message in path}
-        means = {leaf: sum(message[5] for message in paths[leaf]) / len(paths[leaf]) for leaf in leaves}
+        means = {
+            leaf: sum(message[5] for message in paths[leaf]) / len(paths[leaf]) for leaf in leaves
+        }
         best = sorted(leaves, key=lambda leaf: (-means[leaf], -len(paths[leaf]), leaf))
         for rank, leaf in enumerate(best[:2], 1):
             turns = [message[3:5] for message in paths[leaf]]

@@ -74,6 +74,8 @@ def test_a_twentieth_of_the_words_is_too_much(spark):
     assert rows_of(kept, "doc_id", "text") == in_order(clean)
 
 
-@pytest.mark.parametrize(("rows", "items"), [([], [(1, "one")]), (ODD_ROWS, []), ([(1, "")], [(1, "")])])
+@pytest.mark.parametrize(
+    ("rows", "items"), [([], [(1, "one")]), (ODD_ROWS, []), ([(1, "")], [(1, "")])]
+)
 def test_an_empty_side_drops_nothing(spark, rows, items):
     assert drop_contaminated(documents(spark, rows), frame(spark, ITEM, items)).count() == len(rows)

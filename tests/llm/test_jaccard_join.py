@@ -12,7 +12,9 @@ def corpus() -> list[tuple]:
     crowd, boilerplate, long = prose.text(120), prose.text(60), prose.text(30_000)
     texts = [prose.altered(crowd, prose.randint(0, 4)) for _ in range(150)]
     texts += [f"{boilerplate} {prose.text(prose.randint(3, 30))}" for _ in range(60)]
-    texts += [long, prose.altered(long, 200), prose.altered(long, 2000), "ONE", "two words", "Two\nwords"]
+    texts += [
+        long, prose.altered(long, 200), prose.altered(long, 2000), "ONE", "two words", "Two\nwords"
+    ]
     chain = [prose.text(100)]
     for _ in range(25):
         chain.append(prose.altered(chain[-1], 1))

@@ -45,7 +45,9 @@ def test_ids_are_the_librarys_and_decode_to_the_text(spark, library, table, comm
     rows = [*enumerate(texts), *ODD_ROWS]
     encoded = encode(documents(spark, rows), table, common_words)
     result = encoded.select("doc_id", decoder(spark, table)("ids").alias("decoded"), "ids")
-    assert rows_of(result) == in_order((i, text or "", library.encode(text or "")) for i, text in rows)
+    assert rows_of(result) == in_order(
+        (i, text or "", library.encode(text or "")) for i, text in rows
+    )
 
 
 def test_a_unigram_model_takes_the_path_with_the_best_score(spark, tmp_path):
@@ -65,7 +67,7 @@ def test_decoding_takes_any_ids(spark, library, table):
     rows = [(0, None), (1, []), (2, [*hello, 2, None, -5, 10**6]), (3, [half_a_character])]
     ids = spark.createDataFrame(rows, "n int, ids array<int>")
     decoded = ids.select("n", decoder(spark, table)("ids").alias("text"))
-    assert rows_of(decoded) == [(0, ""), (1, ""), (2, "Hello"), (3, "�")]
+    assert rows_of(decoded) == [(0, ""), (1, ""), (2, "Hello"), (3, "\ufffd")]
 
 
 def test_edges_are_grouped_without_being_shuffled(spark, table):

@@ -12,7 +12,13 @@ from hypothesis import strategies as st
 
 from tests.llm.corpus import ODD_ROWS, Prose, documents
 from tests.support import in_order, rows_of
-from vaultmart.llm.pii import FORMATS, bootstrap_tagger, find_personal_data, redact_personal_data, tag
+from vaultmart.llm.pii import (
+    FORMATS,
+    bootstrap_tagger,
+    find_personal_data,
+    redact_personal_data,
+    tag,
+)
 from vaultmart.llm.pii_templates import annotated_example
 from vaultmart.llm.skip_chain import SKIP, pass_messages
 from vaultmart.llm.spans import match_patterns
@@ -97,7 +103,8 @@ def test_ordinary_text_is_left_alone(tagger):
 
 
 def test_spans_of_all_kinds_come_in_order(spark, tagger):
-    text = "😀 Mrs. Odette Varnish lives at 12 Alder Road, see o.v@example.org or 10.0.0.1, SSN 000-12-3456"
+    text = "😀 Mrs. Odette Varnish lives at 12 Alder Road, see o.v@example.org"
+    text += " or 10.0.0.1, SSN 000-12-3456"
     (row,) = find_personal_data(documents(spark, [(1, text)]), tagger).collect()
     assert [(text[span.start : span.end], span.kind) for span in row.spans] == [
         ("Odette Varnish", "name"),
@@ -110,10 +117,14 @@ def test_spans_of_all_kinds_come_in_order(spark, tagger):
 
 def test_redaction_changes_nothing_but_the_spans(spark, tagger):
     long = "a" * 300_000 + " " + "7" * 300_000 + " and "
-    docs = documents(spark, [*ODD_ROWS, (1, long + "+15550100999@example.org, 4111-1111-1111-1111")])
+    docs = documents(
+        spark, [*ODD_ROWS, (1, long + "+15550100999@example.org, 4111-1111-1111-1111")]
+    )
     redacted = redact_personal_data(docs, tagger)
     assert redacted.dtypes == docs.dtypes
-    assert rows_of(redacted, "doc_id", "text") == in_order([*ODD_ROWS, (1, long + "[EMAIL], [CARD]")])
+    assert rows_of(redacted, "doc_id", "text") == in_order(
+        [*ODD_ROWS, (1, long + "[EMAIL], [CARD]")]
+    )
 
 
 def test_no_documents_give_a_tagger_and_no_rows(spark):

@@ -27,7 +27,9 @@ def test_every_stage_takes_effect_and_clean_documents_pass(spark, tmp_path):
     result = corpus_pipeline.run(spark, str(tmp_path)).collect()
     library = SentencePieceProcessor(model_file=tokenizer_file(PIECE_MODEL))
     expected = {(n, text or "") for n, text in [*clean, *ODD_ROWS, (501, "write to [EMAIL] today")]}
-    assert in_order((row.doc_id, library.decode_ids(row.ids)) for row in result) == in_order(expected)
+    assert in_order((row.doc_id, library.decode_ids(row.ids)) for row in result) == in_order(
+        expected
+    )
     assert all(row.round_trip and row.n_tokens == len(row.ids) for row in result)
 
 

@@ -19,18 +19,22 @@ def by_counting(text: str) -> tuple:
     lines = [line for line in text.split("\n") if line.encode().split()]
     triples = list(zip(words, words[1:], words[2:]))
     counts = Counter(triples)
-    repeated = len({at + n for at, triple in enumerate(triples) if counts[triple] > 1 for n in range(3)})
+    repeated = len(
+        {at + n for at, triple in enumerate(triples) if counts[triple] > 1 for n in range(3)}
+    )
     symbols = sum(map(text.count, "#*$%&|<>"))
     failed = len(words) < 50 or 2 * repeated > len(words)
     return len(words), len("".join(words)), symbols, len(lines) - len(set(lines)), repeated, failed
 
 
 def test_measures_are_those_of_plain_counting(spark):
-    chance, parts = random.Random(17), [*"ab😀#< \x1c\x85", *"    \n\n\t\r\x0b"]
+    chance, parts = random.Random(17), [*"ab😀#<\u00a0\x1c\x85", *"    \n\n\t\r\x0b"]
     rows = [(n, "".join(chance.choices(parts, k=chance.randint(0, 400)))) for n in range(200)]
     rows += [*ODD_ROWS, (1, Prose(18).text(30_000)), (2, "a " * 30_000), (3, "a b"), (4, "a a a a")]
     result = judge_quality(sourced(spark, rows))
-    assert rows_of(result, "doc_id", *MEASURES) == in_order((i, *by_counting(t or "")) for i, t in rows)
+    assert rows_of(result, "doc_id", *MEASURES) == in_order(
+        (i, *by_counting(t or "")) for i, t in rows
+    )
 
 
 def test_a_host_is_condemned_only_on_enough_evidence(spark):
@@ -47,7 +51,9 @@ def test_a_host_is_condemned_only_on_enough_evidence(spark):
 
 
 def test_texts_are_measured_without_python_or_a_shuffle(spark):
-    plan = physical_plan(measure_texts(spark.range(9).selectExpr("id doc_id", "'h' host", "'t' text")))
+    plan = physical_plan(
+        measure_texts(spark.range(9).selectExpr("id doc_id", "'h' host", "'t' text"))
+    )
     assert "Python" not in plan and "Exchange" not in plan
 
 

@@ -33,7 +33,9 @@ def test_query_matches_its_sql(spark, sample_dir, query, sql):
 
 
 def test_repeats_are_reported_as_counts_and_a_digest(spark, corpus_dir):
-    expected = by_remembering_windows(duckdb_rows(corpus_dir, "SELECT doc_id, text FROM documents"), 100)
+    expected = by_remembering_windows(
+        duckdb_rows(corpus_dir, "SELECT doc_id, text FROM documents"), 100
+    )
     assert rows_of(queries.repeated_passages(spark, corpus_dir)) == [
         (doc_id, size, size - len(kept), len(runs), sha256(kept))
         for doc_id, size, runs, kept in expected

@@ -20,8 +20,11 @@ FRAGMENTS = [*"\"' :=.ſ", "ToKen", "api_key", "ecret", "abc", "AKIA", "ABCDEFGH
 
 
 def by_plain_patterns(text: str) -> list[tuple]:
-    assign = r"""(?ai)(password|passwd|secret|token|api_?key)["']? *[:=] *["']?([A-Za-z0-9+/_.=-]+)"""
-    rules = {"assign": (assign, 2, 6), "access": ("AKIA[A-Z0-9]+", 0, 20), "hex": ("[0-9a-f]+", 0, 24)}
+    assign = r"""(?ai)(password|passwd|secret|token|api_?key)"""
+    assign += r"""["']? *[:=] *["']?([A-Za-z0-9+/_.=-]+)"""
+    rules = {
+        "assign": (assign, 2, 6), "access": ("AKIA[A-Z0-9]+", 0, 20), "hex": ("[0-9a-f]+", 0, 24)
+    }
     return [
         (*match.span(), kind)
         for kind, (pattern, group, least) in rules.items()
@@ -62,6 +65,8 @@ def test_digests_identifiers_and_words_are_not_random(scan):
 
 def test_odd_rows_and_the_end_of_a_long_text(scan):
     long = "word" * 100_000 + " token = 'q7Zk2mXv9Lp4Rt8W'"
-    expected = [(doc_id, []) for doc_id, _ in ODD_ROWS] + [(1, [(400_001, len(long) - 1, "assign")])]
+    expected = [(doc_id, []) for doc_id, _ in ODD_ROWS] + [
+        (1, [(400_001, len(long) - 1, "assign")])
+    ]
     assert scan([*ODD_ROWS, (1, long)]) == in_order(expected)
     assert scan([]) == []

@@ -33,7 +33,9 @@ def corpus() -> list[tuple]:
     prose = Prose(3)
     line, passage, long = prose.text(13), prose.text(60), prose.text(40_000)
     texts = [f"{prose.text(prose.randint(0, 9))} {line} {prose.text(9)}" for _ in range(150)]
-    texts += [f"{prose.text(20)}{passage[prose.randint(0, 99) :]}{prose.text(9)}" for _ in range(80)]
+    texts += [
+        f"{prose.text(20)}{passage[prose.randint(0, 99) :]}{prose.text(9)}" for _ in range(80)
+    ]
     texts += [long, prose.altered(long, 900), "a" * 5000, "ab" * 700, "a" * 100, "a" * 99, passage]
     texts += ["x" + "é" * 60 + "à", "y" + "é" * 60 + "è", passage * 3, "\x00" * 300]
     prose.shuffle(texts)

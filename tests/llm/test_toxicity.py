@@ -18,10 +18,13 @@ INSULTS = ["zorkface", "grumwit", "blätherer"]
 def by_definition(scores: list[int], start: int, end: int) -> list[tuple]:
     """The best, then shortest segment, and those on either side of it."""
     ranges = combinations(range(start, end + 1), 2)
-    score, _, first, stop = max(((sum(scores[a:b]), a - b, a, b) for a, b in ranges), default=[0] * 4)
+    score, _, first, stop = max(
+        ((sum(scores[a:b]), a - b, a, b) for a, b in ranges), default=[0] * 4
+    )
     if score <= 0:
         return []
-    return [*by_definition(scores, start, first), (first, stop, score), *by_definition(scores, stop, end)]
+    before, after = by_definition(scores, start, first), by_definition(scores, stop, end)
+    return [*before, (first, stop, score), *after]
 
 
 @settings(database=None, deadline=None, max_examples=300)
@@ -30,7 +33,9 @@ def test_the_scan_finds_all_maximal_segments(scores):
     totals = [0, *accumulate(scores)]
     at = [place for place, score in enumerate(scores) if score > 0]
     found = maximal_segments([totals[i] for i in at], [totals[i + 1] for i in at])
-    assert [(at[a], at[b] + 1, score) for a, b, score in found] == by_definition(scores, 0, len(scores))
+    assert [(at[a], at[b] + 1, score) for a, b, score in found] == by_definition(
+        scores, 0, len(scores)
+    )
 
 
 @pytest.fixture(scope="module")

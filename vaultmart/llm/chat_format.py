@@ -30,9 +30,7 @@ def thread_turns(turns: DataFrame) -> DataFrame:
     turns = turns.select("conv_id", "turn", whole_text("role"), whole_text())
     in_order = Window.partitionBy("conv_id").orderBy(F.asc_nulls_last("turn"), "role", "text")
     numbered = turns.withColumn("message_id", F.row_number().over(in_order))
-    return numbered.selectExpr(
-        "conv_id", "message_id", "nullif(message_id - 1, 0) AS parent_id", "role", "text", "0 AS score"
-    )
+    return numbered.selectExpr("*", "nullif(message_id - 1, 0) AS parent_id", "0 AS score")
 
 
 def format_reply_trees(
@@ -120,12 +118,13 @@ def _jumps(messages: DataFrame) -> list[DataFrame]:
 def _best_leaves(messages: DataFrame, paths: DataFrame, branches: int) -> DataFrame:
     """The chosen leaves, with their `rank`, their `score` and their `place` in the branch."""
     parents = messages.selectExpr("conv_id", "parent_id AS message_id").distinct()
-    leaves = join_on(paths.where("ancestor IS NULL"), parents, ["conv_id", "message_id"], "left_anti")
-    leaves = leaves.selectExpr(
+    leaves = join_on(paths, parents, ["conv_id", "message_id"], "left_anti")
+    leaves = leaves.where("ancestor IS NULL").selectExpr(
         "conv_id", "message_id AS leaf_id", "total / length AS score", "length AS place"
     )
     best_first = Window.partitionBy("conv_id").orderBy(F.desc("score"), F.desc("place"), "leaf_id")
-    return leaves.withColumn("rank", F.row_number().over(best_first)).where(F.col("rank") <= branches)
+    ranked = leaves.withColumn("rank", F.row_number().over(best_first))
+    return ranked.where(F.col("rank") <= branches)
 
 
 def _with_ancestors(steps: DataFrame, jump: DataFrame) -> DataFrame:
@@ -146,9 +145,9 @@ def _render(steps: DataFrame, trained_role: str) -> DataFrame:
     steps = steps.withColumn("end", F.sum(F.length(turn)).over(so_far) - len(TURN_END))
     span = F.struct((F.col("end") - F.length(text)).alias("start"), "end")
     turns = F.sort_array(F.collect_list(F.struct("place", turn.alias("turn"))))
+    trained = F.sort_array(F.collect_list(F.when(F.col("role") == trained_role, span)))
     return steps.groupBy(*_BRANCH, "rank", "score").agg(
-        F.concat_ws("", turns.turn).alias("formatted"),
-        F.sort_array(F.collect_list(F.when(F.col("role") == trained_role, span))).alias("loss_mask"),
+        F.concat_ws("", turns.turn).alias("formatted"), trained.alias("loss_mask")
     )
 
 

@@ -12,8 +12,8 @@ BENCHMARK_OVERLAP = f"""
         FROM benchmark
     ),
     windows AS (
-        SELECT item, size, unnest([words[i : i + size - 1] FOR i IN range(1, len(words) - size + 2)])
-            AS phrase
+        SELECT item, size,
+               unnest([words[i : i + size - 1] FOR i IN range(1, len(words) - size + 2)]) AS phrase
         FROM items WHERE size > 0
     ),
     places AS (

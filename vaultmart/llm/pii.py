@@ -19,7 +19,15 @@ from vaultmart.llm.arrays import Words
 from vaultmart.llm.jobs import bounded_sample, text_function, whole_text
 from vaultmart.llm.pii_templates import annotated_example
 from vaultmart.llm.skip_chain import JOINED, Field, Graph, fit_field
-from vaultmart.llm.spans import SPANS, Pattern, Span, as_column, masked, match_patterns, with_additions
+from vaultmart.llm.spans import (
+    SPANS,
+    Pattern,
+    Span,
+    as_column,
+    masked,
+    match_patterns,
+    with_additions,
+)
 
 LABELS = ("other", "name", "address", "number")
 

@@ -90,11 +90,12 @@ def annotated_example(carrier: str, seed: int) -> tuple[str, list[Span]]:
     """Set phrases into the text `carrier`, and return the result with the spans of its entities."""
     chance = random.Random(seed)
     given, family, thing, other, street = (_invented_word(chance) for _ in range(5))
+    house = chance.randint(1, 10 ** chance.randint(1, 4))
     values = {
         "given": given,
         "family": family,
         "full": f"{given} {family}",
-        "address": f"{chance.randint(1, 10 ** chance.randint(1, 4))} {street} {chance.choice(_STREETS)}",
+        "address": f"{house} {street} {chance.choice(_STREETS)}",
         "thing": thing,
         "other": other,
         "lower": other.lower(),
@@ -103,7 +104,8 @@ def annotated_example(carrier: str, seed: int) -> tuple[str, list[Span]]:
     if chance.random() < 0.6:
         phrases.append(chance.choice(NAME_PHRASES))
         named = [field for field in ("{given}", "{family}") if field in phrases[-1]]
-        phrases += chance.choices(named or ["{given}", "{family}", "{full}"], k=chance.randint(0, 4))
+        forms = named or ["{given}", "{family}", "{full}"]
+        phrases += chance.choices(forms, k=chance.randint(0, 4))
     if chance.random() < 0.4:
         phrases.append(chance.choice(OTHER_PHRASES))
     chance.shuffle(phrases)

@@ -145,7 +145,9 @@ def benchmark_overlap(spark: SparkSession, sf_dir: str) -> DataFrame:
 def leaked_secrets(spark: SparkSession, sf_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """The secrets in each document: counts and a digest of known shapes, and all spans."""
     docs = read_table(spark, sf_dir, "documents")
-    return _span_report(find_secrets(docs, tokenizer_file(TOKEN_RANKS, tokenizer_dir)), KNOWN_SHAPES)
+    return _span_report(
+        find_secrets(docs, tokenizer_file(TOKEN_RANKS, tokenizer_dir)), KNOWN_SHAPES
+    )
 
 
 def quality_verdicts(spark: SparkSession, sf_dir: str) -> DataFrame:

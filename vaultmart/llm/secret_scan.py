@@ -96,4 +96,6 @@ def _is_random(match: regex.Match, encoding: tiktoken.Encoding, limit: float) ->
 def _encoding(vocabulary: bytes) -> tiktoken.Encoding:
     lines = map(bytes.split, vocabulary.splitlines())
     ranks = {base64.b64decode(token): int(rank) for token, rank in lines}
-    return tiktoken.Encoding("scan", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
+    return tiktoken.Encoding(
+        "scan", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={}
+    )

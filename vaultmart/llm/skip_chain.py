@@ -13,7 +13,16 @@ from dataclasses import dataclass
 
 import numpy as np
 
-from vaultmart.llm.arrays import GOLDEN, SPACE, Words, mix, offsets_of, owners, places_in, run_starts
+from vaultmart.llm.arrays import (
+    GOLDEN,
+    SPACE,
+    Words,
+    mix,
+    offsets_of,
+    owners,
+    places_in,
+    run_starts,
+)
 
 # The kinds of edge: neighbours within a phrase, neighbours across punctuation, and mentions.
 JOINED, PARTED, SKIP = EDGE_KINDS = range(3)
@@ -43,7 +52,8 @@ class Graph:
         in_mailbox[:-1] |= in_mailbox[1:] & (words.starts[1:] - words.ends[:-1] == 1)
         in_mailbox &= follower > SPACE
         hashes = words.hashes()
-        at = np.flatnonzero(((initial != _LOWER) | in_mailbox) & ~_stuttered(words, hashes, initial))
+        is_candidate = (initial != _LOWER) | in_mailbox
+        at = np.flatnonzero(is_candidate & ~_stuttered(words, hashes, initial))
         text = owners(words.first, at)
 
         chain = np.flatnonzero((np.diff(at) == 1) & (np.diff(text) == 0))

@@ -18,7 +18,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from vaultmart.llm.arrays import Words, mix, owners, places_in, run_starts
-from vaultmart.llm.jobs import bounded_sample, map_slices, once, text_function, whole_text, work_tables
+from vaultmart.llm.jobs import (
+    bounded_sample,
+    map_slices,
+    once,
+    text_function,
+    whole_text,
+    work_tables,
+)
 from vaultmart.operators.joins import union_all
 
 # A word scores as itself or as its first so many bytes, whichever is most, so rare forms count too.
