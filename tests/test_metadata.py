@@ -178,7 +178,9 @@ def test_a_rebuilt_dimension_keeps_every_members_id(spark, warehouse):
     run_warehouse(warehouse, specs, staged(spark, PAYMENT, *rows[:2]), "2019-01-01", "2020-01-01")
     enlarged = staged(spark, PAYMENT, *rows, {"pay_date": "soon"})
     run_warehouse(warehouse, specs, enlarged, "2019-01-01", run_id="again")
-    assert rows_of(readable_facts(warehouse), "period_year", "user_id", "total_amount") == sorted(paid)
+    assert rows_of(readable_facts(warehouse), "period_year", "user_id", "total_amount") == sorted(
+        paid
+    )
     assert rows_of(warehouse.read(REFUSED_PAYMENTS), "pay_date") == [("soon",)]
 
 

@@ -163,7 +163,9 @@ def test_several_files_are_streamed_in_place_and_add_no_stored_key(
     monkeypatch.delattr(arrivals, "scratch_folder")
     rows = [{"user_id": user, "pay_date": "2019-05-01"} for user in range(3)]
     for number, row in enumerate(rows):
-        write_table(tmp_path / "stg_payment.parquet", PAYMENT.staging_table, [row], f"day [{number}]")
+        write_table(
+            tmp_path / "stg_payment.parquet", PAYMENT.staging_table, [row], f"day [{number}]"
+        )
     run_vault(warehouse, staged(spark, PAYMENT, rows[1]), "2019-01-01")
     replay(payments.feed_vault_keys, warehouse, str(tmp_path), PAYMENT.staging_table)
     sizes = [warehouse.read(target.table).count() for target in (PAYMENT_LINK, *PAYMENT_LINK.hubs)]

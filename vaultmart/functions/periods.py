@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 LoadDate = date | datetime | str
 Years = Sequence[int]
 
-# The years that the feeds cover. There is one scheduled run for each, dated 1 January.
+# The years that the ready-made queries cover, with a scheduled run for each, dated 1 January.
 HISTORY_YEARS = tuple(range(2012, 2021))
 FIRST_DAY = date(HISTORY_YEARS[0], 1, 1)
 LAST_DAY = date(HISTORY_YEARS[-1], 12, 31)

@@ -21,7 +21,8 @@ def not_yet_loaded(warehouse: Warehouse, table: Table, rows: DataFrame) -> DataF
     listings = _listings(warehouse, table)
     if listings.first_entry() is None:
         return rows
-    return rows.join(read_file_listings(rows.sparkSession, listings), [SOURCE_FILE, YEAR], "left_anti")
+    loaded = read_file_listings(rows.sparkSession, listings)
+    return rows.join(loaded, [SOURCE_FILE, YEAR], "left_anti")
 
 
 def _listings(warehouse: Warehouse, table: Table) -> Folder:

@@ -58,7 +58,9 @@ def run_stored_statements(
         for row in sorted(plan.collect(), key=lambda row: (layers.index(row.layer), row.step_no)):
             spec = Spec(*(row[name] for name in Spec._fields))
             if row.status != "run":
-                raise FaultySpec(spec, "has no fill or needs a date that it cannot get", spec.fill_sql)
+                raise FaultySpec(
+                    spec, "has no fill or needs a date that it cannot get", spec.fill_sql
+                )
             step = f"{plain_name(run_id)}_{moment:%Y%m%d_%H%M%S_%f}_spec_{spec.tbl_id}"
             if not journal.holds(step):
                 attempt = undos.make_own(step)

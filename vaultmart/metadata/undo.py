@@ -56,8 +56,8 @@ class Undo:
             spark.catalog.refreshTable(self.table)
             if self._partition_columns:
                 spark.catalog.recoverPartitions(self.table)
-            old_files = read_file_listings(spark, self.folder / FILES).withColumn(STAYS, F.lit(True))
-            rows = with_source_file(spark.table(self.table)).join(old_files, SOURCE_FILE, "left")
+            old = read_file_listings(spark, self.folder / FILES).withColumn(STAYS, F.lit(True))
+            rows = with_source_file(spark.table(self.table)).join(old, SOURCE_FILE, "left")
             rows = rows.fillna({STAYS: False}).drop(SOURCE_FILE)
             rows = self._within(rows, rows.where(~F.col(STAYS)))
             if self.folder.holds(f"{BEFORE_DELETE}_COMPLETE"):
@@ -85,19 +85,25 @@ class Undo:
     def _copy(self, name: str) -> DataFrame:
         spark = self.folder.spark
         schema = spark.table(self.table).withColumn(STAYS, F.lit(True)).schema
-        return spark.read.schema(schema).parquet((self.folder / self.folder.lines(f"{name}.txt")[0]).path)
+        (copy,) = self.folder.lines(f"{name}.txt")
+        return spark.read.schema(schema).parquet((self.folder / copy).path)
 
     def _overwrite(self, copy: DataFrame) -> None:
         """Replace the partitions that occur in a copy by its staying rows, all in one job."""
-        spark, columns = self.folder.spark, self._partition_columns
-        partitions = copy.groupBy(*columns).agg(F.bool_or(STAYS).alias(STAYS))
-        nothing = f"SELECT {', '.join('NULL' for _ in copy.columns[len(columns) + 1 :])} WHERE false"
+        partitions = copy.groupBy(*self._partition_columns).agg(F.bool_or(STAYS).alias(STAYS))
         any_stays = False
         for *values, stays in partitions.dropna(subset=STAYS).toLocalIterator():
             any_stays |= stays
             if not stays:
-                spec = ", ".join(f"`{name}` = {literal(value)}" for name, value in zip(columns, values))
-                spark.sql(f"INSERT OVERWRITE {self.table} {spec and f'PARTITION ({spec})'} {nothing}")
+                self._empty(values)
         if any_stays:
-            with setting(spark, "spark.sql.sources.partitionOverwriteMode", "dynamic"):
+            with setting(self.folder.spark, "spark.sql.sources.partitionOverwriteMode", "dynamic"):
                 copy.where(STAYS).drop(STAYS).write.insertInto(self.table, overwrite=True)
+
+    def _empty(self, values: list) -> None:
+        """Empty one partition, which an overwrite without rows for it would leave as it is."""
+        pairs = zip(self._partition_columns, map(literal, values))
+        spec = ", ".join(f"`{name}` = {value}" for name, value in pairs)
+        target = f"{self.table} PARTITION ({spec})" if spec else self.table
+        nulls = ["NULL"] * (len(self.folder.spark.table(self.table).columns) - len(values))
+        self.folder.spark.sql(f"INSERT OVERWRITE {target} SELECT {', '.join(nulls)} WHERE false")

@@ -47,7 +47,9 @@ def erase_expired(lake: Warehouse, warehouse: Warehouse, before: int) -> None:
         store.rewrite(ERASED_USERS, entries.groupBy("user_id").agg(latest))
         for doomed in stages[store]:
             tables = filter(store.has, doomed)
-            side_by_side(store.spark, lambda table: delete_rows(store, table, doomed[table]), tables)
+            side_by_side(
+                store.spark, lambda table: delete_rows(store, table, doomed[table]), tables
+            )
 
     side_by_side(lake.spark, erase, stages)
 
@@ -65,7 +67,9 @@ def _warehouse_stages(warehouse: Warehouse, users: DataFrame) -> list[dict[Table
 
     links = warehouse.read(PAYMENT_LINK.table)
     links = links.join(user_keys.withColumn("goes", F.lit(True)), USER_HUB.hash_key, "left")
-    unused = links.groupBy(ACCOUNT_HUB.hash_key).agg(F.every(F.col("goes").isNotNull()).alias("goes"))
+    unused = links.groupBy(ACCOUNT_HUB.hash_key).agg(
+        F.every(F.col("goes").isNotNull()).alias("goes")
+    )
     account_keys = checkpointed(unused.where("goes").select(ACCOUNT_HUB.hash_key))
     accounts = of_users(ACCOUNT_HUB.table, account_keys, ACCOUNT_HUB.business_key).toDF("account")
     copies = [RAW_PAYMENTS, REFUSED_PAYMENTS, PAYMENT_STAGE]
@@ -76,9 +80,9 @@ def _warehouse_stages(warehouse: Warehouse, users: DataFrame) -> list[dict[Table
             PAYMENT_FACTS: of_users(user_dimension.table, users, user_dimension.id_column),
             USER_SATELLITE.table: user_keys,
             **{
-                satellite.table: of_users(satellite.parent.table, user_keys, satellite.parent.hash_key)
-                for satellite in (PAYMENT_SATELLITE, ADDRESS_SATELLITE)
-                if warehouse.has(satellite.table)
+                child.table: of_users(child.parent.table, user_keys, child.parent.hash_key)
+                for child in (PAYMENT_SATELLITE, ADDRESS_SATELLITE)
+                if warehouse.has(child.table)
             },
         },
         {**both_tables(user_dimension, users), **both_tables(account_dimension, accounts)},

@@ -110,7 +110,8 @@ COUNTS_AROUND_ERASURE = f"""
         for name, rows in tables.items()
     ]
     + [
-        f"""SELECT 'warehouse', '{name}', count(DISTINCT [{key}]), count(DISTINCT [{key}]) {_STAYS}
+        f"""SELECT 'warehouse', '{name}', count(DISTINCT [{key}]),
+                   count(DISTINCT [{key}]) {_STAYS if key in ("user_id", "account") else ""}
             FROM payments"""
         for name, key in _MEMBER_KEYS.items()
     ]

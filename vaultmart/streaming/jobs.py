@@ -3,7 +3,7 @@
 from collections.abc import Collection, Sequence
 from typing import NamedTuple
 
-from vaultmart.lake.tables import TYPED_TABLES
+from vaultmart.lake.tables import LATE_TABLES, TYPED_TABLES
 from vaultmart.sources.delimited import LATE_LINES
 from vaultmart.sources.feeds import BILLING, PAYMENT, TRAFFIC
 from vaultmart.sources.tables import Table
@@ -23,7 +23,13 @@ JOB_TABLES = {
     traffic.maintain_mart: JobTables([TRAFFIC.staging_table], [traffic.LIVE_MART]),
     traffic.maintain_hours: JobTables([TRAFFIC.staging_table], [traffic.USER_HOURS]),
     routing.route_lines: JobTables(
-        [LATE_LINES], [*TYPED_TABLES.values(), routing.REJECTED_LINES, routing.ROUTED_LINES]
+        [LATE_LINES],
+        [
+            *TYPED_TABLES.values(),
+            *LATE_TABLES.values(),
+            routing.REJECTED_LINES,
+            routing.ROUTED_LINES,
+        ],
     ),
     payments.pass_on_once: JobTables([PAYMENT.staging_table], [payments.DISTINCT_PAYMENTS]),
     payments.feed_vault_keys: JobTables(

@@ -97,7 +97,7 @@ def feed_vault_keys(
                 append_keys(link)
 
     hashed = PAYMENT_VAULT.hashed(cleaned_payments(dated_payments(staged, years)))
-    batch_time = F.convert_timezone(None, F.lit("UTC"), F.current_timestamp().cast("timestamp_ntz"))
+    batch_time = F.expr("timestampadd(MICROSECOND, unix_micros(now()), TIMESTAMP_NTZ '1970-01-01')")
     members = [[hub.hash_key, hub.column] for hub in hubs]
     members.append([link.hash_key, *(hub.hash_key for hub in hubs)])
     first_seen = (

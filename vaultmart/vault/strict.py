@@ -95,5 +95,7 @@ def _file_versions(staged: DataFrame) -> dict[str, str]:
         file = staged.metadataColumn("_metadata")
     except AnalysisException:
         return {}
-    files = staged.select(file.file_path, file.file_size, F.unix_millis(file.file_modification_time))
+    files = staged.select(
+        file.file_path, file.file_size, F.unix_millis(file.file_modification_time)
+    )
     return {f"{path} {size} {time}": path for path, size, time in files.distinct().collect()}
