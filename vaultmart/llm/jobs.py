@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from vaultmart.operators.joins import join_on
 from vaultmart.session import checkpointed, scratch_folder, setting
+from vaultmart.sources.folders import OwnFolder
 
 # An id may be null or repeated, so results find their document by its text's hash as well.
 DOCUMENT_KEY = ("doc_id", "text_hash")
@@ -69,19 +70,19 @@ def work_tables(spark: SparkSession) -> Iterator[Callable[[DataFrame], DataFrame
     freed at once. The tables last until the block ends.
     """
     folder = scratch_folder(spark)
-
-    def store(rows: DataFrame) -> DataFrame:
-        path = folder.make_own("table").path
-        with setting(spark, _FREE_SHUFFLE_FILES, "true"):
-            rows.write.parquet(path, mode="append", compression="zstd")
-        return spark.read.schema(rows.schema).parquet(path)
-
     try:
-        yield store
+        yield lambda rows: stored(rows, folder.make_own("table"))
     finally:
         folder.remove()
 
 
+def stored(rows: DataFrame, folder: OwnFolder) -> DataFrame:
+    """Write rows into an empty folder, free the shuffle files behind them, and read them again."""
+    with setting(rows.sparkSession, _FREE_SHUFFLE_FILES, "true"):
+        rows.write.parquet(folder.path, mode="append", compression="zstd")
+    return rows.sparkSession.read.schema(rows.schema).parquet(folder.path)
+
+
 def lasting(rows: DataFrame) -> DataFrame:
     """Checkpoint a result that has to outlive the work tables that it is made from."""
     with setting(rows.sparkSession, _FREE_SHUFFLE_FILES, "true"):

@@ -15,19 +15,21 @@ import pyarrow.compute as pc
 from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from zstandard import ZstdCompressor, ZstdDecompressor
 
 from vaultmart.llm.arrays import as_binary, as_lists, offsets_of, owners, utf8
 from vaultmart.llm.jobs import (
     DOCUMENT_KEY,
     document_key,
-    lasting,
     map_slices,
+    stored,
     text_function,
     whole_text,
     work_tables,
 )
 from vaultmart.llm.piece_table import Piece, PieceTable
 from vaultmart.operators.joins import join_on
+from vaultmart.session import scratch_folder
 
 # A lattice is one row, and its fold copies the path at every step. Longer words, such as encoded
 # blobs, go through the same recurrence as a loop.
@@ -35,6 +37,8 @@ MAX_LATTICE_CHARS = 256
 _WORDS_PER_TASK = 20_000
 _MAX_COMMON_BYTES = 32
 _SLICE_BYTES = 4 << 20
+# Closes each word's ids where those of many stand in one array.
+_END = -1
 
 
 def encode(docs: DataFrame, table: PieceTable, common_words: int = 1 << 18) -> DataFrame:
@@ -61,11 +65,15 @@ def encode(docs: DataFrame, table: PieceTable, common_words: int = 1 << 18) -> D
         find_rare = partial(_rare_words, model=model, common=common)
         schema = "doc_id long, text_hash long, place long, word string"
         rare = map_slices(docs, find_rare, schema, _SLICE_BYTES).join(vocabulary, "word")
-        in_order = F.sort_array(F.collect_set(F.struct("place", "ids"))).ids.alias("rare")
-        rare = lasting(rare.repartition(*DOCUMENT_KEY).groupBy(*DOCUMENT_KEY).agg(in_order))
+        rare = store(rare.select(*DOCUMENT_KEY, "place", F.array_append("ids", _END).alias("ids")))
+        in_order = F.flatten(F.sort_array(F.collect_set(F.struct("place", "ids"))).ids)
+        rare = rare.repartition(*DOCUMENT_KEY).groupBy(*DOCUMENT_KEY).agg(in_order.alias("rare"))
+        rare = stored(rare, scratch_folder(spark))
+    # The texts are the bulk of this one shuffle, so they cross it compressed.
+    docs = docs.withColumn("text", text_function(spark, _compress, "binary")("text"))
     assemble = partial(_assemble, model=model, common=common)
-    ids = text_function(spark, assemble, "array<int>", _SLICE_BYTES)("text", "rare")
-    return join_on(docs, rare, DOCUMENT_KEY, "left").select("doc_id", "text", ids.alias("ids"))
+    schema = "doc_id long, text string, ids array<int>"
+    return map_slices(join_on(docs, rare, DOCUMENT_KEY, "left"), assemble, schema, _SLICE_BYTES // 2)
 
 
 def decoder(spark: SparkSession, table: PieceTable) -> Callable[[Column | str], Column]:
@@ -86,7 +94,7 @@ def encode_words(words: DataFrame, table: PieceTable) -> DataFrame:
     # Partitioned by word beforehand, the edges are grouped where they are made.
     tasks = max(spark.sparkContext.defaultParallelism, words.count() // _WORDS_PER_TASK)
     edges = _edges(words.where(is_short).repartition(tasks, "word"), table)
-    edge = F.struct("end", "size", *Piece._fields)
+    edge = F.struct("end", F.expr("`end` - size AS start"), *Piece._fields)
     lattices = edges.groupBy(*words.columns).agg(F.sort_array(F.collect_list(edge)).alias("edges"))
     folded = lattices.select(*words.columns, _viterbi(table).alias("ids"))
     model = spark.sparkContext.broadcast(table)
@@ -110,34 +118,32 @@ def _edges(words: DataFrame, table: PieceTable) -> DataFrame:
 
 
 def _viterbi(table: PieceTable) -> Column:
-    """Fold the sorted `edges` into the best last step for each prefix, then walk back."""
+    """Fold the `edges`, by end and longest first, into each prefix's last edge; then walk back."""
 
-    def step(size: Column, piece_id: Column, node: Column, total: Column) -> Column:
-        fields = size.alias("size"), piece_id.alias("id"), node.alias("node")
-        return F.struct(*fields, total.cast("float").alias("total"))
+    def take_first_that_forms(best: Column, edge: Column) -> Column:
+        forms = (edge.right == 0) | best[edge["end"] - edge.right].node.between(edge.low, edge.high)
+        is_open = F.size(best) == edge["end"]
+        return F.when(is_open & forms, F.concat(best, F.array(edge))).otherwise(best)
 
-    def relax(best: Column, edge: Column) -> Column:
-        end, size = edge["end"], edge["size"]
-        total = best[end - size].total + edge.score
-        if table.merges:
-            wins = best[end - edge.right].node.between(edge.low, edge.high)
-        else:
-            wins = total >= best[end].total
-        taken = F.array_append(F.slice(best, 1, end), step(size, edge.id, edge.node, total))
-        return F.when((size == 1) | wins, taken).otherwise(best)
+    def take_best_scored(best: Column, edge: Column) -> Column:
+        total = best[edge.start].score + edge.score
+        taken = F.array_append(F.slice(best, 1, edge["end"]), edge.withField("score", total))
+        return F.when(total <= F.get(best, edge["end"]).score, best).otherwise(taken)
 
     def walk_back(best: Column) -> Column:
         def visit(walk: Column, at: Column) -> Column:
             known = best[at].id.isNotNull()
             ids = F.when(known, F.array(best[at].id)).otherwise(_unknown_ids(table, at))
-            onward = (at - best[at]["size"]).alias("at"), F.concat(ids, walk.ids).alias("ids")
+            onward = best[at].start.alias("at"), F.concat(ids, walk.ids).alias("ids")
             return F.when(at == walk.at, F.struct(*onward)).otherwise(walk)
 
         length = F.size(best) - 1
         start = F.struct(length.alias("at"), F.array().cast("array<int>").alias("ids"))
         return F.aggregate(F.sequence(length, F.lit(1)), start, visit).ids
 
-    return F.aggregate("edges", F.array(step(*[F.lit(0)] * 4)), relax, walk_back)
+    empty_prefix = F.col("edges")[0].withField("score", F.lit(0).cast("float"))
+    take = take_first_that_forms if table.merges else take_best_scored
+    return F.aggregate("edges", F.array(empty_prefix), take, walk_back)
 
 
 def _unknown_ids(table: PieceTable, at: Column) -> Column:
@@ -206,15 +212,24 @@ def _rare_words(docs: pa.RecordBatch, model: Broadcast, common: Broadcast) -> pa
     return pa.record_batch({**keys, "place": rare - first[row], "word": words.take(rare)})
 
 
-def _assemble(texts: pa.Array, rare: pa.Array, model: Broadcast, common: Broadcast) -> pa.Array:
+def _compress(texts: pa.Array) -> pa.Array:
+    return pa.array(map(ZstdCompressor(1).compress, texts.cast(pa.binary()).to_pylist()), pa.binary())
+
+
+def _assemble(docs: pa.RecordBatch, model: Broadcast, common: Broadcast) -> pa.RecordBatch:
     """String together the ids of each text's words. `rare` has those of the uncommon ones."""
-    words, first = model.value.words(texts)
+    texts = pa.array(map(ZstdDecompressor().decompress, docs["text"].to_pylist()), pa.binary())
+    words, first = model.value.words(texts.view(pa.string()))
+    rare = docs["rare"].flatten().to_numpy()
+    ends = np.flatnonzero(rare == _END)
+    rare_ids = as_lists(np.append(0, ends - np.arange(len(ends))), rare[rare != _END])
     common_words, common_ids = common.value
+    spellings = pa.concat_arrays([common_ids, rare_ids.cast(common_ids.type)])
     entry = pc.index_in(words, common_words).fill_null(-1).to_numpy().copy()
-    spellings = pa.concat_arrays([common_ids, rare.flatten().cast(common_ids.type)])
     entry[entry < 0] = np.arange(len(common_ids), len(spellings))
     ids = spellings.take(entry)
-    return as_lists(ids.offsets.to_numpy()[first], ids.values)
+    ids = as_lists(ids.offsets.to_numpy()[first], ids.values)
+    return pa.record_batch({"doc_id": docs["doc_id"], "text": texts.view(pa.string()), "ids": ids})
 
 
 def _join_pieces(ids: pa.Array, surfaces: pa.Array, prefix: str) -> pa.Array:
