@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tests.support import rows_of
 from vaultmart.llm.arrays import NOT_WHITE_SPACE, Words
-from vaultmart.llm.jobs import bounded_sample, map_groups, work_tables
+from vaultmart.llm.jobs import bounded_sample, map_groups, whole_text, work_tables
 from vaultmart.session import shared_folder
 
 TEXTS = st.lists(st.text("aAb é\n.\x00😀", max_size=40), max_size=5)
@@ -34,6 +34,12 @@ def test_ngrams_have_equal_hashes_just_if_they_are_equal(texts):
     assert len(set(grams)) == len(set(hashes)) == len(set(zip(grams, hashes)))
 
 
+def test_broken_bytes_do_not_reach_the_operators(spark):
+    # Deliberately corrupted text, made up for the test.
+    broken = spark.sql("SELECT string(X'61C3') AS text")
+    assert broken.select(whole_text()).toArrow()["text"].to_pylist() == ["a\ufffd"]
+
+
 def test_a_sample_is_bounded_and_does_not_depend_on_partitions(spark):
     samples = [rows_of(bounded_sample(spark.range(0, 5000, 1, n), F.col("id"), 70)) for n in (1, 5)]
     assert len(samples[0]) == 70 and samples[0] == samples[1]

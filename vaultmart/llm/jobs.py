@@ -27,8 +27,8 @@ _FREE_SHUFFLE_FILES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
 def whole_text(name: str = "text") -> Column:
-    """A text column in which null is the empty text."""
-    return F.coalesce(F.col(name).cast("string"), F.lit("")).alias(name)
+    """A text column in which null is the empty text, and bytes that are no UTF-8 are U+FFFD."""
+    return F.coalesce(F.make_valid_utf8(F.col(name).cast("string")), F.lit("")).alias(name)
 
 
 def document_key() -> list[Column]:
