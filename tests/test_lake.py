@@ -82,9 +82,12 @@ def test_late_rows_reload_only_the_years_that_they_touch(spark, warehouse):
     run_lake(warehouse, staging, "2018-01-01", "2019-01-01")
     spared = data_files(warehouse, table, 2018)
     late = {BILLING: staged(spark, BILLING, *charges[1:])}
-    assert reload_touched_years(warehouse, staging, late, "late") == {table.name: (2019,)}
+    reloaded = reload_touched_years(warehouse, staging, late, "late", HISTORY_YEARS)
+    assert reloaded == {table.name: (2019,)}
     assert rows_of(warehouse.read(table), YEAR) == [(2018,), (2019,), (2019,)]
     assert data_files(warehouse, table, 2018) == spared
+    run_lake(warehouse, staging, "2011-01-01")
+    assert warehouse.read(table, [2011]).count() == 1
 
 
 def test_every_delivery_outlasts_later_ones_and_plain_reloads(spark, warehouse):

@@ -26,10 +26,12 @@ def changed_rows(satellite: Satellite, source: DataFrame, stored: DataFrame) ->
     """
     stored = stored.where(F.col(LOAD_DATE) <= source.agg(F.max(LOAD_DATE)).scalar())
     if isinstance(satellite.parent, Link):
-        return _distinct_rows(satellite, _not_latest(satellite, source, stored))
+        changed = source.join(_latest(satellite, stored), satellite.version_key, "left_anti")
+        return _distinct_rows(satellite, changed)
     versions = stored.groupBy(*satellite.version_key).agg(F.max(LOAD_DATE).alias(LOAD_DATE))
     # Copies are dropped first: the join would send all those of a row to the same task.
-    return _not_latest(satellite, _distinct_rows(satellite, source), versions)
+    rows = _distinct_rows(satellite, source)
+    return join_on(rows, _latest(satellite, versions), satellite.version_key, "left_anti")
 
 
 def initial_rows(satellite: Satellite, source: DataFrame, years: Years) -> DataFrame:
@@ -89,11 +91,9 @@ def remove_replays(warehouse: Warehouse, satellite: Satellite) -> DataFrame:
     return counted.withColumn("copies_removed", F.col("copies") - 1).drop("copies")
 
 
-def _not_latest(satellite: Satellite, source: DataFrame, stored: DataFrame) -> DataFrame:
-    """The rows of `source` whose version is not among its key's latest in `stored`."""
+def _latest(satellite: Satellite, stored: DataFrame) -> DataFrame:
     age = F.rank().over(Window.partitionBy(satellite.parent.hash_key).orderBy(F.desc(LOAD_DATE)))
-    latest = stored.select(*satellite.version_key, age.alias("age")).where("age = 1")
-    return source.join(latest, satellite.version_key, "left_anti")
+    return stored.select(*satellite.version_key, age.alias("age")).where("age = 1")
 
 
 def _appending_runs(patterns: Column, bits: Column, compares: Compares) -> Column:
