@@ -59,7 +59,9 @@ def test_a_unigram_model_takes_the_path_with_the_best_score(spark, tmp_path):
     texts = ["".join(prose.choices("aabbcc ", k=60)) for _ in range(100)] + ["abc" * 200, "ab?ca"]
     library = SentencePieceProcessor(model_file=str(path))
     encoded = encode(documents(spark, enumerate(texts)), PieceTable.load(str(path)))
-    assert rows_of(encoded, "doc_id", "ids") == list(enumerate(library.encode(texts)))
+    assert rows_of(encoded) == [
+        (n, ids, library.decode(ids) == texts[n]) for n, ids in enumerate(library.encode(texts))
+    ]
 
 
 def test_decoding_takes_any_ids(spark, library, table):

@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vaultmart.operators.joins import join_on
-from vaultmart.session import checkpointed, scratch_folder, setting
+from vaultmart.session import apply_defaults, checkpointed, scratch_folder, setting
 from vaultmart.sources.folders import OwnFolder
 
 # An id may be null or repeated, so results find their document by its text's hash as well.
@@ -102,7 +102,7 @@ def text_function(
     spark: SparkSession, work: Callable[..., pa.Array], returns: str, size: int = SLICE_BYTES
 ) -> Callable[..., Column]:
     """Make a column function of `work`, which takes slices of a text column and of any others."""
-    _ship_library(spark.sparkContext)
+    _prepare_python(spark)
 
     def apply(*columns: pa.Array) -> pa.Array:
         parts = slices(columns[0], size)
@@ -156,7 +156,7 @@ def map_groups(
 
 def map_batches(rows: DataFrame, work: Callable, schema: str) -> DataFrame:
     """`mapInArrow` for a function of this library."""
-    _ship_library(rows.sparkSession.sparkContext)
+    _prepare_python(rows.sparkSession)
     return rows.mapInArrow(work, schema)
 
 
@@ -164,10 +164,16 @@ def map_each_group(
     rows: DataFrame, key: str, work: Callable[[pa.Table], pa.Table], schema: str
 ) -> DataFrame:
     """`applyInArrow` for a function of this library. The caller bounds the size of a group."""
-    _ship_library(rows.sparkSession.sparkContext)
+    _prepare_python(rows.sparkSession)
     return rows.groupBy(key).applyInArrow(lambda group: work(group), schema)
 
 
+def _prepare_python(spark: SparkSession) -> None:
+    # A batch is held several times over on its way, and work is done in slices anyhow.
+    apply_defaults(spark, {"spark.sql.execution.arrow.maxBytesPerBatch": "8000000"})
+    _ship_library(spark.sparkContext)
+
+
 @cache
 def _ship_library(context: SparkContext) -> None:
     """Let the executors' Python import this library, unless it came as an archive anyway."""

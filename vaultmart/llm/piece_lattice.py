@@ -42,7 +42,7 @@ _END = -1
 
 
 def encode(docs: DataFrame, table: PieceTable, common_words: int = 1 << 18) -> DataFrame:
-    """Return `doc_id`, `text` and the piece `ids` of the whole text for every row of `docs`.
+    """Return `doc_id`, the whole text's piece `ids`, and whether they decode to it: `round_trip`.
 
     The ids are those of the SentencePiece library, with two exceptions: a model that leaves texts
     as they are does not take U+2581 for a space, and unknown characters are not run together.
@@ -72,8 +72,8 @@ def encode(docs: DataFrame, table: PieceTable, common_words: int = 1 << 18) -> D
     # The texts are the bulk of this one shuffle, so they cross it compressed.
     docs = docs.withColumn("text", text_function(spark, _compress, "binary")("text"))
     assemble = partial(_assemble, model=model, common=common)
-    schema = "doc_id long, text string, ids array<int>"
-    return map_slices(join_on(docs, rare, DOCUMENT_KEY, "left"), assemble, schema, _SLICE_BYTES // 2)
+    schema = "doc_id long, ids array<int>, round_trip boolean"
+    return map_slices(join_on(docs, rare, DOCUMENT_KEY, "left"), assemble, schema)
 
 
 def decoder(spark: SparkSession, table: PieceTable) -> Callable[[Column | str], Column]:
@@ -213,7 +213,8 @@ def _rare_words(docs: pa.RecordBatch, model: Broadcast, common: Broadcast) -> pa
 
 
 def _compress(texts: pa.Array) -> pa.Array:
-    return pa.array(map(ZstdCompressor(1).compress, texts.cast(pa.binary()).to_pylist()), pa.binary())
+    contents = texts.cast(pa.binary()).to_pylist()
+    return pa.array(map(ZstdCompressor(level=1).compress, contents), pa.binary())
 
 
 def _assemble(docs: pa.RecordBatch, model: Broadcast, common: Broadcast) -> pa.RecordBatch:
@@ -229,7 +230,8 @@ def _assemble(docs: pa.RecordBatch, model: Broadcast, common: Broadcast) -> pa.R
     entry[entry < 0] = np.arange(len(common_ids), len(spellings))
     ids = spellings.take(entry)
     ids = as_lists(ids.offsets.to_numpy()[first], ids.values)
-    return pa.record_batch({"doc_id": docs["doc_id"], "text": texts.view(pa.string()), "ids": ids})
+    round_trip = pc.equal(_join_pieces(ids, model.value.surfaces, model.value.prefix), texts)
+    return pa.record_batch({"doc_id": docs["doc_id"], "ids": ids, "round_trip": round_trip})
 
 
 def _join_pieces(ids: pa.Array, surfaces: pa.Array, prefix: str) -> pa.Array:

@@ -92,16 +92,13 @@ def encoded_documents(
     spark: SparkSession, sf_dir: str, tokenizer_dir: str | None = None
 ) -> DataFrame:
     """Each document's piece ids, and whether decoding them gives its text back."""
-    table = PieceTable.load(tokenizer_file(PIECE_MODEL, tokenizer_dir))
-    return encode_and_verify(read_table(spark, sf_dir, "documents"), table)
+    return encode_and_count(read_table(spark, sf_dir, "documents"), tokenizer_dir)
 
 
-def encode_and_verify(docs: DataFrame, table: PieceTable) -> DataFrame:
-    """Return `doc_id`, `ids`, `n_tokens` and `round_trip` for every row of `docs`."""
-    round_trip = decoder(docs.sparkSession, table)("ids") == F.col("text")
-    return encode(docs, table).select(
-        "doc_id", "ids", _count("ids").alias("n_tokens"), round_trip.alias("round_trip")
-    )
+def encode_and_count(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
+    """Return `doc_id`, `ids`, `round_trip` and `n_tokens` for every row of `docs`."""
+    table = PieceTable.load(tokenizer_file(PIECE_MODEL, tokenizer_dir))
+    return encode(docs, table).withColumn("n_tokens", _count("ids"))
 
 
 def personal_data(spark: SparkSession, sf_dir: str) -> DataFrame:
