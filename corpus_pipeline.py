@@ -11,7 +11,6 @@ from pyspark.sql import functions as F
 from vaultmart.llm import queries
 from vaultmart.llm.decontamination import drop_contaminated
 from vaultmart.llm.jaccard_join import drop_near_duplicates
-from vaultmart.llm.piece_table import PieceTable
 from vaultmart.llm.pii import bootstrap_tagger, redact_personal_data
 from vaultmart.llm.toxicity import drop_toxic
 from vaultmart.session import scratch_folder
@@ -44,9 +43,8 @@ def redact(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Return `doc_id`, `ids`, `n_tokens` and `round_trip` for every row, whatever its id."""
-    table = PieceTable.load(queries.tokenizer_file(queries.PIECE_MODEL))
-    return queries.encode_and_verify(docs, table)
+    """Return `doc_id`, `ids`, `round_trip` and `n_tokens` for every row, whatever its id."""
+    return queries.encode_and_count(docs)
 
 
 STAGES = [
