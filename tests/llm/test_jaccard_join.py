@@ -4,6 +4,7 @@ import pytest
 
 from tests.llm.corpus import ODD_ROWS, Prose, documents
 from tests.support import in_order, rows_of
+from vaultmart.llm import jaccard_join as module
 from vaultmart.llm.jaccard_join import choose_banding, drop_near_duplicates, jaccard_join
 
 
@@ -21,7 +22,7 @@ def corpus() -> list[tuple]:
     # Sets of four and five n-grams, right at the threshold.
     texts += [*chain, "a b c d e f g h", "a b c d e f g h i"]
     prose.shuffle(texts)
-    return [*enumerate(texts), *ODD_ROWS, (None, crowd)]
+    return [(-1, crowd), *enumerate(texts), *ODD_ROWS, (None, crowd)]
 
 
 def by_all_pairs(rows: list[tuple]) -> list[tuple]:
@@ -56,6 +57,27 @@ def test_classes_and_links_are_those_of_all_pairs(spark, block_bytes):
     assert rows_of(joined, "doc_id", "class_id", "n_links") == by_all_pairs(rows)
 
 
+def test_a_crowd_of_close_copies_takes_work_in_proportion(spark, monkeypatch):
+    sent, map_groups = [], module.map_groups
+
+    def counting(tiles, *arguments):
+        sent.append(tiles.count())
+        return map_groups(tiles, *arguments)
+
+    monkeypatch.setattr(module, "map_groups", counting)
+    text = Prose(21).text(100)
+    docs = documents(spark, [(n, f"{text} {n // 2}") for n in range(2000)])
+    joined = jaccard_join(docs, block_bytes=40_000)
+    assert rows_of(joined, "class_id", "n_links") == [(0, 1999)] * 2000
+    assert sum(sent) < 2200
+
+
+def test_dropping_keeps_the_first_of_each_class_in_split_buckets_too(spark):
+    rows = [row for row in set(corpus()) if row[0] is not None]
+    kept = drop_near_duplicates(documents(spark, rows), block_bytes=40_000)
+    assert rows_of(kept, "doc_id") == sorted({(first,) for _, first, _ in by_all_pairs(rows)})
+
+
 def test_one_row_of_each_class_stays_with_all_its_columns(spark):
     prose = Prose(2)
     text, other, long = prose.text(200), prose.text(200), prose.text(30_000)

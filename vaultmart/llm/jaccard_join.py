@@ -5,6 +5,9 @@ are candidates, which are verified on their full sets of n-grams. Candidates are
 pairs: they are packed into blocks of bounded size, and a task verifies one tile, that is one
 block against itself or against another with which it shares a bucket. It returns only counts and
 a spanning forest. So a huge bucket turns into many equal tasks, and no link is lost.
+
+A crowd of near copies is compared with its leader first. Jaccard distance is a metric, so those
+within half the allowed distance of the leader are all linked, and need no tiles among themselves.
 """
 
 import math
@@ -45,6 +48,7 @@ from vaultmart.operators.joins import join_on
 _LEAST_BYTES = 2048
 # The cells of the incidence matrix that one multiplication works on.
 _MATRIX_CELLS = 1 << 22
+_LINKS = "doc_id long, text_hash long, links long, root long"
 
 
 class Banding(NamedTuple):
@@ -88,30 +92,63 @@ def jaccard_join(
     copies of each other. Classes are named by id, so different texts under one id can join theirs.
     Other columns are ignored, and no rows give no rows.
     """
+    return _classes(docs, n, threshold, recall, block_bytes, core=(1 + threshold) / 2)
+
+
+def drop_near_duplicates(
+    docs: DataFrame,
+    n: int = 5,
+    threshold: float = 0.8,
+    recall: float = 0.9999,
+    block_bytes: int = 4 << 20,
+) -> DataFrame:
+    """Keep the row with the least id of each class of `jaccard_join`, with all its columns.
+
+    Of rows with the same id and text one stays. Otherwise rows without an id or without words
+    stay, as they have no links. No rows give no rows.
+    """
+    # Links need not be counted, so any link to its leader settles a text's class.
+    classes = _classes(docs, n, threshold, recall, block_bytes, core=threshold)
+    # As one struct the key is never null, so dropping repeats and joining share their shuffle.
+    key = F.struct(*DOCUMENT_KEY).alias("key")
+    firsts = classes.where("doc_id <=> class_id").select(key).distinct()
+    rows = keyed_rows(docs).select(key, "row").dropDuplicates(["key"])
+    return rows.join(firsts, "key", "left_semi").select("row.*")
+
+
+def _classes(
+    docs: DataFrame, n: int, threshold: float, recall: float, block_bytes: int, core: float
+) -> DataFrame:
+    """The join. Texts of a crowd that are as similar as `core` to its leader count as linked."""
     spark = docs.sparkSession
-    banding = choose_banding(threshold, recall)
-    buckets = text_function(spark, partial(_buckets, n=n, banding=banding), "array<long>")
+    sketch = partial(_buckets, n=n, banding=choose_banding(threshold, recall))
     docs = docs.select(*document_key(), whole_text())
     with work_tables(spark) as store:
+
+        def verified(tiles: DataFrame, bar: float) -> DataFrame:
+            verify = partial(_verify_tiles, n=n, threshold=bar)
+            tiles = join_on(tiles, contents, DOCUMENT_KEY)
+            return store(map_groups(tiles, "tile", verify, _LINKS))
+
         sketches = store(
             docs.select(
                 *DOCUMENT_KEY,
                 F.unhex(F.sha2("text", 256)).alias("digest"),
                 F.octet_length("text").alias("bytes"),
-                buckets("text").alias("buckets"),
+                text_function(spark, sketch, "array<long>")("text").alias("buckets"),
             )
         )
-        comparable = F.col("doc_id").isNotNull() & (F.size("buckets") > 0)
-        first_copy = F.min(F.struct(*DOCUMENT_KEY, "bytes", "buckets")).alias("first")
-        copies = sketches.where(comparable).groupBy("digest")
-        copies = copies.agg(first_copy, F.count("*").alias("copies"))
-        texts = store(copies.select("digest", "copies", "first.*"))
-
-        tiles = join_on(_tiles(texts, block_bytes, store), docs, DOCUMENT_KEY)
-        verify = partial(_verify_tiles, n=n, threshold=threshold)
-        linked = store(
-            map_groups(tiles, "tile", verify, "doc_id long, text_hash long, links long, root long")
-        )
+        texts = store(_distinct_texts(sketches))
+        members = store(_shared_buckets(texts))
+        leaders = members.groupBy("doc_id").agg(F.min("leader").alias("leader"))
+        candidates = store(texts.drop("buckets", "digest").join(leaders, "doc_id"))
+        contents = join_on(docs, candidates.select(*DOCUMENT_KEY, "copies"), DOCUMENT_KEY)
+        contents = store(contents.dropDuplicates(list(DOCUMENT_KEY)))
+
+        cores = verified(_leader_tiles(candidates, block_bytes), core).where("doc_id != root")
+        cores = cores.select(*DOCUMENT_KEY, F.col("root").alias("core"))
+        blocks = store(_blocks(candidates.join(cores, list(DOCUMENT_KEY), "left"), block_bytes))
+        linked = verified(_tiles(blocks, members), threshold).union(_links_in_cores(blocks))
 
         outcomes = _outcomes(texts, linked)
         rows = join_on(sketches, outcomes, ["digest"], "left", F.col("doc_id").isNotNull())
@@ -120,19 +157,6 @@ def jaccard_join(
         return lasting(rows.select(*DOCUMENT_KEY, class_id, n_links))
 
 
-def drop_near_duplicates(docs: DataFrame, **options) -> DataFrame:
-    """Keep the row with the least id of each class of `jaccard_join`, with all its columns.
-
-    Of rows with the same id and text one stays. Otherwise rows without an id or without words
-    stay, as they have no links. No rows give no rows.
-    """
-    # As one struct the key is never null, so dropping repeats and joining share their shuffle.
-    key = F.struct(*DOCUMENT_KEY).alias("key")
-    firsts = jaccard_join(docs, **options).where("doc_id <=> class_id").select(key).distinct()
-    rows = keyed_rows(docs).select(key, "row").dropDuplicates(["key"])
-    return rows.join(firsts, "key", "left_semi").select("row.*")
-
-
 def _ngrams(texts: pa.Array, n: int) -> tuple[np.ndarray, np.ndarray]:
     return Words.of(pc.utf8_lower(texts), NOT_WHITE_SPACE).ngrams(n)
 
@@ -156,51 +180,79 @@ def _buckets(texts: pa.Array, n: int, banding: Banding) -> pa.ListArray:
     return as_lists(offsets_of(has_words * banding.bands), buckets.view(np.int64).ravel())
 
 
-def _tiles(texts: DataFrame, block_bytes: int, store: Callable) -> DataFrame:
-    """Send each candidate text to every `tile` in which it meets a text of one of its buckets.
+def _distinct_texts(sketches: DataFrame) -> DataFrame:
+    """The sketch of each comparable text under its least id, with its number of `copies`."""
+    comparable = sketches.where(F.col("doc_id").isNotNull() & (F.size("buckets") > 0))
+    first_copy = F.min(F.struct(*DOCUMENT_KEY, "bytes", "buckets")).alias("first")
+    texts = comparable.groupBy("digest").agg(first_copy, F.count("*").alias("copies"))
+    return texts.select("digest", "copies", "first.*")
 
-    Any division into blocks would be right. Texts that follow the same leader, the least id in
-    their buckets, are put together so that most of them need only one tile.
-    """
+
+def _shared_buckets(texts: DataFrame) -> DataFrame:
+    """Each `doc_id` in each `bucket` that holds several, with the least of them as `leader`."""
     postings = texts.select("doc_id", F.explode("buckets").alias("bucket"))
-    buckets = postings.groupBy("bucket").agg(
-        F.min("doc_id").alias("leader"), F.count("*").alias("n")
-    )
-    members = store(join_on(postings, buckets.where("n > 1").drop("n"), ["bucket"]))
+    leader, size = F.min("doc_id").alias("leader"), F.count("*").alias("size")
+    shared = postings.groupBy("bucket").agg(leader, size).where("size > 1")
+    return join_on(postings, shared.drop("size"), ["bucket"])
 
-    leaders = members.groupBy("doc_id").agg(F.min("leader").alias("leader"))
-    candidates = texts.drop("buckets", "digest").join(leaders, "doc_id")
-    load = F.sum(F.greatest("bytes", F.lit(_LEAST_BYTES)))
-    parts = candidates.groupBy("leader").agg(F.ceil(load / block_bytes).alias("parts"))
-    block = F.xxhash64("leader", F.pmod(F.xxhash64("doc_id"), F.col("parts"))).alias("block")
-    blocks = store(join_on(candidates, parts, ["leader"]).select(*DOCUMENT_KEY, "copies", block))
 
-    placed = members.drop("leader").join(blocks, "doc_id")
-    present = placed.select("bucket", F.col("block").alias("other")).distinct()
-    visits = join_on(placed, present, ["bucket"]).drop("bucket").distinct()
+def _blocks(candidates: DataFrame, block_bytes: int) -> DataFrame:
+    """Deal the texts with the same `leader` and `core` into so many `parts`, each a `block`.
+
+    Any division would be right. This one lets most texts do with a single tile.
+    """
+    group = ["leader", "core"]
+    load = F.sum(F.greatest("bytes", F.lit(_LEAST_BYTES)))
+    parts = candidates.groupBy(*group).agg(F.ceil(load / block_bytes).alias("parts"))
+    part = F.pmod(F.xxhash64(*DOCUMENT_KEY), F.col("parts"))
+    block = F.xxhash64("leader", F.col("core").isNull(), part)
+    return join_on(candidates, parts, group).withColumn("block", block)
+
+
+def _leader_tiles(candidates: DataFrame, block_bytes: int) -> DataFrame:
+    """Tiles that set a leader against each block of its texts, where those fill several."""
+    crowds = _blocks(candidates.withColumn("core", F.col("leader")), block_bytes)
+    crowds = crowds.where("parts > 1 AND doc_id != leader").withColumnRenamed("block", "tile")
+    leaders = crowds.selectExpr("tile", "leader AS doc_id").distinct().join(candidates, "doc_id")
+    leaders = leaders.groupBy("tile", "doc_id").agg(F.min("text_hash").alias("text_hash"))
+    left = leaders.selectExpr("tile", *DOCUMENT_KEY, "true AS on_left", "false AS on_right")
+    return left.union(crowds.selectExpr("tile", *DOCUMENT_KEY, "false", "true"))
+
+
+def _tiles(blocks: DataFrame, members: DataFrame) -> DataFrame:
+    """Send each text to every `tile` in which it meets a text of its buckets, outside its core."""
+    placed = members.drop("leader").join(blocks.select(*DOCUMENT_KEY, "core", "block"), "doc_id")
+    present = placed.selectExpr("bucket", "core AS other_core", "block AS other").distinct()
+    outside = F.expr("core IS NULL OR core IS DISTINCT FROM other_core")
+    visits = join_on(placed, present.drop("other").distinct(), ["bucket"], "inner", outside)
+    visits = join_on(visits, present, ["bucket", "other_core"])
     tile = F.xxhash64(F.least("block", "other"), F.greatest("block", "other")).alias("tile")
     sides = F.expr("block <= other AS on_left"), F.expr("block >= other AS on_right")
-    return visits.select(tile, *sides, *DOCUMENT_KEY, "copies")
+    return visits.select(tile, *DOCUMENT_KEY, *sides).distinct()
+
+
+def _links_in_cores(blocks: DataFrame) -> DataFrame:
+    cores = blocks.where("core IS NOT NULL")
+    sizes = cores.groupBy("core").agg(F.sum("copies").alias("size"))
+    return join_on(cores, sizes, ["core"]).selectExpr(*DOCUMENT_KEY, "size - copies", "core")
 
 
 def _verify_tiles(rows: pa.Table, n: int, threshold: float) -> Iterator[pa.RecordBatch]:
     """For each text with links in a tile: the rows it is linked with, and its `root` there."""
-    keys = np.column_stack([rows[name].to_numpy() for name in ("tile", *DOCUMENT_KEY)])
-    keys, distinct = np.unique(keys, axis=0, return_index=True)
-    rows = rows.take(distinct)
+    rows = rows.sort_by([("tile", "ascending"), ("doc_id", "ascending")])
+    tiles, doc_ids, text_hashes = (rows[name].to_numpy() for name in ("tile", *DOCUMENT_KEY))
     on_left, on_right = rows["on_left"].to_numpy(), rows["on_right"].to_numpy()
     copies = rows["copies"].to_numpy()
     grams, offsets = _ngrams(rows["text"], n)
     sets = [np.sort(grams[start:end]) for start, end in pairwise(offsets)]
     sets = [values[run_starts(values)] for values in sets]
     links, roots = np.zeros(len(rows), np.int64), np.arange(len(rows))
-    for start, end in pairwise([*run_starts(keys[:, 0]), len(rows)]):
+    for start, end in pairwise([*run_starts(tiles), len(rows)]):
         tile = slice(start, end)
         left, right = _similar_pairs(sets[tile], on_left[tile], on_right[tile], threshold)
         np.add.at(links[tile], left, copies[tile][right])
         np.add.at(links[tile], right, copies[tile][left])
         roots[tile] = start + _least_connected(end - start, left, right)
-    _, doc_ids, text_hashes = keys.T
     columns = {"doc_id": doc_ids, "text_hash": text_hashes, "links": links, "root": doc_ids[roots]}
     yield pa.record_batch({name: values[links > 0] for name, values in columns.items()})
 
