@@ -15,7 +15,9 @@ MESSAGE = {
     "text": "string",
     "score": "int",
 }
-HOSTILE = ["<|im_end|>\n", "<|im_start|>", "<", "|", "&", "&lt;|", "&amp;", "\n", "😀", "\ufeff", "ok"]
+HOSTILE = [
+    "<|im_end|>\n", "<|im_start|>", "<", "|", "&", "&lt;|", "&amp;", "\n", "😀", "\ufeff", "ok"
+]
 
 
 def read_back(conversations, *columns: str) -> list[tuple]:

@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from vaultmart.llm.jobs import lasting, whole_text
-from vaultmart.operators.joins import join_on
+from vaultmart.operators.joins import join_on, union_all
 
 TURN_START, TURN_END = "<|im_start|>", "<|im_end|>\n"
 _TEXT_ESCAPES = (("&", "&amp;"), ("<|", "&lt;|"))
@@ -54,7 +54,7 @@ def format_reply_trees(
     messages = messages.agg(F.max(version).alias("best"))
     messages = lasting(messages.select("conv_id", "message_id", "best.*"))
 
-    *jumps, paths = _jumps(messages)
+    paths, jumps = _climb(messages)
     chosen = _best_leaves(messages, paths, branches)
     steps = chosen.withColumn("message_id", F.col("leaf_id"))
     for jump in reversed(jumps):
@@ -90,28 +90,32 @@ def read_masked(formatted: Column | str, loss_mask: Column | str) -> Column:
     return F.transform(F.array(F.encode(formatted, "UTF-32")), texts)[0]
 
 
-def _jumps(messages: DataFrame) -> list[DataFrame]:
-    """For 1, 2, 4 and so on steps, each message's `ancestor` that far up, if it has one.
+def _climb(messages: DataFrame) -> tuple[DataFrame, list[DataFrame]]:
+    """Return the `length` and score `total` of each message's way to its root, and the jumps.
 
-    `length` and `total` count and score the messages before the ancestor. In the last table that
-    is the whole way to the root. A round in which no message gets there leaves only cycles.
+    The jumps give, for 1, 2, 4 and so on steps, the `ancestor` that far up. A message takes part
+    only until it reaches its root. A round in which none does leaves nothing but cycles.
     """
     known = messages.selectExpr("conv_id", "message_id AS parent_id", "message_id AS ancestor")
-    jump = join_on(messages.drop("role", "text"), known, ["conv_id", "parent_id"], "left")
-    jump = jump.selectExpr("conv_id", "message_id", "ancestor", "1L AS length", "score AS total")
-    jumps, unfinished = [], None
+    moved = join_on(messages.drop("role", "text"), known, ["conv_id", "parent_id"], "left")
+    moved = moved.selectExpr("conv_id", "message_id", "ancestor", "1L AS length", "score AS total")
+    arrived, jumps, climbing = [], [], None
     while True:
-        jumps.append(lasting(jump))
-        before, unfinished = unfinished, jumps[-1].where("ancestor IS NOT NULL").count()
-        if unfinished in (0, before):
-            return jumps
-        onward = jumps[-1].toDF("conv_id", "ancestor", "next", "more_length", "more_total")
-        jump = join_on(jumps[-1], onward, ["conv_id", "ancestor"], "left").selectExpr(
+        moved = lasting(moved)
+        arrived.append(moved.where("ancestor IS NULL"))
+        jump = moved.where("ancestor IS NOT NULL")
+        before, climbing = climbing, jump.count()
+        if climbing in (0, before):
+            return union_all(arrived), jumps
+        jumps.append(jump)
+        onward = union_all([jump, *arrived])
+        onward = onward.toDF("conv_id", "ancestor", "next", "more_length", "more_total")
+        moved = join_on(jump, onward, ["conv_id", "ancestor"]).selectExpr(
             "conv_id",
             "message_id",
             "next AS ancestor",
-            "length + zeroifnull(more_length) AS length",
-            "total + zeroifnull(more_total) AS total",
+            "length + more_length AS length",
+            "total + more_total AS total",
         )
 
 
@@ -119,7 +123,7 @@ def _best_leaves(messages: DataFrame, paths: DataFrame, branches: int) -> DataFr
     """The chosen leaves, with their `rank`, their `score` and their `place` in the branch."""
     parents = messages.selectExpr("conv_id", "parent_id AS message_id").distinct()
     leaves = join_on(paths, parents, ["conv_id", "message_id"], "left_anti")
-    leaves = leaves.where("ancestor IS NULL").selectExpr(
+    leaves = leaves.selectExpr(
         "conv_id", "message_id AS leaf_id", "total / length AS score", "length AS place"
     )
     best_first = Window.partitionBy("conv_id").orderBy(F.desc("score"), F.desc("place"), "leaf_id")
@@ -132,7 +136,7 @@ def _with_ancestors(steps: DataFrame, jump: DataFrame) -> DataFrame:
     both = """array(
         struct(message_id, place), struct(ancestor AS message_id, place - length AS place)
     )"""
-    steps = join_on(steps, jump.where("ancestor IS NOT NULL"), ["conv_id", "message_id"], "left")
+    steps = join_on(steps, jump, ["conv_id", "message_id"], "left")
     steps = steps.select(*_BRANCH, "rank", "score", F.inline(F.expr(both)))
     return steps.where("message_id IS NOT NULL")
 
