@@ -97,6 +97,11 @@ def test_skip_edges_carry_a_name_to_its_distant_mentions(tagger):
     assert len(entities(text, linear)) < 2
 
 
+def test_a_mail_address_tells_the_name_in_any_case(tagger):
+    text = "Ask Odette about it. Her address is odette.varnish@example.com. Then VARNISH signs."
+    assert [word for word, _ in entities(text, tagger)] == ["Odette", "odette.varnish", "VARNISH"]
+
+
 def test_ordinary_text_is_left_alone(tagger):
     text = sentences(Prose(12), 3000) + " The sun rose in March 2020." * 500
     assert entities(text, tagger) == []

@@ -35,6 +35,8 @@ NAME_PHRASES = (
     "Kind regards,\n{full}",
     "Sincerely, {full}",
     "{full} was born",
+    "{given_lower}.{family_lower}@{lower}.example",
+    "write to {given_lower}_{family_lower}@{lower}.example",
     "{full} lives at {address}",
     "Herr {full}",
     "Frau {family}",
@@ -66,6 +68,8 @@ OTHER_PHRASES = (
 HARMLESS_PHRASES = (
     "the {thing} project",
     "in {thing}",
+    "{upper}",
+    "the {upper} standard",
     "{thing} {other}",
     "made by {thing} {other} Inc.",
     "The weather is fine. It was late. We left. This is all. Then I went home.",
@@ -80,10 +84,12 @@ HARMLESS_PHRASES = (
     "1##.##.#.##",
     "+# (###) ###-####",
     "################",
-    "{lower}.##@{lower}.example.com",
+    "{lower}.##@{lower}.example",
+    "{lower}@{lower}.example",
 )
 _STREETS = ("Street", "Road", "Avenue", "Lane", "Drive", "Boulevard", "St", "Rd", "Ave")
-_KINDS = {"full": "name", "given": "name", "family": "name", "address": "address"}
+_NAME_FIELDS = ("full", "given", "family", "given_lower", "family_lower", "family_upper")
+_KINDS = {**dict.fromkeys(_NAME_FIELDS, "name"), "address": "address"}
 
 
 def annotated_example(carrier: str, seed: int) -> tuple[str, list[Span]]:
@@ -95,17 +101,22 @@ def annotated_example(carrier: str, seed: int) -> tuple[str, list[Span]]:
         "given": given,
         "family": family,
         "full": f"{given} {family}",
+        "given_lower": given.lower(),
+        "family_lower": family.lower(),
+        "family_upper": family.upper(),
         "address": f"{house} {street} {chance.choice(_STREETS)}",
         "thing": thing,
         "other": other,
         "lower": other.lower(),
+        "upper": other.upper(),
     }
     phrases = chance.sample(HARMLESS_PHRASES, 2) + ["{thing}"] * chance.choice([0, 1, 3, 6])
     if chance.random() < 0.6:
-        phrases.append(chance.choice(NAME_PHRASES))
+        form = chance.choice(["{full}", "{family}"])
+        phrases.append(chance.choice(NAME_PHRASES).replace("{full}", form))
         named = [field for field in ("{given}", "{family}") if field in phrases[-1]]
-        forms = named or ["{given}", "{family}", "{full}"]
-        phrases += chance.choices(forms, k=chance.randint(0, 4))
+        forms = named or ["{given}", "{family}", "{full}", "{family_upper}"]
+        phrases += chance.choices(forms, k=chance.choice([0, 1, 2, 3, 4, 9]))
     if chance.random() < 0.4:
         phrases.append(chance.choice(OTHER_PHRASES))
     chance.shuffle(phrases)

@@ -32,6 +32,8 @@ _MAX_ROUNDS, _TOLERANCE = 40, 0.02
 _LEAST_SHARE = 1 / 16
 # A feature is a cue if this many of the training words that have it are entities.
 _CUE_PRECISION = 0.9
+# Cues are drawn towards this weight, not zero, so that they also hold in unfamiliar text.
+_CUE_PRIOR = 4.0
 
 
 @dataclass(frozen=True)
@@ -144,16 +146,17 @@ def fit_field(
     values = np.where(is_cue[features], 1, graph.shares)
     truth = np.eye(n_labels)[:, labels]
     true_pairs = np.stack([truth[:, one] @ truth[:, other].T for one, other in graph.edges])
-    weights, potentials = np.zeros((n_labels, len(counts))), np.zeros(true_pairs.shape)
+    prior = np.stack([by_feature(values * row) for row in truth]) / counts * is_cue * _CUE_PRIOR
+    weights, potentials = prior.copy(), np.zeros(true_pairs.shape)
     energies = np.ones(weights.shape), np.ones(potentials.shape)
-    for _ in range(steps):
+    for rate in np.linspace(1.2, 0.1, steps):
         scores = _scores(weights, features, values)
         beliefs, pairs = pass_messages(scores, graph.edges, potentials, rounds=6)
         errors = np.stack([by_feature(values * error) for error in truth - beliefs])
-        gradients = errors - penalty * weights, true_pairs - pairs - penalty * potentials
+        gradients = errors - penalty * (weights - prior), true_pairs - pairs - penalty * potentials
         for parameters, gradient, energy in zip((weights, potentials), gradients, energies):
             energy[:] = 0.8 * energy + gradient**2
-            parameters += 0.7 * gradient / np.sqrt(energy + 1)
+            parameters += rate * gradient / np.sqrt(energy + 1)
         potentials[:] = np.minimum(potentials, 0) * (1 - np.eye(n_labels))
     return Field(keys, is_cue, weights, potentials)
 
