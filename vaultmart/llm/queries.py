@@ -15,7 +15,7 @@ from vaultmart.llm.chat_format import format_reply_trees, read_masked, read_turn
 from vaultmart.llm.decontamination import measure_contamination
 from vaultmart.llm.html_extraction import extract_main_text
 from vaultmart.llm.jaccard_join import jaccard_join
-from vaultmart.llm.piece_lattice import decoder, encode
+from vaultmart.llm.piece_lattice import encode
 from vaultmart.llm.piece_table import PieceTable
 from vaultmart.llm.pii import FORMATS, bootstrap_tagger, find_personal_data
 from vaultmart.llm.quality_rules import judge_quality
