@@ -16,6 +16,7 @@ from vaultmart.sources.tables import EVERYTHING, YEAR, Table, yearly_table
 from vaultmart.sources.warehouse import Warehouse
 from vaultmart.vault.keys import with_business_keys
 from vaultmart.vault.loads import append_stages
+from vaultmart.vault.model import Vault
 from vaultmart.vault.payments import (
     LINK_COLUMNS,
     PAYMENT_COLUMNS,
@@ -28,6 +29,7 @@ from vaultmart.vault.run import direct_hashed_load
 FIRST_YEAR = "first_year"
 
 VAULT_SOURCES = (*PAYMENT_LINK.hubs, PAYMENT_LINK, PAYMENT_SATELLITE)
+STAR_VAULT = PAYMENT_VAULT.only(*VAULT_SOURCES)
 
 PAYMENT_STAGE = yearly_table(
     "dm_tmp_payment", {name: PAYMENT_VAULT.source_columns[name] for name in PAYMENT_COLUMNS}
@@ -123,10 +125,9 @@ DIMENSION_LOADS = tuple(Load(dim.table, dim.new_members, Clears.NOTHING) for dim
 FACT_LOAD = Load(PAYMENT_FACTS, _payment_facts)
 
 
-def vault_stages(staged: DataFrame) -> list[list[Load]]:
+def vault_stages(staged: DataFrame, hashed_for: Vault = STAR_VAULT) -> list[list[Load]]:
     """The loads of just those vault tables that the star schema reads."""
-    vault = PAYMENT_VAULT.only(*VAULT_SOURCES)
-    return [[direct_hashed_load(staged, vault)], *append_stages(vault)]
+    return [[direct_hashed_load(staged, hashed_for)], *append_stages(hashed_for, *VAULT_SOURCES)]
 
 
 def run_star(warehouse: Warehouse, *load_dates: LoadDate, run_id: str = SCHEDULED_RUN) -> Loaded:

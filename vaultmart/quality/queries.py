@@ -17,6 +17,7 @@ from vaultmart.quality.staging import QUARANTINE_TABLES, cast_profile, rejected_
 from vaultmart.session import side_by_side
 from vaultmart.sources.feeds import FEEDS, PAYMENT, Feed, read_staged, read_staging, read_typed
 from vaultmart.sources.warehouse import Warehouse
+from vaultmart.vault.payments import PAYMENT_VAULT
 from vaultmart.vault.run import run_vault
 
 
@@ -57,7 +58,7 @@ def payment_layer_reconciliation(spark: SparkSession, data_dir: str) -> DataFram
     staged = read_staged(spark, data_dir, PAYMENT)
     lake, warehouse = Warehouse.scratch(spark), Warehouse.scratch(spark)
     run_lake(lake, {PAYMENT: staged}, *load_dates(HISTORY_YEARS))
-    run_stages(warehouse, vault_stages(staged), HISTORY_YEARS)
+    run_stages(warehouse, vault_stages(staged, PAYMENT_VAULT), HISTORY_YEARS)
     run_star(warehouse, *load_dates(HISTORY_YEARS))
     return reconcile_payments(lake, warehouse, HISTORY_YEARS)
 
