@@ -61,12 +61,14 @@ def test_furniture_is_left_out_inside_and_outside_the_article(furniture):
         ("one<br>line<br> <br>two", ["one line", "two"]),
         (f"<form><div class=sidebar-left><h1>Title</h1>{BODY}<aside>x</aside></form>", [ARTICLE]),
         (f"<header><h1>Site</h1><p>Motto</header><div><h2>Title</h2>{BODY}</div>", [ARTICLE]),
+        ("<p>1 < 2 " + "<a " * 50_000, ["1 < 2"]),
+        ("<p>cut" + "<!--" * 50_000, ["cut"]),
         ("just text", ["just text"]),
         ("<div>" * 5000 + "deep", ["deep"]),
         ("<nav><a href=/>Home</a></nav>", []),
         ("<p>&#" + "9" * 5000 + "; <![odd]> x", ["\ufffd x"]),
     ],
-    ids=range(12),
+    ids=range(14),
 )
 def test_blocks_and_characters(html, blocks):
     assert main_text(html) == "\n\n".join(blocks)

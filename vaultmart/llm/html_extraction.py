@@ -106,9 +106,14 @@ def main_text(html: str) -> str:
 
 
 def _without_traps(html: str) -> str:
-    """Defuse what the standard parser raises on: marked sections and endless character numbers."""
+    """Defuse what the standard parser raises on, or takes quadratic time for.
+
+    That is marked sections, endless character numbers, and comments and tags that never end.
+    """
     html = re.sub(r"&#0*+[0-9]{8,}+;?", "\ufffd", html.replace("<![", "<!-["))
-    return re.sub(r"&#0{8,}+", "&#0", html)
+    closed, end, rest = re.sub(r"&#0{8,}+", "&#0", html).rpartition("-->")
+    closed, end, rest = (closed + end + rest.replace("<!--", "<!x")).rpartition(">")
+    return closed + end + re.split("<[A-Za-z/!?]", rest, maxsplit=1)[0]
 
 
 class _TreeBuilder(HTMLParser):
