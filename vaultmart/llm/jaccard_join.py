@@ -142,8 +142,9 @@ def _classes(
         members = store(_shared_buckets(texts))
         leaders = members.groupBy("doc_id").agg(F.min("leader").alias("leader"))
         candidates = store(texts.drop("buckets", "digest").join(leaders, "doc_id"))
-        contents = join_on(docs, candidates.select(*DOCUMENT_KEY, "copies"), DOCUMENT_KEY)
-        contents = store(contents.dropDuplicates(list(DOCUMENT_KEY)))
+        # Candidates grow with the corpus. A hash join holds at any size, and sorts no text.
+        wanted = candidates.select(*DOCUMENT_KEY, "copies").hint("shuffle_hash")
+        contents = store(join_on(docs, wanted, DOCUMENT_KEY).dropDuplicates(list(DOCUMENT_KEY)))
 
         cores = verified(_leader_tiles(candidates, block_bytes), core).where("doc_id != root")
         cores = cores.select(*DOCUMENT_KEY, F.col("root").alias("core"))
