@@ -64,6 +64,17 @@ def test_broken_trees_give_what_can_be_reached(spark):
     assert rows_of(result) == [(1, 2, 1, 2.5, formatted, [(59, 61)])]
 
 
+def test_a_message_with_very_many_replies_gives_its_best_branch(spark):
+    replies = spark.range(1, 50_000).selectExpr(
+        "1L", "id", "0L", "'assistant'", "concat('reply ', id)", "int(id = 777)"
+    )
+    messages = frame(spark, MESSAGE, [(1, 0, None, "user", "question", 0)]).union(replies)
+    result = format_reply_trees(messages)
+    said = [("user", "question"), ("assistant", "reply 777")]
+    assert read_back(result) == [(said, ["reply 777"])]
+    assert "Broadcast" not in physical_plan(result)
+
+
 def test_all_turns_are_threaded_in_a_fixed_order(spark):
     long = "long " * 100_000
     turns = [

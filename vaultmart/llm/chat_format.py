@@ -10,11 +10,14 @@ their messages. Each branch is then written as one text:
 Inside texts `&` and `<|` are escaped, so that no message can forge a turn.
 """
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from vaultmart.llm.jobs import lasting, whole_text
+from vaultmart.llm.jobs import stored, whole_text, work_tables
 from vaultmart.operators.joins import join_on, union_all
+from vaultmart.session import scratch_folder
 
 TURN_START, TURN_END = "<|im_start|>", "<|im_end|>\n"
 _TEXT_ESCAPES = (("&", "&amp;"), ("<|", "&lt;|"))
@@ -48,19 +51,23 @@ def format_reply_trees(
     best scored counts. Messages without an id, and those that a cycle cuts off from any root, are
     in no branch. Texts are never cut, other columns are ignored, and no rows give no rows.
     """
+    spark = messages.sparkSession
     score = F.coalesce(F.nanvl(F.col("score").cast("double"), F.lit(0.0)), F.lit(0.0))
     version = F.struct(score.alias("score"), "parent_id", whole_text("role"), whole_text())
     messages = messages.where(F.col("message_id").isNotNull()).groupBy("conv_id", "message_id")
     messages = messages.agg(F.max(version).alias("best"))
-    messages = lasting(messages.select("conv_id", "message_id", "best.*"))
-
-    paths, jumps = _climb(messages)
-    chosen = _best_leaves(messages, paths, branches)
-    steps = chosen.withColumn("message_id", F.col("leaf_id"))
-    for jump in reversed(jumps):
-        steps = _with_ancestors(steps, jump)
+    # Stored by column, the texts are not read again until the branches are chosen.
+    messages = stored(messages.select("conv_id", "message_id", "best.*"), scratch_folder(spark))
+
+    with work_tables(spark) as store:
+        paths, jumps = _climb(messages, store)
+        chosen = _best_leaves(messages, paths, branches)
+        steps = chosen.withColumn("message_id", F.col("leaf_id"))
+        for jump in reversed(jumps):
+            steps = _with_ancestors(steps, jump)
+        steps = stored(steps, scratch_folder(spark))
     content = messages.select("conv_id", "message_id", "role", "text")
-    return _render(join_on(steps, content, ["conv_id", "message_id"]), trained_role)
+    return _render(_look_up(steps, content, "message_id"), trained_role)
 
 
 def read_turns(formatted: Column | str) -> Column:
@@ -90,18 +97,23 @@ def read_masked(formatted: Column | str, loss_mask: Column | str) -> Column:
     return F.transform(F.array(F.encode(formatted, "UTF-32")), texts)[0]
 
 
-def _climb(messages: DataFrame) -> tuple[DataFrame, list[DataFrame]]:
+def _look_up(rows: DataFrame, messages: DataFrame, key: str, how: str = "inner") -> DataFrame:
+    """Join within a conversation. Messages grow with the input, so they are never broadcast."""
+    return join_on(rows, messages.hint("merge"), ["conv_id", key], how)
+
+
+def _climb(messages: DataFrame, store: Callable) -> tuple[DataFrame, list[DataFrame]]:
     """Return the `length` and score `total` of each message's way to its root, and the jumps.
 
     The jumps give, for 1, 2, 4 and so on steps, the `ancestor` that far up. A message takes part
     only until it reaches its root. A round in which none does leaves nothing but cycles.
     """
     known = messages.selectExpr("conv_id", "message_id AS parent_id", "message_id AS ancestor")
-    moved = join_on(messages.drop("role", "text"), known, ["conv_id", "parent_id"], "left")
+    moved = _look_up(messages.drop("role", "text"), known, "parent_id", "left")
     moved = moved.selectExpr("conv_id", "message_id", "ancestor", "1L AS length", "score AS total")
     arrived, jumps, climbing = [], [], None
     while True:
-        moved = lasting(moved)
+        moved = store(moved)
         arrived.append(moved.where("ancestor IS NULL"))
         jump = moved.where("ancestor IS NOT NULL")
         before, climbing = climbing, jump.count()
@@ -110,7 +122,7 @@ def _climb(messages: DataFrame) -> tuple[DataFrame, list[DataFrame]]:
         jumps.append(jump)
         onward = union_all([jump, *arrived])
         onward = onward.toDF("conv_id", "ancestor", "next", "more_length", "more_total")
-        moved = join_on(jump, onward, ["conv_id", "ancestor"]).selectExpr(
+        moved = _look_up(jump, onward, "ancestor").selectExpr(
             "conv_id",
             "message_id",
             "next AS ancestor",
@@ -122,7 +134,7 @@ def _climb(messages: DataFrame) -> tuple[DataFrame, list[DataFrame]]:
 def _best_leaves(messages: DataFrame, paths: DataFrame, branches: int) -> DataFrame:
     """The chosen leaves, with their `rank`, their `score` and their `place` in the branch."""
     parents = messages.selectExpr("conv_id", "parent_id AS message_id").distinct()
-    leaves = join_on(paths, parents, ["conv_id", "message_id"], "left_anti")
+    leaves = _look_up(paths, parents, "message_id", "left_anti")
     leaves = leaves.selectExpr(
         "conv_id", "message_id AS leaf_id", "total / length AS score", "length AS place"
     )
@@ -136,7 +148,7 @@ def _with_ancestors(steps: DataFrame, jump: DataFrame) -> DataFrame:
     both = """array(
         struct(message_id, place), struct(ancestor AS message_id, place - length AS place)
     )"""
-    steps = join_on(steps, jump, ["conv_id", "message_id"], "left")
+    steps = _look_up(steps, jump, "message_id", "left")
     steps = steps.select(*_BRANCH, "rank", "score", F.inline(F.expr(both)))
     return steps.where("message_id IS NOT NULL")
 
