@@ -91,7 +91,8 @@ def setting(spark: SparkSession, name: str, value: str) -> Iterator[None]:
 def shared_folder(spark: SparkSession) -> Folder:
     """Return the folder named by `spark.checkpoint.dir`, which every executor can reach.
 
-    Only a local session, where there is one machine, may leave the setting out.
+    Only a local session, where there is one machine, may leave the setting out. It gets a
+    temporary folder that lasts until the application ends.
     """
     context = spark.sparkContext
     path = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
@@ -99,6 +100,7 @@ def shared_folder(spark: SparkSession) -> Folder:
         if context.master.partition("[")[0] != "local":
             raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
         path = tempfile.mkdtemp(prefix="vaultmart-")
+        OwnFolder(spark, path).remove_at_exit()
     if context.getCheckpointDir() is None:
         context.setCheckpointDir(path)
     return Folder(spark, path)
