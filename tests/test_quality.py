@@ -1,18 +1,27 @@
 """The checks of the data, and erasure. Hand-written payments are made up for the tests."""
 
 import pytest
+from pyspark.sql import functions as F
 
-from tests.support import assert_query_matches_sql, rows_of, staged
+from tests.support import assert_query_matches_sql, rows_of, staged, write_table
+from vaultmart.lake.documents import CURRENT_DOCUMENTS, load_current_documents
 from vaultmart.lake.run import run_lake
 from vaultmart.lake.tables import TYPED_TABLES
 from vaultmart.marts.star import readable_facts, run_star
+from vaultmart.operators.rewrites import append_version
 from vaultmart.quality import expected_sql, queries
 from vaultmart.quality.erasure import erase_expired
 from vaultmart.quality.reconciliation import reconcile_payments
 from vaultmart.quality.staging import rejected_rows
-from vaultmart.sources.feeds import FEEDS, PAYMENT, read_staged
+from vaultmart.session import side_by_side
+from vaultmart.sources.feeds import BILLING, FEEDS, PAYMENT, TRAFFIC, read_staged
+from vaultmart.sources.folders import Folder
 from vaultmart.sources.tables import YEAR
 from vaultmart.sources.warehouse import Warehouse
+from vaultmart.streaming import payments as payment_streams
+from vaultmart.streaming import traffic as traffic_streams
+from vaultmart.streaming.arrivals import arriving_files, drain
+from vaultmart.streaming.jobs import JOB_TABLES
 from vaultmart.vault.audit import orphan_counts
 from vaultmart.vault.payments import ACCOUNT_HUB, PAYMENT_LINK, PAYMENT_VAULT, USER_HUB
 from vaultmart.vault.run import run_vault
@@ -83,3 +92,44 @@ def test_a_stopped_erasure_is_finished_and_no_reload_undoes_it(spark, warehouse,
     returned = staged(spark, PAYMENT, {"user_id": 1, "pay_date": "2021-05-01"})
     run_lake(lake, {PAYMENT: returned}, "2021-01-01")
     assert rows_of(lake.read(TYPED_TABLES[PAYMENT], [2021]), "user_id") == [(1,)]
+
+
+def test_the_tables_of_streams_are_erased_and_stay_so(spark, warehouse, tmp_path):
+    kept_by = {
+        payment_streams.pass_on_once: (payment_streams.DISTINCT_PAYMENTS, "user_id"),
+        payment_streams.maintain_phones: (payment_streams.CURRENT_PHONES, "user_id"),
+        payment_streams.maintain_settlements: (payment_streams.SETTLEMENTS, "user_id"),
+        payment_streams.feed_vault_keys: (USER_HUB.table, "user_key"),
+        traffic_streams.maintain_mart: (traffic_streams.LIVE_MART, "user_id"),
+        traffic_streams.maintain_hours: (traffic_streams.USER_HOURS, "user_id"),
+    }
+    may = {"pay_date": "2016-05-01", "created_at": "2016-05-01", "event_millis": "1462060800000"}
+    rows = [{**may, "user_id": n, "phone": "555", "billing_period": "2016-05"} for n in (1, 2)]
+
+    def run(job) -> list[tuple]:
+        inbox, inputs = Folder(spark, str(tmp_path)), JOB_TABLES[job].inputs
+        drain(job(warehouse, *(arriving_files(inbox / table.name, table) for table in inputs)))
+        table, column = kept_by[job]
+        return rows_of(warehouse.read(table), column)
+
+    def users_after_delivery(name: str) -> list[list[tuple]]:
+        for feed in (BILLING, PAYMENT, TRAFFIC):
+            write_table(tmp_path / feed.staging_table.name, feed.staging_table, rows, name)
+        return side_by_side(spark, run, kept_by)
+
+    assert users_after_delivery("first") == [[(1,), (2,)]] * len(kept_by)
+    lake = Warehouse.scratch(spark)
+    run_lake(lake, {PAYMENT: staged(spark, PAYMENT, rows[0])}, "2016-01-01")
+    erase_expired(lake, warehouse, before=2018)
+    assert users_after_delivery("resent") == [[(2,)]] * len(kept_by)
+
+
+def test_a_superseded_version_of_an_erased_subscriber_goes_too(spark, warehouse):
+    paid = {"user_id": 1, "pay_doc_type": "CARD", "pay_doc_num": "7", "pay_date": "2016-05-01"}
+    lake = Warehouse.scratch(spark)
+    run_lake(lake, {PAYMENT: staged(spark, PAYMENT, paid)}, "2016-01-01")
+    load_current_documents(lake, lake.read(TYPED_TABLES[PAYMENT]))
+    reassigned = lake.read(CURRENT_DOCUMENTS).withColumn("user_id", F.lit(2))
+    append_version(lake, CURRENT_DOCUMENTS, reassigned)
+    erase_expired(lake, warehouse, before=2018)
+    assert rows_of(lake.read_batches(CURRENT_DOCUMENTS), "user_id") == [(2,)]

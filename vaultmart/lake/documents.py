@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from vaultmart.functions.periods import Years
 from vaultmart.operators.joins import greatest_per_key, join_on, matching
 from vaultmart.operators.rewrites import append_version, partition_values
+from vaultmart.plans.erased import admitted, without_erased
 from vaultmart.session import cached
 from vaultmart.sources.delimited import staged_lines
 from vaultmart.sources.feeds import PAYMENT
@@ -34,7 +35,7 @@ CURRENT_DOCUMENTS = Table(
 
 def load_current_documents(warehouse: Warehouse, payments: DataFrame) -> None:
     """Start the table from typed payments: per document the last by date, amount and user."""
-    current = _per_document(payments, ["pay_date", "amount", "user_id"])
+    current = _per_document(without_erased(warehouse, payments), ["pay_date", "amount", "user_id"])
     warehouse.replace(CURRENT_DOCUMENTS, current.withColumn("outcome", F.lit("unchanged")))
 
 
@@ -45,7 +46,7 @@ def merge_corrections(warehouse: Warehouse, lines: DataFrame, years: Years | Non
     values changes nothing, so neither does merging the same lines again. Only the changed
     documents are written. With `years`, lines that are dated in any other are ignored.
     """
-    changes = PAYMENT.loadable(staged_lines(lines, PAYMENT, *DELIVERY_ORDER), years)
+    changes = admitted(warehouse, PAYMENT, staged_lines(lines, PAYMENT, *DELIVERY_ORDER), years)
     values = F.struct(*DOCUMENT_VALUES)
     outcome = F.when(F.col("stored").isNull(), "inserted").otherwise("updated")
     with cached(_per_document(changes, [*DELIVERY_ORDER, *DOCUMENT_VALUES])) as latest:

@@ -60,13 +60,18 @@ def append_version(warehouse: Warehouse, table: Table, changes: DataFrame) -> No
 def delete_rows(warehouse: Warehouse, table: Table, doomed: DataFrame) -> None:
     """Remove the rows that equal one of `doomed` in all its columns.
 
-    Only partitions that hold such a row are rewritten, and a stop loses no other row.
+    Only partitions that hold such a row, be it a superseded one, are rewritten, and a stop loses
+    no other row.
     """
     keys, partition = doomed.columns, table.folder_columns[:-1]
     doomed = doomed.distinct().withColumn("_doomed", F.lit(True))
     marked = join_on(warehouse.read(table), doomed, keys, "left")
+    counted = marked.select(*partition, "_doomed")
+    if table.key:
+        versions = join_on(warehouse.read_batches(table), doomed, keys)
+        counted = counted.union(versions.select(*counted.columns))
     tally = F.count("_doomed").alias("going"), F.count("*").alias("rows")
-    touched = marked.groupBy(*partition).agg(*tally).where("going > 0").collect()
+    touched = counted.groupBy(*partition).agg(*tally).where("going > 0").collect()
 
     def scope(tallies: list) -> Scope:
         return Scope([row[0] for row in tallies] if partition else None)

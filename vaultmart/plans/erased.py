@@ -3,7 +3,9 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from vaultmart.functions.periods import Years
 from vaultmart.operators.joins import join_on
+from vaultmart.sources.feeds import Feed
 from vaultmart.sources.tables import YEAR, Table
 from vaultmart.sources.warehouse import Warehouse
 
@@ -16,3 +18,8 @@ def without_erased(warehouse: Warehouse, rows: DataFrame) -> DataFrame:
         return rows
     is_old = F.col(YEAR) < F.col("erased_before") if YEAR in rows.columns else F.lit(True)
     return join_on(rows, warehouse.read(ERASED_USERS), ["user_id"], "left_anti", is_old)
+
+
+def admitted(warehouse: Warehouse, feed: Feed, staged: DataFrame, years: Years | None) -> DataFrame:
+    """The typed rows of `years`, or of any year, that were not erased from this store."""
+    return without_erased(warehouse, feed.loadable(staged, years))

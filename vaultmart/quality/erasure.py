@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from vaultmart.functions.hashing import hash_key
+from vaultmart.lake.documents import CURRENT_DOCUMENTS
 from vaultmart.lake.tables import LAKE_TABLES, LATE_TABLES, TYPED_TABLES
 from vaultmart.marts.star import DIMENSIONS, PAYMENT_FACTS, PAYMENT_STAGE, Dimension
 from vaultmart.operators.joins import union_all
@@ -12,6 +13,8 @@ from vaultmart.plans.erased import ERASED_USERS
 from vaultmart.session import checkpointed, side_by_side
 from vaultmart.sources.tables import YEAR, Table
 from vaultmart.sources.warehouse import Warehouse
+from vaultmart.streaming.payments import CURRENT_PHONES, DISTINCT_PAYMENTS, SETTLEMENTS
+from vaultmart.streaming.traffic import LIVE_MART, USER_HOURS
 from vaultmart.vault.feeds import ADDRESS_SATELLITE, TRAFFIC_VAULT, USER_DEVICE_LINK
 from vaultmart.vault.payments import (
     ACCOUNT_HUB,
@@ -23,6 +26,16 @@ from vaultmart.vault.payments import (
 )
 from vaultmart.vault.strict import RAW_PAYMENTS, REFUSED_PAYMENTS
 
+# The tables with subscribers' rows that streams and corrections keep, in either store.
+MAINTAINED_TABLES = (
+    CURRENT_DOCUMENTS,
+    CURRENT_PHONES,
+    DISTINCT_PAYMENTS,
+    LIVE_MART,
+    SETTLEMENTS,
+    USER_HOURS,
+)
+
 
 def erase_expired(lake: Warehouse, warehouse: Warehouse, before: int) -> None:
     """Erase the subscribers whose last year in the lake is earlier than `before`.
@@ -31,6 +44,10 @@ def erase_expired(lake: Warehouse, warehouse: Warehouse, before: int) -> None:
     first, so no reload brings them back, and an erasure that was stopped finds them again. A stop
     loses no other row; call this again to finish. The partitions that are rewritten are also
     compacted, so no run or stream of these stores may be unfinished.
+
+    The tables of streams are erased too, and a stream that starts afterwards admits no erased row.
+    Quarantined text lines stay, and so do the totals in a stream's checkpoint: if a subscriber
+    comes back, their current phone still has the date of their first payment.
     """
     years = union_all(lake.read(table).select("user_id", YEAR) for table in TYPED_TABLES.values())
     listed = lake.read(ERASED_USERS).select("user_id", (F.col("erased_before") - 1).alias(YEAR))
@@ -45,7 +62,7 @@ def erase_expired(lake: Warehouse, warehouse: Warehouse, before: int) -> None:
         entries = store.read(ERASED_USERS).union(users.withColumn("erased_before", F.lit(before)))
         latest = F.max("erased_before").alias("erased_before")
         store.rewrite(ERASED_USERS, entries.groupBy("user_id").agg(latest))
-        for doomed in stages[store]:
+        for doomed in [dict.fromkeys(MAINTAINED_TABLES, users), *stages[store]]:
             tables = filter(store.has, doomed)
             side_by_side(
                 store.spark, lambda table: delete_rows(store, table, doomed[table]), tables

@@ -14,6 +14,7 @@ from pyspark.sql.streaming import DataStreamWriter
 from vaultmart.functions.periods import Years, year_of_month
 from vaultmart.functions.totals import MONEY_TOTAL_TYPE
 from vaultmart.operators.joins import matching
+from vaultmart.plans.erased import admitted, without_erased
 from vaultmart.reports.identity import phones_seen
 from vaultmart.reports.money import USER_MONTH, period_totals
 from vaultmart.session import cached, side_by_side
@@ -66,7 +67,8 @@ def pass_on_once(
         with cached(rows.distinct().withColumn(DAY, F.col("pay_date").cast("date"))) as arrived:
             append_unseen(warehouse, DISTINCT_PAYMENTS, arrived, batch)
 
-    return batchwise(PAYMENT.loadable(staged, years), warehouse, DISTINCT_PAYMENTS.name, write)
+    payments = admitted(warehouse, PAYMENT, staged, years)
+    return batchwise(payments, warehouse, DISTINCT_PAYMENTS.name, write)
 
 
 def feed_vault_keys(
@@ -96,7 +98,8 @@ def feed_vault_keys(
                 side_by_side(warehouse.spark, append_keys, hubs)
                 append_keys(link)
 
-    hashed = PAYMENT_VAULT.hashed(cleaned_payments(dated_payments(staged, years)))
+    payments = without_erased(warehouse, dated_payments(staged, years))
+    hashed = PAYMENT_VAULT.hashed(cleaned_payments(payments))
     batch_time = F.expr("timestampadd(MICROSECOND, unix_micros(now()), TIMESTAMP_NTZ '1970-01-01')")
     members = [[hub.hash_key, hub.column] for hub in hubs]
     members.append([link.hash_key, *(hub.hash_key for hub in hubs)])
@@ -115,7 +118,7 @@ def maintain_phones(
     """Keep each subscriber's current phone, by payment date and not by order of arrival."""
     latest = F.max(F.struct("pay_date", "phone"))
     phones = (
-        phones_seen(PAYMENT.loadable(staged, years))
+        phones_seen(admitted(warehouse, PAYMENT, staged, years))
         .groupBy("user_id")
         .agg(
             latest["phone"].alias("phone"),
@@ -136,7 +139,9 @@ def maintain_settlements(
         .when(F.col("payment_count") == 0, "unpaid")
         .otherwise("short")
     )
-    totals = period_totals(BILLING.loadable(charges, years), PAYMENT.loadable(payments, years))
+    totals = period_totals(
+        admitted(warehouse, BILLING, charges, years), admitted(warehouse, PAYMENT, payments, years)
+    )
     periods = totals.withColumns(
         {"status": status, "billing_year": year_of_month(F.col("billing_period"))}
     )

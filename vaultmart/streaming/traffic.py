@@ -13,7 +13,7 @@ from vaultmart.lake.loaded_files import not_yet_loaded
 from vaultmart.lake.tables import RECEIVED_BYTES_COLUMNS, TYPED_TABLES, received_bytes
 from vaultmart.operators.joins import union_all
 from vaultmart.operators.rewrites import partition_values
-from vaultmart.plans.erased import without_erased
+from vaultmart.plans.erased import admitted, without_erased
 from vaultmart.session import cached
 from vaultmart.sources.feeds import TRAFFIC
 from vaultmart.sources.files import with_source_file
@@ -63,7 +63,7 @@ def maintain_mart(
 ) -> DataStreamWriter:
     """Keep the yearly traffic mart current. The state is one small row per mart row."""
     mart = (
-        TRAFFIC.loadable(staged, years)
+        admitted(warehouse, TRAFFIC, staged, years)
         .groupBy("user_id", F.col(YEAR).alias("event_year"))
         .agg(F.count("*").alias("record_count"), *received_bytes())
     )
@@ -98,7 +98,7 @@ def maintain_hours(
             if stored.where(F.col(LAST_BATCH) == batch).isEmpty():
                 add(arrived, stored, batch)
 
-    return batchwise(TRAFFIC.loadable(staged, years), warehouse, HOURS.name, write)
+    return batchwise(admitted(warehouse, TRAFFIC, staged, years), warehouse, HOURS.name, write)
 
 
 def _sums(*names: str) -> list[Column]:
