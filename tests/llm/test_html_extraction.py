@@ -1,5 +1,7 @@
 """Main texts of pages that are made up for the tests."""
 
+import time
+
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -40,6 +42,7 @@ def test_an_article_in_two_distant_parts_is_kept_whole():
         f"<section id=comments><article><p>{REMARK}<p>{REMARK}</article></section>",
         f"<div class='box cookieNotice'>{REMARK}</div>",
         f"<div style='display: none'>{REMARK}</div>",
+        f"<p style='visibility: hidden'>{REMARK}</p>",
         "<form><label>Mail</label><input><button>Send</button></form>",
         "<script>var end = '</p></article>';</script><style>p {}</style><!-- note -->",
         LINKS,
@@ -63,17 +66,64 @@ def test_furniture_is_left_out_inside_and_outside_the_article(furniture):
         (f"<header><h1>Site</h1><p>Motto</header><div><h2>Title</h2>{BODY}</div>", [ARTICLE]),
         ("<p>1 < 2 " + "<a " * 50_000, ["1 < 2"]),
         ("<p>cut" + "<!--" * 50_000, ["cut"]),
+        (f"<div class=header><h1>Site</h1>{BODY}</div><article><h1>Brief</article>", ["Brief"]),
         ("just text", ["just text"]),
         ("<div>" * 5000 + "deep", ["deep"]),
         ("<nav><a href=/>Home</a></nav>", []),
         ("<p>&#" + "9" * 5000 + "; <![odd]> x", ["\ufffd x"]),
     ],
-    ids=range(14),
+    ids=range(15),
 )
 def test_blocks_and_characters(html, blocks):
     assert main_text(html) == "\n\n".join(blocks)
 
 
+@pytest.mark.parametrize(
+    "densest",
+    [
+        f"<blockquote>{BODY}</blockquote>",
+        f"<section>{BODY}</section>",
+        f"<div><div>{BODY}</div></div>",
+        "<ul>" + "".join(f"<li>{paragraph}" for paragraph in PARAGRAPHS) + "</ul>",
+    ],
+    ids=["quotation", "section", "box", "list"],
+)
+def test_the_text_around_the_densest_part_stays(densest):
+    text = f"<h1>Title</h1><p>Lead.</p>{densest}<section><h2>Last</h2><p>End.</p></section>"
+    html = f"{LINKS}<p>We use cookies.</p><div>{text}</div><p>&copy; The Daily Site</p>"
+    assert main_text(html) == "\n\n".join(["Title", "Lead.", *PARAGRAPHS, "Last", "End."])
+
+
+@pytest.mark.parametrize(
+    ("markup", "text"),
+    [
+        ("<pre>x = 1 <span class=hljs-comment># why</span></pre>", "x = 1 # why"),
+        ("<h2 id=related-work>Related work</h2>", "Related work"),
+        ("<h2><span id=Social_life>Social life</span></h2>", "Social life"),
+        ("<p>one <button><div>Click</div></button> block</p>", "one block"),
+        ("<p>text<noscript><p>Enable scripts</p></noscript>", "text"),
+    ],
+)
+def test_furniture_is_told_from_text_that_looks_like_it(markup, text):
+    html = f"<article class='post comments-open'><h2>Title</h2>{BODY}{markup}</article>"
+    assert main_text(html) == f"{ARTICLE}\n\n{text}"
+
+
+def test_a_wrapper_is_seen_through_although_other_furniture_has_a_title():
+    cell = "<br><br>".join(PARAGRAPHS)
+    page = f"<form><table><tr><td><h1>Title</h1>{cell}</table></form>"
+    assert main_text(f"{page}<div class=footer><h1>Site</h1><p>Motto</div>") == ARTICLE
+
+
+def test_titles_in_deep_furniture_take_no_more_time_than_other_headings():
+    def seconds(heading: str) -> float:
+        start = time.process_time()
+        main_text("<div>" * 5000 + "<div class=ad>" + f"<{heading}>a</{heading}><p>b</p>" * 5000)
+        return time.process_time() - start
+
+    assert seconds("h1") < 8 * seconds("h3")
+
+
 @settings(database=None, deadline=None, max_examples=300)
 @given(st.lists(st.sampled_from(FRAGMENTS)))
 def test_broken_markup_never_fails(parts):

@@ -30,6 +30,10 @@ NEVER_CONTENT = set(
     select style svg template textarea title video""".split()
 )
 WRAPPERS = set("article div form main section".split())
+# Containers that hold a stretch of a text, and stand among its paragraphs.
+STRETCHES = set("blockquote dd details dl figure li ol section table tbody ul".split())
+# Elements whose blocks do not end the paragraph around them.
+SCOPES = "button iframe noscript object svg template textarea".split()
 # The open elements that a start tag closes, as their end tags may be left out.
 CLOSES = {
     "li": {"li"},
@@ -59,7 +63,9 @@ class _Node:
 
     tag: str
     parent: "_Node | None"
-    hidden: bool = False
+    # The outermost furniture that hides the node, and where the node starts in the page.
+    furniture: "_Node | None" = None
+    start: tuple[int, int] | None = None
     article: "_Node | None" = None
     children: list["_Node"] = field(default_factory=list)
     parts: list[str] = field(default_factory=list)
@@ -126,27 +132,33 @@ class _TreeBuilder(HTMLParser):
     def __init__(self, html: str, trusted: Collection[tuple[int, int]] = ()) -> None:
         super().__init__()
         self.nodes = [_Node("body", None)]
-        # Each open element, with the block that it is or lies in, and where it starts.
-        self.open = [("body", self.nodes[0], None)]
+        # Each open element, with the block that it is or lies in.
+        self.open = [("body", self.nodes[0])]
         self.depth = Counter()
         self.run = None
         self.trusted = set(trusted)
-        # The elements around the last title within furniture, and the text beside it and elsewhere.
-        self.around_title = []
-        self.chars = Counter()
+        # The last title within furniture, the text that follows each there, and the text elsewhere.
+        self.title = None
+        self.chars_after = Counter()
+        self.visible_chars = 0
         self.feed(_without_traps(html))
         self.close()
 
     def wrappers(self) -> list[tuple[int, int]]:
         """Where supposed furniture starts that holds a title and most text, so wraps the page."""
-        is_page = self.chars["with title"] > 2 * self.chars["visible"]
-        return [start for tag, _, start in self.around_title if is_page and tag in WRAPPERS]
+        if self.chars_after.total() <= 2 * self.visible_chars:
+            return []
+        if any(node.tag == "h1" and node.article for node in self.nodes):
+            return []
+        around = _path_to_body(max(self.chars_after, key=self.chars_after.get))
+        return [node.start for node in around if node.furniture and node.tag in WRAPPERS]
 
     def handle_starttag(self, tag: str, attrs: list) -> None:
         if tag in ("html", "head", "body"):
             return
         if tag in BLOCKS:
-            self.handle_endtag("p")
+            if self.depth["p"] and not any(self.depth[scope] for scope in SCOPES):
+                self.handle_endtag("p")
             while self.open[-1][1].tag in CLOSES.get(tag, ()):
                 self.handle_endtag(self.open[-1][1].tag)
         elif tag == "a":
@@ -156,54 +168,64 @@ class _TreeBuilder(HTMLParser):
             is_second = "".join(self.run.parts[-2:]).rstrip(" \t\r\n").endswith(_LINE_BREAK)
             self.run.parts.append(_LINE_BREAK)
             self.run = None if is_second else self.run
+        block = self.open[-1][1]
+        self._end_run(tag, block)
         if tag in VOID:
             return
-        block = self.open[-1][1]
-        hidden = _is_furniture(tag, dict(attrs), block.article is not None)
+        # Inside a listing, a class such as `comment` only says how to colour the code.
+        attributes = {} if self.depth["pre"] and tag not in BLOCKS else dict(attrs)
+        if block.tag in HEADINGS or tag in HEADINGS:
+            # The id of a heading is made from its words, whatever they are.
+            attributes.pop("id", None)
+        hidden = _is_furniture(tag, attributes, block.article is not None)
         hidden &= self.getpos() not in self.trusted
         if tag in BLOCKS or hidden:
             block = self._add(tag, block, hidden)
         elif run := self._current_run():
             run.tags += 1
             run.link_tags += tag == "a"
-        self.open.append((tag, block, self.getpos()))
-        if block.hidden and tag in ("h1", "main"):
-            self.around_title = [entry for entry in self.open if entry[1].hidden]
+        self.open.append((tag, block))
+        if block.furniture and tag in ("h1", "main"):
+            self.title = block
         self.depth[tag] += 1
 
     def handle_endtag(self, tag: str) -> None:
-        if tag in BLOCKS:
-            self.run = None
+        self._end_run(tag, self.open[-1][1])
         remaining = self.depth[tag] - 1
         while 0 <= remaining < self.depth[tag]:
-            closed, _, _ = self.open.pop()
+            closed, _ = self.open.pop()
             self.depth[closed] -= 1
-            if closed in BLOCKS:
-                self.run = None
+            self._end_run(closed, self.open[-1][1])
 
     def handle_data(self, data: str) -> None:
         block = self.open[-1][1]
-        if not block.hidden:
-            self.chars["visible"] += len(data.strip())
-        elif block.tag == "p" and self.around_title and self.around_title[0] in self.open:
-            self.chars["with title"] += len(data.strip())
+        if not block.furniture:
+            self.visible_chars += len(data.strip())
+        elif block.tag in ("p", "td") and self.title and self.title.furniture is block.furniture:
+            self.chars_after[self.title] += len(data.strip())
         if (self.run or data.strip()) and (run := self._current_run()):
             run.parts.append(data)
             run.chars += len(data.strip())
             run.link_chars += len(data.strip()) if self.depth["a"] else 0
 
+    def _end_run(self, tag: str, around: _Node) -> None:
+        if tag in BLOCKS and not around.furniture:
+            self.run = None
+
     def _current_run(self) -> _Node | None:
         block = self.open[-1][1]
-        if block.hidden:
+        if block.furniture:
             return None
         self.run = self.run or self._add("", block, False)
         return self.run
 
     def _add(self, tag: str, parent: _Node, hidden: bool) -> _Node:
-        node = _Node(tag, parent, hidden or parent.hidden, parent.article)
+        node = _Node(tag, parent, parent.furniture, self.getpos(), parent.article)
+        if hidden and not parent.furniture:
+            node.furniture = node
         if tag in ("article", "main"):
             node.article = node
-        if not node.hidden:
+        if not node.furniture:
             parent.children.append(node)
             self.nodes.append(node)
         return node
@@ -216,11 +238,13 @@ def _is_furniture(tag: str, attributes: dict, in_article: bool) -> bool:
     if not attributes:
         return False
     style = (attributes.get("style") or "").replace(" ", "").lower()
-    if "hidden" in attributes or attributes.get("aria-hidden") == "true" or "display:none" in style:
+    if "display:none" in style or "visibility:hidden" in style:
+        return True
+    if "hidden" in attributes or attributes.get("aria-hidden") == "true":
         return True
     names = " ".join(attributes.get(name) or "" for name in ("class", "id", "role"))
-    # A name such as `has-sidebar` describes the layout around the article.
-    names = re.sub(r"\b(has|no|with|category|tag)[-_]\S+", "", names)
+    # A name such as `has-sidebar` or `comments-open` describes what is around the article.
+    names = re.sub(r"\b(has|no|with|category|tag)[-_]\S+|\b\w++-(open|closed)\b", "", names)
     words = {word.lower() for word in re.findall(r"[A-Z]?[a-z]+|[A-Z]+", names)}
     return bool(words & FURNITURE) or "header" in words and not in_article
 
@@ -257,13 +281,12 @@ def _content(nodes: list[_Node]) -> Iterator[_Node]:
             below = (richest[child] for child in node.children if child in richest)
             richest[node] = max([node, *below], key=_weighted_sum)
     heart = richest[nodes[0]]
-    path = [heart]
-    while path[-1].parent:
-        path.append(path[-1].parent)
+    path = _path_to_body(heart)
     threshold = min(node.density for node in path)
     # An article is not cut apart, however thin its other sections are.
     whole = heart.article if heart.article and heart.article.tag == "article" else heart
     yield whole
+    yield from _text_around(whole)
     for inner, outer in zip(path[path.index(whole) :], path[path.index(whole) + 1 :]):
         for node in outer.children:
             if node.tag == "h1" and inner is whole:
@@ -273,5 +296,33 @@ def _content(nodes: list[_Node]) -> Iterator[_Node]:
                     yield richest[node]
 
 
+def _text_around(part: _Node) -> Iterator[_Node]:
+    """The rest of a text whose densest `part` is a list, a quotation, a section or a mere box."""
+    for outer in _path_to_body(part)[1:]:
+        if outer.chars == part.chars:
+            continue
+        if part.tag == "article" or _has_title(part):
+            return
+        is_untitled_box = part.children and part.children[0].tag not in HEADINGS
+        if part.tag not in STRETCHES and not (is_untitled_box and _has_title(outer)):
+            return
+        # What lies loose in the body may be anything, unless the title lies there too.
+        if outer.parent or _has_title(outer):
+            beside = outer.children
+            yield from (node for node in beside if node.tag in PARAGRAPHS or node.tag in STRETCHES)
+        part = outer
+
+
+def _has_title(node: _Node) -> bool:
+    return any(child.tag == "h1" for child in node.children)
+
+
+def _path_to_body(node: _Node) -> list[_Node]:
+    path = [node]
+    while path[-1].parent:
+        path.append(path[-1].parent)
+    return path
+
+
 def _weighted_sum(node: _Node) -> float:
     return node.density_sum * (_DECLARED_WEIGHT if node.article else 1)
