@@ -135,3 +135,21 @@ def test_redaction_changes_nothing_but_the_spans(spark, tagger):
 def test_no_documents_give_a_tagger_and_no_rows(spark):
     nothing = documents(spark, [])
     assert find_personal_data(nothing, bootstrap_tagger(nothing, examples=50)).collect() == []
+
+
+@pytest.mark.parametrize(
+    ("text", "names"),
+    [
+        (
+            "Yesterday Dr. Maria Okonkwo opened the clinic. Okonkwo said that it will grow.",
+            ["Maria Okonkwo", "Okonkwo"],
+        ),
+        ("My name is John Smith and I was late, so they wrote to Smith.", ["John Smith", "Smith"]),
+        ("Dear Ms. Tanaka, thanks. Kind regards,\nPeter Lund", ["Tanaka", "Peter Lund"]),
+        ("The order of 2020-11-05 has 12 items for New York.", []),
+    ],
+    ids=["report", "introduction", "letter", "no names"],
+)
+def test_whole_names_are_found_in_plain_english(tagger, text, names):
+    (spans,) = tag(pa.array([text]), tagger)
+    assert [text[start:end] for start, end, _ in spans] == names

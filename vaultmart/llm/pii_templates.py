@@ -18,12 +18,14 @@ NAME_PHRASES = (
     "Name: {full}",
     "Dear {given},",
     "Dear {full},",
-    "Mr. {family}",
+    "Dear Mr. {full},",
+    "Dear Ms. {full},",
+    "Mr. {full}",
     "Mr {full}",
-    "Mrs. {family}",
+    "Mrs. {full}",
     "Mrs {full}",
     "Ms. {full}",
-    "Ms {family}",
+    "Ms {full}",
     "Dr. {full}",
     "Dr. {family}",
     "Prof. {full}",
@@ -39,12 +41,12 @@ NAME_PHRASES = (
     "write to {given_lower}_{family_lower}@{lower}.example",
     "{full} lives at {address}",
     "Herr {full}",
-    "Frau {family}",
+    "Frau {full}",
     "mein Name ist {full}",
-    "Monsieur {family}",
+    "Monsieur {full}",
     "Madame {full}",
     "je m'appelle {full}",
-    "Señor {family}",
+    "Señor {full}",
     "Señora {full}",
     "me llamo {full}",
 )
@@ -111,6 +113,8 @@ def annotated_example(carrier: str, seed: int) -> tuple[str, list[Span]]:
         "upper": other.upper(),
     }
     phrases = chance.sample(HARMLESS_PHRASES, 2) + ["{thing}"] * chance.choice([0, 1, 3, 6])
+    # Most numbers are no house numbers, also where the corpus itself has few to show it.
+    phrases += ["#" * chance.randint(1, 4)] * chance.randint(0, 1)
     if chance.random() < 0.6:
         form = chance.choice(["{full}", "{family}"])
         phrases.append(chance.choice(NAME_PHRASES).replace("{full}", form))
@@ -123,7 +127,10 @@ def annotated_example(carrier: str, seed: int) -> tuple[str, list[Span]]:
 
     text, spans = "", []
     stretches = _stretches(carrier, len(phrases) + 1, chance)
-    for stretch, phrase in zip(stretches, phrases):
+    # A text may also open or close with a phrase, as a letter does.
+    for end in (0, -1):
+        stretches[end] = "" if chance.random() < 0.2 else stretches[end]
+    for stretch, phrase, following in zip(stretches, phrases, stretches[1:]):
         text += stretch
         for place, part in enumerate(re.split("[{}]", phrase)):
             is_field = place % 2
@@ -133,16 +140,23 @@ def annotated_example(carrier: str, seed: int) -> tuple[str, list[Span]]:
             if kind:
                 spans.append(Span(len(text), len(text) + len(part), kind))
             text += part
-        text += chance.choice([" ", " ", " ", ", ", ". ", ".\n"] if text[-1].isalnum() else " \n")
+        text += chance.choice(_separators(text, following))
     return text + stretches[-1], spans
 
 
+def _separators(text: str, following: str) -> Sequence[str]:
+    """What may come after a phrase. A capital after a mere space would go on with the name."""
+    if not text[-1].isalnum():
+        return " ", "\n"
+    return (", ", ". ", ".\n", "\n") if following[:1].isupper() else (" ", " ", " ", ", ", ". ")
+
+
 def _invented_word(chance: random.Random) -> str:
     letters = ("bcdfghklmnprstvz", "aeiou") * chance.randint(3, 4)
     return "".join(map(chance.choice, letters)).capitalize()
 
 
-def _stretches(carrier: str, count: int, chance: random.Random) -> Sequence[str]:
+def _stretches(carrier: str, count: int, chance: random.Random) -> list[str]:
     """Cut a text after white space into `count` stretches, none of them empty."""
     words = re.findall(r"\S+\s+", carrier + " ")
     words += [_invented_word(chance).lower() + " " for _ in range(2 * count - len(words))]
