@@ -58,6 +58,7 @@ def test_digests_identifiers_and_words_are_not_random(scan):
         "sha384-oqVuAfXRKap7fdgcCY5uykM6+R9GqQ8K/uxy9rx7HNQl",
         "checksum: Zm9vYmFyQmF6UXV4MTIzNDU2Nzg5MA==",
         "getHTTPResponseCode2 MAX_TCP_RETRY_COUNT_V2 usr/lib/x86_64-linux-gnu 2020-01-31_12-00-00",
+        "PROTOCOL_TLSv1_1 _SSLv2_IF_EXISTS 1.76949_72214_60691_40550e+0",
         "Donaudampfschifffahrtsgesellschaft 4111111111111111 " + "-" * 40,
     ]
     assert scan(enumerate(harmless)) == [(n, []) for n in range(len(harmless))]

@@ -52,7 +52,11 @@ _DIGEST_LABEL = regex.compile(r"(?i)(md5|sha-?[0-9]+|checksum|digest|etag|commit
 _IDENTIFIER = regex.compile(
     r"(?:[_/+-]*+(?>(?:[A-Z]*+[a-z]{2,}+[0-9]{0,4}+)++[A-Z]*+|[A-Z]++|[a-z]|(?=[0-9]))[0-9]*+"
     r"(?=[_/+-]|$))++[_/+-]*+"
+    r"|[+-]?[0-9_]++[eE][+-]?[0-9]++"
 )
+_WORD = regex.compile(r"[A-Z]{2,}|[A-Z]?[a-z]{2,}")
+# How long a part such as `TLSv1` or `blake2b` may be in a name that is mostly words.
+_MAX_ABBREVIATION = 7
 
 
 def find_secrets(
@@ -82,7 +86,7 @@ def _scan(texts: pa.Array, vocabulary: Broadcast, limit: float) -> pa.Array:
 
 def _is_random(match: regex.Match, encoding: tiktoken.Encoding, limit: float) -> bool:
     candidate = match[0].rstrip("=")
-    if _IDENTIFIER.fullmatch(candidate) or _DIGEST.fullmatch(candidate.rpartition("/")[2]):
+    if _is_identifier(candidate) or _DIGEST.fullmatch(candidate.rpartition("/")[2]):
         return False
     before = match.string[max(0, match.start() - 16) : match.start()]
     if _DIGEST.fullmatch(candidate) or _DIGEST_LABEL.search(before):
@@ -92,6 +96,14 @@ def _is_random(match: regex.Match, encoding: tiktoken.Encoding, limit: float) ->
     return len(candidate) < limit * sum(len(encoding.encode_ordinary(part)) for part in stretches)
 
 
+def _is_identifier(candidate: str) -> bool:
+    parts = regex.split("[_/-]", candidate)
+    others = [len(part) for part in parts if not _WORD.fullmatch(part)]
+    if 2 * sum(others) < sum(map(len, parts)) and max(others, default=0) <= _MAX_ABBREVIATION:
+        return True
+    return bool(_IDENTIFIER.fullmatch(candidate))
+
+
 @lru_cache(maxsize=1)
 def _encoding(vocabulary: bytes) -> tiktoken.Encoding:
     lines = map(bytes.split, vocabulary.splitlines())
