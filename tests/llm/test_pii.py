@@ -97,6 +97,24 @@ def test_skip_edges_carry_a_name_to_its_distant_mentions(tagger):
     assert len(entities(text, linear)) < 2
 
 
+@pytest.mark.parametrize(("before", "after"), [(0, 100), (300, 300), (5000, 0)])
+@pytest.mark.parametrize("mention", ["{} Okonkwo {}.", "{} {} Okonkwo."])
+def test_one_cue_reaches_any_number_of_mentions(tagger, before, after, mention):
+    prose = Prose(14)
+    bare = ["Da" + mention.format(prose.text(4), prose.text(3)) for _ in range(before + after)]
+    text = " ".join([*bare[:before], "We met Dr. Okonkwo at noon.", *bare[before:]])
+    assert entities(text, tagger) == [("Okonkwo", "name")] * (len(bare) + 1)
+    assert entities(" ".join(bare), tagger) == []
+
+
+def test_messages_reach_the_end_of_a_long_chain():
+    scores, none = np.zeros((2, 300)), np.zeros((2, 0), int)
+    scores[1, 0] = 5
+    chain = np.stack([np.arange(299), np.arange(1, 300)])
+    beliefs, _ = pass_messages(scores, (chain, none, none), np.stack([20 * (np.eye(2) - 1)] * 3))
+    assert beliefs[1].min() > 0.99
+
+
 def test_a_mail_address_tells_the_name_in_any_case(tagger):
     text = "Ask Odette about it. Her address is odette.varnish@example.com. Then VARNISH signs."
     assert [word for word, _ in entities(text, tagger)] == ["Odette", "odette.varnish", "VARNISH"]

@@ -1,12 +1,12 @@
 """A skip-chain conditional random field over the words of texts (Sutton and McCallum, 2004).
 
 Its variables are the words that could be part of an entity; all others are known to be outside.
-Chain edges tie neighbours, and skip edges tie each mention of a word to its previous one, however
-far back and in whatever case. Skip edges make loops, so beliefs come from loopy message passing.
+Chain edges tie neighbours, and skip edges tie all mentions of a word to its best-cued one, however
+far off and in whatever case. Skip edges make loops, so beliefs come from loopy message passing.
 
 Edges only penalise disagreement, and the mentions of a word share one vote on how it looks. So a
 word does not become an entity, or cease to be one, by being frequent. Cues, such as a title before
-the word, count in full wherever they occur.
+the word, count in full at its best mention.
 """
 
 from dataclasses import dataclass
@@ -27,9 +27,7 @@ from vaultmart.llm.arrays import (
 # The kinds of edge: neighbours within a phrase, neighbours across punctuation, and mentions.
 JOINED, PARTED, SKIP = EDGE_KINDS = range(3)
 _LOWER, _UPPER, _DIGIT = range(3)
-_MAX_ROUNDS, _TOLERANCE = 40, 0.02
-# A mention has at least this share of its word's vote.
-_LEAST_SHARE = 1 / 16
+_TOLERANCE = 0.02
 # A feature is a cue if this many of the training words that have it are entities.
 _CUE_PRECISION = 0.9
 # Cues are drawn towards this weight, not zero, so that they also hold in unfamiliar text.
@@ -38,7 +36,10 @@ _CUE_PRIOR = 4.0
 
 @dataclass(frozen=True)
 class Graph:
-    """Each variable's word, features and share among that word's mentions, and edges by kind."""
+    """Each variable's word, features and share among that word's mentions, and edges by kind.
+
+    Skip edges lead from the first mention of a word to each of the others, word after word.
+    """
 
     words: np.ndarray
     features: np.ndarray
@@ -63,17 +64,28 @@ class Graph:
         joined &= follower[at[chain]] != ord("\n")
         named = np.flatnonzero(initial[at] != _DIGIT)
         named = named[np.lexsort((hashes[at[named]], text[named]))]
-        again = (np.diff(text[named]) == 0) & (np.diff(hashes[at[named]]) == 0)
+        again = np.zeros(len(named), bool)
+        again[1:] = (np.diff(text[named]) == 0) & (np.diff(hashes[at[named]]) == 0)
+        word = np.cumsum(~again) - 1
         edges = (
             np.stack([chain[joined], chain[joined] + 1]),
             np.stack([chain[~joined], chain[~joined] + 1]),
-            np.stack([named[:-1][again], named[1:][again]]),
+            np.stack([named[~again][word[again]], named[again]]),
         )
-        mentions = np.diff(np.flatnonzero(~again), prepend=-1, append=len(named) - 1)
         shares = np.ones(len(at))
-        shares[named] = np.maximum(1 / np.repeat(mentions, mentions), _LEAST_SHARE)
+        shares[named] = 1 / np.bincount(word)[word]
         return cls(at, _features(words, hashes, at, text), shares, edges)
 
+    def centred_edges(self, scores: np.ndarray) -> tuple[np.ndarray, ...]:
+        """The edges, with each word's skip edges led from the mention most like an entity."""
+        first, later = self.edges[SKIP]
+        odds = scores[1:].max(axis=0) - scores[0]
+        starts = run_starts(first)
+        word = owners(starts, np.arange(len(first)))
+        best = later[np.lexsort((-odds[later], word))[starts]][word]
+        centre = np.where(odds[best] > odds[first], best, first)
+        return *self.edges[:SKIP], np.stack([centre, np.where(later == centre, first, later)])
+
 
 @dataclass(frozen=True)
 class Field:
@@ -90,37 +102,63 @@ class Field:
     def marginals(self, graph: Graph) -> np.ndarray:
         """The belief in each label, as rows, for each variable."""
         features = places_in(self.keys, graph.features)
-        scores = _scores(self.weights, features, np.where(self.is_cue[features], 1, graph.shares))
-        return pass_messages(scores, graph.edges, self.potentials)[0]
+        cues = self.is_cue[features]
+        alone = _scores(self.weights, features, np.where(cues, 1, graph.shares))
+        edges = graph.centred_edges(alone)
+        cues[:, edges[SKIP][1]] = False
+        scores = _scores(self.weights, features, np.where(cues, 1, graph.shares))
+        return pass_messages(scores, edges, self.potentials, graph.shares)[0]
 
 
 def pass_messages(
     scores: np.ndarray,
     edges: tuple[np.ndarray, ...],
     potentials: np.ndarray,
-    rounds: int = _MAX_ROUNDS,
+    shares: np.ndarray | None = None,
 ) -> tuple[np.ndarray, np.ndarray]:
     """Sum-product message passing. Return beliefs, and the expected label pairs by kind of edge.
 
     `scores` has a row per label. A message is replaced only if that changes it noticeably, so the
     result for a text does not depend on how long the others in its batch take to settle.
+
+    It goes on until all have settled. They always do: a message is bounded, and its step is halved
+    whenever it turns back. With `shares`, what a mention hears from its neighbours reaches the
+    centre of its skip edge only by that share, so that it does not add up over many mentions.
     """
     one, other = np.concatenate(edges, axis=1)
     source, target = np.concatenate([one, other]), np.concatenate([other, one])
     bounds = offsets_of(np.array([ends.shape[1] for ends in edges] * 2))
     factors = np.exp(np.concatenate([potentials.transpose(0, 2, 1), potentials]))
     messages = np.zeros((len(scores), len(source)))
-    for _ in range(rounds):
-        received = [np.bincount(target, row, scores.shape[1]) for row in messages]
-        beliefs = scores + np.stack(received)
-        cavities = _softmax(beliefs.take(source, axis=1) - np.roll(messages, len(one), axis=1))
-        cavities = np.split(cavities, bounds[1:-1], axis=1)
-        fresh = np.log(np.concatenate(list(map(np.matmul, factors, cavities)), axis=1))
-        fresh -= fresh[0].copy()
-        changed = np.abs(fresh - messages).max(axis=0) > _TOLERANCE
-        if not changed.any():
-            break
-        np.copyto(messages, fresh, where=changed)
+    steps, last_moves = np.ones(messages.shape), np.zeros(messages.shape)
+    beliefs, due = scores.copy(), np.arange(len(source))
+    # Each of many votes is small, and must be heard all the same.
+    tolerances = np.full(len(source), _TOLERANCE)
+    tolerances[bounds[-2] :] /= np.bincount(edges[SKIP][0])[edges[SKIP][0]]
+
+    def cavities_of(sent: np.ndarray) -> list[np.ndarray]:
+        heard = beliefs.take(source[sent], axis=1)
+        heard -= messages.take(sent - len(one), axis=1)
+        cuts = np.searchsorted(sent, bounds[1:-1])
+        if shares is not None:
+            inward, mention = heard[:, cuts[-1] :], source[sent[cuts[-1] :]]
+            inward -= (1 - shares[mention]) * (inward - scores.take(mention, axis=1))
+        return np.split(_softmax(heard), cuts, axis=1)
+
+    while len(due):
+        fresh = np.log(np.concatenate(list(map(np.matmul, factors, cavities_of(due))), axis=1))
+        moves = (fresh - fresh[0] - messages.take(due, axis=1)) * steps.take(due, axis=1)
+        changed = np.flatnonzero(np.abs(moves).max(axis=0) > tolerances[due])
+        due, moves = due[changed], moves.take(changed, axis=1)
+        for label, move in enumerate(moves[1:], 1):
+            steps[label][due[move * last_moves[label][due] < 0]] /= 2
+            last_moves[label][due] = move
+            messages[label][due] += move
+            np.add.at(beliefs[label], target[due], move)
+        has_news = np.zeros(scores.shape[1], bool)
+        has_news[target[due]] = True
+        due = np.flatnonzero(has_news[source])
+    cavities = cavities_of(np.arange(len(source)))
     pairs = []
     for factor, first, second in zip(np.exp(potentials), cavities, cavities[len(edges) :]):
         totals = (first * (factor @ second)).sum(axis=0)
@@ -145,22 +183,34 @@ def fit_field(
     is_cue = by_feature(np.broadcast_to(labels > 0, features.shape)) >= _CUE_PRECISION * counts
     values = np.where(is_cue[features], 1, graph.shares)
     truth = np.eye(n_labels)[:, labels]
-    true_pairs = np.stack([truth[:, one] @ truth[:, other].T for one, other in graph.edges])
     prior = np.stack([by_feature(values * row) for row in truth]) / counts * is_cue * _CUE_PRIOR
+    edges = graph.centred_edges(_scores(prior, features, values))
+    values[:, edges[SKIP][1]] = graph.shares[edges[SKIP][1]]
+    true_pairs = np.stack([truth[:, one] @ truth[:, other].T for one, other in edges])
     weights, potentials = prior.copy(), np.zeros(true_pairs.shape)
     energies = np.ones(weights.shape), np.ones(potentials.shape)
     for rate in np.linspace(1.2, 0.1, steps):
         scores = _scores(weights, features, values)
-        beliefs, pairs = pass_messages(scores, graph.edges, potentials, rounds=6)
+        beliefs, pairs = pass_messages(scores, edges, potentials, graph.shares)
         errors = np.stack([by_feature(values * error) for error in truth - beliefs])
         gradients = errors - penalty * (weights - prior), true_pairs - pairs - penalty * potentials
         for parameters, gradient, energy in zip((weights, potentials), gradients, energies):
             energy[:] = 0.8 * energy + gradient**2
             parameters += rate * gradient / np.sqrt(energy + 1)
         potentials[:] = np.minimum(potentials, 0) * (1 - np.eye(n_labels))
+        potentials[SKIP] = _skip_potential(true_pairs[SKIP])
     return Field(keys, is_cue, weights, potentials)
 
 
+def _skip_potential(pairs: np.ndarray) -> np.ndarray:
+    """The smoothed log-odds that two mentions disagree, from the counts of their `pairs` of labels.
+
+    All disagreements cost alike, or the mere number of a word's mentions would favour a label.
+    """
+    odds = (pairs.sum() - pairs.trace() + 1) / (pairs.trace() + 1) / (len(pairs) - 1)
+    return min(np.log(odds), 0) * (1 - np.eye(len(pairs)))
+
+
 def _scores(weights: np.ndarray, features: np.ndarray, values: np.ndarray) -> np.ndarray:
     return np.stack([(row[features] * values).sum(axis=0) for row in weights])
 
