@@ -171,3 +171,33 @@ def test_no_documents_give_a_tagger_and_no_rows(spark):
 def test_whole_names_are_found_in_plain_english(tagger, text, names):
     (spans,) = tag(pa.array([text]), tagger)
     assert [text[start:end] for start, end, _ in spans] == names
+
+
+@pytest.mark.parametrize(
+    ("text", "names"),
+    [
+        ("my name is john smith", ["john smith"]),
+        ("my name is john and i like cats and dogs", ["john"]),
+        ("We met Dr. Łukasz Šimek, but ŠIMEK left.", ["Łukasz Šimek", "ŠIMEK"]),
+        ("We met Dr. Νίκος Παππάς, but ΠΑΠΠΆΣ left.", ["Νίκος Παππάς", "ΠΑΠΠΆΣ"]),
+        ("We met Dr. محمد, who left.", ["محمد"]),
+        ("my name is 李明。", ["李明"]),
+        ("They said “Dr.\u00a0Okonkwo” and “Okonkwo’s hat”.", ["Okonkwo", "Okonkwo"]),
+        ("We met Dr. Okonkwo at noon, and then okonkwo left.", ["Okonkwo", "okonkwo"]),
+        ("please contact support, as it was written by hand in 5 ms or so", []),
+    ],
+    ids=range(9),
+)
+def test_announced_names_are_found_in_any_case_and_script(tagger, text, names):
+    assert entities(text, tagger) == [(name, "name") for name in names]
+
+
+def test_a_name_does_not_spread_to_an_everyday_word(tagger):
+    text = "We met Dr. Mo today, mo ka mo. Then Mo left."
+    assert entities(text, tagger) == [("Mo", "name")] * 2
+    assert entities("my name is john ka le ka", tagger) == [("john", "name")]
+
+
+def test_texts_are_tagged_alike_alone_and_together(tagger):
+    texts = ["my name is", "john", "", "my name is john", "smith", "Dr. Okonkwo", "okonkwo", "“”"]
+    assert tag(pa.array(texts), tagger) == [tag(pa.array([text]), tagger)[0] for text in texts]

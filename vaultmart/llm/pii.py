@@ -15,10 +15,17 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from vaultmart.llm.arrays import Words
 from vaultmart.llm.jobs import bounded_sample, text_function, whole_text
 from vaultmart.llm.pii_templates import annotated_example
-from vaultmart.llm.skip_chain import JOINED, Field, Graph, fit_field
+from vaultmart.llm.skip_chain import (
+    Field,
+    Graph,
+    are_joined,
+    fit_field,
+    fit_small_words,
+    repeats_of,
+    split_words,
+)
 from vaultmart.llm.spans import (
     SPANS,
     Pattern,
@@ -66,14 +73,17 @@ FORMATS = (
 
 def fit_tagger(examples: Sequence[tuple[str, Sequence[Span]]]) -> Field:
     """Train the tagger on texts with the spans of their entities, whose kinds are in `LABELS`."""
-    words = Words.of(pa.array([text for text, _ in examples], pa.string()))
-    graph = Graph.of(words)
+    words, hashes = split_words(pa.array([text for text, _ in examples], pa.string()))
+    every = np.arange(len(hashes))
     labels = [
         next((LABELS.index(kind) for start, end, kind in spans if start <= word["start"] < end), 0)
-        for (_, spans), own in zip(examples, words.spans(graph.words, graph.words).to_pylist())
+        for (_, spans), own in zip(examples, words.spans(every, every).to_pylist())
         for word in own
     ]
-    return fit_field(graph, np.array(labels, np.int64), len(LABELS))
+    labels = np.array(labels, np.int64)
+    small_words = fit_small_words(words, hashes, labels)
+    graph = Graph.of(words, hashes, small_words)
+    return fit_field(graph, labels[graph.words], len(LABELS), small_words)
 
 
 def bootstrap_tagger(docs: DataFrame, examples: int = 2000, carrier_chars: int = 400) -> Field:
@@ -116,13 +126,18 @@ def _spans(texts: pa.Array, tagger: Broadcast) -> list[list[Span]]:
 
 def tag(texts: pa.Array, tagger: Field) -> list[list[Span]]:
     """Each text's entities: runs of joined words that more likely than not have the same label."""
-    words = Words.of(texts)
-    graph = Graph.of(words)
-    labels = (tagger.marginals(graph) > 0.5).argmax(axis=0)
-    one, following = graph.edges[JOINED]
+    words, hashes = split_words(texts)
+    graph = Graph.of(words, hashes, tagger.small_words)
+    inferred = (tagger.marginals(graph) > 0.5).argmax(axis=0)
+    labels, name = np.zeros(len(hashes), np.int8), LABELS.index("name")
+    labels[repeats_of(graph.words[inferred == name], words, hashes, tagger.small_words)] = name
+    labels[graph.words] = inferred
+    one = np.flatnonzero(labels[:-1])
+    one = one[are_joined(words, one)]
+    following = one + 1
     agree = labels[one] == labels[following]
     opens, closes = labels > 0, labels > 0
     opens[following[agree]] = closes[one[agree]] = False
     kinds = pa.array(LABELS).take(labels[opens])
-    spans = words.spans(graph.words[opens], graph.words[closes], kind=kinds)
+    spans = words.spans(np.flatnonzero(opens), np.flatnonzero(closes), kind=kinds)
     return [[Span(**span) for span in own] for own in spans.to_pylist()]

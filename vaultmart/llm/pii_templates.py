@@ -50,6 +50,21 @@ NAME_PHRASES = (
     "Señora {full}",
     "me llamo {full}",
 )
+# Phrases that announce a name even without a capital, which "written by" or "ms" does not.
+SMALL_NAME_PHRASES = (
+    "my name is {full_lower}",
+    "My name is {full_lower}",
+    "my name is {given_lower} and",
+    "mein Name ist {full_lower}",
+    "je m'appelle {full_lower}",
+    "me llamo {full_lower}",
+    "Mr. {family_lower}",
+    "Mrs. {family_lower}",
+    "Dr. {family_lower}",
+    "Prof. {family_lower}",
+    "mr {family_lower}",
+    "mrs {family_lower}",
+)
 OTHER_PHRASES = (
     "Address: {address}",
     "send it to {address}",
@@ -90,7 +105,7 @@ HARMLESS_PHRASES = (
     "{lower}@{lower}.example",
 )
 _STREETS = ("Street", "Road", "Avenue", "Lane", "Drive", "Boulevard", "St", "Rd", "Ave")
-_NAME_FIELDS = ("full", "given", "family", "given_lower", "family_lower", "family_upper")
+_NAME_FIELDS = "full given family full_lower given_lower family_lower family_upper".split()
 _KINDS = {**dict.fromkeys(_NAME_FIELDS, "name"), "address": "address"}
 
 
@@ -103,6 +118,7 @@ def annotated_example(carrier: str, seed: int) -> tuple[str, list[Span]]:
         "given": given,
         "family": family,
         "full": f"{given} {family}",
+        "full_lower": f"{given} {family}".lower(),
         "given_lower": given.lower(),
         "family_lower": family.lower(),
         "family_upper": family.upper(),
@@ -121,6 +137,10 @@ def annotated_example(carrier: str, seed: int) -> tuple[str, list[Span]]:
         named = [field for field in ("{given}", "{family}") if field in phrases[-1]]
         forms = named or ["{given}", "{family}", "{full}", "{family_upper}"]
         phrases += chance.choices(forms, k=chance.choice([0, 1, 2, 3, 4, 9]))
+    elif chance.random() < 0.5:
+        phrases.append(chance.choice(SMALL_NAME_PHRASES))
+        form = "{given_lower}" if "{given_lower}" in phrases[-1] else "{family_lower}"
+        phrases += [form] * chance.choice([0, 0, 1, 3])
     if chance.random() < 0.4:
         phrases.append(chance.choice(OTHER_PHRASES))
     chance.shuffle(phrases)

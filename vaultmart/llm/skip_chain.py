@@ -1,22 +1,27 @@
 """A skip-chain conditional random field over the words of texts (Sutton and McCallum, 2004).
 
-Its variables are the words that could be part of an entity; all others are known to be outside.
+Its variables are the words that could be part of an entity, by their looks or their context.
 Chain edges tie neighbours, and skip edges tie all mentions of a word to its best-cued one, however
 far off and in whatever case. Skip edges make loops, so beliefs come from loopy message passing.
 
 Edges only penalise disagreement, and the mentions of a word share one vote on how it looks. So a
 word does not become an entity, or cease to be one, by being frequent. Cues, such as a title before
-the word, count in full at its best mention.
+the word, count in full at its best mention. A mere repeat without a capital has no vote: it follows
+the other mentions of its word.
 """
 
+import unicodedata
 from dataclasses import dataclass
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 
 from vaultmart.llm.arrays import (
     GOLDEN,
     SPACE,
     Words,
+    continues_character,
     mix,
     offsets_of,
     owners,
@@ -27,13 +32,34 @@ from vaultmart.llm.arrays import (
 # The kinds of edge: neighbours within a phrase, neighbours across punctuation, and mentions.
 JOINED, PARTED, SKIP = EDGE_KINDS = range(3)
 _LOWER, _UPPER, _DIGIT = range(3)
+_CLASSES = {"Lu": _UPPER, "Lt": _UPPER, "Nd": _DIGIT}
+# Separators beyond ASCII, and what stands in for each. One for one, so that no span moves.
+_STAND_INS = (
+    (r"[\x85\p{Zl}\p{Zp}]", "\n"),
+    (r"[^\x20\P{Zs}]", " "),
+    (r"[^\-\P{Pd}]", "-"),
+    ("[\u2018\u2019]", "'"),
+    (r"[^\x00-\x7f\pL\pM\pN\xad\x{200c}\x{200d}]", '"'),
+)
 _TOLERANCE = 0.02
+# A feature must occur this often in training to be learned.
+_LEAST_COUNT = 6
+# An everyday word, such as "will", is small and no entity in this share of the training texts.
+_EVERYDAY_SHARE = 0.01
 # A feature is a cue if this many of the training words that have it are entities.
 _CUE_PRECISION = 0.9
 # Cues are drawn towards this weight, not zero, so that they also hold in unfamiliar text.
 _CUE_PRIOR = 4.0
 
 
+@dataclass(frozen=True)
+class SmallWords:
+    """Of words without a capital: the contexts that announce entities, and the everyday words."""
+
+    announcers: np.ndarray
+    everyday: np.ndarray
+
+
 @dataclass(frozen=True)
 class Graph:
     """Each variable's word, features and share among that word's mentions, and edges by kind.
@@ -47,21 +73,24 @@ class Graph:
     edges: tuple[np.ndarray, ...]
 
     @classmethod
-    def of(cls, words: Words) -> "Graph":
-        """Make variables of capitalised words, numbers, and the two words before an `@`."""
+    def of(cls, words: Words, hashes: np.ndarray, small_words: SmallWords) -> "Graph":
+        """Make variables of capitalised words, numbers, and the two words before an `@`.
+
+        So are the words of any case and script that their context announces.
+        """
         initial = _character_class(words.raw, words.starts)
         follower = words.raw[words.ends]
         in_mailbox = follower == ord("@")
         in_mailbox[:-1] |= in_mailbox[1:] & (words.starts[1:] - words.ends[:-1] == 1)
         in_mailbox &= follower > SPACE
-        hashes = words.hashes()
-        is_candidate = (initial != _LOWER) | in_mailbox
+        small = initial == _LOWER
+        is_candidate = ~small | in_mailbox | _announced(words, hashes, small, small_words)
         at = np.flatnonzero(is_candidate & ~_stuttered(words, hashes, initial))
         text = owners(words.first, at)
 
         chain = np.flatnonzero((np.diff(at) == 1) & (np.diff(text) == 0))
-        joined = words.starts[at[chain] + 1] - words.ends[at[chain]] == 1
-        joined &= follower[at[chain]] != ord("\n")
+        joined = are_joined(words, at[chain])
+        joined &= small[at[chain]] == small[at[chain] + 1]
         named = np.flatnonzero(initial[at] != _DIGIT)
         named = named[np.lexsort((hashes[at[named]], text[named]))]
         again = np.zeros(len(named), bool)
@@ -74,7 +103,10 @@ class Graph:
         )
         shares = np.ones(len(at))
         shares[named] = 1 / np.bincount(word)[word]
-        return cls(at, _features(words, hashes, at, text), shares, edges)
+        features = _features(words, hashes, at, text)
+        # What announces a capitalised name need not announce a small one: "written by hand".
+        features += small[at] * GOLDEN
+        return cls(at, features, shares, edges)
 
     def centred_edges(self, scores: np.ndarray) -> tuple[np.ndarray, ...]:
         """The edges, with each word's skip edges led from the mention most like an entity."""
@@ -98,6 +130,7 @@ class Field:
     is_cue: np.ndarray
     weights: np.ndarray
     potentials: np.ndarray
+    small_words: SmallWords
 
     def marginals(self, graph: Graph) -> np.ndarray:
         """The belief in each label, as rows, for each variable."""
@@ -110,6 +143,42 @@ class Field:
         return pass_messages(scores, edges, self.potentials, graph.shares)[0]
 
 
+def split_words(texts: pa.Array) -> tuple[Words, np.ndarray]:
+    """Split texts at the separators of all scripts, and hash each word whatever its case."""
+    for separators, stand_in in _STAND_INS:
+        texts = pc.replace_substring_regex(texts, separators, stand_in)
+    return Words.of(texts), Words.of(pc.utf8_lower(pc.utf8_upper(texts))).hashes()
+
+
+def are_joined(words: Words, at: np.ndarray) -> np.ndarray:
+    """Which of the words `at` are one character away from the next word of their line."""
+    joined = (words.starts[at + 1] - words.ends[at] == 1) & (words.raw[words.ends[at]] != ord("\n"))
+    return joined & ~np.isin(at + 1, words.first)
+
+
+def fit_small_words(words: Words, hashes: np.ndarray, labels: np.ndarray) -> SmallWords:
+    """Learn where words without a capital are entities, from the `labels` of all words."""
+    small = _character_class(words.raw, words.starts) == _LOWER
+    contexts = np.stack(_contexts(words, hashes))
+    keys, hits = np.unique(contexts[:, small & (labels > 0)], return_counts=True)
+    counts = np.bincount(places_in(keys, contexts[:, small]).ravel(), minlength=len(keys) + 1)
+    announcers = keys[(hits >= _LEAST_COUNT) & (hits >= _CUE_PRECISION * counts[:-1])]
+    plain = np.flatnonzero(small & (labels == 0))
+    _, once = np.unique(_within_texts(words, hashes)[plain], return_index=True)
+    seen, texts = np.unique(hashes[plain[once]], return_counts=True)
+    is_everyday = texts >= max(_LEAST_COUNT, _EVERYDAY_SHARE * len(words.counts))
+    return SmallWords(announcers, seen[is_everyday])
+
+
+def repeats_of(
+    found: np.ndarray, words: Words, hashes: np.ndarray, small_words: SmallWords
+) -> np.ndarray:
+    """All mentions, in the same text, of the words `found`, unless they are everyday words."""
+    keys = _within_texts(words, hashes)
+    found = found[~_among(hashes[found], small_words.everyday)]
+    return np.flatnonzero(_among(keys, keys[found]))
+
+
 def pass_messages(
     scores: np.ndarray,
     edges: tuple[np.ndarray, ...],
@@ -167,14 +236,19 @@ def pass_messages(
 
 
 def fit_field(
-    graph: Graph, labels: np.ndarray, n_labels: int, steps: int = 50, penalty: float = 0.05
+    graph: Graph,
+    labels: np.ndarray,
+    n_labels: int,
+    small_words: SmallWords,
+    steps: int = 50,
+    penalty: float = 0.05,
 ) -> Field:
     """Raise the likelihood of the variables' `labels` by RMSProp, under a squared `penalty`.
 
     Label 0 is for words outside any entity.
     """
     keys, counts = np.unique(graph.features, return_counts=True)
-    keys, counts = keys[counts >= 6], np.append(counts[counts >= 6], np.inf)
+    keys, counts = keys[counts >= _LEAST_COUNT], np.append(counts[counts >= _LEAST_COUNT], np.inf)
     features = places_in(keys, graph.features)
 
     def by_feature(amounts: np.ndarray) -> np.ndarray:
@@ -199,7 +273,7 @@ def fit_field(
             parameters += rate * gradient / np.sqrt(energy + 1)
         potentials[:] = np.minimum(potentials, 0) * (1 - np.eye(n_labels))
         potentials[SKIP] = _skip_potential(true_pairs[SKIP])
-    return Field(keys, is_cue, weights, potentials)
+    return Field(keys, is_cue, weights, potentials, small_words)
 
 
 def _skip_potential(pairs: np.ndarray) -> np.ndarray:
@@ -228,12 +302,58 @@ def _stuttered(words: Words, hashes: np.ndarray, initial: np.ndarray) -> np.ndar
     return np.repeat(lengths >= 3, lengths) & (initial != _DIGIT)
 
 
+def _contexts(words: Words, hashes: np.ndarray) -> tuple[np.ndarray, ...]:
+    """For all words, hashes of the word and gap before, the two words before, and the two after."""
+    place = np.arange(len(hashes)) + 2 * np.repeat(np.arange(len(words.counts)), words.counts) + 2
+    padded = np.zeros(len(hashes) + 2 * len(words.first), np.uint64)
+    padded[place] = hashes
+    previous = padded[place - 1] * GOLDEN
+    gap = np.roll(words.raw[words.ends], 1) * (previous != 0)
+    following = padded[place + 1] * GOLDEN - padded[place + 2]
+    return previous + gap, previous + padded[place - 2], ~following
+
+
+def _announced(
+    words: Words, hashes: np.ndarray, small: np.ndarray, small_words: SmallWords
+) -> np.ndarray:
+    """Which words have a context that announces them, or may go on with a `small` name that has."""
+    contexts = _contexts(words, hashes)
+    by_word, by_pair, from_behind = (_among(row, small_words.announcers) for row in contexts)
+    joined = are_joined(words, np.arange(len(hashes) - 1)) & small[:-1] & small[1:]
+    goes_on = np.zeros(len(hashes), bool)
+    goes_on[1:] |= (by_word | by_pair)[:-1] & joined
+    goes_on[:-1] |= from_behind[1:] & joined
+    goes_on[goes_on] = ~_among(hashes[goes_on], small_words.everyday)
+    return by_word | by_pair | from_behind | goes_on
+
+
+def _within_texts(words: Words, hashes: np.ndarray) -> np.ndarray:
+    """Hashes that are equal for the mentions of one word in one text."""
+    return hashes + np.repeat(mix(np.arange(len(words.counts), dtype=np.uint64)), words.counts)
+
+
+def _among(values: np.ndarray, keys: np.ndarray) -> np.ndarray:
+    return pc.is_in(pa.array(values), pa.array(keys)).to_numpy(zero_copy_only=False)
+
+
 def _character_class(raw: np.ndarray, at: np.ndarray) -> np.ndarray:
-    """Tell digits and the capitals of ASCII, Latin-1 and Cyrillic from other characters."""
-    lead, trail = raw[at], raw.take(at + 1, mode="clip")
-    upper = (lead - np.uint8(ord("A")) < 26) | (lead == 0xC3) & (trail < 0x9F)
-    upper |= (lead == 0xD0) & (trail < 0xB0)
-    return upper * np.uint8(_UPPER) + (lead - np.uint8(ord("0")) < 10) * np.uint8(_DIGIT)
+    """Tell digits and capitals, in any script, from the other characters with a byte `at`."""
+    byte = raw[at]
+    classes = (byte - np.uint8(ord("A")) < 26) * np.uint8(_UPPER)
+    classes += (byte - np.uint8(ord("0")) < 10) * np.uint8(_DIGIT)
+    wide = np.flatnonzero(byte >= 0x80)
+    start = at[wide]
+    for _ in range(3):
+        start -= continues_character(raw[start])
+    length = 2 + (raw[start] >= 0xE0) + (raw[start] >= 0xF0)
+    points = raw[start] & (0x7F >> length)
+    for place in range(1, 4):
+        bits = raw.take(start + place, mode="clip") & 0x3F
+        points = np.where(place < length, points << 6 | bits, points)
+    points, which = np.unique(points, return_inverse=True)
+    known = [_CLASSES.get(unicodedata.category(chr(point)), _LOWER) for point in points]
+    classes[wide] = np.array(known, np.uint8)[which]
+    return classes
 
 
 def _features(words: Words, hashes: np.ndarray, at: np.ndarray, text: np.ndarray) -> np.ndarray:
