@@ -150,6 +150,18 @@ def test_redaction_changes_nothing_but_the_spans(spark, tagger):
     )
 
 
+def test_harmless_layouts_are_learned_from_the_ends_of_texts(spark):
+    prose = Prose(15)
+
+    def footer() -> str:
+        return "part " + "-".join(str(prose.randrange(10**n, 10 ** (n + 1))) for n in (2, 1, 3))
+
+    rows = [(n, f"{sentences(prose, 16)}\n{footer()} in stock") for n in range(300)]
+    tagger = bootstrap_tagger(documents(spark, rows))
+    text = f"SSN 000-12-3456. {sentences(prose, 16)}\n{footer()} in stock"
+    assert entities(text, tagger) == [("000-12-3456", "number")]
+
+
 def test_no_documents_give_a_tagger_and_no_rows(spark):
     nothing = documents(spark, [])
     assert find_personal_data(nothing, bootstrap_tagger(nothing, examples=50)).collect() == []

@@ -90,9 +90,14 @@ def bootstrap_tagger(docs: DataFrame, examples: int = 2000, carrier_chars: int =
     """Train the tagger without annotations, on invented entities set into the corpus's own text.
 
     It takes `carrier_chars` characters each from a sample of at most `examples` documents, and
-    works without any as well.
+    works without any as well. Where in its document a stretch lies is chosen by hash.
     """
-    texts = docs.select("doc_id", F.substring(whole_text(), 1, carrier_chars).alias("text"))
+    length = F.length("text")
+    # A stretch that juts out is moved back in, so a text's ends are seen no less than the rest.
+    end = F.pmod(F.xxhash64("doc_id", "text"), length + carrier_chars + 1)
+    start = F.greatest(F.least(end, length) - carrier_chars, F.lit(0)).cast("int")
+    stretch = F.substring("text", start + 1, carrier_chars).alias("text")
+    texts = docs.select("doc_id", whole_text()).select("doc_id", stretch)
     sample = bounded_sample(texts, F.struct("doc_id", "text"), examples)
     carriers = sorted(row.text for row in sample.collect()) or [""]
     return fit_tagger([annotated_example(carriers[n % len(carriers)], n) for n in range(examples)])
