@@ -51,6 +51,20 @@ def test_random_strings_are_found_without_any_keyword(scan):
     assert sum(spans == [(6, 6 + len(keys[n]), "random")] for n, spans in found) >= 297
 
 
+@pytest.mark.parametrize("digits", [string.digits, "234567"], ids=["base36", "base32"])
+@pytest.mark.parametrize("length", [20, 32])
+def test_keys_of_small_letters_and_digits_are_found(scan, digits, length):
+    prose = Prose(14)
+    keys = ["".join(prose.choices(string.ascii_lowercase + digits, k=length)) for _ in range(300)]
+    found = scan((n, f"use {key}.") for n, key in enumerate(keys))
+    assert sum(spans == [(4, 4 + length, "random")] for _, spans in found) >= 285
+
+
+def test_words_among_digits_are_told_from_a_key(scan):
+    rows = [(1, "xq7zkwv39tpbr2mhd4fj"), (2, "convert2utf8string base64encodedvalue")]
+    assert scan(rows) == [(1, [(0, 20, "random")]), (2, [])]
+
+
 def test_digests_identifiers_and_words_are_not_random(scan):
     harmless = [
         hashlib.sha1(b"x").hexdigest().upper(),

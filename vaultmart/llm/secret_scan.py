@@ -54,6 +54,8 @@ _IDENTIFIER = regex.compile(
     r"(?=[_/+-]|$))++[_/+-]*+"
     r"|[+-]?[0-9_]++[eE][+-]?[0-9]++"
 )
+# Letters of one case among digits. Neither separators nor capitals say that they are words.
+_UNMARKED = regex.compile(r"(?=.*[0-9])(?:[a-z0-9]++|[A-Z0-9]++)")
 _WORD = regex.compile(r"[A-Z]{2,}|[A-Z]?[a-z]{2,}")
 # How long a part such as `TLSv1` or `blake2b` may be in a name that is mostly words.
 _MAX_ABBREVIATION = 7
@@ -86,17 +88,26 @@ def _scan(texts: pa.Array, vocabulary: Broadcast, limit: float) -> pa.Array:
 
 def _is_random(match: regex.Match, encoding: tiktoken.Encoding, limit: float) -> bool:
     candidate = match[0].rstrip("=")
-    if _is_identifier(candidate) or _DIGEST.fullmatch(candidate.rpartition("/")[2]):
+    last_part = candidate.rpartition("/")[2]
+    if _DIGEST.fullmatch(last_part) or _is_identifier(candidate, encoding, limit):
         return False
     before = match.string[max(0, match.start() - 16) : match.start()]
     if _DIGEST.fullmatch(candidate) or _DIGEST_LABEL.search(before):
         return False
+    return not _is_efficient([candidate], encoding, limit)
+
+
+def _is_efficient(runs: list[str], encoding: tiktoken.Encoding, limit: float) -> bool:
+    """Whether the `runs` have, all in all, at least `limit` characters per token."""
     # Merging takes quadratic time, so a long string is counted stretch by stretch.
-    stretches = (candidate[start : start + 1024] for start in range(0, len(candidate), 1024))
-    return len(candidate) < limit * sum(len(encoding.encode_ordinary(part)) for part in stretches)
+    stretches = (run[start : start + 1024] for run in runs for start in range(0, len(run), 1024))
+    tokens = sum(len(encoding.encode_ordinary(part)) for part in stretches)
+    return sum(map(len, runs)) >= limit * tokens
 
 
-def _is_identifier(candidate: str) -> bool:
+def _is_identifier(candidate: str, encoding: tiktoken.Encoding, limit: float) -> bool:
+    if _UNMARKED.fullmatch(candidate) and _IDENTIFIER.fullmatch(candidate):
+        return _is_efficient(regex.findall("[a-z]+", candidate.lower()), encoding, limit)
     parts = regex.split("[_/-]", candidate)
     others = [len(part) for part in parts if not _WORD.fullmatch(part)]
     if 2 * sum(others) < sum(map(len, parts)) and max(others, default=0) <= _MAX_ABBREVIATION:
