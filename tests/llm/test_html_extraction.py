@@ -35,6 +35,18 @@ def test_an_article_in_two_distant_parts_is_kept_whole():
     assert main_text(html) == "\n\n".join(PARAGRAPHS * 2)
 
 
+@pytest.mark.parametrize("box", ["main", "div"])
+@pytest.mark.parametrize("menu", ["", LINKS], ids=["bare", "menu"])
+@pytest.mark.parametrize("title", ["<h1>Title</h1>", "<div><h1>Title</h1></div>"])
+@pytest.mark.parametrize("cut", [6, 2, 7])
+def test_an_article_split_unevenly_by_an_advert_is_kept_whole(box, menu, title, cut):
+    texts = [Prose(seed).text(40) for seed in range(8)]
+    first, second = ("".join(f"<p>{text}" for text in part) for part in (texts[:cut], texts[cut:]))
+    parts = f"{title}<div>{first}</div><div class=ad>Buy now</div><div>{second}</div>"
+    html = f"{menu}<{box}>{parts}</{box}><div>&copy; The Daily Site</div>"
+    assert main_text(html) == "\n\n".join(["Title", *texts])
+
+
 @pytest.mark.parametrize(
     "furniture",
     [

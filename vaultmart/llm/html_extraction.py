@@ -52,7 +52,8 @@ FURNITURE = set(
 )
 # How much more a density sum weighs inside an element that declares itself the article.
 _DECLARED_WEIGHT = 4
-# The share of the greatest density sum that a distant part needs, besides the threshold.
+# The share of the greatest density sum that a part outside the frame of the article needs, besides
+# the threshold, which is too low there to tell it from a nameless banner or footer.
 _LEAST_SHARE = 0.5
 _LINE_BREAK = "\N{LINE SEPARATOR}"
 
@@ -287,15 +288,44 @@ def _content(nodes: list[_Node]) -> Iterator[_Node]:
     whole = heart.article if heart.article and heart.article.tag == "article" else heart
     yield whole
     yield from _text_around(whole)
-    for inner, outer in zip(path[path.index(whole) :], path[path.index(whole) + 1 :]):
+    outward = path[path.index(whole) :]
+    framed = _framed_levels(outward, nodes)
+    for level, (inner, outer) in enumerate(zip(outward, outward[1:])):
         for node in outer.children:
             if node.tag == "h1" and inner is whole:
                 yield node
+            elif level < framed and node is not inner:
+                if node.density >= threshold or _is_prose(node):
+                    yield node
             elif node is not inner and node in richest and node.density >= threshold:
                 if _weighted_sum(richest[node]) >= _LEAST_SHARE * _weighted_sum(heart):
                     yield richest[node]
 
 
+def _framed_levels(outward: list[_Node], nodes: list[_Node]) -> int:
+    """How many steps `outward` stay within the article's frame: `<main>`, or its title's box."""
+    if outward[0].tag == "article":
+        return 0
+    if outward[0].article:
+        return outward.index(outward[0].article)
+    titled = set()
+    for node in reversed(nodes):
+        if node.tag == "h1" or node in titled:
+            titled.add(node.parent)
+    # A title in some other box of the body is as likely that of the site.
+    frames = (node in titled if node.parent else _has_title(node) for node in outward)
+    return next((level for level, is_frame in enumerate(frames) if is_frame), 0)
+
+
+def _is_prose(node: _Node) -> bool:
+    """Whether all its text stands in paragraphs, lists and the like, and little in links."""
+    boxes = [node]
+    for box in boxes:
+        if box.tag not in PARAGRAPHS and box.tag not in STRETCHES:
+            boxes += box.children
+    return 2 * node.link_chars < node.chars and all(box.tag or not box.chars for box in boxes)
+
+
 def _text_around(part: _Node) -> Iterator[_Node]:
     """The rest of a text whose densest `part` is a list, a quotation, a section or a mere box."""
     for outer in _path_to_body(part)[1:]:
