@@ -6,8 +6,9 @@ import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
-from tests.support import data_files, frame, in_order, rows_of, settings
-from vaultmart.operators import rewrites
+from tests.support import data_files, frame, in_order, physical_plan, rows_of, settings
+from vaultmart.functions.hashing import hash_key
+from vaultmart.operators import joins, rewrites
 from vaultmart.operators.rewrites import append_version, compact, delete_rows, upsert
 from vaultmart.plans.drills import failing_at
 from vaultmart.plans.journal import Journal
@@ -104,6 +105,33 @@ def test_deleting_thins_out_empties_and_spares_partitions(warehouse, notes):
     assert data_files(warehouse, NOTES, 2017) == spared
 
 
+def test_a_delete_of_few_keys_does_not_shuffle_the_table(spark, warehouse, notes, monkeypatch):
+    warehouse.replace(NOTES, notes((1, "a", 2018), (2, "b", 2018)))
+    plans = []
+    monkeypatch.setattr(warehouse, "rewrite", lambda _, rows: plans.append(physical_plan(rows)))
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        delete_rows(warehouse, NOTES, notes((2,)).select("id"))
+    (plan,) = plans
+    assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan
+
+
+@pytest.mark.parametrize("most_keys", [0, 100], ids=["shuffled", "broadcast"])
+def test_a_delete_by_hash_keys_changes_no_other_key(spark, warehouse, monkeypatch, most_keys):
+    table = Table("members", {"id": "bigint", "pk": "string"}, hashes=("pk",))
+    members = spark.range(100).withColumn("pk", F.when(F.col("id") > 0, hash_key("id")))
+    warehouse.replace(table, members)
+    monkeypatch.setattr(joins, "MAX_BROADCAST_ROWS", most_keys)
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        delete_rows(warehouse, table, members.where("id % 2 = 1").select("pk"))
+    assert rows_of(warehouse.read(table)) == rows_of(members.where("id % 2 = 0"))
+
+
+def test_stored_hash_keys_take_far_less_than_their_32_digits(spark, warehouse):
+    table, keys = Table("keys", {"pk": "string"}), 50_000
+    warehouse.replace(table, spark.range(keys, numPartitions=1).withColumn("pk", hash_key("id")))
+    assert sum(file.stat().st_size for file in data_files(warehouse, table)) < 22 * keys
+
+
 @pytest.mark.parametrize("table", [NOTES, Table("plain", NOTES.columns)], ids=lambda t: t.name)
 def test_compaction_keeps_every_row_in_fewer_files(warehouse, notes, table):
     rows = [(1, "a", 2018), (None, None, 2019)]

@@ -1,6 +1,8 @@
 """Hash keys for the vault."""
 
-from pyspark.sql import Column
+from collections.abc import Collection
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
@@ -13,3 +15,16 @@ def hash_key(*columns: str) -> Column:
     texts = [F.col(name).cast("string") for name in columns]
     sized = [F.concat(F.octet_length(text).cast("string"), F.lit(":"), text) for text in texts]
     return F.md5(F.concat(*(F.coalesce(part, F.lit("-")) for part in sized)))
+
+
+def packed(rows: DataFrame, hashes: Collection[str]) -> DataFrame:
+    """Turn those `hash_key` columns that `rows` have into bytes, for joins and groupings.
+
+    Hashes are the bulk of a vault's rows, and shuffles cannot compress their hex digits.
+    """
+    return rows.withColumns({name: F.unhex(name) for name in rows.columns if name in hashes})
+
+
+def unpacked(rows: DataFrame, hashes: Collection[str]) -> DataFrame:
+    """Give `packed` hashes their stored form again."""
+    return rows.withColumns({name: F.lower(F.hex(name)) for name in rows.columns if name in hashes})

@@ -2,7 +2,7 @@
 
 Null-safe keys have a second use. Spark shuffles both sides afresh for them, even a side that
 was just aggregated by the same key, and only then can adaptive execution split a hot key
-over several tasks. Nothing here forces a broadcast: Spark decides that from measured sizes.
+over several tasks. Nothing here is broadcast unless its size has been measured.
 """
 
 from collections.abc import Iterable, Sequence
@@ -27,6 +27,14 @@ def join_on(
     return left.join(right.withColumnsRenamed(renamed), [equal, *also], how).drop(*renamed.values())
 
 
+def broadcast_if_few(keys: DataFrame) -> DataFrame:
+    """Count `keys` now, and mark them for a broadcast if there are few enough.
+
+    Adaptive execution would see that too, but only after it has shuffled the join's other side.
+    """
+    return F.broadcast(keys) if keys.count() <= MAX_BROADCAST_ROWS else keys
+
+
 def matching(stored: DataFrame, arrived: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Keep the rows of a large table whose `keys` occur in a cached batch.
 

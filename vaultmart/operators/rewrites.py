@@ -5,7 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from vaultmart.operators.joins import join_on
+from vaultmart.functions.hashing import packed, unpacked
+from vaultmart.operators.joins import broadcast_if_few, join_on
 from vaultmart.session import cached
 from vaultmart.sources.tables import BASE_BATCH, BATCH, Scope, Table
 from vaultmart.sources.warehouse import Warehouse, newest_rows
@@ -61,14 +62,15 @@ def delete_rows(warehouse: Warehouse, table: Table, doomed: DataFrame) -> None:
     """Remove the rows that equal one of `doomed` in all its columns.
 
     Only partitions that hold such a row, be it a superseded one, are rewritten, and a stop loses
-    no other row.
+    no other row. The table is shuffled only if `doomed` has too many rows to broadcast.
     """
     keys, partition = doomed.columns, table.folder_columns[:-1]
-    doomed = doomed.distinct().withColumn("_doomed", F.lit(True))
-    marked = join_on(warehouse.read(table), doomed, keys, "left")
+    doomed = packed(doomed, table.hashes).distinct().withColumn("_doomed", F.lit(True))
+    doomed = broadcast_if_few(doomed)
+    marked = join_on(packed(warehouse.read(table), table.hashes), doomed, keys, "left")
     counted = marked.select(*partition, "_doomed")
     if table.key:
-        versions = join_on(warehouse.read_batches(table), doomed, keys)
+        versions = join_on(packed(warehouse.read_batches(table), table.hashes), doomed, keys)
         counted = counted.union(versions.select(*counted.columns))
     tally = F.count("_doomed").alias("going"), F.count("*").alias("rows")
     touched = counted.groupBy(*partition).agg(*tally).where("going > 0").collect()
@@ -76,7 +78,7 @@ def delete_rows(warehouse: Warehouse, table: Table, doomed: DataFrame) -> None:
     def scope(tallies: list) -> Scope:
         return Scope([row[0] for row in tallies] if partition else None)
 
-    staying = marked.where("_doomed IS NULL")
+    staying = unpacked(marked.where("_doomed IS NULL"), table.hashes)
     if thinned := [row for row in touched if row.going < row.rows]:
         warehouse.rewrite(table, staying.where(scope(thinned).covers_partition(table)))
     if emptied := [row for row in touched if row.going == row.rows]:

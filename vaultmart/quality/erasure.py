@@ -7,7 +7,7 @@ from vaultmart.functions.hashing import hash_key
 from vaultmart.lake.documents import CURRENT_DOCUMENTS
 from vaultmart.lake.tables import LAKE_TABLES, LATE_TABLES, TYPED_TABLES
 from vaultmart.marts.star import DIMENSIONS, PAYMENT_FACTS, PAYMENT_STAGE, Dimension
-from vaultmart.operators.joins import union_all
+from vaultmart.operators.joins import broadcast_if_few, union_all
 from vaultmart.operators.rewrites import delete_rows
 from vaultmart.plans.erased import ERASED_USERS
 from vaultmart.session import checkpointed, side_by_side
@@ -77,13 +77,14 @@ def _warehouse_stages(warehouse: Warehouse, users: DataFrame) -> list[dict[Table
     user_keys = users.select(hash_key("user_id").alias(USER_HUB.hash_key))
 
     def of_users(table: Table, keys: DataFrame, column: str) -> DataFrame:
-        return warehouse.read(table).join(keys, keys.columns, "left_semi").select(column)
+        rows = warehouse.read(table).join(broadcast_if_few(keys), keys.columns, "left_semi")
+        return rows.select(column)
 
     def both_tables(dimension: Dimension, members: DataFrame) -> dict[Table, DataFrame]:
         return {dimension.table: members, dimension.id_archive: members}
 
-    links = warehouse.read(PAYMENT_LINK.table)
-    links = links.join(user_keys.withColumn("goes", F.lit(True)), USER_HUB.hash_key, "left")
+    going = broadcast_if_few(user_keys.withColumn("goes", F.lit(True)))
+    links = warehouse.read(PAYMENT_LINK.table).join(going, USER_HUB.hash_key, "left")
     unused = links.groupBy(ACCOUNT_HUB.hash_key).agg(
         F.every(F.col("goes").isNotNull()).alias("goes")
     )

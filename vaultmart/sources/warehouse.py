@@ -21,6 +21,9 @@ from vaultmart.sources.tables import BASE_BATCH, BATCH, EVERYTHING, Part, Scope,
 COPY_COMPLETE = "_COMPLETE"
 COPY_PUBLISHED = "_PUBLISHED"
 
+# Spark's default, Snappy, cannot compress the hex digits of hash keys.
+COMPRESSION = "zstd"
+
 
 def newest_rows(rows: DataFrame, key: Sequence[str]) -> DataFrame:
     """Keep each key's row from the last batch by name. The base, the bulk, is not sorted."""
@@ -112,7 +115,7 @@ class Warehouse:
         """
         self.attach(table)
         copy = self._rewrites(table).make_own("copy")
-        rows.select(*table.columns).write.mode("append").parquet(copy.path)
+        rows.select(*table.columns).write.mode("append").parquet(copy.path, compression=COMPRESSION)
         copy.mark(COPY_COMPLETE)
         try:
             self._publish(table, copy)
@@ -128,7 +131,8 @@ class Warehouse:
         if not self.spark.catalog.tableExists(name):
             self.spark.sql(f"""
                 CREATE TABLE IF NOT EXISTS {name} ({schema_ddl(table.columns)}, {BATCH} string)
-                USING parquet OPTIONS (partitionOverwriteMode 'dynamic')
+                USING parquet
+                OPTIONS (partitionOverwriteMode 'dynamic', compression '{COMPRESSION}')
                 PARTITIONED BY ({", ".join(table.folder_columns)}) LOCATION {literal(folder.path)}
             """)
         else:

@@ -13,8 +13,16 @@ from vaultmart.vault.satellites import changed_rows, initial_rows
 
 
 def hashed_load(vault: Vault, source: Callable[[Step], DataFrame]) -> Load:
-    """The load that replaces a year of the hashed table with the cleaned rows of `source`."""
-    return Load(vault.hashed_table, lambda step: vault.hashed(source(step)))
+    """The load that replaces a year of the hashed table with the cleaned rows of `source`.
+
+    Each task writes a key's rows together, so that its hashes compress however many keys there are.
+    """
+    order = [YEAR, *(hub.column for hub in vault.hubs)]
+
+    def fill(step: Step) -> DataFrame:
+        return vault.hashed(source(step).sortWithinPartitions(*order))
+
+    return Load(vault.hashed_table, fill)
 
 
 def key_load(vault: Vault, target: Hub | Link) -> Load:
