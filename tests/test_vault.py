@@ -11,6 +11,7 @@ from tests.support import (
     data_files,
     frame,
     in_order,
+    physical_plan,
     rows_of,
     staged,
     write_table,
@@ -23,7 +24,7 @@ from vaultmart.vault import expected_sql, queries
 from vaultmart.vault.audit import orphan_counts
 from vaultmart.vault.feeds import TRAFFIC_VAULT, run_traffic_vault
 from vaultmart.vault.loads import hashed_load, satellite_load
-from vaultmart.vault.model import LOAD_DATE, Compares, Hub, Satellite, Vault
+from vaultmart.vault.model import LOAD_DATE, Compares, Hub, Link, Satellite, Vault
 from vaultmart.vault.payments import PAYMENT_VAULT, USER_HUB, VAULT_YEARS
 from vaultmart.vault.run import run_vault
 from vaultmart.vault.satellites import changed_rows, initial_rows, remove_replays
@@ -125,6 +126,22 @@ def test_a_backfill_appends_what_yearly_runs_would(spark, compares, years):
     assert rows_of(rows, *SIGHTING) == appended_run_by_run(sightings, years, compares)
 
 
+@pytest.mark.parametrize("compares", Compares)
+def test_a_links_satellite_is_backfilled_and_continued_in_one_shuffle_each(spark, compares):
+    link, years = Link("link_parking", "parking_pk", (CARS,)), (2016, 2017, 2018, 2019, 2020)
+    satellite, sightings = replace(COLOURS, parent=link, compares=compares), random_sightings(years)
+    vault = GARAGE.only(CARS, link, satellite)
+    source = vault.hashed(frame(spark, SIGHTING, sightings)).localCheckpoint()
+    stored = initial_rows(satellite, source.where(f"{YEAR} < 2020"), years[:-1])
+    offered = source if compares is Compares.HISTORY else source.where(f"{YEAR} = 2020")
+    # Only a copy is run, because a plan that has run lists its first and its final form.
+    added = changed_rows(satellite, offered, stored.select("*").localCheckpoint())
+    expected = appended_run_by_run(sightings, years, compares)
+    assert rows_of(stored.union(added), *SIGHTING) == expected
+    for plan in map(physical_plan, (stored, added)):
+        assert plan.count("hashpartitioning(") == 1 and "unhex(" in plan
+
+
 @pytest.mark.parametrize("compares", Compares)
 def test_a_backfill_can_be_continued_by_another(warehouse, compares):
     years = (2016, 2017, 2018, 2019, 2020)

@@ -6,6 +6,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from vaultmart.functions.hashing import packed
 from vaultmart.functions.periods import LoadDate, load_years
 from vaultmart.functions.totals import MONEY_TOTAL_TYPE, money_sum
 from vaultmart.operators.joins import join_on, union_all
@@ -102,9 +103,11 @@ def _staged_payments(step: Step) -> DataFrame:
 
     The link is joined first, so only the run's own years are shuffled on to the hubs.
     """
-    key = PAYMENT_LINK.hash_key
+    key, hashes = PAYMENT_LINK.hash_key, PAYMENT_LINK.table.hashes
     versions = step.read(PAYMENT_SATELLITE.table).select(key, *PAYMENT_SATELLITE.tracked, YEAR)
-    linked = versions.distinct().join(step.warehouse.read(PAYMENT_LINK.table), key)
+    links = packed(step.warehouse.read(PAYMENT_LINK.table), hashes)
+    # One shuffle by the link's key serves both to drop the copies and to join.
+    linked = packed(versions, hashes).repartition(key).distinct().join(links, key)
     return with_business_keys(step.warehouse, linked, PAYMENT_LINK.hubs)
 
 

@@ -5,6 +5,7 @@ from collections.abc import Iterable
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from vaultmart.functions.hashing import packed, unpacked
 from vaultmart.sources.warehouse import Warehouse
 from vaultmart.vault.model import LOAD_DATE, Hub, Link
 
@@ -14,16 +15,29 @@ def new_keys(target: Hub | Link, hashed: DataFrame, stored: DataFrame) -> DataFr
 
     A key keeps its earliest load date. All its rows must name the same record source.
     """
+    key, hashes = target.hash_key, target.table.hashes
+    offered, stored = packed(hashed, hashes), packed(stored.select(key), hashes)
+
+    def members(rows: DataFrame) -> DataFrame:
+        groups = rows.groupBy(*(name for name in target.table.columns if name != LOAD_DATE))
+        return groups.agg(F.min(LOAD_DATE).alias(LOAD_DATE))
+
     if isinstance(target, Hub):
-        hashed = hashed.withColumn(target.business_key, F.col(target.column))
-    members = hashed.groupBy(*(name for name in target.table.columns if name != LOAD_DATE))
-    return members.agg(F.min(LOAD_DATE).alias(LOAD_DATE)).join(stored, target.hash_key, "left_anti")
+        named = offered.withColumn(target.business_key, F.col(target.column))
+        return unpacked(members(named).join(stored, key, "left_anti"), hashes)
+    # Grouping hardly shrinks a link's rows, so the known ones go first. In order, they compress.
+    new = members(offered.join(stored, key, "left_anti"))
+    return unpacked(new.sortWithinPartitions(*(hub.hash_key for hub in target.hubs)), hashes)
 
 
 def with_business_keys(warehouse: Warehouse, rows: DataFrame, hubs: Iterable[Hub]) -> DataFrame:
-    """Add, under its source column's name, the value that each hub's hash key stands for."""
+    """Add, under its source column's name, the value that each hub's hash key stands for.
+
+    The hash keys of `rows` may be packed.
+    """
+    as_bytes = [name for name, kind in rows.dtypes if kind == "binary"]
     for hub in hubs:
-        members = warehouse.read(hub.table)
+        members = packed(warehouse.read(hub.table), as_bytes)
         rows = rows.join(
             members.select(hub.hash_key, F.col(hub.business_key).alias(hub.column)), hub.hash_key
         )

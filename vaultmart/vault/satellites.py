@@ -9,8 +9,9 @@ decided per key. A link's key combines several, which spreads its rows well enou
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from vaultmart.functions.hashing import packed, unpacked
 from vaultmart.functions.periods import Years, year_start
-from vaultmart.operators.joins import join_on
+from vaultmart.operators.joins import join_on, union_all
 from vaultmart.operators.rewrites import partition_values
 from vaultmart.session import checkpointed
 from vaultmart.sources.tables import YEAR
@@ -25,13 +26,15 @@ def changed_rows(satellite: Satellite, source: DataFrame, stored: DataFrame) ->
     is not compared with its own future.
     """
     stored = stored.where(F.col(LOAD_DATE) <= source.agg(F.max(LOAD_DATE)).scalar())
+    version = satellite.version_key
+    rows, stored = _packed_rows(satellite, source), packed(stored, version)
     if isinstance(satellite.parent, Link):
-        changed = source.join(_latest(satellite, stored), satellite.version_key, "left_anti")
-        return _distinct_rows(satellite, changed)
-    versions = stored.groupBy(*satellite.version_key).agg(F.max(LOAD_DATE).alias(LOAD_DATE))
-    # Copies are dropped first: the join would send all those of a row to the same task.
-    rows = _distinct_rows(satellite, source)
-    return join_on(rows, _latest(satellite, versions), satellite.version_key, "left_anti")
+        changed = _changed_link_rows(satellite, rows, stored)
+    else:
+        versions = stored.groupBy(*version).agg(F.max(LOAD_DATE).alias(LOAD_DATE))
+        changed = join_on(rows, _latest(satellite, versions), version, "left_anti")
+    # Most rows are unchanged, so copies are sought only among the others.
+    return unpacked(changed.distinct(), version)
 
 
 def initial_rows(satellite: Satellite, source: DataFrame, years: Years) -> DataFrame:
@@ -41,27 +44,20 @@ def initial_rows(satellite: Satellite, source: DataFrame, years: Years) -> DataF
     version depends only on the years in which it and the other versions of its key occur.
     Those years are kept as the bits of a number, the version's pattern. The runs are worked
     out on each key's distinct patterns, of which there are fewer than 2 ** len(years) however
-    many versions it has, and the outcome is joined back to the rows.
+    many versions it has, and the outcome is passed on to the rows.
     """
-    key = satellite.parent.hash_key
     bits = F.lit([1 << at for at in range(len(years))])
     own_bit = F.map_from_arrays(F.lit(list(years)), bits)[F.col(YEAR)]
-    versions = source.groupBy(*satellite.version_key).agg(F.bit_or(own_bit).alias("pattern"))
-    # A key that occurs in a single year needs no working out: that year's run appends it.
-    outcomes = (
-        versions.groupBy(key)
-        .agg(F.collect_set("pattern").alias("patterns"), F.bit_or("pattern").alias("key_years"))
-        .where(F.bit_count("key_years") > 1)
-        .select(key, F.inline(_appending_runs(F.col("patterns"), bits, satellite.compares)))
-    )
-    decided = join_on(versions, outcomes, [key, "pattern"]).select(*satellite.version_key, "runs")
-    rows = join_on(_distinct_rows(satellite, source), decided, satellite.version_key, "left")
+    with_runs = _with_link_runs if isinstance(satellite.parent, Link) else _with_hub_runs
+    rows = with_runs(satellite, _packed_rows(satellite, source), own_bit, bits)
 
     # Negating a single bit gives that bit and all the higher ones.
     runs_that_see_row = -own_bit if satellite.compares is Compares.HISTORY else own_bit
     copies = F.bit_count(F.coalesce("runs", own_bit).bitwiseAND(runs_that_see_row))
-    repeated = rows.withColumn("copy", F.explode(F.array_repeat(F.lit(True), copies)))
-    return repeated.select(*satellite.table.columns)
+    appended = rows.select(*satellite.table.columns, copies.alias("copies")).where("copies > 0")
+    each_copy = F.explode(F.array_repeat(F.lit(True), "copies"))
+    repeated = appended.distinct().withColumn("copy", each_copy)
+    return unpacked(repeated.select(*satellite.table.columns), satellite.version_key)
 
 
 def latest_as_of(satellite: Satellite, stored: DataFrame, years: Years) -> DataFrame:
@@ -96,6 +92,50 @@ def _latest(satellite: Satellite, stored: DataFrame) -> DataFrame:
     return stored.select(*satellite.version_key, age.alias("age")).where("age = 1")
 
 
+def _changed_link_rows(satellite: Satellite, rows: DataFrame, stored: DataFrame) -> DataFrame:
+    """The rows whose version is not among their key's latest, with each side shuffled once."""
+    key = satellite.parent.hash_key
+    versions = stored.select(*satellite.version_key, F.col(LOAD_DATE).alias("stored_at"))
+    own = F.max("stored_at").over(Window.partitionBy(*satellite.version_key))
+    newest = F.max("stored_at").over(Window.partitionBy(key))
+    return (
+        union_all([rows, versions])
+        .repartition(key)
+        .withColumn("version_at", own)
+        .withColumn("key_at", newest)
+        .where("stored_at IS NULL AND (version_at IS NULL OR version_at < key_at)")
+        .select(*rows.columns)
+    )
+
+
+def _with_hub_runs(satellite: Satellite, rows: DataFrame, bit: Column, bits: Column) -> DataFrame:
+    """The rows with their version's `runs`, by a join that can split a hot key."""
+    key = satellite.parent.hash_key
+    versions = rows.groupBy(*satellite.version_key).agg(F.bit_or(bit).alias("pattern"))
+    # A key that occurs in a single year needs no working out: that year's run appends it.
+    outcomes = (
+        versions.groupBy(key)
+        .agg(F.collect_set("pattern").alias("patterns"), F.bit_or("pattern").alias("key_years"))
+        .where(F.bit_count("key_years") > 1)
+        .select(key, F.inline(_appending_runs(F.col("patterns"), bits, satellite.compares)))
+    )
+    decided = join_on(versions, outcomes, [key, "pattern"]).select(*satellite.version_key, "runs")
+    return join_on(rows, decided, satellite.version_key, "left")
+
+
+def _with_link_runs(satellite: Satellite, rows: DataFrame, bit: Column, bits: Column) -> DataFrame:
+    """The same in one shuffle. A link has about as many versions as rows, too many to join back."""
+    key = satellite.parent.hash_key
+    outcomes = _appending_runs(F.col("patterns"), bits, satellite.compares)
+    own = F.filter(outcomes, lambda outcome: outcome.pattern == F.col("pattern"))
+    return (
+        rows.repartition(key)
+        .withColumn("pattern", F.bit_or(bit).over(Window.partitionBy(*satellite.version_key)))
+        .withColumn("patterns", F.collect_set("pattern").over(Window.partitionBy(key)))
+        .withColumn("runs", F.get(own, 0).runs)
+    )
+
+
 def _appending_runs(patterns: Column, bits: Column, compares: Compares) -> Column:
     """Give each of a key's patterns the bits of the `runs` that append its versions.
 
@@ -127,8 +167,8 @@ def _appending_runs(patterns: Column, bits: Column, compares: Compares) -> Colum
     return F.when(F.size(patterns) == 1, alone).otherwise(F.aggregate(bits, start, after_run))
 
 
-def _distinct_rows(satellite: Satellite, source: DataFrame) -> DataFrame:
-    return source.select(*satellite.table.columns).distinct()
+def _packed_rows(satellite: Satellite, source: DataFrame) -> DataFrame:
+    return packed(source.select(*satellite.table.columns), satellite.version_key)
 
 
 def _with_copies(stored: DataFrame) -> DataFrame:
